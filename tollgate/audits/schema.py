@@ -8,6 +8,14 @@ from pyspark.sql.types import MapType, StringType, VariantType
 
 from tollgate.functions.json_text import NUMBER_MARK, parse_records, quote_numbers
 
+_KINDS = {
+    "BIGINT": "long",
+    "DECIMAL": "double",
+    "BOOLEAN": "boolean",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
+
 
 def schema_drift(lines: DataFrame, declared: Sequence[str]) -> DataFrame:
     """Infer every date's field types in one job, and compare them with the declared text fields.
@@ -19,7 +27,9 @@ def schema_drift(lines: DataFrame, declared: Sequence[str]) -> DataFrame:
     values = (
         lines.select("run_date", F.explode(records).alias("record"))
         .select("run_date", F.inline(_last_entries(F.col("record"))))
-        .select("run_date", F.col("key").alias("field_name"), _kind(F.col("value")).alias("kind"))
+        .withColumn("variant_type", F.schema_of_variant("value"))
+        .withColumn("kind", _kind(F.col("value"), F.col("variant_type")))
+        .select("run_date", F.col("key").alias("field_name"), "kind")
     )
     seeds = lines.select("run_date").distinct().withColumn("field_name", F.explode(F.lit(declared)))
 
@@ -63,14 +73,13 @@ def _last_entries(record: Column) -> Column:
     return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
 
 
-def _kind(value: Column) -> Column:
-    """The JSON kind of a variant whose numbers were quoted; null for JSON null."""
-    text = F.to_json(value)
-    is_whole = text.rlike(rf'^"{NUMBER_MARK}-?\d+"$')
-    return (
-        F.when(text.startswith(f'"{NUMBER_MARK}'), F.when(is_whole, "long").otherwise("double"))
-        .when(text.startswith('"'), "string")
-        .when(text.startswith("{"), "object")
-        .when(text.startswith("["), "array")
-        .when(text.isin("true", "false"), "boolean")
+def _kind(value: Column, variant_type: Column) -> Column:
+    """The JSON kind of a variant that may be a quoted number; null for JSON null."""
+    text = value.cast("string")
+    quoted_kind = F.when(text.rlike("[.eE]"), "double").otherwise("long")
+    kind = F.when(
+        variant_type == "STRING", F.when(text.startswith(NUMBER_MARK), quoted_kind).otherwise("string")
     )
+    for prefix, name in _KINDS.items():
+        kind = kind.when(variant_type.startswith(prefix), name)
+    return kind

@@ -13,13 +13,15 @@ from tollgate.functions import ColumnOrName, column
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Stands in front of a quoted number. Unicode reserves this code point for internal use.
+# Stands on both sides of a quoted number. Unicode reserves this code point for internal use.
 NUMBER_MARK = "\ufdd0"
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
-_MARKED_NUMBER = rf'^{NUMBER_MARK}({_NUMBER})$|"{NUMBER_MARK}({_NUMBER})"'
+# Whole numbers and short decimals without padding come back from a double as they were written.
+_PLAIN_NUMBER = r"(?:0|-?[1-9]\d{0,17}+|-?[1-9]\d{0,5}+\.\d{1,9}+(?<!0))[\s,\]}]"
+_UNUSUAL_NUMBER = rf"[:,\[]\s*+(?=[-\d][\d.eE+-]*+\s*+[,\]}}])(?!{_PLAIN_NUMBER})"
 
 _END = "read_to_the_end"
 _ANY_OBJECT = StructType().add("unused", StringType())
@@ -43,13 +45,17 @@ def on_one_line(text: ColumnOrName) -> Column:
 
 
 def quote_numbers(text: ColumnOrName) -> Column:
-    """Turn each number in JSON text into a marked string, so that parsing keeps its spelling."""
-    return F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"')
+    """If parsing could respell any number in JSON text, turn all its numbers into marked strings."""
+    text = column(text)
+    quoted = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{NUMBER_MARK}$2{NUMBER_MARK}"')
+    return F.when(text.rlike(_UNUSUAL_NUMBER), quoted).otherwise(text)
 
 
 def unquote_numbers(value: Column) -> Column:
     """Undo `quote_numbers` in a parsed value: a number itself, or nested JSON that holds some."""
-    restored = F.regexp_replace(value, _MARKED_NUMBER, "$1$2")
+    restored = value
+    for mark in (f'"{NUMBER_MARK}', f'{NUMBER_MARK}"', NUMBER_MARK):
+        restored = F.replace(restored, F.lit(mark))
     return F.when(value.contains(NUMBER_MARK), restored).otherwise(value)
 
 

@@ -23,6 +23,7 @@ TILE_ROWS = 200_000
 # Cell sizes as multiples of the reach. At these, a probe visits five cells on average.
 _CELL_RADII, _CELL_SPANS = 4, 2
 _AXES = ["x", "y", "z", "t"]
+_TILE = ["cell", "group", "probe_part", "point_part"]
 
 
 def within_reach(
@@ -105,15 +106,17 @@ def _search_crowds(
         crowds.join(visitors, "cell").withColumn("point_parts", F.ceil(F.col("size") / tile_rows))
     )
 
-    def tiled(rows: DataFrame, keys: list[str], own: str, other: str):
+    def tiled(rows: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
+        every_other_part = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1))
         return (
             join_lookup(rows, parts, keys)
             .withColumn(f"{own}_part", F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_parts")))
-            .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)))
-            .groupBy("cell", "group", "probe_part", "point_part")
+            .withColumn(f"{other}_part", every_other_part)
+            .select(*dict.fromkeys([*_TILE, *rows.columns]))
         )
 
-    def search(probes: pa.Table, crowd: pa.Table) -> pa.Table:
+    def search(tile: pa.Table) -> pa.Table:
+        probes, crowd = tile.filter(tile["weight"].is_null()), tile.filter(tile["weight"].is_valid())
         at, among = (np.column_stack([side[axis] for axis in _AXES]) for side in (probes, crowd))
         weight, delay, chord = range_search(at, among, crowd["weight"].to_numpy(), radius, delays)
         hit = weight > 0
@@ -123,6 +126,7 @@ def _search_crowds(
     labels = f"probe {dict(visits.dtypes)['probe']}, group {dict(points.dtypes)['group']}"
     return (
         tiled(visits, ["cell"], "probe", "point")
-        .cogroup(tiled(points, ["cell", "group"], "point", "probe"))
+        .unionByName(tiled(points, ["cell", "group"], "point", "probe"), allowMissingColumns=True)
+        .groupBy(*_TILE)
         .applyInArrow(search, f"{labels}, weight bigint, delay bigint, chord double")
     )
