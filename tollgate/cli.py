@@ -1,0 +1,241 @@
+"""Run the feed's jobs, reports and streams. Spark's own settings come from spark-submit."""
+
+import json
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tollgate.analytics import counts, estimates, maps, rankings, related, trends, workload
+from tollgate.audits.warehouse import plausibility_checks
+from tollgate.catalogue import named_queries
+from tollgate.errors import BatchFailed
+from tollgate.feeds.spec import load_feed
+from tollgate.functions.periods import run_start
+from tollgate.models.forecast import backtest
+from tollgate.models.zones import zone_centres
+from tollgate.operators.quality import quality_report
+from tollgate.plans.backfill import backfill
+from tollgate.plans.daily import LOADED, DailyBatch
+from tollgate.plans.extracts import Extract, LiveFeed, Records, ResponseLog
+from tollgate.plans.upsert import upsert
+from tollgate.session import build_session
+from tollgate.sources.endpoint import Endpoint
+from tollgate.sources.jdbc import configured_database, export_jdbc
+from tollgate.sources.results import read_history
+from tollgate.sources.warehouse import DEFAULT_DATABASE
+from tollgate.streaming import activity, gate, ingest, reports
+from tollgate.streaming.inbox import delivery_stream, raw_line_stream
+
+log = logging.getLogger(__name__)
+
+# The exit status of a batch that was turned away. Unlike after a crash, retrying will not help.
+BATCH_FAILED = 3
+
+REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "active_backlog": workload.active_backlog,
+    "approx_clearance_quantiles": estimates.clearance_quantiles,
+    "approx_frequent_addresses": estimates.frequent_addresses,
+    "clearance_time_by_issue": workload.clearance_time_by_issue,
+    "counts_by_category": counts.issue_status_shares,
+    "counts_by_period": counts.counts_by_period,
+    "daily_trend": trends.daily_trend,
+    "dashboard_cube": counts.dashboard_cube,
+    "fill_missing_coordinates": maps.fill_missing_coordinates,
+    "forecast_daily_counts": backtest,
+    "hotspot_regions": maps.hotspot_regions,
+    "hour_weekday_profile": trends.hour_weekday_profile,
+    "incident_zone_centres": zone_centres,
+    "link_duplicate_reports": related.link_duplicate_reports,
+    "map_grid_counts": maps.grid_counts,
+    "nearby_followups": related.nearby_followups,
+    "open_incidents_by_hour": workload.open_incidents_by_hour,
+    "plausibility_checks": plausibility_checks,
+    "sample_for_review": estimates.sample_for_review,
+    "top_addresses": rankings.top_addresses,
+    "top_addresses_per_issue": rankings.top_addresses_per_issue,
+    "unusual_days": trends.unusual_days,
+    "year_over_year": trends.year_over_year,
+}
+
+STREAMS = {
+    "address_bursts": activity.AddressBursts,
+    "drop_redeliveries": ingest.LandNewRecords,
+    "gated_publish": gate.GatedPublish,
+    "hourly_issue_counts": activity.HourlyIssueCounts,
+    "open_close_match": reports.OpenCloseMatch,
+    "refine_raw_files": ingest.RefineRawFiles,
+    "status_changes": reports.StatusChanges,
+    "surge_alerts": activity.SurgeAlerts,
+    "upsert_current": reports.CurrentReports,
+}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tollgate").setLevel(logging.INFO)
+    try:
+        return args.command(args) or 0
+    except BatchFailed as failure:
+        log.error("%s: %s", failure.outcome, failure)
+        return BATCH_FAILED
+
+
+def _run(args: Namespace) -> int:
+    """Extract, refine, validate and load one run date, and print the outcome as JSON."""
+    job = _daily_job(args)
+    outcome = job.run(args.run_date, _source(job.spark, args), args.resume)
+    print(json.dumps(asdict(outcome)))
+    return 0 if outcome.outcome == LOADED else BATCH_FAILED
+
+
+def _extract(args: Namespace) -> None:
+    """Land one run date's records in the raw zone."""
+    job = _daily_job(args)
+    print(json.dumps(job.extract(args.run_date, _source(job.spark, args))))
+
+
+def _refine(args: Namespace) -> None:
+    """Turn one run date's raw files into its refined batch."""
+    _daily_job(args).refine(args.run_date)
+
+
+def _validate(args: Namespace) -> None:
+    """Check one run date's refined batch and store the results."""
+    print(json.dumps(_daily_job(args).validate(args.run_date)))
+
+
+def _load(args: Namespace) -> None:
+    """Replace the warehouse table with one run date's refined batch."""
+    print(json.dumps(_daily_job(args).load(args.run_date)))
+
+
+def _backfill(args: Namespace) -> None:
+    """Rebuild the refined zone from the raw files."""
+    print(json.dumps(backfill(build_session(), args.feed, args.root, args.run_dates)))
+
+
+def _upsert(args: Namespace) -> None:
+    """Merge a Parquet table of live deliveries into the warehouse table."""
+    job = _daily_job(args)
+    upsert(job.table, job.spark.read.parquet(args.deliveries))
+    print(json.dumps({"table_rows": job.table.row_count()}))
+
+
+def _export(args: Namespace) -> None:
+    """Copy the warehouse table to the database that the spark.tollgate.jdbc.* settings name."""
+    job = _daily_job(args)
+    url, options = configured_database(job.spark)
+    rows = export_jdbc(job.table.read(), url, args.table or args.feed.table.name, options)
+    print(json.dumps({"exported_rows": rows}))
+
+
+def _quality(args: Namespace) -> None:
+    """Summarise every validation run with its verdict and failed checks."""
+    _deliver(quality_report(read_history(build_session(), args.root)), args)
+
+
+def _report(args: Namespace) -> None:
+    """Compute a report on the warehouse table."""
+    _deliver(REPORTS[args.name](_daily_job(args).table.read()), args)
+
+
+def _stream(args: Namespace) -> None:
+    """Run a streaming job on what has arrived since it last ran, or keep it running."""
+    spark, kind = build_session(), STREAMS[args.name]
+    if kind is ingest.RefineRawFiles:
+        job, stream = kind(spark, args.root, args.feed), raw_line_stream(spark, args.root)
+    else:
+        baseline = [_daily_job(args).table.read()] if kind is activity.SurgeAlerts else []
+        job = kind(spark, args.root, *baseline)
+        stream = delivery_stream(spark, args.inbox or f"{args.root}/inbox")
+    if args.every:
+        job.start(stream, processingTime=args.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up(stream)
+
+
+def _query(args: Namespace) -> None:
+    """Run a named query on a folder of Parquet tables."""
+    _deliver(named_queries()[args.name](build_session(), args.data), args)
+
+
+def _list(args: Namespace) -> None:
+    """List the named queries."""
+    for name, query in named_queries().items():
+        print(f"{name:28} {query.__doc__.splitlines()[0]}")
+
+
+def _daily_job(args: Namespace) -> DailyBatch:
+    return DailyBatch(build_session(), args.feed, args.root, args.database)
+
+
+def _source(spark: SparkSession, args: Namespace) -> Extract:
+    if args.url:
+        return LiveFeed(Endpoint(args.url, args.page_size, args.max_rows), args.connections)
+    if args.responses:
+        return ResponseLog(spark.read.parquet(args.responses))
+    return Records(spark.read.parquet(args.records))
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+
+
+def _run_date(text: str) -> str:
+    run_start(text)
+    return text
+
+
+def _parser() -> ArgumentParser:
+    storage, dated, source, output = (ArgumentParser(add_help=False) for _ in range(4))
+    storage.add_argument("--root", required=True, help="the folder or URI of zones and tables")
+    storage.add_argument("--feed", type=load_feed, default="incidents", help="a name or TOML file")
+    storage.add_argument("--database", default=DEFAULT_DATABASE, help="the catalog database")
+    dated.add_argument("--run-date", required=True, type=_run_date, metavar="YYYYMMDD")
+    origin = source.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--url", help="the feed's URL, with {offset} and {limit} in it")
+    origin.add_argument("--responses", help="a Parquet log of the feed's responses")
+    origin.add_argument("--records", help="a Parquet table of raw records")
+    source.add_argument("--page-size", type=int, default=Endpoint.page_size)
+    source.add_argument("--max-rows", type=int, help="stop reading the feed after this many")
+    source.add_argument("--connections", type=int, default=LiveFeed.connections)
+    output.add_argument("--output", help="a new Parquet folder; otherwise a preview is printed")
+
+    parser = ArgumentParser(prog="tollgate", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Callable, *shared: ArgumentParser) -> ArgumentParser:
+        summary = command.__doc__
+        own = commands.add_parser(name, parents=shared, help=summary, description=summary)
+        own.set_defaults(command=command)
+        return own
+
+    run = add("run", _run, storage, dated, source)
+    run.add_argument("--resume", action="store_true", help="skip the steps that have finished")
+    add("extract", _extract, storage, dated, source)
+    add("refine", _refine, storage, dated)
+    add("validate", _validate, storage, dated)
+    add("load", _load, storage, dated)
+    add("backfill", _backfill, storage).add_argument("--run-dates", nargs="+", type=_run_date)
+    add("upsert", _upsert, storage).add_argument("--deliveries", required=True)
+    add("export", _export, storage).add_argument("--table", help="the table to recreate")
+    add("quality", _quality, storage, output)
+    add("report", _report, storage, output).add_argument("name", choices=REPORTS)
+    stream = add("stream", _stream, storage)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--inbox", help="where Parquet files of deliveries appear: ROOT/inbox")
+    stream.add_argument("--every", metavar="INTERVAL", help='keep running, as in "1 minute"')
+    query = add("query", _query, output)
+    query.add_argument("name", choices=named_queries(), metavar="NAME")
+    query.add_argument("--data", required=True, help="the folder of Parquet tables")
+    add("list", _list)
+    return parser

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tollgate.functions import ColumnOrName
+from tollgate.functions import ColumnOrName, column
 
 CROSSING = " / "
 
@@ -32,11 +32,12 @@ SHORT_FORMS = {**ROAD_TYPES, "BLOCK": "BLK", "NORTH": "N", "EAST": "E", "SOUTH":
 
 # Dispatchers add their notes after a dash that stands alone.
 _NOTE_START = " - "
+_OTHER_SPACES = "\t\n\r\N{NO-BREAK SPACE}"
 
 
 def tidy(address: ColumnOrName) -> Column:
     """The address in upper case, with each run of white space as one space."""
-    return F.regexp_replace(F.upper(address), "[ \t\n\r ]+", " ")
+    return F.regexp_replace(F.upper(address), f"[ {_OTHER_SPACES}]+", " ")
 
 
 def streets(tidied: Column) -> Column:
@@ -63,9 +64,13 @@ def standard_streets(address: ColumnOrName) -> Column:
 
 def road_type(address: ColumnOrName) -> Column:
     """The short type of an address's first road, such as "AVE" or "SB"; null if there is none."""
-    words = "|".join([*ROAD_TYPES, *ROAD_TYPES.values()])
-    word = F.regexp_extract(tidy(address), f" ({words})(?: ?[/&]| ?$|{_NOTE_START})", 1)
-    return _lookup({**ROAD_TYPES, **{short: short for short in ROAD_TYPES.values()}})[word]
+    road = column(address)
+    for space in _OTHER_SPACES:
+        road = F.replace(road, F.lit(space), F.lit(" "))
+    for ending in (_NOTE_START, "/", "&"):
+        road = F.substring_index(road, ending, 1)
+    last_word = F.upper(F.substring_index(F.rtrim(road), " ", -1))
+    return _lookup({**{short: short for short in ROAD_TYPES.values()}, **ROAD_TYPES})[last_word]
 
 
 def _lookup(table: dict[str, str]) -> Column:

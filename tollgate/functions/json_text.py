@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
-from tollgate.functions import ColumnOrName, column
+from tollgate.functions import ColumnOrName, column, computed_once
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -23,18 +23,19 @@ _UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
 _PLAIN_NUMBER = r"(?:0|-?[1-9]\d{0,17}+|-?[1-9]\d{0,5}+\.\d{1,9}+(?<!0))[\s,\]}]"
 _UNUSUAL_NUMBER = rf"[:,\[]\s*+(?=[-\d][\d.eE+-]*+\s*+[,\]}}])(?!{_PLAIN_NUMBER})"
 
+_WHITE_SPACE = " \t\r\n"
 _END = "read_to_the_end"
 _ANY_OBJECT = StructType().add("unused", StringType())
 
 
 def is_json_blank(text: ColumnOrName) -> Column:
     """True if the text holds nothing but JSON white space."""
-    return column(text).rlike(r"\A[ \t\r\n]*+\z")
+    return F.ltrim(text, F.lit(_WHITE_SPACE)) == ""
 
 
 def is_json_array(text: ColumnOrName) -> Column:
     """True if the text starts as an array does."""
-    return column(text).rlike(r"^[ \t\r\n]*+\[")
+    return F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("[")
 
 
 def on_one_line(text: ColumnOrName) -> Column:
@@ -45,7 +46,7 @@ def on_one_line(text: ColumnOrName) -> Column:
 
 
 def quote_numbers(text: ColumnOrName) -> Column:
-    """If parsing could respell any number in JSON text, turn all its numbers into marked strings."""
+    """If parsing could respell a number in JSON text, turn all its numbers into marked strings."""
     text = column(text)
     quoted = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{NUMBER_MARK}$2{NUMBER_MARK}"')
     return F.when(text.rlike(_UNUSUAL_NUMBER), quoted).otherwise(text)
@@ -65,19 +66,21 @@ def parse_records(text: ColumnOrName, record: DataType) -> Column:
     The text is wrapped in an object with a closing key. The parser only reaches that key if
     nothing follows the text's first value.
     """
-    text = column(text)
-    is_array = is_json_array(text)
-    as_array = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    wrapped = F.concat(F.lit('{"records":'), as_array, F.lit(f',"{_END}":true}}'))
     envelope = StructType().add("records", ArrayType(record)).add(_END, BooleanType())
 
-    def accept(parsed: Column) -> Column:
-        records = parsed["records"]
-        is_whole = parsed[_END] & (is_array | (F.size(records) == 1))
-        return F.when(is_whole & F.forall(records, lambda each: each.isNotNull()), records)
+    def parse(text: Column) -> Column:
+        is_array = is_json_array(text)
+        as_array = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+        wrapped = F.concat(F.lit('{"records":'), as_array, F.lit(f',"{_END}":true}}'))
+
+        def accept(parsed: Column) -> Column:
+            records = parsed["records"]
+            is_whole = parsed[_END] & (is_array | (F.size(records) == 1))
+            return F.when(is_whole & F.forall(records, lambda each: each.isNotNull()), records)
+
+        return computed_once(F.from_json(wrapped, envelope, STRICT), accept)
 
-    # Passing the parsed value to a function makes sure that the text is parsed only once.
-    return F.transform(F.array(F.from_json(wrapped, envelope, STRICT)), accept)[0]
+    return computed_once(text, parse)
 
 
 def count_array_records(text: ColumnOrName) -> Column:

@@ -11,13 +11,16 @@ MICROS = 1_000_000
 HOUR = 3_600
 DAY = 24 * HOUR
 
-# The unpadded month number, a dot and the English month name, as in "9.September".
-MONTH_LABEL_FORMAT = "M.MMMM"
+# The dashboard's month names, which are English whatever the locale.
+MONTH_NAMES = (
+    "January February March April May June July August September October November December"
+)
 
 
 def month_label_of(time: ColumnOrName) -> Column:
-    """The dashboard's month label. It sorts as text, so order reports by month number."""
-    return F.date_format(time, MONTH_LABEL_FORMAT)
+    """The dashboard's label, as in "9.September". It sorts as text, so order by month number."""
+    labels = [f"{number}.{name}" for number, name in enumerate(MONTH_NAMES.split(), start=1)]
+    return F.element_at(F.split(F.lit(" ".join(labels)), " "), F.month(time))
 
 
 def run_start(run_date: str) -> datetime:

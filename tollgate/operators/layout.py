@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions import ColumnOrName
 from tollgate.functions.periods import DAY, slot_number
-from tollgate.operators.ordered import running_total
+from tollgate.session import materialize
 
 # The most records that a single request to the feed returns.
 REQUEST_CAP = 500_000
 
-_BEFORE_ALL_DAYS = -(2**62)
+_BLOCK = "_block"
+_OLDER_THAN_ALL = 2**62
 
 
 def cap_rows(
@@ -21,17 +22,18 @@ def cap_rows(
     """Keep the first `n` rows by `order_by`, whatever the order of the input.
 
     Ties go by all columns in turn, nulls last. `orderBy().limit()` would send up to `n` rows from
-    every task to a single one, so the rows are ranked in parallel instead.
+    every task to a single one. Here the rows are cut into consecutive blocks of even size, and
+    only the block in which the cap falls is sorted.
     """
     order = [*(order_by or ()), *[F.asc_nulls_last(name) for name in df.columns]]
-    distinct = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    kept_copies = F.least("_copies", n - F.col("total_before")).cast("int")
-    return (
-        running_total(distinct, [], order, "_copies")
-        .where(F.col("total_before") < n)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), kept_copies)))
-        .select(*df.columns)
-    )
+    # The input partition lets a large group of identical rows run on over several blocks.
+    spread = df.withColumn(_BLOCK, F.spark_partition_id()).repartitionByRange(*order, _BLOCK)
+    blocks = materialize(spread.withColumn(_BLOCK, F.spark_partition_id()))
+    block = F.col(_BLOCK)
+    if cut := _find_cut(blocks, block, n):
+        last_block = blocks.where(block == cut.block).orderBy(*order).limit(cut.room)
+        blocks = blocks.where(block < cut.block).union(last_block)
+    return blocks.drop(_BLOCK)
 
 
 def keep_newest(df: DataFrame, time: Column, n: int = REQUEST_CAP) -> DataFrame:
@@ -40,20 +42,20 @@ def keep_newest(df: DataFrame, time: Column, n: int = REQUEST_CAP) -> DataFrame:
     A count per day finds the day on which the cap falls. Newer rows pass without a shuffle, and
     only that day's rows are ranked.
     """
-    day = F.coalesce(slot_number(time, DAY), F.lit(_BEFORE_ALL_DAYS))
-    per_day = df.groupBy(day.alias("day")).agg(F.count("*").alias("rows"))
-    through_day = F.sum("rows").over(Window.orderBy(F.desc("day")))
-    cut = (
-        per_day.withColumn("through_day", through_day)
-        .where(F.col("through_day") > n)
-        .orderBy(F.desc("day"))
-        .first()
-    )
-    if cut is None:
-        return df.withColumn("truncated", F.lit(False))
-    room = n - (cut["through_day"] - cut["rows"])
-    last_day = cap_rows(df.where(day == cut["day"]), room, [time.desc_nulls_last()])
-    return df.where(day > cut["day"]).unionByName(last_day).withColumn("truncated", F.lit(True))
+    age = F.coalesce(-slot_number(time, DAY), F.lit(_OLDER_THAN_ALL))
+    cut = _find_cut(df, age, n)
+    if cut:
+        last_day = cap_rows(df.where(age == cut.block), cut.room, [time.desc_nulls_last()])
+        df = df.where(age < cut.block).union(last_day)
+    return df.withColumn("truncated", F.lit(cut is not None))
+
+
+def _find_cut(df: DataFrame, block: Column, n: int) -> Row | None:
+    """Find the `block` that holds row `n` + 1, if any, and the `room` that is left for it."""
+    sizes = df.groupBy(block.alias("block")).count()
+    room = n - (F.sum("count").over(Window.orderBy("block")) - F.col("count"))
+    overfull = sizes.withColumn("room", room).where(F.col("count") > F.col("room"))
+    return overfull.orderBy("block").first()
 
 
 def cluster_by_key(

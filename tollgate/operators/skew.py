@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 # A key above this share of the rows is hot, so there are fewer than 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.005
 MIN_SPREAD = 32
+# Hot keys are looked for in this share of the rows. They only decide how work is spread.
+SEARCHED_SHARE = 0.1
 
 _SALT = "_salt"
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Return the hashes of all hot keys, and maybe of a few others, in one pass over the keys."""
-    hashes = rows.select(F.xxhash64(*keys).alias("key"))
+    hashes = rows.sample(SEARCHED_SHARE, seed=0).select(F.xxhash64(*keys).alias("key"))
     return hashes.stat.freqItems(["key"], HOT_SHARE).first()[0]
 
 

@@ -7,8 +7,10 @@ the feed late, which `tollgate.audits.snapshots.missed_by_incremental` lists.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.feeds.incidents import ID, PUBLISHED, REFINED_SCHEMA
-from tollgate.operators.cleanse import filter_since
+from tollgate.feeds.incidents import ID, PUBLISHED, REFINED_SCHEMA, refine_reports
+from tollgate.functions.parsing import parse_time
+from tollgate.functions.periods import is_since
+from tollgate.sources.datasets import run_dates_of, split_by_date
 from tollgate.sources.versioned import VersionedTable
 
 
@@ -18,14 +20,24 @@ def incremental_table(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, f"{root}/incremental", schema, keys=[ID])
 
 
-def merge_extract(table: VersionedTable, refined: DataFrame, run_date: str) -> None:
-    """Load a refined extract in full into a new table, or else merge its recent rows by id.
+def merge_extracts(table: VersionedTable, extracts: DataFrame) -> None:
+    """Merge the raw extracts of one `run_date` or several, in date order and one commit each.
 
-    The recent rows of an id replace all its stored rows, so merging a date twice in a row
-    changes nothing. Rows without an id cannot be merged and are skipped.
+    A new table takes its first date in full. After that, the recent rows of an id replace all its
+    stored rows, so merging a date twice in a row changes nothing. Rows without an id are skipped.
+    The extracts are read once, and only the rows that are taken get refined.
     """
-    rows = refined.where(F.isnotnull(ID)).withColumn("source_run_date", F.lit(run_date))
-    if all(commit.tag == run_date for commit in table.commits()):
-        table.replace(rows, tag=run_date)
-    else:
-        table.merge(filter_since(rows, PUBLISHED, run_date), tag=run_date)
+    run_dates = run_dates_of(extracts)
+    if not run_dates:
+        return
+    merged = [commit.tag for commit in table.commits() if commit.tag]
+    if merged and run_dates[0] < merged[-1]:
+        raise ValueError(f"the table already reaches {merged[-1]}; {run_dates[0]} would undo that")
+    full_date = [*merged, *run_dates][0]
+
+    is_taken = (F.col("run_date") == full_date) | is_since(parse_time(PUBLISHED), "run_date")
+    taken = refine_reports(extracts.where(F.isnotnull(ID) & is_taken), keep=["run_date"])
+    dated = split_by_date(taken).withColumnRenamed("run_date", "source_run_date")
+    for run_date in run_dates:
+        write = table.replace if run_date == full_date else table.merge
+        write(dated.where(F.col("source_run_date") == run_date), tag=run_date)

@@ -11,29 +11,36 @@ from tollgate.plans import quarantine
 from tollgate.plans.backfill import backfill, load_batches
 from tollgate.plans.daily import DailyBatch, outcome_table
 from tollgate.plans.extracts import Records, ResponseLog
-from tollgate.plans.incremental import incremental_table, merge_extract
+from tollgate.plans.incremental import incremental_table, merge_extracts
 from tollgate.plans.status_history import StatusHistory
 from tollgate.plans.upsert import MonthlySummary, plan_merge, upsert
 from tollgate.plans.validate import validate_batches
 from tollgate.session import work_folder
 from tollgate.sources import zones
-from tollgate.sources.datasets import EXTRACT_DATE, read_table, run_dates_of, scratch_table
-from tollgate.sources.queries import refine_snapshots
+from tollgate.sources.datasets import (
+    EXTRACT_DATE,
+    read_table,
+    refine_snapshots,
+    run_dates_of,
+    scratch_table,
+    split_by_date,
+    table_path,
+)
 from tollgate.sources.results import import_history, read_history
 from tollgate.sources.warehouse import WarehouseTable
 
 
 def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of the daily run on each date of the response log, starting from the warehouse."""
+    """The daily run's outcome on each date of the response log, starting from the warehouse."""
     job = _daily_job(spark, INCIDENTS)
-    job.table.replace(read_table(spark, data_dir, "warehouse_incidents"))
-    responses = read_table(spark, data_dir, "feed_pages")
+    job.table.adopt(table_path(data_dir, "warehouse_incidents"))
+    responses = split_by_date(read_table(spark, data_dir, "feed_pages"))
     return outcome_table(spark, job.run_dates(run_dates_of(responses), ResponseLog(responses)))
 
 
 def run_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the daily run on each daily extract, starting from an empty table."""
-    snapshots = read_table(spark, data_dir, "daily_snapshots")
+    snapshots = split_by_date(read_table(spark, data_dir, "daily_snapshots"))
     job = _daily_job(spark, INCIDENTS)
     return outcome_table(spark, job.run_dates(run_dates_of(snapshots), Records(snapshots)))
 
@@ -90,7 +97,7 @@ def store_validation_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table after each daily batch was loaded in turn, or refused."""
-    table = _warehouse_copy(spark, data_dir)
+    table = _warehouse(spark, data_dir)
     load_batches(table, refine_snapshots(spark, data_dir, table.root))
     return spark.table(table.name)
 
@@ -106,7 +113,7 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_live_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table after merging the live deliveries, with what happened to each row."""
-    table = _warehouse_copy(spark, data_dir)
+    table = _warehouse(spark, data_dir)
     merge = upsert(table, read_table(spark, data_dir, "incident_updates"))
     return merge.with_actions(table.read())
 
@@ -122,11 +129,8 @@ def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after one full load and a since-yesterday merge on each later date."""
-    snapshots = read_table(spark, data_dir, "daily_snapshots")
     table = incremental_table(spark, work_folder(spark, "incremental"))
-    refined = refine_reports(snapshots, keep=["run_date"])
-    for run_date in run_dates_of(snapshots):
-        merge_extract(table, refined.where(F.col("run_date") == run_date), run_date)
+    merge_extracts(table, read_table(spark, data_dir, "daily_snapshots"))
     return table.read()
 
 
@@ -147,7 +151,5 @@ def _daily_job(spark: SparkSession, feed: FeedSpec) -> DailyBatch:
     return DailyBatch(spark, feed, table.root, table.database)
 
 
-def _warehouse_copy(spark: SparkSession, data_dir: str) -> WarehouseTable:
-    table = scratch_table(spark, INCIDENTS.table)
-    table.replace(read_table(spark, data_dir, "warehouse_incidents"))
-    return table
+def _warehouse(spark: SparkSession, data_dir: str) -> WarehouseTable:
+    return scratch_table(spark, INCIDENTS.table, table_path(data_dir, "warehouse_incidents"))

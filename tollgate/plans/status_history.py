@@ -22,7 +22,8 @@ class StatusHistory:
     """The stored periods. Build them from past extracts once, then extend them date by date."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.table = VersionedTable(spark, f"{root}/status_history", SCHEMA, [ID, "version_no"])
+        keys = [ID, "version_no"]
+        self.table = VersionedTable(spark, f"{root}/status_history", SCHEMA, keys, unique=True)
 
     def rebuild(self, refined: DataFrame, run_dates: Sequence[str]) -> None:
         """Derive all periods from the refined extracts of these run dates, in one job."""

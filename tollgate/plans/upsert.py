@@ -103,7 +103,7 @@ class MonthlySummary:
 
     def apply(self, merge: Merge, name: str) -> None:
         """Adjust the counts by a merge's changes, unless the merge of this name was applied."""
-        if self.table.has_tag(name):
+        if self.table.tagged(name):
             return
         current = self.table.read().where(F.col("count_after") > 0)
         entries = (

@@ -4,7 +4,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -86,14 +86,14 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tollgate/{label}_{uuid.uuid4().hex[:16]}"
 
 
-def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, label: str = "stage", partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `df` to the shared folder and return the written table.
 
     Use it for a result that is read more than once or that ends one pass of a loop. The table
     outlives lost executors, cuts the lineage, and gives the optimizer its true size.
     """
     folder = work_folder(df.sparkSession, label)
-    df.write.parquet(folder)
+    df.write.parquet(folder, partitionBy=list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

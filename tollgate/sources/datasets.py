@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollgate.feeds.incidents import INCIDENTS
+from tollgate.feeds.incidents import INCIDENTS, refine_reports
 from tollgate.feeds.spec import TableSpec, ddl
 from tollgate.operators.quality import RESULT_COLUMNS
 from tollgate.session import configure, work_folder
 from tollgate.sources.warehouse import WarehouseTable
+from tollgate.sources.zones import REFINED, replace_dates, stored_dates
 
 # The run date of the full extract in `incident_reports`.
 EXTRACT_DATE = "20240131"
@@ -35,7 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = configure(spark).read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(table_path(data_dir, name))
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table, as one file or as a folder of them."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def run_dates_of(df: DataFrame) -> list[str]:
@@ -43,7 +49,27 @@ def run_dates_of(df: DataFrame) -> list[str]:
     return sorted(row.run_date for row in df.select("run_date").distinct().collect())
 
 
-def scratch_table(spark: SparkSession, spec: TableSpec) -> WarehouseTable:
-    """An empty warehouse table with a storage root and a catalog database of its own."""
-    root = work_folder(spark, "tollgate")
-    return WarehouseTable(spark, root, spec, database=root.rpartition("/")[2])
+def split_by_date(df: DataFrame) -> DataFrame:
+    """Store a table by `run_date`, so that a job on one date does not read all the others."""
+    return materialize(df, "dated", partition_by=["run_date"])
+
+
+def refine_snapshots(spark: SparkSession, data_dir: str, root: str) -> list[str]:
+    """Write the refined batches of all daily extracts below `root`, and return their dates."""
+    batches = refine_reports(read_table(spark, data_dir, "daily_snapshots"), keep=["run_date"])
+    replace_dates(batches, root, REFINED, "parquet")
+    return stored_dates(spark, root, REFINED)
+
+
+def scratch_table(
+    spark: SparkSession, spec: TableSpec, initial: str | None = None
+) -> WarehouseTable:
+    """A warehouse table with a storage root and a catalog database of its own.
+
+    It starts empty, or as the Parquet data at `initial`.
+    """
+    root = work_folder(configure(spark), "tollgate")
+    table = WarehouseTable(spark, root, spec, database=root.rpartition("/")[2])
+    if initial:
+        table.adopt(initial)
+    return table

@@ -16,7 +16,7 @@ from tollgate.feeds.incidents import (
 from tollgate.operators.queries import run_suite
 from tollgate.session import work_folder
 from tollgate.sources import feed, jdbc, results, warehouse, zones
-from tollgate.sources.datasets import EXTRACT_DATE, read_table, scratch_table
+from tollgate.sources.datasets import EXTRACT_DATE, read_table, refine_snapshots, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -108,11 +108,12 @@ def export_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refine_snapshots(spark: SparkSession, data_dir: str, root: str) -> list[str]:
-    """Write the refined batches of all daily extracts below `root`, and return their dates."""
-    batches = refine_reports(read_table(spark, data_dir, "daily_snapshots"), keep=["run_date"])
-    zones.replace_dates(batches, root, zones.REFINED, "parquet")
-    return zones.stored_dates(spark, root, zones.REFINED)
+def export_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of check results as the SQL database returns it after an export."""
+    url, options = jdbc.configured_database(spark)
+    table = "validation_history"
+    jdbc.export_jdbc(read_table(spark, data_dir, table), url, table, options)
+    return jdbc.scan_jdbc(spark, url, table, "run_time", options)
 
 
 def _catalog_table(spark: SparkSession, data_dir: str) -> str:

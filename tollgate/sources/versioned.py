@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tollgate.operators.skew import join_lookup
-from tollgate.sources.files import child_names, commit_record
+from tollgate.sources.files import child_names, commit_record, qualified, read_record
 
 # Readers resolve merges as they read, so after this many the table is written out afresh.
 MAX_OPEN_MERGES = 16
 
-_REPLACE, _APPEND, _MERGE = "replace", "append", "merge"
+_ADOPT, _REPLACE, _APPEND, _MERGE = "adopt", "replace", "append", "merge"
 _CLEARED, _VERSION, _NEWEST = "_cleared", "_version", "_newest"
 
 
@@ -33,32 +33,45 @@ class Commit(NamedTuple):
     data: str
     tag: str
 
+    @property
+    def file_name(self) -> str:
+        return f"{self.version:010d}.{self.kind}.{self.data}.{self.tag}.json"
+
 
 class VersionedTable:
     """A table at `path` that can be replaced, appended to, or merged into by `keys`.
 
-    A write can carry a `tag`, so that a restarted job can ask whether it was already made.
+    A write can carry a `tag`, so that a restarted job can ask whether it was already made. If
+    the keys are `unique`, none can be hot, and readers save the pass that looks for such keys.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        keys: Sequence[str] = (),
+        unique: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
+        self.unique = unique
 
     def commits(self) -> list[Commit]:
         """List all finished writes, oldest first."""
         names = [name.split(".") for name in child_names(self.spark, f"{self.path}/commits")]
         return [Commit(int(version), kind, data, tag) for version, kind, data, tag, _ in names]
 
-    def has_tag(self, tag: str) -> bool:
-        """Tell whether a write with this tag has finished."""
-        return any(commit.tag == tag for commit in self.commits())
+    def tagged(self, tag: str) -> Commit | None:
+        """Return the latest finished write with this tag, if there is one."""
+        return next((commit for commit in reversed(self.commits()) if commit.tag == tag), None)
 
     def folder(self, commit: Commit) -> str:
         """The folder that holds a write's files."""
+        if commit.kind == _ADOPT:
+            return read_record(self.spark, f"{self.path}/commits/{commit.file_name}")["folder"]
         return f"{self.path}/data/{commit.data}"
 
     def unused_folders(self) -> list[str]:
@@ -67,6 +80,11 @@ class VersionedTable:
         names = child_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in used]
 
+    def adopt(self, folder: str) -> None:
+        """Make the Parquet data in `folder` the table's whole content, leaving it where it is."""
+        self._conform(self.spark.read.parquet(folder))
+        self._commit(self._next(_ADOPT, ""), qualified(self.spark, folder))
+
     def replace(self, rows: DataFrame, tag: str = "") -> Commit:
         """Make `rows` the table's whole content. They may be derived from the table itself."""
         return self._write(_REPLACE, self._conform(rows), tag)
@@ -75,7 +93,7 @@ class VersionedTable:
         """Add rows."""
         return self._write(_APPEND, self._conform(rows), tag)
 
-    def merge(self, rows: DataFrame, clear: DataFrame | None = None, tag: str = "") -> None:
+    def merge(self, rows: DataFrame, clear: DataFrame | None = None, tag: str = "") -> Commit:
         """Replace all stored rows of each key in `rows`. Keys in `clear` lose theirs as well.
 
         Only the new rows are written, so the cost does not grow with the table.
@@ -86,9 +104,10 @@ class VersionedTable:
         if clear is not None:
             markers = clear.select(*self.keys, F.lit(True).alias(_CLEARED))
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        self._write(_MERGE, rows, tag)
-        if sum(commit.kind == _MERGE for commit in self._live()) >= MAX_OPEN_MERGES:
+        commit = self._write(_MERGE, rows, tag)
+        if sum(each.kind == _MERGE for each in self._live()) >= MAX_OPEN_MERGES:
             self.replace(self.read())
+        return commit
 
     def read(self) -> DataFrame:
         """Return the table's current rows. Later writes do not change the returned frame."""
@@ -99,16 +118,17 @@ class VersionedTable:
         newest = self._scan_versions(merges).groupBy(*self.keys).agg(F.max(_VERSION).alias(_NEWEST))
         rows = self._scan_versions(live).where(F.isnull(_CLEARED))
         is_current = F.isnull(_NEWEST) | (F.col(_VERSION) >= F.col(_NEWEST))
-        return self._conform(join_lookup(rows, newest, self.keys, "left").where(is_current))
+        versions = join_lookup(rows, newest, self.keys, "left", hot=[] if self.unique else None)
+        return self._conform(versions.where(is_current))
 
-    def read_tagged(self, tag: str) -> DataFrame:
-        """Return the rows that were appended with this tag."""
-        return self._scan([commit for commit in self.commits() if commit.tag == tag], self.schema)
+    def read_commit(self, commit: Commit) -> DataFrame:
+        """Return the rows that one write brought."""
+        return self._conform(self._scan_versions([commit]).where(F.isnull(_CLEARED)))
 
     def _live(self) -> list[Commit]:
         commits = self.commits()
-        replacements = [index for index, commit in enumerate(commits) if commit.kind == _REPLACE]
-        return commits[max(replacements, default=0) :]
+        fresh_starts = [each.version for each in commits if each.kind in (_ADOPT, _REPLACE)]
+        return commits[max(fresh_starts, default=0) :]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.schema.names)
@@ -117,14 +137,21 @@ class VersionedTable:
         return rows
 
     def _write(self, kind: str, rows: DataFrame, tag: str) -> Commit:
-        if not re.fullmatch(r"[\w-]*", tag):
-            raise ValueError(f"a tag may hold letters, digits, '_' and '-', not {tag!r}")
-        commit = Commit(len(self.commits()), kind, uuid.uuid4().hex, tag)
+        commit = self._next(kind, tag)
         rows.write.parquet(self.folder(commit))
-        name = f"{commit.version:010d}.{kind}.{commit.data}.{tag}.json"
-        commit_record(self.spark, f"{self.path}/commits", name, commit._asdict())
+        self._commit(commit, self.folder(commit))
         return commit
 
+    def _next(self, kind: str, tag: str) -> Commit:
+        if not re.fullmatch(r"[\w-]*", tag):
+            raise ValueError(f"a tag may hold letters, digits, '_' and '-', not {tag!r}")
+        return Commit(len(self.commits()), kind, uuid.uuid4().hex, tag)
+
+    def _commit(self, commit: Commit, folder: str) -> None:
+        if len(self.commits()) != commit.version:
+            raise RuntimeError(f"another job wrote to {self.path} in the meantime")
+        commit_record(self.spark, f"{self.path}/commits", commit.file_name, {"folder": folder})
+
     def _scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[self.folder(each) for each in commits])
 

@@ -66,9 +66,15 @@ class WarehouseTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Store `rows` as the whole table, in its types and sorted by its key."""
-        ordered = cluster_by_key(rows.select(*self.spec.columns), self.spec.sort_key, split_keys=True)
+        columns, sort_key = self.spec.columns, self.spec.sort_key
+        ordered = cluster_by_key(rows.select(*columns), sort_key, split_keys=True)
         on_null = "keep" if self.spec.nullable else "error"
-        refresh_table(conform_to_table(ordered, self.spec.columns, on_null), self.name, self.root)
+        refresh_table(conform_to_table(ordered, columns, on_null), self.name, self.root)
+
+    def adopt(self, path: str) -> None:
+        """Take over the Parquet data that another loader left, without copying or changing it."""
+        self.files.adopt(path)
+        self.register()
 
     def register(self) -> None:
         """Enter the table in this session's catalog, for catalogs that do not outlive a session."""

@@ -1,64 +1,66 @@
 """Watching the live feed as a whole: hourly counts, bursts at an address, surges of an issue."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tollgate.feeds.incidents import ADDRESS, ID, ISSUE, PUBLISHED, refine_reports
-from tollgate.functions.periods import DAY, MICROS, micros_between, slot_number
+from tollgate.functions.parsing import parse_time
+from tollgate.functions.periods import DAY, HOUR, MICROS, micros_between, slot_number
 from tollgate.functions.text import is_blank
 from tollgate.operators.skew import join_lookup
 from tollgate.session import materialize
-from tollgate.sources.versioned import VersionedTable
-from tollgate.streaming.job import DerivedTableJob, StreamJob
+from tollgate.streaming.job import DerivedTableJob
 
 ALLOWED_LATENESS_SECONDS = DAY
 BURST_GAP_SECONDS = 30 * 60
 # A burst or surge takes at least this many different reports.
 MIN_INCIDENTS = 2
 SURGE_FACTOR = 2
+SURGE_STEP_SECONDS = 15 * 60
 
 
-class HourlyIssueCounts(StreamJob):
-    """Keeps deliveries and distinct reports per hour of publication and issue in `table`.
+class HourlyIssueCounts(DerivedTableJob):
+    """Keeps deliveries and distinct reports per hour of publication and issue.
 
     A delivery is late by its own two times, not by what else has arrived, and then goes to
-    `late_folder` instead.
+    `late_folder` instead. So a live batch only ever reads the last day of the log.
     """
 
+    name = "hourly_counts"
+    keys = ["hour_start", ISSUE]
+    unique = True
+    fact_schema = f"hour_start timestamp, {ISSUE} string, {ID} string, deliveries bigint"
+    schema = f"hour_start timestamp, {ISSUE} string, deliveries bigint, incidents bigint"
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        schema = f"hour_start timestamp, {ISSUE} string, deliveries bigint, incidents bigint"
-        self.table = VersionedTable(spark, f"{root}/hourly_counts", schema, ["hour_start", ISSUE])
         self.late_folder = f"{root}/late_deliveries"
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        refined = refine_reports(stream.where(F.isnotnull(ID)), keep=["delivery_id", "received_at"])
-        is_late = micros_between(PUBLISHED, "received_at") > ALLOWED_LATENESS_SECONDS * MICROS
+        late = stream.where(F.isnotnull(ID) & _is_late()).writeStream.format("parquet")
+        return super().writers(stream) | {"late_deliveries": late.option("path", self.late_folder)}
+
+    def facts(self, deliveries: DataFrame) -> DataFrame:
+        in_time = refine_reports(deliveries.where(F.isnotnull(ID) & ~_is_late()))
         hour_start = F.date_trunc("hour", PUBLISHED).alias("hour_start")
-        in_time = refined.where(~is_late).select(hour_start, ISSUE, ID)
+        return in_time.groupBy(hour_start, ISSUE, ID).agg(F.count("*").alias("deliveries"))
 
-        # Streams have no distinct count, so each report's first sighting is counted alongside.
-        sightings = in_time.withColumn("is_first", F.lit(False)).union(
-            in_time.dropDuplicates().withColumn("is_first", F.lit(True))
-        )
-        counts = sightings.groupBy("hour_start", ISSUE).agg(
-            F.count_if(~F.col("is_first")).alias("deliveries"),
-            F.count_if("is_first").alias("incidents"),
+    def within_range(self, logged: DataFrame, new: DataFrame) -> DataFrame:
+        earliest = new.agg(F.unix_seconds(F.min("hour_start"))).first()[0]
+        return logged.where(F.col("hour_start") >= F.timestamp_seconds(F.lit(earliest)))
+
+    def derive(self, facts: DataFrame) -> DataFrame:
+        return facts.groupBy(*self.keys).agg(
+            F.sum("deliveries").alias("deliveries"), F.count_distinct(ID).alias("incidents")
         )
-        updates = counts.writeStream.outputMode("update")
-        late = refined.where(is_late).writeStream.format("parquet")
-        return {
-            "hourly_counts": updates.foreachBatch(lambda rows, _: self.table.merge(rows)),
-            "late_deliveries": late.option("path", self.late_folder),
-        }
 
 
 class AddressBursts(DerivedTableJob):
     """Keeps the runs of reports at one address that follow each other within half an hour."""
 
     name = "address_bursts"
-    key = ADDRESS
+    keys = [ADDRESS]
     fact_schema = f"{ADDRESS} string, {ID} string, {PUBLISHED} timestamp"
     schema = (
         f"{ADDRESS} string, first_published timestamp, last_published timestamp, incidents bigint"
@@ -66,7 +68,7 @@ class AddressBursts(DerivedTableJob):
 
     def facts(self, deliveries: DataFrame) -> DataFrame:
         located = deliveries.where(~is_blank(ADDRESS))
-        return refine_reports(located).select(ADDRESS, ID, PUBLISHED).dropna()
+        return refine_reports(located).select(ADDRESS, ID, PUBLISHED).dropna().distinct()
 
     def derive(self, facts: DataFrame) -> DataFrame:
         # No burst can end inside a slot as long as the gap. So only slots need putting in order,
@@ -97,10 +99,12 @@ class SurgeAlerts(DerivedTableJob):
     """
 
     name = "surge_alerts"
-    key = "window_start"
-    fact_schema = f"window_start timestamp, {ISSUE} string, incidents bigint"
-    schema = f"{fact_schema}, window_total bigint, usual_share double"
-    output_mode = "update"
+    keys = ["window_start"]
+    fact_schema = f"quarter bigint, {ISSUE} string, {ID} string"
+    schema = (
+        f"window_start timestamp, {ISSUE} string, incidents bigint, window_total bigint,"
+        " usual_share double"
+    )
 
     def __init__(self, spark: SparkSession, root: str, warehouse: DataFrame) -> None:
         super().__init__(spark, root)
@@ -109,18 +113,17 @@ class SurgeAlerts(DerivedTableJob):
         self.warehouse_rows = self.usual.agg(F.sum("usual_rows")).first()[0] or 1
 
     def facts(self, deliveries: DataFrame) -> DataFrame:
-        window = F.window(PUBLISHED, "60 minutes", "15 minutes")
-        return (
-            refine_reports(deliveries.dropna(subset=[ID, ISSUE]))
-            .select(window["start"].alias("window_start"), ISSUE, ID)
-            .dropDuplicates()
-            .groupBy("window_start", ISSUE)
-            .agg(F.count("*").alias("incidents"))
-        )
+        quarter = slot_number(PUBLISHED, SURGE_STEP_SECONDS).alias("quarter")
+        return refine_reports(deliveries).select(quarter, ISSUE, ID).dropna().distinct()
+
+    def with_keys(self, facts: DataFrame) -> DataFrame:
+        starts = F.sequence(F.col("quarter") - (HOUR // SURGE_STEP_SECONDS - 1), "quarter")
+        window_start = F.timestamp_seconds(F.col("start") * SURGE_STEP_SECONDS)
+        windows = facts.withColumn("start", F.explode(starts))
+        return windows.select(window_start.alias("window_start"), ISSUE, ID)
 
     def derive(self, facts: DataFrame) -> DataFrame:
-        # Counts only rise, so the greatest one logged is the current one.
-        counts = facts.groupBy("window_start", ISSUE).agg(F.max("incidents").alias("incidents"))
+        counts = facts.groupBy("window_start", ISSUE).agg(F.count_distinct(ID).alias("incidents"))
         # The shares are compared as products of whole numbers, so that a tie is exact.
         own, usual = (F.col(name).cast("decimal(18)") for name in ("incidents", "usual_rows"))
         is_surge = own * self.warehouse_rows >= usual * (F.col("window_total") * SURGE_FACTOR)
@@ -131,3 +134,8 @@ class SurgeAlerts(DerivedTableJob):
             .where((F.col("incidents") >= MIN_INCIDENTS) & is_surge)
             .withColumn("usual_share", F.col("usual_rows") / self.warehouse_rows)
         )
+
+
+def _is_late() -> Column:
+    """Whether a raw delivery came too long after its publication; null if that is unreadable."""
+    return micros_between(parse_time(PUBLISHED), "received_at") > ALLOWED_LATENESS_SECONDS * MICROS

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tollgate.feeds.incidents import INCIDENTS, REFINED_COLUMNS, REFINED_SCHEMA, refine_reports
 from tollgate.feeds.spec import ddl
-from tollgate.operators.quality import CHECK_COLUMNS, evaluate_checks, quality_gate
-from tollgate.session import materialize
+from tollgate.operators.quality import CHECK_COLUMNS, evaluate_checks, has_passed
+from tollgate.sources.files import child_names, commit_record, read_record
 from tollgate.sources.versioned import VersionedTable
 from tollgate.streaming.job import StreamJob, append_once
 
@@ -17,9 +17,9 @@ HOUR_START = "hour_start"
 class GatedPublish(StreamJob):
     """Puts an hour's deliveries in `published` if all checks pass, and otherwise in `held`.
 
-    Deliveries wait until one of a later hour arrives or `close` is called. If a straggler arrives
-    for an hour that was already judged, the hour is judged again and moved if need be. `checks`
-    has every judged hour's results.
+    The latest hour waits until a delivery of a later one arrives or `close` is called. If a
+    straggler arrives for an hour that was already judged, the hour is judged again and moved if
+    need be. `checks` has every judged hour's results.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -31,6 +31,7 @@ class GatedPublish(StreamJob):
         self.held = VersionedTable(spark, f"{root}/gate/held", rows, [HOUR_START])
         results = f"{hour}, {ddl(CHECK_COLUMNS)}"
         self.checks = VersionedTable(spark, f"{root}/gate/checks", results, [HOUR_START])
+        self._latest_hours = f"{root}/gate/latest_hour"
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         refined = refine_reports(stream, keep=["delivery_id", "received_at"])
@@ -39,35 +40,35 @@ class GatedPublish(StreamJob):
 
     def close(self) -> None:
         """Judge the hour that is still waiting. Call it when the feed has ended."""
-        latest = self.staged.read().agg(F.max(F.unix_seconds(HOUR_START))).first()[0]
-        if latest is not None:
-            self._judge([latest])
+        self._judge(self._waiting_hour())
 
     def _receive(self, batch: DataFrame, batch_id: int) -> None:
+        name = f"{batch_id:010d}.json"
         touched = _hours_of(append_once(self.staged, batch, batch_id))
-        judged_until = self.checks.read().agg(F.max(F.unix_seconds(HOUR_START))).first()[0]
-        unjudged = self.staged.read()
-        if judged_until is not None:
-            unjudged = unjudged.where(F.col(HOUR_START) > _time(judged_until))
-        waiting = _hours_of(unjudged)
-        due = sorted({*touched, *waiting} - set(waiting[-1:]))
-        if due:
-            self._judge(due)
+        hours = sorted({*touched, *self._waiting_hour(without=name)})
+        self._judge(hours[:-1])
+        if name not in child_names(self.spark, self._latest_hours):
+            commit_record(self.spark, self._latest_hours, name, hours[-1:])
+
+    def _waiting_hour(self, without: str = "") -> list[int]:
+        """The latest hour, if any, as the last batch noted it. A replay leaves its own note out."""
+        notes = [name for name in child_names(self.spark, self._latest_hours) if name != without]
+        return read_record(self.spark, f"{self._latest_hours}/{notes[-1]}") if notes else []
 
     def _judge(self, hours: list[int]) -> None:
         """Check these hours and route their rows. Doing it twice changes nothing."""
+        if not hours:
+            return
         # The range reaches the scan, which skips all files outside it.
         in_range = F.col(HOUR_START).between(_time(hours[0]), _time(hours[-1]))
-        is_due = F.expr(f"unix_seconds({HOUR_START}) IN ({', '.join(map(str, hours))})")
-        rows = self.staged.read().where(in_range & is_due)
+        rows = self.staged.read().where(in_range & _is_among(hours))
         checked = rows.select(HOUR_START, *REFINED_COLUMNS)
-        results = materialize(evaluate_checks(checked, INCIDENTS.suite.checks, by=[HOUR_START]))
+        stored = self.checks.merge(evaluate_checks(checked, INCIDENTS.suite.checks, [HOUR_START]))
+        results = self.checks.read_commit(stored)
 
-        # There is one verdict per hour, so the calendar bounds the broadcast.
-        judged = rows.join(F.broadcast(quality_gate(results, [HOUR_START])), HOUR_START)
-        self.held.merge(judged.where(~F.col("batch_success")), clear=results)
-        self.published.merge(judged.where("batch_success"), clear=results)
-        self.checks.merge(results)
+        has_failed = _is_among(_hours_of(results.where(~has_passed())))
+        self.held.merge(rows.where(has_failed), clear=results)
+        self.published.merge(rows.where(~has_failed), clear=results)
 
 
 def _hours_of(rows: DataFrame) -> list[int]:
@@ -75,5 +76,10 @@ def _hours_of(rows: DataFrame) -> list[int]:
     return sorted(hour for (hour,) in rows.select(F.unix_seconds(HOUR_START)).distinct().collect())
 
 
+def _is_among(hours: list[int]) -> Column:
+    listed = ", ".join(map(str, hours))
+    return F.expr(f"unix_seconds({HOUR_START}) IN ({listed})") if hours else F.lit(False)
+
+
 def _time(seconds: int) -> Column:
     return F.timestamp_seconds(F.lit(seconds))

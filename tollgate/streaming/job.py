@@ -10,12 +10,14 @@ from tollgate.operators.skew import join_lookup
 from tollgate.session import configure, default_settings
 from tollgate.sources.versioned import VersionedTable
 
-# State grows with the number of reports, so it is kept off the heap, and only its changes are saved.
+# State grows with the number of reports, so it is kept off the heap and only its changes are saved.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping this figure for the progress report would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -33,8 +35,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job with a trigger such as `processingTime="1 minute"`."""
         # A stream keeps its first number of partitions for life and is never coalesced.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with default_settings(self.spark, STATE_SETTINGS | partitions):
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, STATE_SETTINGS | {"spark.sql.shuffle.partitions": cores}):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/progress/{name}")
                 for name, writer in self.writers(stream).items()
@@ -51,15 +53,10 @@ class StreamJob(ABC):
                 query.stop()
 
 
-def append_once(log: VersionedTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Append a micro-batch unless it was already before a restart, and return its stored rows."""
+def append_once(log: VersionedTable, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Append a micro-batch's rows, unless that was done before a restart; return them as stored."""
     tag = f"batch-{batch_id}"
-    if log.has_tag(tag):
-        # Spark only saves a batch's state if all of the batch is read.
-        batch.write.save(format="noop", mode="overwrite")
-    else:
-        log.append(batch, tag)
-    return log.read_tagged(tag)
+    return log.read_commit(log.tagged(tag) or log.append(rows, tag))
 
 
 class DerivedTableJob(StreamJob):
@@ -68,32 +65,47 @@ class DerivedTableJob(StreamJob):
     A late fact can change any row of its key, and one key can have too many facts for a state
     entry. So facts go to a narrow log, and after each batch the rows of the keys it touched are
     derived again by a distributed job. Other keys are neither shuffled nor rewritten.
+
+    Attributes:
+        name: The name of the table's folder and of the streaming query.
+        keys: The columns by which the table's rows are replaced.
+        unique: Whether a key has one row at most.
     """
 
     name: ClassVar[str]
-    key: ClassVar[str]
+    keys: ClassVar[list[str]]
+    unique: ClassVar[bool] = False
     fact_schema: ClassVar[str]
     schema: ClassVar[str]
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.log = VersionedTable(spark, f"{root}/{self.name}_facts", self.fact_schema)
-        self.table = VersionedTable(spark, f"{root}/{self.name}", self.schema, [self.key])
+        folder = f"{root}/{self.name}"
+        self.log = VersionedTable(spark, f"{folder}_facts", self.fact_schema)
+        self.table = VersionedTable(spark, folder, self.schema, self.keys, self.unique)
 
     @abstractmethod
     def facts(self, deliveries: DataFrame) -> DataFrame:
-        """Reduce the stream of deliveries to what the table depends on."""
+        """Reduce a batch of deliveries to what the table depends on."""
 
     @abstractmethod
     def derive(self, facts: DataFrame) -> DataFrame:
         """Give the table's rows for the keys whose complete facts these are."""
 
+    def with_keys(self, facts: DataFrame) -> DataFrame:
+        """Add the key columns, if the log does not store them. A fact may have several keys."""
+        return facts
+
+    def within_range(self, logged: DataFrame, new: DataFrame) -> DataFrame:
+        """Narrow the log, by a filter that lets the scan skip files, to what `new` can bear on."""
+        return logged
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        writer = self.facts(stream).writeStream.outputMode(self.output_mode)
-        return {self.name: writer.foreachBatch(self._update)}
+        return {self.name: stream.writeStream.foreachBatch(self._update)}
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        touched = append_once(self.log, batch, batch_id).select(self.key).distinct()
-        facts = join_lookup(self.log.read(), touched, [self.key], "semi")
+        new = append_once(self.log, self.facts(batch), batch_id)
+        touched = self.with_keys(new).select(*self.keys).distinct()
+        logged = self.with_keys(self.within_range(self.log.read(), new))
+        facts = join_lookup(logged, touched, self.keys, "semi")
         self.table.merge(self.derive(facts), clear=touched)

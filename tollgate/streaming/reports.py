@@ -35,7 +35,7 @@ class CurrentReports(StreamJob):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         schema = f"{REFINED_SCHEMA}, delivery_id bigint, deliveries bigint"
-        self.table = VersionedTable(spark, f"{root}/current_reports", schema, [ID])
+        self.table = VersionedTable(spark, f"{root}/current_reports", schema, [ID], unique=True)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         recency = F.struct(STATUS_TIME, "received_at", "delivery_id")
@@ -54,7 +54,7 @@ class StatusChanges(DerivedTableJob):
     """Keeps each report's status changes, reopenings included, in order of status time."""
 
     name = "status_changes"
-    key = ID
+    keys = [ID]
     fact_schema = _VERSION_SCHEMA
     schema = (
         f"{ID} string, change_no int, changed_at timestamp, from_status string, to_status string,"
@@ -79,7 +79,8 @@ class OpenCloseMatch(DerivedTableJob):
     """Pairs each report's first opening with its first closing in time, or marks it overdue."""
 
     name = "open_close_matches"
-    key = ID
+    keys = [ID]
+    unique = True
     fact_schema = _VERSION_SCHEMA
     schema = f"{ID} string, opened_at timestamp, closed_at timestamp, overdue boolean"
 
@@ -100,4 +101,4 @@ class OpenCloseMatch(DerivedTableJob):
 
 
 def _versions(deliveries: DataFrame) -> DataFrame:
-    return refine_reports(deliveries).select(ID, STATUS_TIME, STATUS).dropna()
+    return refine_reports(deliveries).select(ID, STATUS_TIME, STATUS).dropna().distinct()
