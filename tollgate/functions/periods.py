@@ -20,7 +20,7 @@ MONTH_NAMES = (
 def month_label_of(time: ColumnOrName) -> Column:
     """The dashboard's label, as in "9.September". It sorts as text, so order by month number."""
     labels = [f"{number}.{name}" for number, name in enumerate(MONTH_NAMES.split(), start=1)]
-    return F.element_at(F.split(F.lit(" ".join(labels)), " "), F.month(time))
+    return F.elt(F.month(time), *map(F.lit, labels))
 
 
 def run_start(run_date: str) -> datetime:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollgate.feeds.incidents import INCIDENTS, refine_reports
 from tollgate.feeds.spec import TableSpec, ddl
 from tollgate.operators.quality import RESULT_COLUMNS
-from tollgate.session import configure, work_folder
+from tollgate.session import configure, materialize, work_folder
 from tollgate.sources.warehouse import WarehouseTable
 from tollgate.sources.zones import REFINED, replace_dates, stored_dates
 
