@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tollgate.feeds.incidents import ADDRESS, ID, ISSUE, PUBLISHED, STATUS, STATUS_TIME
 from tollgate.functions.text import names_where
 from tollgate.operators.skew import join_lookup
+from tollgate.session import materialize
 
 # What decides between versions with the same status time, least first and nulls last.
 TIE_BREAKERS = [PUBLISHED, ISSUE, "latitude", "longitude", ADDRESS, STATUS]
@@ -17,7 +18,7 @@ def duplicate_ids(raw: DataFrame, key: str = ID) -> DataFrame:
     Ids are counted first, so only the rows of repeated ones are compared field by field.
     """
     rows = raw.where(F.isnotnull(key))
-    repeated = rows.groupBy(key).count().where(F.col("count") > 1)
+    repeated = materialize(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
     versions = join_lookup(rows, repeated, [key], "semi").groupBy(*rows.columns).count()
 
     def differs(name: str) -> Column:

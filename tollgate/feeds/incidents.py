@@ -14,6 +14,8 @@ REFINED_COLUMNS = list(INCIDENTS.refinement.columns)
 REFINED_SCHEMA = ddl(
     {**INCIDENTS.table.columns, "latitude": "float", "longitude": "float", "year": "int"}
 )
+# A delivery of the live feed is one whole version of a report, with its arrival.
+DELIVERY_SCHEMA = f"delivery_id bigint, received_at timestamp, {INCIDENTS.raw_schema}"
 
 ID = "traffic_report_id"
 PUBLISHED = "published_date"

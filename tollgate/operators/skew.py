@@ -10,19 +10,22 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key above this share of the rows is hot, so there are fewer than 1 / HOT_SHARE hot keys.
-HOT_SHARE = 0.005
-MIN_SPREAD = 32
+# A key is hot if it has one in this many rows, so there are at most this many hot keys.
+MAX_HOT_KEYS = 1_000
 # Hot keys are looked for in this share of the rows. They only decide how work is spread.
 SEARCHED_SHARE = 0.1
+MIN_SIGHTINGS = 10
+MIN_SPREAD = 32
 
 _SALT = "_salt"
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Return the hashes of all hot keys, and maybe of a few others, in one pass over the keys."""
+    """Return the hashes of the hot keys, found by a sketch of bounded size in one pass."""
     hashes = rows.sample(SEARCHED_SHARE, seed=0).select(F.xxhash64(*keys).alias("key"))
-    return hashes.stat.freqItems(["key"], HOT_SHARE).first()[0]
+    searched, top = hashes.selectExpr("count(*)", f"approx_top_k(key, {MAX_HOT_KEYS})").first()
+    enough = max(searched / MAX_HOT_KEYS, MIN_SIGHTINGS)
+    return [key for key, sightings in top if sightings >= enough]
 
 
 def join_lookup(
@@ -34,32 +37,48 @@ def join_lookup(
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `lookup` that has few rows per key.
 
-    The rows of a hot key are spread over many tasks, and only that key's lookup rows are copied
-    to each of them. Null is a key like any other, and the keys must have the same types on both
-    sides. Finding the hot keys reads `rows` once more, unless they are passed in as `hot`.
+    A lookup within the session's broadcast threshold needs no shuffle, so nothing can be skewed.
+    Beyond that, the rows of a hot key are spread over many tasks, and only that key's lookup rows
+    are copied to each of them. Finding those keys reads `rows` once more, unless they are passed
+    in as `hot`. Null is a key like any other. The keys must have the same types on both sides.
     """
+    keys = list(keys)
     if hot is None:
-        hot = hot_key_hashes(rows, keys)
-    spread = max(MIN_SPREAD, rows.sparkSession.sparkContext.defaultParallelism)
-    quoted_keys = ", ".join(f"`{key}`" for key in keys)
-    is_hot = F.expr(f"xxhash64({quoted_keys}) IN ({', '.join(f'{h}L' for h in hot) or 'NULL'})")
-
-    # The input partition tells identical rows apart. Unlike a random number, it is the same
-    # when a lost task runs again.
-    scatter = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(spread))
-    left = rows.withColumn(_SALT, F.when(is_hot, scatter).otherwise(0))
-
-    last_salt = F.when(is_hot, spread - 1).otherwise(0)
-    right = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    renamed = {name: f"_lookup_{name}" for name in (*keys, _SALT)}
+        hot = [] if _within_broadcast_threshold(lookup) else hot_key_hashes(rows, keys)
+    if hot:
+        rows, lookup = _salted(rows, lookup, keys, hot)
+        keys.append(_SALT)
+    renamed = {name: f"_lookup_{name}" for name in keys}
     matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    joined = left.join(right.withColumnsRenamed(renamed), matches, how)
+    joined = rows.join(lookup.withColumnsRenamed(renamed), matches, how)
     return joined.drop(_SALT, *renamed.values())
 
 
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add each group's aggregates to its rows, as a window would, but for groups of any size.
 
-    `rows` is read three times, so pass a stored table.
+    `rows` is read up to three times, so pass a stored table.
     """
     return join_lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys)
+
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Sequence[int]
+) -> tuple[DataFrame, DataFrame]:
+    spread = max(MIN_SPREAD, rows.sparkSession.sparkContext.defaultParallelism)
+    quoted_keys = ", ".join(f"`{key}`" for key in keys)
+    is_hot = F.expr(f"xxhash64({quoted_keys}) IN ({', '.join(f'{each}L' for each in hot)})")
+    # The input partition tells identical rows apart. Unlike a random number, it is the same
+    # when a lost task runs again.
+    scatter = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(spread))
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, spread - 1).otherwise(0))
+    return (
+        rows.withColumn(_SALT, F.when(is_hot, scatter).otherwise(0)),
+        lookup.withColumn(_SALT, F.explode(every_salt)),
+    )
+
+
+def _within_broadcast_threshold(df: DataFrame) -> bool:
+    """Compare the same two figures that Spark does when it plans a join."""
+    threshold = df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

@@ -4,7 +4,6 @@ import logging
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +12,7 @@ from tollgate.feeds.spec import FeedSpec
 from tollgate.operators.cleanse import refine
 from tollgate.operators.quality import columns_without_values
 from tollgate.plans.extracts import Extract, Records
-from tollgate.plans.journal import Journal
+from tollgate.plans.journal import Facts, Journal
 from tollgate.plans.validate import validate_batch
 from tollgate.session import configure, side_by_side, small_table
 from tollgate.sources.warehouse import DEFAULT_DATABASE, WarehouseTable
@@ -23,8 +22,6 @@ log = logging.getLogger(__name__)
 
 LOADED = "loaded"
 
-type Facts = dict[str, Any]
-
 
 @dataclass(frozen=True)
 class RunOutcome:

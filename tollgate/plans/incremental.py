@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tollgate.feeds.incidents import ID, PUBLISHED, REFINED_SCHEMA, refine_reports
 from tollgate.functions.parsing import parse_time
 from tollgate.functions.periods import is_since
-from tollgate.sources.datasets import run_dates_of, split_by_date
 from tollgate.sources.versioned import VersionedTable
+from tollgate.sources.zones import run_dates_of, split_by_date
 
 
 def incremental_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -30,10 +30,10 @@ def merge_extracts(table: VersionedTable, extracts: DataFrame) -> None:
     run_dates = run_dates_of(extracts)
     if not run_dates:
         return
-    merged = [commit.tag for commit in table.commits() if commit.tag]
-    if merged and run_dates[0] < merged[-1]:
-        raise ValueError(f"the table already reaches {merged[-1]}; {run_dates[0]} would undo that")
-    full_date = [*merged, *run_dates][0]
+    first, latest = run_dates[0], table.last_tag()
+    if first < latest:
+        raise ValueError(f"the table already reaches {latest}; {first} would undo that")
+    full_date = first if all(tag == first for tag in table.tags()) else ""
 
     is_taken = (F.col("run_date") == full_date) | is_since(parse_time(PUBLISHED), "run_date")
     taken = refine_reports(extracts.where(F.isnotnull(ID) & is_taken), keep=["run_date"])

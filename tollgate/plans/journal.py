@@ -4,10 +4,10 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tollgate.sources.files import child_names, commit_record, read_record
+from tollgate.sources.files import RecordLog
 from tollgate.sources.zones import dated_folder
 
-_RESTART = "restart"
+type Facts = dict[str, Any]
 
 
 class Journal:
@@ -17,23 +17,17 @@ class Journal:
     """
 
     def __init__(self, spark: SparkSession, root: str, run_date: str) -> None:
-        self.spark = spark
-        self.folder = dated_folder(root, "journal", run_date)
+        self._entries = RecordLog(spark, dated_folder(root, "journal", run_date))
 
-    def record(self, step: str, facts: dict[str, Any]) -> None:
+    def finished(self) -> dict[str, Facts]:
+        """Return what each step has recorded since the last restart."""
+        return next(self._entries.newest_first(), {})
+
+    def record(self, step: str, facts: Facts) -> None:
         """Note that a step has finished, with what it found."""
-        number = len(child_names(self.spark, self.folder))
-        commit_record(self.spark, self.folder, f"{number:06d}.{step}.json", facts)
+        self._entries.add({**self.finished(), step: facts})
 
     def restart(self) -> None:
         """Set all finished steps aside, so that the date runs again from its first step."""
-        if child_names(self.spark, self.folder):
-            self.record(_RESTART, {})
-
-    def finished(self) -> dict[str, dict[str, Any]]:
-        """Return what each step has recorded since the last restart."""
-        entries: dict[str, str] = {}
-        for name in child_names(self.spark, self.folder):
-            step = name.split(".")[1]
-            entries = {} if step == _RESTART else {**entries, step: f"{self.folder}/{name}"}
-        return {step: read_record(self.spark, path) for step, path in entries.items()}
+        if self.finished():
+            self._entries.add({})

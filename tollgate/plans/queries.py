@@ -21,13 +21,12 @@ from tollgate.sources.datasets import (
     EXTRACT_DATE,
     read_table,
     refine_snapshots,
-    run_dates_of,
     scratch_table,
-    split_by_date,
     table_path,
 )
 from tollgate.sources.results import import_history, read_history
 from tollgate.sources.warehouse import WarehouseTable
+from tollgate.sources.zones import run_dates_of, split_by_date
 
 
 def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ class StatusHistory:
 
         Adding the latest date once more changes nothing; an earlier one needs a rebuild.
         """
-        latest = next((commit.tag for commit in reversed(self.table.commits()) if commit.tag), "")
+        latest = self.table.last_tag()
         if run_date < latest:
             raise ValueError(f"the history already reaches {latest}; rebuild it to add {run_date}")
         if run_date > latest:

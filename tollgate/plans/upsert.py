@@ -1,13 +1,12 @@
 """Merging live deliveries into the warehouse table, and keeping a summary in step with it."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.feeds.incidents import ID, INCIDENTS, ISSUE, STATUS_TIME
-from tollgate.operators.skew import hot_key_hashes, join_lookup
+from tollgate.operators.skew import join_lookup
 from tollgate.plans.quarantine import fits_table, screen_records
 from tollgate.session import materialize
 from tollgate.sources.versioned import VersionedTable
@@ -25,27 +24,25 @@ class Merge:
     Attributes:
         accepted: The one new row of each id that changes; its `action` is "inserted" or "updated".
         rejected: The deliveries that the table cannot take, with reasons and raw values.
-        hot_ids: The hashes of ids with very many stored rows.
     """
 
     stored: DataFrame
     accepted: DataFrame
     rejected: DataFrame
-    hot_ids: Sequence[int]
 
     def removed(self) -> DataFrame:
         """The stored rows that are replaced."""
-        return join_lookup(self.stored, self._updated_ids(), [ID], "semi", self.hot_ids)
+        return join_lookup(self.stored, self._updated_ids(), [ID], "semi")
 
     def merged(self) -> DataFrame:
         """The table's rows afterwards."""
-        kept = join_lookup(self.stored, self._updated_ids(), [ID], "anti", self.hot_ids)
+        kept = join_lookup(self.stored, self._updated_ids(), [ID], "anti")
         return kept.unionByName(self.accepted.drop("action"))
 
     def with_actions(self, merged: DataFrame) -> DataFrame:
         """Mark each row of the merged table as "inserted", "updated" or "kept"."""
         actions = self.accepted.select(ID, "action")
-        return join_lookup(merged, actions, [ID], "left", self.hot_ids).fillna({"action": "kept"})
+        return join_lookup(merged, actions, [ID], "left").fillna({"action": "kept"})
 
     def _updated_ids(self) -> DataFrame:
         return self.accepted.where(F.col("action") == "updated").select(ID)
@@ -71,8 +68,7 @@ def plan_merge(stored: DataFrame, deliveries: DataFrame) -> Merge:
         .where(is_new | (F.col("new")[STATUS_TIME] >= F.col("stored_time")))
         .select("new.*", F.when(is_new, "inserted").otherwise("updated").alias("action"))
     )
-    rejected = screened.where(~fits_table())
-    return Merge(stored, materialize(accepted), rejected, hot_key_hashes(stored, [ID]))
+    return Merge(stored, materialize(accepted), rejected=screened.where(~fits_table()))
 
 
 def upsert(table: WarehouseTable, deliveries: DataFrame) -> Merge:
@@ -103,7 +99,7 @@ class MonthlySummary:
 
     def apply(self, merge: Merge, name: str) -> None:
         """Adjust the counts by a merge's changes, unless the merge of this name was applied."""
-        if self.table.tagged(name):
+        if name in self.table.tags():
             return
         current = self.table.read().where(F.col("count_after") > 0)
         entries = (

@@ -13,6 +13,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollgate.sources.files import temporary_folder
+
 # Results depend on these, so they are also applied to sessions that the caller built.
 RESULT_SETTINGS = {
     # Years, months, days and times without an offset are all taken in UTC.
@@ -30,6 +32,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SCRATCH_FOLDER = "spark.tollgate.scratchFolder"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -83,7 +87,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """Name a folder below the shared one that no other run uses."""
-    return f"{shared_folder(spark)}/tollgate/{label}_{uuid.uuid4().hex[:16]}"
+    parent = spark.conf.get(_SCRATCH_FOLDER, None) or f"{shared_folder(spark)}/tollgate"
+    return f"{parent}/{label}_{uuid.uuid4().hex[:16]}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's work folders together in a new folder, and remove that one at its end.
+
+    Results can depend on intermediate tables, so write them out before leaving the block.
+    """
+    with (
+        temporary_folder(spark, f"{shared_folder(spark)}/tollgate") as folder,
+        default_settings(spark, {_SCRATCH_FOLDER: folder}),
+    ):
+        yield
 
 
 def materialize(df: DataFrame, label: str = "stage", partition_by: Sequence[str] = ()) -> DataFrame:

@@ -2,18 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollgate.feeds.incidents import INCIDENTS, refine_reports
+from tollgate.feeds.incidents import DELIVERY_SCHEMA, INCIDENTS, refine_reports
 from tollgate.feeds.spec import TableSpec, ddl
 from tollgate.operators.quality import RESULT_COLUMNS
-from tollgate.session import configure, materialize, work_folder
+from tollgate.session import configure, work_folder
 from tollgate.sources.warehouse import WarehouseTable
 from tollgate.sources.zones import REFINED, replace_dates, stored_dates
 
 # The run date of the full extract in `incident_reports`.
 EXTRACT_DATE = "20240131"
 
-DELIVERY_SCHEMA = f"delivery_id bigint, received_at timestamp, {INCIDENTS.raw_schema}"
-
 SCHEMAS = {
     "incident_reports": INCIDENTS.raw_schema,
     "daily_snapshots": f"run_date string, {INCIDENTS.raw_schema}",
@@ -44,16 +42,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def run_dates_of(df: DataFrame) -> list[str]:
-    """List a table's run dates in order. The calendar bounds their number."""
-    return sorted(row.run_date for row in df.select("run_date").distinct().collect())
-
-
-def split_by_date(df: DataFrame) -> DataFrame:
-    """Store a table by `run_date`, so that a job on one date does not read all the others."""
-    return materialize(df, "dated", partition_by=["run_date"])
-
-
 def refine_snapshots(spark: SparkSession, data_dir: str, root: str) -> list[str]:
     """Write the refined batches of all daily extracts below `root`, and return their dates."""
     batches = refine_reports(read_table(spark, data_dir, "daily_snapshots"), keep=["run_date"])

@@ -2,17 +2,15 @@
 
 import json
 import uuid
+from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """Return a path as an absolute URI with its scheme."""
     system, target = _resolve(spark, path)
@@ -28,6 +26,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name below `parent`, and remove that one when the block ends."""
+    folder = f"{parent}/run_{uuid.uuid4().hex}"
+    system, made = _resolve(spark, folder)
+    system.mkdirs(made)
+    try:
+        yield folder
+    finally:
+        system.delete(made, True)
+
+
 def write_record(spark: SparkSession, path: str, record: Any) -> None:
     """Write a small JSON file in place, replacing an earlier one."""
     system, target = _resolve(spark, path)
@@ -38,15 +48,6 @@ def write_record(spark: SparkSession, path: str, record: Any) -> None:
         stream.close()
 
 
-def commit_record(spark: SparkSession, folder: str, name: str, record: Any) -> None:
-    """Add a small JSON file that appears whole or not at all. Its name must be new."""
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    write_record(spark, draft, record)
-    system, target = _resolve(spark, f"{folder}/{name}")
-    if system.exists(target) or not system.rename(_resolve(spark, draft)[1], target):
-        raise FileExistsError(f"could not add {name} to {folder}; is another job writing there?")
-
-
 def read_record(spark: SparkSession, path: str) -> Any:
     """Read a small JSON file."""
     system, target = _resolve(spark, path)
@@ -55,3 +56,52 @@ def read_record(spark: SparkSession, path: str) -> Any:
         return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
+
+
+class RecordLog:
+    """Small JSON records numbered from 0, each of which appears whole or not at all.
+
+    The folder is never listed, so a log stays quick after years of micro-batches.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
+        self._system, self._path = _resolve(spark, folder)
+        self._known = 0
+
+    def __len__(self) -> int:
+        step = 1
+        while not self._lacks(self._known + step - 1):
+            step *= 2
+        self._known += bisect_left(range(self._known, self._known + step - 1), True, key=self._lacks)
+        return self._known
+
+    def read(self, number: int) -> Any:
+        """Return one record."""
+        return read_record(self.spark, self.folder + self._name(number))
+
+    def newest_first(self) -> Iterator[Any]:
+        """Read the records backwards, only as far as they are asked for."""
+        return map(self.read, reversed(range(len(self))))
+
+    def add(self, record: Any, number: int | None = None) -> None:
+        """Add a record. With `number`, fail if another writer has taken that place meanwhile."""
+        number = len(self) if number is None else number
+        draft = f"/_draft-{uuid.uuid4().hex}"
+        write_record(self.spark, self.folder + draft, record)
+        target = self._path.suffix(self._name(number))
+        if not (self._lacks(number) and self._system.rename(self._path.suffix(draft), target)):
+            raise FileExistsError(f"another job has added record {number} to {self.folder}")
+
+    def _lacks(self, number: int) -> bool:
+        return not self._system.exists(self._path.suffix(self._name(number)))
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"/{number:010d}.json"
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

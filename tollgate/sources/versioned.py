@@ -1,48 +1,44 @@
 """A Parquet table whose writes take effect whole or not at all.
 
 Overwriting a folder in place leaves nothing behind when the write fails. Here every write goes to
-a new folder under `data/` and only counts once a small record in `commits/` names it. Readers
-therefore see the table as it was before a write or after it. A table has one writer at a time.
+a new folder under `data/`, and only counts once a small record in `versions/` lists it among the
+table's folders. Readers see the table as it was before a write or after it.
 """
 
-import re
 import uuid
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tollgate.operators.skew import join_lookup
-from tollgate.sources.files import child_names, commit_record, qualified, read_record
+from tollgate.sources.files import RecordLog, child_names, qualified
 
 # Readers resolve merges as they read, so after this many the table is written out afresh.
-MAX_OPEN_MERGES = 16
+MAX_OPEN_MERGES = 32
 
-_ADOPT, _REPLACE, _APPEND, _MERGE = "adopt", "replace", "append", "merge"
+_REPLACE, _APPEND, _MERGE = "replace", "append", "merge"
 _CLEARED, _VERSION, _NEWEST = "_cleared", "_version", "_newest"
+# Folders are named like partitions, so that a single scan knows which write each row came from.
+_WRITE = "table_write"
 
 
-class Commit(NamedTuple):
-    """One finished write. The name of its record holds all of this, so one listing reads all."""
+class Write(NamedTuple):
+    """One finished write."""
 
-    version: int
     kind: str
-    data: str
+    folder: str
     tag: str
 
-    @property
-    def file_name(self) -> str:
-        return f"{self.version:010d}.{self.kind}.{self.data}.{self.tag}.json"
-
 
 class VersionedTable:
     """A table at `path` that can be replaced, appended to, or merged into by `keys`.
 
-    A write can carry a `tag`, so that a restarted job can ask whether it was already made. If
-    the keys are `unique`, none can be hot, and readers save the pass that looks for such keys.
+    It takes one writer at a time; of two that overlap, the later to finish fails. A write can
+    carry a `tag`, so that a restarted job can ask whether it was already made. If the keys are
+    `unique`, none can be hot, and readers save the pass that looks for such keys.
     """
 
     def __init__(
@@ -54,49 +50,47 @@ class VersionedTable:
         unique: bool = False,
     ) -> None:
         self.spark = spark
-        self.path = path
+        self.path = qualified(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.unique = unique
+        self._versions = RecordLog(spark, f"{path}/versions")
 
-    def commits(self) -> list[Commit]:
-        """List all finished writes, oldest first."""
-        names = [name.split(".") for name in child_names(self.spark, f"{self.path}/commits")]
-        return [Commit(int(version), kind, data, tag) for version, kind, data, tag, _ in names]
+    def writes(self) -> list[Write]:
+        """List the writes that make up the table now, oldest first."""
+        return [Write(**write) for write in next(self._versions.newest_first(), [])]
 
-    def tagged(self, tag: str) -> Commit | None:
-        """Return the latest finished write with this tag, if there is one."""
-        return next((commit for commit in reversed(self.commits()) if commit.tag == tag), None)
+    def tags(self) -> Iterator[str]:
+        """Go through the tags of all writes ever made, newest first."""
+        return (writes[-1]["tag"] for writes in self._versions.newest_first())
 
-    def folder(self, commit: Commit) -> str:
-        """The folder that holds a write's files."""
-        if commit.kind == _ADOPT:
-            return read_record(self.spark, f"{self.path}/commits/{commit.file_name}")["folder"]
-        return f"{self.path}/data/{commit.data}"
+    def last_tag(self) -> str:
+        """The tag of the latest write; empty text if it has none."""
+        return next(self.tags(), "")
 
     def unused_folders(self) -> list[str]:
         """List the folders of superseded and failed writes, for a retention policy to expire."""
-        used = {commit.data for commit in self._live()}
-        names = child_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in names if name not in used]
+        data = f"{self.path}/data"
+        found = {f"{data}/{name}" for name in child_names(self.spark, data)}
+        return sorted(found - {write.folder for write in self.writes()})
 
     def adopt(self, folder: str) -> None:
         """Make the Parquet data in `folder` the table's whole content, leaving it where it is."""
         self._conform(self.spark.read.parquet(folder))
-        self._commit(self._next(_ADOPT, ""), qualified(self.spark, folder))
+        self._versions.add([Write(_REPLACE, qualified(self.spark, folder), "")._asdict()])
 
-    def replace(self, rows: DataFrame, tag: str = "") -> Commit:
+    def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make `rows` the table's whole content. They may be derived from the table itself."""
-        return self._write(_REPLACE, self._conform(rows), tag)
+        self._write(_REPLACE, self._conform(rows), tag)
 
-    def append(self, rows: DataFrame, tag: str = "") -> Commit:
+    def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows."""
-        return self._write(_APPEND, self._conform(rows), tag)
+        self._write(_APPEND, self._conform(rows), tag)
 
-    def merge(self, rows: DataFrame, clear: DataFrame | None = None, tag: str = "") -> Commit:
+    def merge(self, rows: DataFrame, clear: DataFrame | None = None, tag: str = "") -> None:
         """Replace all stored rows of each key in `rows`. Keys in `clear` lose theirs as well.
 
-        Only the new rows are written, so the cost does not grow with the table.
+        Only the new rows are written, apart from a compaction every MAX_OPEN_MERGES merges.
         """
         if not self.keys:
             raise ValueError("only a table with keys can be merged into")
@@ -104,31 +98,30 @@ class VersionedTable:
         if clear is not None:
             markers = clear.select(*self.keys, F.lit(True).alias(_CLEARED))
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        commit = self._write(_MERGE, rows, tag)
-        if sum(each.kind == _MERGE for each in self._live()) >= MAX_OPEN_MERGES:
-            self.replace(self.read())
-        return commit
+        if sum(write.kind == _MERGE for write in self.writes()) >= MAX_OPEN_MERGES:
+            self.compact()
+        self._write(_MERGE, rows, tag)
+
+    def compact(self) -> None:
+        """Write the current rows to a single folder."""
+        self.replace(self.read(), self.last_tag())
 
     def read(self) -> DataFrame:
         """Return the table's current rows. Later writes do not change the returned frame."""
-        live = self._live()
-        merges = [commit for commit in live if commit.kind == _MERGE]
+        writes = self.writes()
+        merges = [write for write in writes[1:] if write.kind == _MERGE]
         if not merges:
-            return self._scan(live, self.schema)
+            return self._scan(writes)
         newest = self._scan_versions(merges).groupBy(*self.keys).agg(F.max(_VERSION).alias(_NEWEST))
-        rows = self._scan_versions(live).where(F.isnull(_CLEARED))
-        is_current = F.isnull(_NEWEST) | (F.col(_VERSION) >= F.col(_NEWEST))
+        later = self._scan_versions(writes[1:]).where(F.isnull(_CLEARED)).drop(_CLEARED)
+        rows = self._scan(writes[:1]).withColumn(_VERSION, F.lit(0)).unionByName(later)
         versions = join_lookup(rows, newest, self.keys, "left", hot=[] if self.unique else None)
-        return self._conform(versions.where(is_current))
-
-    def read_commit(self, commit: Commit) -> DataFrame:
-        """Return the rows that one write brought."""
-        return self._conform(self._scan_versions([commit]).where(F.isnull(_CLEARED)))
+        is_current = F.isnull(_NEWEST) | (F.col(_VERSION) >= F.col(_NEWEST))
+        return versions.where(is_current).select(*self.schema.names)
 
-    def _live(self) -> list[Commit]:
-        commits = self.commits()
-        fresh_starts = [each.version for each in commits if each.kind in (_ADOPT, _REPLACE)]
-        return commits[max(fresh_starts, default=0) :]
+    def read_last_write(self) -> DataFrame:
+        """Return the rows that the latest write brought."""
+        return self._scan(self.writes()[-1:])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.schema.names)
@@ -136,29 +129,20 @@ class VersionedTable:
             raise TypeError(f"{self.path} holds {self.schema.toDDL()}, not {rows.schema.toDDL()}")
         return rows
 
-    def _write(self, kind: str, rows: DataFrame, tag: str) -> Commit:
-        commit = self._next(kind, tag)
-        rows.write.parquet(self.folder(commit))
-        self._commit(commit, self.folder(commit))
-        return commit
-
-    def _next(self, kind: str, tag: str) -> Commit:
-        if not re.fullmatch(r"[\w-]*", tag):
-            raise ValueError(f"a tag may hold letters, digits, '_' and '-', not {tag!r}")
-        return Commit(len(self.commits()), kind, uuid.uuid4().hex, tag)
-
-    def _commit(self, commit: Commit, folder: str) -> None:
-        if len(self.commits()) != commit.version:
-            raise RuntimeError(f"another job wrote to {self.path} in the meantime")
-        commit_record(self.spark, f"{self.path}/commits", commit.file_name, {"folder": folder})
-
-    def _scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*[self.folder(each) for each in commits])
-
-    def _scan_versions(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_CLEARED, BooleanType())])
-        scans = [
-            self._scan([commit], schema).withColumn(_VERSION, F.lit(commit.version))
-            for commit in commits
-        ]
-        return reduce(DataFrame.union, scans)
+    def _write(self, kind: str, rows: DataFrame, tag: str) -> None:
+        version = len(self._versions)
+        kept = [] if kind == _REPLACE else self.writes()
+        new = Write(kind, f"{self.path}/data/{_WRITE}={version:010d}-{uuid.uuid4().hex}", tag)
+        rows.write.parquet(new.folder)
+        self._versions.add([write._asdict() for write in (*kept, new)], version)
+
+    def _scan(self, writes: Sequence[Write]) -> DataFrame:
+        if any(write.kind == _MERGE for write in writes):
+            return self._scan_versions(writes).where(F.isnull(_CLEARED)).drop(_CLEARED, _VERSION)
+        return self.spark.read.schema(self.schema).parquet(*[write.folder for write in writes])
+
+    def _scan_versions(self, writes: Sequence[Write]) -> DataFrame:
+        extra = [StructField(_CLEARED, BooleanType()), StructField(_WRITE, StringType())]
+        reader = self.spark.read.schema(StructType([*self.schema, *extra]))
+        rows = reader.option("basePath", f"{self.path}/data").parquet(*[w.folder for w in writes])
+        return rows.withColumn(_VERSION, F.substring_index(_WRITE, "-", 1).cast("int")).drop(_WRITE)

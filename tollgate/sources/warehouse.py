@@ -78,7 +78,7 @@ class WarehouseTable:
 
     def register(self) -> None:
         """Enter the table in this session's catalog, for catalogs that do not outlive a session."""
-        if not self.files.commits():
+        if not self.files.writes():
             self.files.replace(self.read())
         _point_catalog_at(self.files, self.name, self.root)
 
@@ -95,7 +95,7 @@ def _point_catalog_at(files: VersionedTable, table: str, root: str) -> None:
     def location(path: str) -> str:
         return "LOCATION '" + re.sub(r"(['\\])", r"\\\1", qualified(spark, path)) + "'"
 
-    current = location(files.folder(files.commits()[-1]))
+    current = location(files.writes()[-1].folder)
     columns = ddl({field.name: field.dataType.simpleString() for field in files.schema})
     database = table.split(".")[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {location(f'{root}/warehouse')}")

@@ -10,7 +10,7 @@ from tollgate.functions.periods import DAY, HOUR, MICROS, micros_between, slot_n
 from tollgate.functions.text import is_blank
 from tollgate.operators.skew import join_lookup
 from tollgate.session import materialize
-from tollgate.streaming.job import DerivedTableJob
+from tollgate.streaming.job import DerivedTableJob, sightings
 
 ALLOWED_LATENESS_SECONDS = DAY
 BURST_GAP_SECONDS = 30 * 60
@@ -24,14 +24,15 @@ class HourlyIssueCounts(DerivedTableJob):
     """Keeps deliveries and distinct reports per hour of publication and issue.
 
     A delivery is late by its own two times, not by what else has arrived, and then goes to
-    `late_folder` instead. So a live batch only ever reads the last day of the log.
+    `late_folder` instead. The stream's state remembers which reports were counted, so a batch
+    logs just one row per hour and issue.
     """
 
     name = "hourly_counts"
     keys = ["hour_start", ISSUE]
     unique = True
-    fact_schema = f"hour_start timestamp, {ISSUE} string, {ID} string, deliveries bigint"
     schema = f"hour_start timestamp, {ISSUE} string, deliveries bigint, incidents bigint"
+    fact_schema = f"hour_start timestamp, {ISSUE} string, so_far bigint, new_incidents bigint"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
@@ -41,18 +42,23 @@ class HourlyIssueCounts(DerivedTableJob):
         late = stream.where(F.isnotnull(ID) & _is_late()).writeStream.format("parquet")
         return super().writers(stream) | {"late_deliveries": late.option("path", self.late_folder)}
 
-    def facts(self, deliveries: DataFrame) -> DataFrame:
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
         in_time = refine_reports(deliveries.where(F.isnotnull(ID) & ~_is_late()))
-        hour_start = F.date_trunc("hour", PUBLISHED).alias("hour_start")
-        return in_time.groupBy(hour_start, ISSUE, ID).agg(F.count("*").alias("deliveries"))
+        # Each delivery is also entered without its id, and that entry counts the whole group.
+        entries = in_time.withColumn("hour_start", F.date_trunc("hour", PUBLISHED)).select(
+            *self.keys, F.explode(F.array(ID, F.lit(None))).alias(ID)
+        )
+        return sightings(entries, [*self.keys, ID], F.count("*").alias("so_far"))
 
-    def within_range(self, logged: DataFrame, new: DataFrame) -> DataFrame:
-        earliest = new.agg(F.unix_seconds(F.min("hour_start"))).first()[0]
-        return logged.where(F.col("hour_start") >= F.timestamp_seconds(F.lit(earliest)))
+    def facts(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*self.keys).agg(
+            F.max("so_far").alias("so_far"),
+            F.count_if(F.col("is_new") & F.isnotnull(ID)).alias("new_incidents"),
+        )
 
     def derive(self, facts: DataFrame) -> DataFrame:
         return facts.groupBy(*self.keys).agg(
-            F.sum("deliveries").alias("deliveries"), F.count_distinct(ID).alias("incidents")
+            F.max("so_far").alias("deliveries"), F.sum("new_incidents").alias("incidents")
         )
 
 
@@ -66,9 +72,8 @@ class AddressBursts(DerivedTableJob):
         f"{ADDRESS} string, first_published timestamp, last_published timestamp, incidents bigint"
     )
 
-    def facts(self, deliveries: DataFrame) -> DataFrame:
-        located = deliveries.where(~is_blank(ADDRESS))
-        return refine_reports(located).select(ADDRESS, ID, PUBLISHED).dropna().distinct()
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
+        return refine_reports(deliveries.where(~is_blank(ADDRESS))).select(ADDRESS, ID, PUBLISHED)
 
     def derive(self, facts: DataFrame) -> DataFrame:
         # No burst can end inside a slot as long as the gap. So only slots need putting in order,
@@ -95,12 +100,14 @@ class SurgeAlerts(DerivedTableJob):
     """Keeps an alert for each hour-long window in which an issue has twice its usual share.
 
     Windows start every quarter of an hour. An alert that later deliveries disprove is withdrawn.
-    The usual shares are those of `warehouse` when the job is set up.
+    The usual shares are those of `warehouse` when the job is set up. The stream's state remembers
+    which reports were counted, so a batch logs just one row per window and issue.
     """
 
     name = "surge_alerts"
     keys = ["window_start"]
-    fact_schema = f"quarter bigint, {ISSUE} string, {ID} string"
+    withdraws = True
+    fact_schema = f"window_start timestamp, {ISSUE} string, new_incidents bigint"
     schema = (
         f"window_start timestamp, {ISSUE} string, incidents bigint, window_total bigint,"
         " usual_share double"
@@ -112,18 +119,21 @@ class SurgeAlerts(DerivedTableJob):
         self.usual = materialize(counts)
         self.warehouse_rows = self.usual.agg(F.sum("usual_rows")).first()[0] or 1
 
-    def facts(self, deliveries: DataFrame) -> DataFrame:
-        quarter = slot_number(PUBLISHED, SURGE_STEP_SECONDS).alias("quarter")
-        return refine_reports(deliveries).select(quarter, ISSUE, ID).dropna().distinct()
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
+        step = slot_number(PUBLISHED, SURGE_STEP_SECONDS)
+        starts = F.sequence(step - (HOUR // SURGE_STEP_SECONDS - 1), step)
+        windows = (
+            refine_reports(deliveries.dropna(subset=[ID, ISSUE]))
+            .select(F.explode(starts).alias("start"), ISSUE, ID)
+            .withColumn("window_start", F.timestamp_seconds(F.col("start") * SURGE_STEP_SECONDS))
+        )
+        return sightings(windows, ["window_start", ISSUE, ID]).where("is_new")
 
-    def with_keys(self, facts: DataFrame) -> DataFrame:
-        starts = F.sequence(F.col("quarter") - (HOUR // SURGE_STEP_SECONDS - 1), "quarter")
-        window_start = F.timestamp_seconds(F.col("start") * SURGE_STEP_SECONDS)
-        windows = facts.withColumn("start", F.explode(starts))
-        return windows.select(window_start.alias("window_start"), ISSUE, ID)
+    def facts(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy("window_start", ISSUE).agg(F.count("*").alias("new_incidents"))
 
     def derive(self, facts: DataFrame) -> DataFrame:
-        counts = facts.groupBy("window_start", ISSUE).agg(F.count_distinct(ID).alias("incidents"))
+        counts = facts.groupBy("window_start", ISSUE).agg(F.sum("new_incidents").alias("incidents"))
         # The shares are compared as products of whole numbers, so that a tie is exact.
         own, usual = (F.col(name).cast("decimal(18)") for name in ("incidents", "usual_rows"))
         is_surge = own * self.warehouse_rows >= usual * (F.col("window_total") * SURGE_FACTOR)

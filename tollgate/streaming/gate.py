@@ -1,37 +1,43 @@
 """The quality gate on the live feed, applied to each clock hour's deliveries together."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tollgate.feeds.incidents import INCIDENTS, REFINED_COLUMNS, REFINED_SCHEMA, refine_reports
 from tollgate.feeds.spec import ddl
+from tollgate.functions.periods import DAY, slot_number
 from tollgate.operators.quality import CHECK_COLUMNS, evaluate_checks, has_passed
-from tollgate.sources.files import child_names, commit_record, read_record
+from tollgate.sources.files import RecordLog
 from tollgate.sources.versioned import VersionedTable
-from tollgate.streaming.job import StreamJob, append_once
+from tollgate.streaming.job import StreamJob, write_batch
 
 HOUR_START = "hour_start"
 
+_ROWS = f"{HOUR_START} timestamp, delivery_id bigint, received_at timestamp, {REFINED_SCHEMA}"
+_RESULTS = f"{HOUR_START} timestamp, {ddl(CHECK_COLUMNS)}"
+
 
 class GatedPublish(StreamJob):
     """Puts an hour's deliveries in `published` if all checks pass, and otherwise in `held`.
 
-    The latest hour waits until a delivery of a later one arrives or `close` is called. If a
-    straggler arrives for an hour that was already judged, the hour is judged again and moved if
-    need be. `checks` has every judged hour's results.
+    Deliveries are staged by day of arrival. The latest hour waits there until a delivery of a
+    later one arrives or `close` is called. If a straggler arrives for an hour that was already
+    judged, the hour is judged again and moved if need be. `checks` has every judged hour's results.
+
+    Hours are handled as seconds since 1970. The calendar bounds how many a batch can have.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        hour = f"{HOUR_START} timestamp"
-        rows = f"{hour}, delivery_id bigint, received_at timestamp, {REFINED_SCHEMA}"
-        self.staged = VersionedTable(spark, f"{root}/gate/staged", rows)
-        self.published = VersionedTable(spark, f"{root}/gate/published", rows, [HOUR_START])
-        self.held = VersionedTable(spark, f"{root}/gate/held", rows, [HOUR_START])
-        results = f"{hour}, {ddl(CHECK_COLUMNS)}"
-        self.checks = VersionedTable(spark, f"{root}/gate/checks", results, [HOUR_START])
-        self._latest_hours = f"{root}/gate/latest_hour"
+        self.published = VersionedTable(spark, f"{root}/gate/published", _ROWS, [HOUR_START])
+        self.held = VersionedTable(spark, f"{root}/gate/held", _ROWS, [HOUR_START])
+        self.checks = VersionedTable(spark, f"{root}/gate/checks", _RESULTS, [HOUR_START])
+        self._staged = f"{root}/gate/staged"
+        self._waiting = RecordLog(spark, f"{root}/gate/waiting_hour")
+        self._begun = RecordLog(spark, f"{root}/gate/latest_hour_begun")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         refined = refine_reports(stream, keep=["delivery_id", "received_at"])
@@ -40,46 +46,46 @@ class GatedPublish(StreamJob):
 
     def close(self) -> None:
         """Judge the hour that is still waiting. Call it when the feed has ended."""
-        self._judge(self._waiting_hour())
+        self._judge(next(self._waiting.newest_first(), []))
 
     def _receive(self, batch: DataFrame, batch_id: int) -> None:
-        name = f"{batch_id:010d}.json"
-        touched = _hours_of(append_once(self.staged, batch, batch_id))
-        hours = sorted({*touched, *self._waiting_hour(without=name)})
-        self._judge(hours[:-1])
-        if name not in child_names(self.spark, self._latest_hours):
-            commit_record(self.spark, self._latest_hours, name, hours[-1:])
+        seen = Observation()
+        rows = batch.observe(seen, F.collect_set(F.unix_seconds(HOUR_START)).alias("hours"))
+        rows = rows.withColumn("day", slot_number(HOUR_START, DAY))
+        write_batch(rows, self._staged, batch_id, by="day")
 
-    def _waiting_hour(self, without: str = "") -> list[int]:
-        """The latest hour, if any, as the last batch noted it. A replay leaves its own note out."""
-        notes = [name for name in child_names(self.spark, self._latest_hours) if name != without]
-        return read_record(self.spark, f"{self._latest_hours}/{notes[-1]}") if notes else []
+        waiting = next(self._waiting.newest_first(), [])
+        hours = sorted({*seen.get["hours"], *waiting})
+        self._judge(hours[:-1])
+        if hours[-1:] != waiting:
+            self._waiting.add(hours[-1:])
 
-    def _judge(self, hours: list[int]) -> None:
-        """Check these hours and route their rows. Doing it twice changes nothing."""
+    def _judge(self, hours: Sequence[int]) -> None:
+        """Check these hours, given in order, and route their rows. Twice is the same as once."""
         if not hours:
             return
-        # The range reaches the scan, which skips all files outside it.
-        in_range = F.col(HOUR_START).between(_time(hours[0]), _time(hours[-1]))
-        rows = self.staged.read().where(in_range & _is_among(hours))
-        checked = rows.select(HOUR_START, *REFINED_COLUMNS)
-        stored = self.checks.merge(evaluate_checks(checked, INCIDENTS.suite.checks, [HOUR_START]))
-        results = self.checks.read_commit(stored)
+        # Hours that no earlier attempt has begun on cannot be in the tables, so they are appended.
+        begun = next(self._begun.newest_first(), hours[0] - 1)
+        self._begun.add(max(begun, hours[-1]))
+        days = {f"{self._staged}/day={hour // DAY}" for hour in hours}
+        staged = self.spark.read.schema(_ROWS).parquet(*days, recursiveFileLookup=True)
+        rows = staged.where(_is_among(hours))
+
+        def store(table: VersionedTable, new: DataFrame) -> None:
+            if hours[0] > begun:
+                table.append(new)
+            else:
+                table.merge(new, clear=rows.select(HOUR_START).distinct())
 
-        has_failed = _is_among(_hours_of(results.where(~has_passed())))
-        self.held.merge(rows.where(has_failed), clear=results)
-        self.published.merge(rows.where(~has_failed), clear=results)
-
-
-def _hours_of(rows: DataFrame) -> list[int]:
-    """The rows' distinct hours in order, as seconds since 1970."""
-    return sorted(hour for (hour,) in rows.select(F.unix_seconds(HOUR_START)).distinct().collect())
-
-
-def _is_among(hours: list[int]) -> Column:
-    listed = ", ".join(map(str, hours))
-    return F.expr(f"unix_seconds({HOUR_START}) IN ({listed})") if hours else F.lit(False)
+        checked = rows.select(HOUR_START, *REFINED_COLUMNS)
+        store(self.checks, evaluate_checks(checked, INCIDENTS.suite.checks, [HOUR_START]))
+        failures = self.checks.read_last_write().where(~has_passed())
+        failed = {hour for (hour,) in failures.select(F.unix_seconds(HOUR_START)).collect()}
+        store(self.held, staged.where(_is_among(sorted(failed))))
+        store(self.published, staged.where(_is_among(sorted(set(hours) - failed))))
 
 
-def _time(seconds: int) -> Column:
-    return F.timestamp_seconds(F.lit(seconds))
+def _is_among(hours: Sequence[int]) -> Column:
+    """A filter on hours that reaches the Parquet scan."""
+    listed = ", ".join(f"timestamp_seconds({hour})" for hour in hours)
+    return F.expr(f"{HOUR_START} IN ({listed})") if hours else F.lit(False)

@@ -7,7 +7,7 @@ from math import inf
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.sources.datasets import DELIVERY_SCHEMA
+from tollgate.feeds.incidents import DELIVERY_SCHEMA
 from tollgate.sources.zones import RAW
 from tollgate.streaming.job import StreamJob
 

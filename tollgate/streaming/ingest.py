@@ -8,7 +8,7 @@ from tollgate.feeds.incidents import INCIDENTS
 from tollgate.feeds.spec import FeedSpec
 from tollgate.operators.cleanse import refine
 from tollgate.sources.zones import RAW, REFINED, parse_raw_lines
-from tollgate.streaming.job import StreamJob
+from tollgate.streaming.job import StreamJob, sightings, write_batch
 
 DAMAGED_LINES = "damaged_lines"
 
@@ -19,30 +19,19 @@ class _ZoneJob(StreamJob):
         self.feed = feed
 
     def _add(self, rows: DataFrame, zone: str, file_format: str, batch_id: int) -> None:
-        """Write a batch to its own folder under each run date, which a replay overwrites."""
-        writer = rows.withColumn("batch", F.lit(batch_id)).write.partitionBy("run_date", "batch")
-        folder = f"{self.root}/{zone}"
-        writer.save(folder, file_format, "overwrite", partitionOverwriteMode="dynamic")
+        write_batch(rows, f"{self.root}/{zone}", batch_id, "run_date", file_format)
 
 
 class LandNewRecords(_ZoneJob):
     """Lands each distinct record of the live feed once, under the day on which it was received.
 
-    Records are remembered for good, since one can be sent again after any time. A stream's
-    `dropDuplicates` would send all copies of a record to one task, whereas an aggregate combines
-    them before the shuffle.
+    Records are remembered for good, since one can be sent again after any time.
     """
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        fields = list(self.feed.raw_fields)
-        # In a stream, the current time is that of the micro-batch, also when it is replayed.
-        batch_time = F.current_timestamp()
-        sightings = stream.groupBy(*fields).agg(
-            F.date_format(F.min("received_at"), "yyyyMMdd").alias("run_date"),
-            (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
-        )
-        writer = sightings.where("is_new").drop("is_new").writeStream.outputMode("update")
-        return {"new_records": writer.foreachBatch(self._land)}
+        run_date = F.date_format(F.min("received_at"), "yyyyMMdd").alias("run_date")
+        new = sightings(stream, list(self.feed.raw_fields), run_date).where("is_new").drop("is_new")
+        return {"new_records": new.writeStream.outputMode("update").foreachBatch(self._land)}
 
     def _land(self, records: DataFrame, batch_id: int) -> None:
         self._add(records, RAW, "json", batch_id)

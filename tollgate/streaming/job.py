@@ -1,9 +1,11 @@
 """What all streaming jobs share: starting, resuming, and keeping a result table up to date."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tollgate.operators.skew import join_lookup
@@ -20,6 +22,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# After this many micro-batches, the small files of a fact log are packed together.
+MAX_LOGGED_BATCHES = 64
+
 
 class StreamJob(ABC):
     """A job that keeps its outputs and its progress below `root`, and resumes from there."""
@@ -53,10 +58,24 @@ class StreamJob(ABC):
                 query.stop()
 
 
-def append_once(log: VersionedTable, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Append a micro-batch's rows, unless that was done before a restart; return them as stored."""
-    tag = f"batch-{batch_id}"
-    return log.read_commit(log.tagged(tag) or log.append(rows, tag))
+def write_batch(
+    rows: DataFrame, folder: str, batch_id: int, by: str, file_format: str = "parquet"
+) -> None:
+    """Write a micro-batch to a folder of its own in each partition, which a replay overwrites."""
+    writer = rows.withColumn("batch", F.lit(batch_id)).write.partitionBy(by, "batch")
+    writer.save(folder, file_format, "overwrite", partitionOverwriteMode="dynamic")
+
+
+def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """In update mode, give each key of a micro-batch once, with `is_new` on its first sighting.
+
+    The aggregates cover all of the key's rows so far. A stream's `dropDuplicates` would send every
+    copy of a hot key to one task, whereas an aggregate combines them before the shuffle.
+    """
+    # In a stream, the current time is that of the micro-batch, also when it is replayed.
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return timed.groupBy(*keys).agg(*aggregates, is_new.alias("is_new"))
 
 
 class DerivedTableJob(StreamJob):
@@ -64,17 +83,20 @@ class DerivedTableJob(StreamJob):
 
     A late fact can change any row of its key, and one key can have too many facts for a state
     entry. So facts go to a narrow log, and after each batch the rows of the keys it touched are
-    derived again by a distributed job. Other keys are neither shuffled nor rewritten.
+    derived again by a distributed job. The facts of other keys are scanned past, and their rows
+    are not rewritten.
 
     Attributes:
         name: The name of the table's folder and of the streaming query.
         keys: The columns by which the table's rows are replaced.
         unique: Whether a key has one row at most.
+        withdraws: Whether new facts can leave a key that had rows without any.
     """
 
     name: ClassVar[str]
     keys: ClassVar[list[str]]
     unique: ClassVar[bool] = False
+    withdraws: ClassVar[bool] = False
     fact_schema: ClassVar[str]
     schema: ClassVar[str]
 
@@ -85,27 +107,36 @@ class DerivedTableJob(StreamJob):
         self.table = VersionedTable(spark, folder, self.schema, self.keys, self.unique)
 
     @abstractmethod
-    def facts(self, deliveries: DataFrame) -> DataFrame:
-        """Reduce a batch of deliveries to what the table depends on."""
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
+        """Reduce the stream of deliveries to what the table depends on. This may keep state."""
+
+    def facts(self, batch: DataFrame) -> DataFrame:
+        """Turn a prepared micro-batch into the facts to log: by default, its complete rows."""
+        return batch.dropna().distinct()
 
     @abstractmethod
     def derive(self, facts: DataFrame) -> DataFrame:
         """Give the table's rows for the keys whose complete facts these are."""
 
-    def with_keys(self, facts: DataFrame) -> DataFrame:
-        """Add the key columns, if the log does not store them. A fact may have several keys."""
-        return facts
-
-    def within_range(self, logged: DataFrame, new: DataFrame) -> DataFrame:
-        """Narrow the log, by a filter that lets the scan skip files, to what `new` can bear on."""
-        return logged
-
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {self.name: stream.writeStream.foreachBatch(self._update)}
+        writer = self.prepare(stream).writeStream.outputMode("update")
+        return {self.name: writer.foreachBatch(self._update)}
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        new = append_once(self.log, self.facts(batch), batch_id)
-        touched = self.with_keys(new).select(*self.keys).distinct()
-        logged = self.with_keys(self.within_range(self.log.read(), new))
-        facts = join_lookup(logged, touched, self.keys, "semi")
-        self.table.merge(self.derive(facts), clear=touched)
+        self._log_once(batch, f"batch-{batch_id}")
+        facts = self.log.read()
+        if len(self.log.writes()) == 1:
+            self.table.replace(self.derive(facts))
+            return
+        touched = self.log.read_last_write().select(*self.keys).distinct()
+        rows = self.derive(join_lookup(facts, touched, self.keys, "semi"))
+        self.table.merge(rows, clear=touched if self.withdraws else None)
+
+    def _log_once(self, batch: DataFrame, tag: str) -> None:
+        if self.log.last_tag() == tag:
+            # A replay after a crash. Spark still needs the batch to be run, to save its state.
+            batch.write.save(format="noop", mode="overwrite")
+            return
+        if len(self.log.writes()) >= MAX_LOGGED_BATCHES:
+            self.log.compact()
+        self.log.append(self.facts(batch), tag)

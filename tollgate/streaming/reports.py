@@ -61,7 +61,7 @@ class StatusChanges(DerivedTableJob):
         " seconds_in_previous bigint"
     )
 
-    def facts(self, deliveries: DataFrame) -> DataFrame:
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
         return _versions(deliveries)
 
     def derive(self, facts: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ class OpenCloseMatch(DerivedTableJob):
     fact_schema = _VERSION_SCHEMA
     schema = f"{ID} string, opened_at timestamp, closed_at timestamp, overdue boolean"
 
-    def facts(self, deliveries: DataFrame) -> DataFrame:
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
         return _versions(deliveries).where(F.col(STATUS).isin(ACTIVE, ARCHIVED))
 
     def derive(self, facts: DataFrame) -> DataFrame:
@@ -101,4 +101,4 @@ class OpenCloseMatch(DerivedTableJob):
 
 
 def _versions(deliveries: DataFrame) -> DataFrame:
-    return refine_reports(deliveries).select(ID, STATUS_TIME, STATUS).dropna().distinct()
+    return refine_reports(deliveries).select(ID, STATUS_TIME, STATUS)
