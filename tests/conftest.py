@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import AwkwardTables
 from tollgate.session import build_session
 
 
@@ -18,8 +19,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
     }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    # Each task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -43,6 +45,13 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    AwkwardTables().write(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def root(tmp_path: Path) -> str:
     """An empty storage root."""

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
 
@@ -12,12 +12,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tollgate.sources.datasets import SCHEMAS
+
 
 def at(text: str) -> datetime:
     """A UTC time."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def report(report_id: str | None = "TR1", **changes: Any) -> dict[str, Any]:
+    """A raw record that passes every check, unless `changes` spoil it."""
+    return {
+        "traffic_report_id": report_id,
+        "published_date": "2023-09-29T14:05:09.250Z",
+        "issue_reported": "MINOR CRASH",
+        "location": "POINT (-105.5 43.25)",
+        "latitude": "43.25",
+        "longitude": "-105.5",
+        "address": "ELM ST / OAK AVE",
+        "traffic_report_status": "ARCHIVED",
+        "traffic_report_status_date_time": "2023-09-29T15:00:00.750Z",
+    } | changes
+
+
+def incident(report_id: str, published: datetime, **changes: Any) -> dict[str, Any]:
+    """A row of the warehouse table."""
+    return {
+        "traffic_report_id": report_id,
+        "published_date": published,
+        "issue_reported": "Minor Crash",
+        "latitude": 43.25,
+        "longitude": -105.5,
+        "address": "Elm St / Oak Ave",
+        "traffic_report_status": "Archived",
+        "traffic_report_status_date_time": published + timedelta(hours=1),
+        "year": published.year,
+        "month": f"{published.month}.{published:%B}",
+    } | changes
+
+
 def arrow_table(rows: Iterable[Sequence | dict], schema: str) -> pa.Table:
     """Rows given as tuples or dicts; keys that a dict lacks are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -29,6 +62,19 @@ def frame(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str) ->
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def raw_frame(spark: SparkSession, *records: dict) -> DataFrame:
+    return frame(spark, records, SCHEMAS["incident_reports"])
+
+
+def warehouse_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    return frame(spark, rows, SCHEMAS["warehouse_incidents"])
+
+
+def failing(df: DataFrame, condition: str = "true") -> DataFrame:
+    """The same rows, except that a task fails on meeting one that fulfils `condition`."""
+    return df.where(f"assert_true(NOT ({condition}) OR rand() < 0, 'broken on purpose') IS NULL")
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows in a fixed order, nulls first, with times in UTC."""
     return _ordered((df.select(*columns) if columns else df).toArrow())

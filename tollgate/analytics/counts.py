@@ -3,7 +3,7 @@
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgate.feeds.incidents import ADDRESS, ID, ISSUE, PUBLISHED, STATUS
@@ -87,5 +87,15 @@ def _summed(cells: DataFrame, amount: str, name: str) -> DataFrame:
 
 
 def _counted_once(cells: DataFrame, value: str, name: str) -> DataFrame:
-    levels = [[*level, value] for level in CUBE_LEVELS]
-    return cells.groupingSets(levels, *CUBE_COLUMNS, value).agg(F.lit(1).alias(name)).drop(value)
+    """Count the different values at each level, given one row per cell and value.
+
+    The rows are partitioned by value before they are copied to the levels, so the copies are
+    never shuffled. However hot a value is, it has no more rows than the cube has cells.
+    """
+
+    def at(level: Sequence[str]) -> Column:
+        kept = [(F.col(col) if col in level else F.lit(None)).alias(col) for col in CUBE_COLUMNS]
+        return F.struct(*kept)
+
+    spread = cells.repartition(value).select(value, F.inline(F.array(*map(at, CUBE_LEVELS))))
+    return spread.distinct().groupBy(*CUBE_COLUMNS).agg(F.count("*").alias(name))

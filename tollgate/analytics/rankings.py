@@ -12,19 +12,24 @@ from tollgate.session import materialize
 
 
 def top_addresses(incidents: DataFrame, top: int = 100) -> DataFrame:
-    """Rank the `top` addresses by reports, ties by name. Null and blank addresses are left out."""
-    located = incidents.where(~is_blank(ADDRESS))
+    """Rank the `top` addresses by reports, ties by name. Null and blank addresses are left out.
+
+    Addresses are counted first, so only the ids at the leading ones are shuffled.
+    """
+    counts = materialize(counts_by_category(incidents, [ADDRESS])).where(~is_blank(ADDRESS))
     order = [F.desc("incident_count"), ADDRESS]
-    leaders = (
-        located.groupBy(ADDRESS)
-        .agg(F.count("*").alias("incident_count"), F.count_distinct(ID).alias("distinct_ids"))
-        .orderBy(*order)
-        .limit(top)
-    )
-    return leaders.select(
-        F.row_number().over(Window.orderBy(*order)).alias("rank_no"),
-        *leaders.columns,
-        (F.col("incident_count") / located.agg(F.count("*")).scalar()).alias("share_of_all"),
+    # The limit bounds this broadcast.
+    leaders = F.broadcast(counts.orderBy(*order).limit(top))
+    all_rows = counts.agg(F.sum("incident_count")).scalar()
+    return (
+        incidents.join(leaders, ADDRESS)
+        .groupBy(ADDRESS, "incident_count")
+        .agg(F.count_distinct(ID).alias("distinct_ids"))
+        .select(
+            F.row_number().over(Window.orderBy(*order)).alias("rank_no"),
+            "*",
+            (F.col("incident_count") / all_rows).alias("share_of_all"),
+        )
     )
 
 

@@ -94,12 +94,12 @@ def _slips(names: DataFrame) -> DataFrame:
     """
     letters = F.regexp_replace("written", r"[^\p{L}\p{N}]", "")
     where = F.struct(*cartesian("position.latitude", "position.longitude")).alias("at")
-    shortened = F.concat(F.left("letters", "gap"), F.substr("letters", F.col("gap") + 2))
+    form = F.xxhash64(F.concat(F.left("letters", "gap"), F.substr("letters", F.col("gap") + 2)))
     listed = (
         names.select(F.struct("rows", "name", where).alias("own"), letters.alias("letters"))
         .where(F.col("letters") != "")
         .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("letters"))))
-        .select("own", shortened.alias("form"), (F.col("gap") == F.length("letters")).alias("whole"))
+        .select("own", form.alias("form"), (F.col("gap") == F.length("letters")).alias("whole"))
     )
     same_form = Window.partitionBy("form")
     unshortened = F.max(F.when(F.col("whole"), F.col("own"))).over(same_form)

@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions import ColumnOrName
-from tollgate.functions.periods import DAY, slot_number
 from tollgate.session import materialize
 
 # The most records that a single request to the feed returns.
 REQUEST_CAP = 500_000
 
 _BLOCK = "_block"
-_OLDER_THAN_ALL = 2**62
+_OLDER_THAN_ALL = 2**31 - 1
 
 
 def cap_rows(
@@ -25,6 +24,8 @@ def cap_rows(
     every task to a single one. Here the rows are cut into consecutive blocks of even size, and
     only the block in which the cap falls is sorted.
     """
+    if df.count() <= n:
+        return df
     order = [*(order_by or ()), *[F.asc_nulls_last(name) for name in df.columns]]
     # The input partition lets a large group of identical rows run on over several blocks.
     spread = df.withColumn(_BLOCK, F.spark_partition_id()).repartitionByRange(*order, _BLOCK)
@@ -42,11 +43,11 @@ def keep_newest(df: DataFrame, time: Column, n: int = REQUEST_CAP) -> DataFrame:
     A count per day finds the day on which the cap falls. Newer rows pass without a shuffle, and
     only that day's rows are ranked.
     """
-    age = F.coalesce(-slot_number(time, DAY), F.lit(_OLDER_THAN_ALL))
+    age = F.coalesce(-F.unix_date(F.to_date(time)), F.lit(_OLDER_THAN_ALL))
     cut = _find_cut(df, age, n)
     if cut:
-        last_day = cap_rows(df.where(age == cut.block), cut.room, [time.desc_nulls_last()])
-        df = df.where(age < cut.block).union(last_day)
+        last_day = materialize(df.where(age == cut.block))
+        df = df.where(age < cut.block).union(cap_rows(last_day, cut.room, [time.desc_nulls_last()]))
     return df.withColumn("truncated", F.lit(cut is not None))
 
 

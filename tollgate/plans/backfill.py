@@ -23,7 +23,7 @@ from tollgate.sources.zones import (
 log = logging.getLogger(__name__)
 
 
-def backfill(
+def rebuild_refined(
     spark: SparkSession, feed: FeedSpec, root: str, run_dates: Sequence[str] | None = None
 ) -> list[str]:
     """Rebuild the refined folders of the given dates, by default all, in one job; return the dates.

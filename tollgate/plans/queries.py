@@ -8,12 +8,12 @@ from tollgate.feeds.incidents import INCIDENTS, REFINED_SCHEMA, refine_reports
 from tollgate.feeds.spec import FeedSpec, load_feed
 from tollgate.operators.quality import has_passed
 from tollgate.plans import quarantine
-from tollgate.plans.backfill import backfill, load_batches
+from tollgate.plans.backfill import load_batches, rebuild_refined
 from tollgate.plans.daily import DailyBatch, outcome_table
 from tollgate.plans.extracts import Records, ResponseLog
 from tollgate.plans.incremental import incremental_table, merge_extracts
 from tollgate.plans.status_history import StatusHistory
-from tollgate.plans.upsert import MonthlySummary, plan_merge, upsert
+from tollgate.plans.upsert import MonthlySummary, merge_deliveries, plan_merge
 from tollgate.plans.validate import validate_batches
 from tollgate.session import work_folder
 from tollgate.sources import zones
@@ -64,7 +64,7 @@ def backfill_refined_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refined zone, rebuilt for all dates from the archived raw files."""
     root = work_folder(spark, "backfill")
     zones.restore_raw_files(read_table(spark, data_dir, "raw_lines"), root)
-    backfill(spark, INCIDENTS, root)
+    rebuild_refined(spark, INCIDENTS, root)
     return zones.scan_zone(spark, root, zones.REFINED, REFINED_SCHEMA)
 
 
@@ -113,7 +113,7 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_live_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table after merging the live deliveries, with what happened to each row."""
     table = _warehouse(spark, data_dir)
-    merge = upsert(table, read_table(spark, data_dir, "incident_updates"))
+    merge = merge_deliveries(table, read_table(spark, data_dir, "incident_updates"))
     return merge.with_actions(table.read())
 
 

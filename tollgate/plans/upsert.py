@@ -71,7 +71,7 @@ def plan_merge(stored: DataFrame, deliveries: DataFrame) -> Merge:
     return Merge(stored, materialize(accepted), rejected=screened.where(~fits_table()))
 
 
-def upsert(table: WarehouseTable, deliveries: DataFrame) -> Merge:
+def merge_deliveries(table: WarehouseTable, deliveries: DataFrame) -> Merge:
     """Merge deliveries into the table, and add the rejected ones to `rejected_deliveries`."""
     merge = plan_merge(table.read(), deliveries)
     set_aside = f"{table.root}/rejected_deliveries"

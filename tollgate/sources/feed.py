@@ -6,6 +6,8 @@ and `body`. Only a page's last response counts.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from datetime import timedelta
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tollgate.errors import ExtractFailed
 from tollgate.functions.json_text import count_array_records, on_one_line
+from tollgate.functions.periods import run_start
 from tollgate.operators.layout import REQUEST_CAP
 from tollgate.session import materialize, work_folder
 from tollgate.sources.endpoint import Endpoint
@@ -22,6 +25,9 @@ from tollgate.sources.zones import RAW, replace_dates, scan_raw_json
 # Response ids take 8 bytes each, so this many make a broadcast of some tens of megabytes.
 MAX_BROADCAST_PAGES = 2_000_000
 
+# In a feed's URL this stands for the day before the run date, so that the feed does the filtering.
+SINCE = "{since}"
+
 _UNDATED = "19700101"
 
 
@@ -32,6 +38,8 @@ def fetch_responses(
 
     The log is written down, so that a lost executor never makes a later step ask the feed again.
     """
+    day_before = run_start(run_date).date() - timedelta(days=1)
+    endpoint = replace(endpoint, url=endpoint.url.replace(SINCE, day_before.isoformat()))
 
     def fetch(lanes: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lane in lanes:

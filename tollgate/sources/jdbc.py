@@ -1,6 +1,7 @@
 """Delivering a table to an external SQL database."""
 
 import logging
+import math
 from collections.abc import Mapping
 from urllib.parse import urlparse
 
@@ -18,22 +19,26 @@ DEFAULT_OPTIONS = {"numPartitions": "16", "batchsize": "10000"}
 
 
 def configured_database(spark: SparkSession) -> tuple[str, dict[str, str]]:
-    """Return the URL and the options that the session's `spark.tollgate.jdbc.*` settings give.
-
-    Without a URL, a single-process session gets a new embedded Derby database, which needs no
-    server. No other process can see it, so a cluster has to name a real one.
-    """
-    settings = spark.conf.getAll
+    """Return the URL and the options that the session's `spark.tollgate.jdbc.*` settings give."""
     options = {
         name.removeprefix(SETTINGS_PREFIX): value
-        for name, value in settings.items()
+        for name, value in spark.conf.getAll.items()
         if name.startswith(SETTINGS_PREFIX)
     }
-    if "url" in options:
-        return options.pop("url"), options
-    if not is_single_process(spark):
+    if "url" not in options:
         raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
-    return f"jdbc:derby:{urlparse(work_folder(spark, 'database')).path};create=true", options
+    return options.pop("url"), options
+
+
+def configured_or_embedded_database(spark: SparkSession) -> tuple[str, dict[str, str]]:
+    """Like `configured_database`, but a single-process session need not name one.
+
+    It then gets a new embedded Derby database, which needs no server. No other process can see
+    that one, so it never stands in on a cluster.
+    """
+    if spark.conf.get(f"{SETTINGS_PREFIX}url", None) or not is_single_process(spark):
+        return configured_database(spark)
+    return f"jdbc:derby:{urlparse(work_folder(spark, 'database')).path};create=true", {}
 
 
 def export_jdbc(
@@ -41,14 +46,14 @@ def export_jdbc(
 ) -> int:
     """Recreate a database table with these rows, and return the number that it then holds.
 
-    `options` are Spark's JDBC options, credentials included. NaN is stored as NULL, because many
-    databases refuse it. Executors insert in parallel, one transaction per task. A task that is
-    lost just after committing inserts its rows again, so the export is repeated unless the count
-    comes out right.
+    `options` are Spark's JDBC options, credentials included. NaN and infinities are stored as
+    NULL, because many databases refuse them. Executors insert in parallel, one transaction per
+    task. A task that is lost just after committing inserts its rows again, so the export is
+    repeated unless the count comes out right.
     """
     options = {**DEFAULT_OPTIONS, **(options or {})}
-    floats = {name: dtype for name, dtype in df.dtypes if dtype in ("float", "double")}
-    rows = df.withColumns({name: F.nanvl(name, F.lit(None).cast(floats[name])) for name in floats})
+    floats = [name for name, dtype in df.dtypes if dtype in ("float", "double")]
+    rows = df.withColumns({name: F.when(F.abs(name) < math.inf, F.col(name)) for name in floats})
     expected = df.count()
     for _ in range(attempts):
         rows.write.jdbc(url, table, "overwrite", options)

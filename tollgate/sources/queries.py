@@ -92,7 +92,7 @@ def store_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly figures of what arrived in the SQL database after exporting the warehouse to it."""
-    url, options = jdbc.configured_database(spark)
+    url, options = jdbc.configured_or_embedded_database(spark)
     table = INCIDENTS.table.name
     jdbc.export_jdbc(read_table(spark, data_dir, "warehouse_incidents"), url, table, options)
     return (
@@ -110,7 +110,7 @@ def export_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of check results as the SQL database returns it after an export."""
-    url, options = jdbc.configured_database(spark)
+    url, options = jdbc.configured_or_embedded_database(spark)
     table = "validation_history"
     jdbc.export_jdbc(read_table(spark, data_dir, table), url, table, options)
     return jdbc.scan_jdbc(spark, url, table, "run_time", options)

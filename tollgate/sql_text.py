@@ -5,13 +5,15 @@ for clarity, not for scale. A statement includes a fragment from `functions/sql`
 """
 
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 from string import Template
 
+from tollgate.catalogue import PACKAGES, queries_of
+
 
 def load_sql(package: str, name: str) -> str:
     """Return the statement `name` of a package such as "analytics"."""
-    source = files("tollgate") / package / "sql" / f"{name}.sql"
-    return with_fragments(source.read_text(encoding="utf-8"))
+    return with_fragments(_source(package, name).read_text(encoding="utf-8"))
 
 
 def with_fragments(statement: str) -> str:
@@ -21,8 +23,15 @@ def with_fragments(statement: str) -> str:
     return template.safe_substitute(fragments)
 
 
-def statements(package: str) -> dict[str, str]:
-    """Return all statements of a package, by the name of the query that each one states."""
-    entries = (files("tollgate") / package / "sql").iterdir()
-    names = sorted(entry.name.removesuffix(".sql") for entry in entries)
-    return {name: load_sql(package, name) for name in names}
+def all_statements() -> dict[str, str]:
+    """Return every statement, by the name of the query that it states."""
+    return {
+        name: load_sql(package, name)
+        for package in PACKAGES
+        for name in queries_of(package)
+        if _source(package, name).is_file()
+    }
+
+
+def _source(package: str, name: str) -> Traversable:
+    return files("tollgate") / package / "sql" / f"{name}.sql"
