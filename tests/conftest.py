@@ -52,6 +52,11 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
     return str(folder)
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def any_data_dir(request: pytest.FixtureRequest, data_root: Path, awkward_dir: str) -> str:
+    return awkward_dir if request.param == "awkward" else str(data_root / "sf0.01")
+
+
 @pytest.fixture
 def root(tmp_path: Path) -> str:
     """An empty storage root."""

@@ -1,18 +1,20 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tollgate.sources.datasets import SCHEMAS
+from tollgate.sql_text import all_statements
 
 
 def at(text: str) -> datetime:
@@ -80,6 +82,20 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return _ordered((df.select(*columns) if columns else df).toArrow())
 
 
+def evaluate(
+    spark: SparkSession, function: Callable[[str], Column], values: Iterable, dtype: str = "string"
+) -> dict:
+    """Map each value to what a column function makes of it."""
+    inputs = frame(spark, [(value,) for value in values], f"value {dtype}").repartition(1)
+    return dict(rows_of(inputs.select("value", function("value"))))
+
+
+def largest_task_share(df: DataFrame) -> float:
+    """The share of a frame's rows that its fullest partition holds."""
+    sizes = rows_of(df.groupBy(F.spark_partition_id()).count(), "count")
+    return sizes[-1][0] / sum(size for (size,) in sizes)
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -103,6 +119,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert len(found) == len(wanted), f"got {len(found)} rows, expected {len(wanted)}"
 
 
+def assert_matches_statement(result: DataFrame, name: str, data_dir: str | Path) -> None:
+    """The result is what the SQL statement of the named query gives on a data folder."""
+    assert_same_table(result.toArrow(), sql_rows(all_statements()[name], data_dir))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_table, sql_rows
+from tests.support import assert_matches_statement
 from tollgate.catalogue import named_queries
 from tollgate.sql_text import all_statements
 
@@ -11,15 +11,13 @@ QUERIES, STATEMENTS = named_queries(), all_statements()
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_sample_data(spark, data_root, name):
-    folder = data_root / "sf0.01"
-    result = QUERIES[name](spark, str(folder))
-    assert_same_table(result.toArrow(), sql_rows(STATEMENTS[name], folder))
+    folder = str(data_root / "sf0.01")
+    assert_matches_statement(QUERIES[name](spark, folder), name, folder)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_awkward_data(spark, awkward_dir, many_tasks, name):
-    result = QUERIES[name](spark, awkward_dir)
-    assert_same_table(result.toArrow(), sql_rows(STATEMENTS[name], awkward_dir))
+    assert_matches_statement(QUERIES[name](spark, awkward_dir), name, awkward_dir)
 
 
 def test_only_queries_with_open_results_lack_a_statement():

@@ -76,9 +76,9 @@ def sample_for_review(incidents: DataFrame, per_issue: int = 20, seed: int = 0)
 
     The draw goes by a seeded hash, so it does not depend on the order or repetition of rows.
     """
-    members = incidents.where(F.isnotnull(ID)).select(F.struct(ISSUE).alias("stratum"), ID).distinct()
+    members = incidents.dropna(subset=[ID]).select(F.struct(ISSUE).alias("stratum"), ID).distinct()
     lot = F.xxhash64(F.lit(seed), "stratum", ID)
     drawn = top_per_group(members, ["stratum"], [lot, ID], per_issue)
     sizes = members.groupBy("stratum").agg(F.count("*").alias("stratum_ids"))
-    weight = F.col("stratum_ids") / F.least("stratum_ids", F.lit(per_issue))
-    return drawn.join(sizes, "stratum").select("stratum.*", ID, "stratum_ids", weight.alias("weight"))
+    weight = (F.col("stratum_ids") / F.least("stratum_ids", F.lit(per_issue))).alias("weight")
+    return drawn.join(sizes, "stratum").select("stratum.*", ID, "stratum_ids", weight)

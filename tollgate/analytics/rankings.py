@@ -41,10 +41,10 @@ def top_addresses_per_issue(incidents: DataFrame, top: int = 5) -> DataFrame:
     """
     group = ["year", ISSUE]
     counts = materialize(counts_by_category(incidents.where(~is_blank(ADDRESS)), [*group, ADDRESS]))
-    standing = F.struct((-F.col("incident_count")).alias("behind"), ADDRESS)
+    standing = F.struct((-F.col("incident_count")).alias("behind"), ADDRESS).alias("at")
     leaders = top_per_group(counts, group, [F.desc("incident_count"), ADDRESS], top)
 
-    last_year = counts.select((F.col("year") + 1).alias("year"), ISSUE, ADDRESS, standing.alias("at"))
+    last_year = counts.select((F.col("year") + 1).alias("year"), ISSUE, ADDRESS, standing)
     returning = last_year.join(leaders, [*group, ADDRESS], "semi").withColumnRenamed("at", "own")
     previous_ranks = (
         join_lookup(last_year.drop(ADDRESS), returning, group)

@@ -33,7 +33,8 @@ def nearby_followups(incidents: DataFrame, metres: float = 500, seconds: int = 1
     tracked_ids = ids.where(F.isnull("point"))
 
     weighted = ids.dropna().groupBy("point").agg(F.count("*").alias("weight"))
-    points = weighted.select(F.lit(None).cast("string").alias("group"), "weight", "point", "point.*")
+    no_group = F.lit(None).cast("string").alias("group")
+    points = weighted.select(no_group, "weight", "point", "point.*")
     any_tracked = not tracked_ids.isEmpty()
     if any_tracked:
         tracked = join_lookup(sightings, tracked_ids, [ID]).distinct()
@@ -48,7 +49,8 @@ def nearby_followups(incidents: DataFrame, metres: float = 500, seconds: int = 1
     found = ahead.where(is_other).select("probe.*", followers.alias("followers"), "delay", "metres")
     if any_tracked:
         # Seen from the counted points, looking back, each meets a tracked id only once.
-        askers = points.where(is_counted).select(F.struct("point", "weight").alias("probe"), *_POINT)
+        asker = F.struct("point", "weight").alias("probe")
+        askers = points.where(is_counted).select(asker, *_POINT)
         behind = within_reach(askers, points.where(~is_counted), metres, (-seconds, -1))
         credits = behind.select(F.col("group").alias(ID), F.col("probe.weight").alias("followers"))
         found = found.unionByName(credits, allowMissingColumns=True)
@@ -62,7 +64,9 @@ def nearby_followups(incidents: DataFrame, metres: float = 500, seconds: int = 1
     return join_lookup(keyed, totals, ["tracked_id", "point"]).drop("tracked_id", "point")
 
 
-def link_duplicate_reports(incidents: DataFrame, metres: float = 200, seconds: int = 600) -> DataFrame:
+def link_duplicate_reports(
+    incidents: DataFrame, metres: float = 200, seconds: int = 600
+) -> DataFrame:
     """Group the ids that chains of closeness connect into events, each named by its least id.
 
     Sightings are first put in boxes so small that everything in one box is linked. Each id is tied
@@ -74,7 +78,8 @@ def link_duplicate_reports(incidents: DataFrame, metres: float = 200, seconds: i
     members = materialize(with_group_aggregates(sightings, ["box"], F.min(ID).alias("group")))
 
     points = materialize(members.select("group", *_POINT).distinct()).withColumn("weight", F.lit(1))
-    touching = within_reach(points.withColumnRenamed("group", "probe"), points, metres, (0, seconds))
+    probes = points.withColumnRenamed("group", "probe")
+    touching = within_reach(probes, points, metres, (0, seconds))
     edges = members.select(ID, "group").union(touching.select("probe", "group"))
     events = with_group_aggregates(
         connected_components(edges).withColumnRenamed("node", ID),

@@ -21,10 +21,11 @@ def daily_trend(incidents: DataFrame) -> DataFrame:
     by_day = Window.orderBy("incident_day")
     counted = incidents.groupBy(F.to_date(PUBLISHED).alias("day")).count()
     until = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day")
+    count = F.when(F.col("incident_day") == F.col("day"), F.col("count")).otherwise(0)
     days = (
         counted.withColumn("until", until)
         .withColumn("incident_day", F.explode(F.sequence("day", "until")))
-        .withColumn(COUNT, F.when(F.col("incident_day") == F.col("day"), F.col("count")).otherwise(0))
+        .withColumn(COUNT, count)
     )
     return days.select(
         "incident_day",

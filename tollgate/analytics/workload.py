@@ -14,7 +14,8 @@ _HOURS_PER_PIECE = 1_000
 def cleared(incidents: DataFrame) -> DataFrame:
     """Keep archived incidents whose times are in order, and add the `seconds` they took."""
     is_cleared = (F.col(STATUS) == ARCHIVED) & (F.col(STATUS_TIME) >= F.col(PUBLISHED))
-    return incidents.where(is_cleared).withColumn("seconds", seconds_between(PUBLISHED, STATUS_TIME))
+    seconds = seconds_between(PUBLISHED, STATUS_TIME)
+    return incidents.where(is_cleared).withColumn("seconds", seconds)
 
 
 def clearance_time_by_issue(incidents: DataFrame) -> DataFrame:
@@ -75,12 +76,13 @@ def _hourly_steps(spans: DataFrame) -> DataFrame:
     )
     # An incident that closes on the stroke of the hour is not open at any moment of it.
     on_the_hour = F.col("offset") == 0
+    more_incidents = F.when(on_the_hour, F.col("net")).otherwise(F.col("opened"))
     return (
         seconds.withColumn("rise", F.sum("net").over(Window.partitionBy("hour").orderBy("offset")))
         .groupBy("hour")
         .agg(
             F.sum("net").alias("net"),
-            F.sum(F.when(on_the_hour, F.col("net")).otherwise(F.col("opened"))).alias("more_incidents"),
+            F.sum(more_incidents).alias("more_incidents"),
             F.greatest(F.max("rise"), F.when(~F.bool_or(on_the_hour), 0)).alias("highest_rise"),
             F.sum(F.col("net") * (HOUR - F.col("offset"))).alias("more_seconds"),
         )

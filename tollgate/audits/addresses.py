@@ -76,7 +76,9 @@ def _spellings(raw: DataFrame) -> DataFrame:
         .groupBy(ADDRESS, position)
         .count()
         .groupBy(ADDRESS)
-        .agg(F.sum("count").alias("row_count"), most_frequent("position", "count").alias("position"))
+        .agg(
+            F.sum("count").alias("row_count"), most_frequent("position", "count").alias("position")
+        )
         .withColumn("streets", F.explode(F.array(standard_streets(ADDRESS))))
         .where(F.size("streets") > 0)
         .withColumn("written", F.array_join("streets", CROSSING))

@@ -77,9 +77,8 @@ def _kind(value: Column, variant_type: Column) -> Column:
     """The JSON kind of a variant that may be a quoted number; null for JSON null."""
     text = value.cast("string")
     quoted_kind = F.when(text.rlike("[.eE]"), "double").otherwise("long")
-    kind = F.when(
-        variant_type == "STRING", F.when(text.startswith(NUMBER_MARK), quoted_kind).otherwise("string")
-    )
+    text_kind = F.when(text.startswith(NUMBER_MARK), quoted_kind).otherwise("string")
+    kind = F.when(variant_type == "STRING", text_kind)
     for prefix, name in _KINDS.items():
         kind = kind.when(variant_type.startswith(prefix), name)
     return kind

@@ -117,7 +117,8 @@ def missed_by_incremental(snapshots: DataFrame) -> DataFrame:
         )
     )
     full_load_day = snapshots.select("run_date").distinct().agg(F.min(run_day("run_date")))
-    return reports.where(~F.col("is_fetched") & (F.col("first_day") > full_load_day.scalar())).select(
+    is_missed = ~F.col("is_fetched") & (F.col("first_day") > full_load_day.scalar())
+    return reports.where(is_missed).select(
         ID,
         F.date_format("first_day", "yyyyMMdd").alias("first_run_date"),
         PUBLISHED,

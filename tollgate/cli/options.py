@@ -21,7 +21,8 @@ type Options = Callable[[ArgumentParser], None]
 
 def add_command(commands: Action, command: Command, *options: Options) -> ArgumentParser:
     """Offer a function as the command of the same name, with its docstring as help."""
-    parser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+    summary = command.__doc__
+    parser = commands.add_parser(command.__name__, help=summary, description=summary)
     parser.set_defaults(command=command)
     for add_options in options:
         add_options(parser)

@@ -27,7 +27,8 @@ DEFAULT_SECONDS = HOUR
 def train_clearance_model(cleared: DataFrame, path: str) -> None:
     """Learn from incidents with the `seconds` they took, and save the model to a new folder."""
     log_seconds = F.round(F.ln(F.greatest("seconds", F.lit(1))), 1).alias("label")
-    examples = materialize(cleared.groupBy(_traits(), log_seconds).agg(F.count("*").alias("weight")))
+    alike = cleared.groupBy(_traits(), log_seconds)
+    examples = materialize(alike.agg(F.count("*").alias("weight")))
     incidents = examples.agg(F.sum("weight")).first()[0]
     if not incidents:
         constant = f"SELECT *, ln({DEFAULT_SECONDS}) AS prediction FROM __THIS__"

@@ -10,7 +10,7 @@ MAX_TRAITS = 1_000
 
 def traits(**values: Column) -> Column:
     """List the values as "name=value" in a column `traits`. A null is a value of its own."""
-    labelled = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()]
+    labelled = [F.concat_ws("=", F.lit(name), value) for name, value in values.items()]
     return F.array(*labelled).alias("traits")
 
 

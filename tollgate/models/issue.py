@@ -36,7 +36,7 @@ def train_issue_model(refined: DataFrame, path: str) -> None:
 
 
 def predict_issue(refined: DataFrame, path: str) -> DataFrame:
-    """Add `predicted_issue` from the model saved at `path`; null if it had nothing to learn from."""
+    """Add `predicted_issue` from the model saved at `path`; null if it had no examples."""
     stages = PipelineModel.load(path).stages
     if not stages:
         return refined.withColumn("predicted_issue", F.lit(None).cast("string"))

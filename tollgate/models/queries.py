@@ -43,7 +43,7 @@ def predict_missing_issue(
 
 
 def forecast_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse's last four weeks per issue, forecast from the days before, and as they were."""
+    """Each issue's last four weeks, as forecast from the days before and as they were."""
     return backtest(read_table(spark, data_dir, "warehouse_incidents"))
 
 

@@ -67,8 +67,8 @@ def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
             numbers[by_hash], nodes = pd.factorize(ends[by_hash])
             node_hashes = np.empty(len(nodes), dtype=np.int64)
             node_hashes[numbers] = hashes
-            leader = least_connected(numbers.reshape(2, -1), len(nodes))
-            yield pd.DataFrame({"node": nodes, "leader": nodes[leader], "hash": node_hashes[leader]})
+            least = least_connected(numbers.reshape(2, -1), len(nodes))
+            yield pd.DataFrame({"node": nodes, "leader": nodes[least], "hash": node_hashes[least]})
 
     node_type = dict(edges.dtypes)["a"]
     return (

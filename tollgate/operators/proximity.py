@@ -116,7 +116,8 @@ def _search_crowds(
         )
 
     def search(tile: pa.Table) -> pa.Table:
-        probes, crowd = tile.filter(tile["weight"].is_null()), tile.filter(tile["weight"].is_valid())
+        probes = tile.filter(tile["weight"].is_null())
+        crowd = tile.filter(tile["weight"].is_valid())
         at, among = (np.column_stack([side[axis] for axis in _AXES]) for side in (probes, crowd))
         weight, delay, chord = range_search(at, among, crowd["weight"].to_numpy(), radius, delays)
         hit = weight > 0

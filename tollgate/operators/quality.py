@@ -129,7 +129,8 @@ class Suite:
     def from_dict(cls, saved: Mapping[str, Any]) -> "Suite":
         """Rebuild a suite from what `to_dict` gave."""
         entries = [dict(entry) for entry in saved["checks"]]
-        return cls(saved["name"], [CHECK_KINDS[each.pop("expectation")](**each) for each in entries])
+        checks = [CHECK_KINDS[entry.pop("expectation")](**entry) for entry in entries]
+        return cls(saved["name"], checks)
 
 
 def evaluate_checks(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.feeds.incidents import ID, INCIDENTS, ISSUE, STATUS_TIME
+from tollgate.feeds.spec import ddl
 from tollgate.operators.skew import join_lookup
 from tollgate.plans.quarantine import fits_table, screen_records
 from tollgate.session import materialize
@@ -74,12 +75,21 @@ def plan_merge(stored: DataFrame, deliveries: DataFrame) -> Merge:
 def merge_deliveries(table: WarehouseTable, deliveries: DataFrame) -> Merge:
     """Merge deliveries into the table, and add the rejected ones to `rejected_deliveries`."""
     merge = plan_merge(table.read(), deliveries)
-    set_aside = f"{table.root}/rejected_deliveries"
-    VersionedTable(table.spark, set_aside, merge.rejected.schema).append(merge.rejected)
+    rejected_deliveries(table.spark, table.root).merge(merge.rejected)
     table.replace(merge.merged())
     return merge
 
 
+def rejected_deliveries(spark: SparkSession, root: str) -> VersionedTable:
+    """The deliveries that merges have set aside, each once, with reasons and raw values."""
+    schema = (
+        f"delivery_id bigint, received_at timestamp, {ddl(INCIDENTS.table.columns)},"
+        f" null_columns string, raw struct<{INCIDENTS.raw_schema}>"
+    )
+    folder = f"{root}/rejected_deliveries"
+    return VersionedTable(spark, folder, schema, ["delivery_id"], unique=True)
+
+
 class MonthlySummary:
     """The dashboard's stored incident counts per month and issue.
 

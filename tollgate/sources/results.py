@@ -21,7 +21,7 @@ _RUN = ["suite", "run_id"]
 
 
 def store_results(results: DataFrame, root: str, suite: str, run_id: str) -> DataFrame:
-    """Store one run's results, pass or fail, in place of any that it had; return the stored rows."""
+    """Store one run's results, pass or fail, in place of any that it had, and read them back."""
     folder = f"{root}/validation/runs/suite={_plain(suite)}/run_id={_plain(run_id)}"
     results.select(*RESULT_COLUMNS).drop(*_RUN).write.parquet(folder, "overwrite")
     return _scan_runs(results.sparkSession, root, folder)
