@@ -2,7 +2,7 @@ from collections import defaultdict
 from itertools import pairwise
 from random import Random
 
-from tests.support import frame, rows_of
+from tests.support import connected_sets, frame, rows_of
 from tollgate.operators.components import connected_components
 
 
@@ -13,14 +13,6 @@ def groups_of(labels):
     return {frozenset(group) for group in members.values()}
 
 
-def merged_one_by_one(edges):
-    groups = set()
-    for edge in edges:
-        touching = {group for group in groups if not group.isdisjoint(edge)}
-        groups = groups - touching | {frozenset(edge).union(*touching)}
-    return groups
-
-
 def test_a_long_chain_a_star_and_scattered_edges(spark, many_tasks):
     random = Random(3)
     chain = list(pairwise(random.sample(range(600), 600)))
@@ -28,7 +20,7 @@ def test_a_long_chain_a_star_and_scattered_edges(spark, many_tasks):
     scattered = [tuple(random.sample(range(2_000, 2_400), 2)) for _ in range(180)]
     edges = [*chain, *star, *scattered, *scattered]
     labels = connected_components(frame(spark, edges, "a long, b long"))
-    assert groups_of(labels) == merged_one_by_one(edges)
+    assert groups_of(labels) == connected_sets(edges)
 
 
 def test_loops_alone_give_no_component(spark):

@@ -1,14 +1,15 @@
 import math
 from collections import defaultdict
+from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
 
-from tests.support import frame, rows_of
+from tests.support import connected_sets, frame, rows_of
 from tollgate.functions.geo import EARTH_RADIUS_METRES, cartesian
+from tollgate.operators import proximity
 from tollgate.operators.kernels import range_search
-from tollgate.operators.proximity import within_reach
 
 METRES, DELAYS = 500, (1, 600)
 
@@ -37,8 +38,16 @@ def sightings():
     ]
 
 
-@pytest.mark.parametrize("limits", [{}, {"crowded_points": 20, "tile_rows": 70}])
-def test_joins_and_tiles_both_equal_testing_every_pair(spark, many_tasks, sightings, limits):
+@pytest.fixture(params=["joins", "tiles"])
+def points(request, spark, many_tasks, sightings, monkeypatch):
+    if request.param == "tiles":
+        monkeypatch.setattr(proximity, "CROWDED_POINTS", 20)
+        monkeypatch.setattr(proximity, "TILE_ROWS", 70)
+    schema = "probe long, group string, weight long, latitude double, longitude double, t long"
+    return frame(spark, sightings, schema).select("*", *cartesian())
+
+
+def test_summaries_equal_testing_every_pair(sightings, points):
     hits = defaultdict(list)
     for probe, _, _, *place, time in sightings:
         for _, group, weight, *other_place, other_time in sightings:
@@ -46,16 +55,23 @@ def test_joins_and_tiles_both_equal_testing_every_pair(spark, many_tasks, sighti
             if metres <= METRES and DELAYS[0] <= delay <= DELAYS[1]:
                 hits[probe, group].append((weight, delay, metres))
 
-    schema = "probe long, group string, weight long, latitude double, longitude double, t long"
-    rows = frame(spark, sightings, schema).select("*", *cartesian())
-    found = rows_of(within_reach(rows, rows, METRES, DELAYS, **limits))
-
+    found = rows_of(proximity.within_reach(points, points, proximity.Reach(METRES, *DELAYS)))
     assert len(found) == len(hits)
     for probe, group, *figures in found:
         weights, delays, distances = zip(*hits[probe, group])
         assert figures == pytest.approx([sum(weights), min(delays), min(distances)], abs=1e-6)
 
 
+def test_links_connect_the_same_groups_as_all_close_pairs(sightings, points):
+    close = [
+        (one[0], other[0])
+        for one, other in combinations(sightings, 2)
+        if abs(one[5] - other[5]) <= 200 and haversine(one[3:5], other[3:5]) <= 150
+    ]
+    edges = proximity.linked_groups(points.withColumn("group", points["probe"]), 150, 200)
+    assert connected_sets(rows_of(edges)) == connected_sets(close)
+
+
 @pytest.mark.parametrize("spread", [0, 3, 40])
 def test_the_tree_search_equals_a_distance_matrix(spread):
     random = np.random.default_rng(spread)

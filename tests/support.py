@@ -96,6 +96,15 @@ def largest_task_share(df: DataFrame) -> float:
     return sizes[-1][0] / sum(size for (size,) in sizes)
 
 
+def connected_sets(edges: Iterable[tuple]) -> set[frozenset]:
+    """The components of a graph, found by merging sets one edge at a time."""
+    groups: set[frozenset] = set()
+    for edge in edges:
+        touching = {group for group in groups if not group.isdisjoint(edge)}
+        groups = groups - touching | {frozenset(edge).union(*touching)}
+    return groups
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -9,59 +9,36 @@ from tollgate.feeds.incidents import ID, PUBLISHED
 from tollgate.functions.geo import cartesian, chord_metres, has_position
 from tollgate.functions.periods import floor_div
 from tollgate.operators.components import connected_components
-from tollgate.operators.proximity import within_reach
+from tollgate.operators.proximity import POINT, Reach, linked_groups, within_reach
 from tollgate.operators.skew import join_lookup, with_group_aggregates
 from tollgate.session import materialize
 
-_POINT = ["x", "y", "z", "t"]
-
 
 def nearby_followups(incidents: DataFrame, metres: float = 500, seconds: int = 1_800) -> DataFrame:
     """For each report, count the other reports published nearby within the `seconds` after it.
 
-    Nearly every id has a single position and time. Such ids are only counted, as a weight at their
-    point. An id with several points is tracked by name, so that it counts once however many of
+    Nearly every id has a single position and time. Such followers are only counted, as a weight at
+    their point. An id that has moved is tracked by name, so that it counts once however many of
     its points are involved.
     """
-    sightings = _sightings(incidents)
-    extents = sightings.groupBy(ID).agg(
-        F.struct(*[F.min(axis).alias(axis) for axis in _POINT]).alias("point"),
-        F.struct(*[F.max(axis).alias(axis) for axis in _POINT]).alias("far_point"),
-    )
-    has_one_point = F.col("point") == F.col("far_point")
-    ids = materialize(extents.select(ID, F.when(has_one_point, F.col("point")).alias("point")))
-    tracked_ids = ids.where(F.isnull("point"))
-
-    weighted = ids.dropna().groupBy("point").agg(F.count("*").alias("weight"))
-    no_group = F.lit(None).cast("string").alias("group")
-    points = weighted.select(no_group, "weight", "point", "point.*")
-    any_tracked = not tracked_ids.isEmpty()
-    if any_tracked:
-        tracked = join_lookup(sightings, tracked_ids, [ID]).distinct()
-        points = points.union(tracked.select(ID, F.lit(1), "point", *_POINT))
-    points = materialize(points)
-
-    source = F.struct(F.col("group").alias(ID), "point").alias("probe")
-    ahead = within_reach(points.select(source, *_POINT), points, metres, (1, seconds))
-    is_counted, from_counted = F.isnull("group"), F.isnull(f"probe.{ID}")
-    followers = F.when(~is_counted, 1).when(from_counted, F.col("weight")).otherwise(0)
-    is_other = is_counted | from_counted | (F.col("group") != F.col(f"probe.{ID}"))
-    found = ahead.where(is_other).select("probe.*", followers.alias("followers"), "delay", "metres")
-    if any_tracked:
-        # Seen from the counted points, looking back, each meets a tracked id only once.
-        asker = F.struct("point", "weight").alias("probe")
-        askers = points.where(is_counted).select(asker, *_POINT)
-        behind = within_reach(askers, points.where(~is_counted), metres, (-seconds, -1))
-        credits = behind.select(F.col("group").alias(ID), F.col("probe.weight").alias("followers"))
-        found = found.unionByName(credits, allowMissingColumns=True)
-
-    totals = found.groupBy(F.col(ID).alias("tracked_id"), "point").agg(
-        F.sum("followers").alias("followups"),
+    reach = Reach(metres, 1, seconds)
+    sightings = _sightings(incidents).withColumnRenamed(ID, "probe")
+    has_moved = F.struct(*map(F.min, POINT)) != F.struct(*map(F.max, POINT))
+    least = [F.min(axis).alias(axis) for axis in POINT]
+    ids = materialize(sightings.groupBy("probe").agg(*least, has_moved.alias("has_moved")))
+    fixed, moved_ids = ids.where(~F.col("has_moved")).drop("has_moved"), ids.where("has_moved")
+
+    weighted = materialize(fixed.groupBy(*POINT).agg(F.count("*").alias("weight")))
+    found = within_reach(fixed, weighted.withColumn("group", F.lit(0)), reach).drop("group")
+    if not moved_ids.isEmpty():
+        moved = join_lookup(sightings, materialize(moved_ids), ["probe"], "semi").distinct()
+        found = found.unionByName(_involving_moved(materialize(moved), fixed, weighted, reach))
+
+    return found.groupBy(F.col("probe").alias(ID)).agg(
+        F.sum("weight").alias("followups"),
         F.min("delay").alias("first_gap_seconds"),
         F.min("metres").alias("nearest_metres"),
     )
-    keyed = ids.withColumn("tracked_id", F.when(F.isnull("point"), F.col(ID)))
-    return join_lookup(keyed, totals, ["tracked_id", "point"]).drop("tracked_id", "point")
 
 
 def link_duplicate_reports(
@@ -73,14 +50,16 @@ def link_duplicate_reports(
     to its box's least id, and only links between boxes are searched for.
     """
     side = chord_metres(metres) / math.sqrt(3) * 0.999999
-    box = F.array(*[F.floor(F.col(axis) / side) for axis in "xyz"], floor_div(F.col("t"), seconds))
-    sightings = _sightings(incidents).withColumn("box", box)
-    members = materialize(with_group_aggregates(sightings, ["box"], F.min(ID).alias("group")))
-
-    points = materialize(members.select("group", *_POINT).distinct()).withColumn("weight", F.lit(1))
-    probes = points.withColumnRenamed("group", "probe")
-    touching = within_reach(probes, points, metres, (0, seconds))
-    edges = members.select(ID, "group").union(touching.select("probe", "group"))
+    box = {f"box_{axis}": F.floor(F.col(axis) / side) for axis in "xyz"}
+    box["box_t"] = floor_div(F.col("t"), seconds + 1)
+    sightings = _sightings(incidents).withColumns(box)
+    boxes = sightings.groupBy(*box).agg(F.min(ID).alias("least"), F.count("*").alias("rows"))
+    shared = materialize(boxes.where(F.col("rows") > 1))
+    group = F.coalesce("least", ID).alias("group")
+    members = materialize(join_lookup(sightings, shared, box, "left").select(ID, group, *POINT))
+
+    points = materialize(members.drop(ID).distinct())
+    edges = members.select(ID, "group").union(linked_groups(points, metres, seconds))
     events = with_group_aggregates(
         connected_components(edges).withColumnRenamed("node", ID),
         ["component"],
@@ -102,3 +81,20 @@ def link_duplicate_reports(
 def _sightings(incidents: DataFrame) -> DataFrame:
     located = incidents.where(has_position())
     return located.select(ID, *cartesian(), F.unix_seconds(PUBLISHED).alias("t"))
+
+
+def _involving_moved(
+    moved: DataFrame, fixed: DataFrame, weighted: DataFrame, reach: Reach
+) -> DataFrame:
+    """Find the moved ids that follow any other, and the fixed ids that follow a moved one."""
+    named = moved.withColumnRenamed("probe", "group").withColumn("weight", F.lit(1))
+    following = (
+        within_reach(fixed.unionByName(moved), named, reach)
+        .where(F.col("probe") != F.col("group"))
+        .select("probe", F.lit(1).alias("weight"), "delay", "metres")
+    )
+    # With time running backwards, each weighted point meets a moved id before it only once.
+    backwards = {"t": -F.col("t")}
+    askers = weighted.withColumn("probe", F.struct("weight", *POINT))
+    followed = within_reach(askers.withColumns(backwards), named.withColumns(backwards), reach)
+    return following.union(followed.select("group", "probe.weight", "delay", "metres"))

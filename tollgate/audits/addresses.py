@@ -8,7 +8,6 @@ from tollgate.functions.addresses import CROSSING, address_key, standard_streets
 from tollgate.functions.geo import cartesian, has_position
 from tollgate.functions.text import most_frequent
 from tollgate.operators.cleanse import cast_float
-from tollgate.operators.components import connected_components
 from tollgate.operators.skew import join_lookup, with_group_aggregates
 from tollgate.session import materialize
 
@@ -47,24 +46,14 @@ def match_aliases(raw: DataFrame) -> DataFrame:
             most_frequent("position", "row_count").alias("position"),
         )
     )
-    clusters = connected_components(_slips(names)).toDF("name", "cluster")
-    places = with_group_aggregates(
-        names.join(clusters, "name", "left").withColumn("cluster", F.coalesce("cluster", "name")),
-        ["cluster"],
-        most_frequent(F.struct("written", "name"), "rows").alias("usual"),
-        F.sum("rows").alias("place_rows"),
+    meant = F.coalesce("meant", "written").alias("place")
+    placed = names.join(_corrections(names), "written", "left").select(
+        "name", "rows", meant, F.isnotnull("meant").alias("is_slip")
     )
-    matched_by = (
-        F.when(F.col(ADDRESS) == F.col("usual.written"), "exact")
-        .when(F.col("name") == F.col("usual.name"), "rule")
-        .otherwise("typo")
-    )
-    return join_lookup(spellings, places.select("name", "usual", "place_rows"), ["name"]).select(
-        ADDRESS,
-        F.col("usual.written").alias("place"),
-        matched_by.alias("matched_by"),
-        "row_count",
-        "place_rows",
+    places = with_group_aggregates(materialize(placed), ["place"], F.sum("rows").alias("place_rows"))
+    matched_by = F.when(F.col("is_slip"), "typo").when(F.col(ADDRESS) == F.col("place"), "exact")
+    return join_lookup(spellings, places, ["name"]).select(
+        ADDRESS, "place", matched_by.otherwise("rule").alias("matched_by"), "row_count", "place_rows"
     )
 
 
@@ -79,6 +68,7 @@ def _spellings(raw: DataFrame) -> DataFrame:
         .agg(
             F.sum("count").alias("row_count"), most_frequent("position", "count").alias("position")
         )
+        # Exploding one value keeps the optimizer from computing it again for the filter.
         .withColumn("streets", F.explode(F.array(standard_streets(ADDRESS))))
         .where(F.size("streets") > 0)
         .withColumn("written", F.array_join("streets", CROSSING))
@@ -87,49 +77,68 @@ def _spellings(raw: DataFrame) -> DataFrame:
     )
 
 
-def _slips(names: DataFrame) -> DataFrame:
-    """Tie each name to the most frequent other name that it is probably a slip for.
+def _corrections(names: DataFrame) -> DataFrame:
+    """Give each `written` name that is probably a slip the most frequent name that was `meant`.
+
+    A name that is a slip itself is never meant, so chains of slips cannot join different places.
+    """
+    alike = _one_slip_apart(names)
+    is_same_place = _is_same_place(F.col("rare"), F.col("common"), F.col("omission"))
+    slips = materialize(alike.where(is_same_place).select("rare.written", "common"))
+    misspelt = slips.select(F.col("written").alias("meant")).distinct()
+    proposals = slips.select("written", F.col("common.written").alias("meant"), "common.rows")
+    return (
+        join_lookup(proposals, misspelt, ["meant"], "anti")
+        .groupBy("written")
+        .agg(most_frequent("meant", "rows").alias("meant"))
+    )
+
+
+def _one_slip_apart(names: DataFrame) -> DataFrame:
+    """Pair names as `rare` and `common`, and say whether they differ by an `omission` alone.
 
     Two texts are one slip apart if leaving out at most one character of each makes them equal. So
     each name is listed under all its shortened forms, and meets two others in each list: the one
     that was not shortened, and the most frequent. The alphabet bounds the length of a list.
     """
-    letters = F.regexp_replace("written", r"[^\p{L}\p{N}]", "")
-    where = F.struct(*cartesian("position.latitude", "position.longitude")).alias("at")
+    letters = F.regexp_replace("written", r"[^\p{L}\p{N}]", "").alias("letters")
+    # Of two names that are equally frequent, the shorter is taken for the slip.
+    own = F.struct("rows", F.length("written").alias("length"), "written", "position").alias("own")
     form = F.xxhash64(F.concat(F.left("letters", "gap"), F.substr("letters", F.col("gap") + 2)))
     listed = (
-        names.select(F.struct("rows", "name", where).alias("own"), letters.alias("letters"))
+        names.select(own, letters)
         .where(F.col("letters") != "")
         .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("letters"))))
         .select("own", form.alias("form"), (F.col("gap") == F.length("letters")).alias("whole"))
     )
+    # Most forms belong to one name only, and counting them is far cheaper than sorting them.
+    shared = materialize(listed.groupBy("form").count().where(F.col("count") > 1))
     same_form = Window.partitionBy("form")
     unshortened = F.max(F.when(F.col("whole"), F.col("own"))).over(same_form)
-    met = (
-        listed.withColumns({"unshortened": unshortened, "commonest": F.max("own").over(same_form)})
+    return (
+        listed.join(shared, "form", "semi")
+        .withColumns({"unshortened": unshortened, "commonest": F.max("own").over(same_form)})
         .withColumn("other", F.explode(F.array("unshortened", "commonest")))
-        .where(F.col("other.name") != F.col("own.name"))
+        .where(F.col("other.written") != F.col("own.written"))
         .select(
             F.least("own", "other").alias("rare"),
             F.greatest("own", "other").alias("common"),
             (F.col("whole") | F.col("other").eqNullSafe(F.col("unshortened"))).alias("omission"),
         )
     )
-    return (
-        met.where(_is_same_place(F.col("rare"), F.col("common"), F.col("omission")))
-        .groupBy("rare.name")
-        .agg(F.max("common")["name"])
-    )
 
 
 def _is_same_place(rare: Column, common: Column, is_omission: Column) -> Column:
     """A different digit means a neighbouring block; only a digit that was left out is a slip."""
 
     def digits(name: Column) -> Column:
-        return F.regexp_replace(name["name"], r"\D", "")
+        return F.regexp_replace(name["written"], r"\D", "")
+
+    def point(name: Column) -> list[Column]:
+        return cartesian(name["position"]["latitude"], name["position"]["longitude"])
 
     same_digits = digits(rare) == digits(common)
-    metres = F.sqrt(sum((rare["at"][axis] - common["at"][axis]) ** 2 for axis in "xyz"))
+    metres = F.sqrt(sum((a - b) ** 2 for a, b in zip(point(rare), point(common), strict=True)))
     return F.when(
         metres.isNotNull(), (metres <= SAME_PLACE_METRES) & (same_digits | is_omission)
     ).otherwise(same_digits & (common["rows"] >= rare["rows"] * DOMINANCE))

@@ -2,13 +2,14 @@
 
 import sys
 from collections import deque
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LEAF_POINTS = 32
+LEAF_POINTS = 64
 
 
 def least_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
@@ -37,40 +38,76 @@ def range_search(
     while it could still hold the nearest point.
     """
     weight = np.zeros(len(probes), dtype=np.int64)
-    delay, distance = np.full((2, len(probes)), np.inf)
-    boxes = deque([(np.argsort(points[:, 3]), np.arange(len(probes)), np.zeros(len(probes), bool))])
-    while boxes and len(points):
+    delay, nearest = np.full((2, len(probes)), np.inf)
+    probes, points = np.ascontiguousarray(probes.T), np.ascontiguousarray(points.T)
+    boxes = deque([(points[3].argsort(), np.arange(len(weight)), np.zeros(len(weight), bool))])
+    while boxes and len(weights):
         members, askers, counted = boxes.popleft()
-        places, times = points[members, :3], points[members, 3]
-        at, when = probes[askers, :3], probes[askers, 3]
-        low, high = places.min(axis=0), places.max(axis=0)
-        near = np.linalg.norm(at - at.clip(low, high), axis=1)
-        far = np.linalg.norm(np.maximum(at - low, high - at), axis=1)
-        first = times.searchsorted(when + delays[0], "left")
-        end = times.searchsorted(when + delays[1], "right")
-
-        touches = (first < end) & (near <= radius)
-        covers = touches & (far <= radius)
-        new = covers & ~counted
+        *places, times = points.take(members, axis=1)
+        *at, when = probes.take(askers, axis=1)
+        low, high = np.min(places, axis=1), np.max(places, axis=1)
+        near = _length(a - a.clip(lo, hi) for a, lo, hi in zip(at, low, high, strict=True))
+        far = _length(np.maximum(a - lo, hi - a) for a, lo, hi in zip(at, low, high, strict=True))
+
+        inside = np.flatnonzero(far <= radius)
+        first = times.searchsorted(when[inside] + delays[0], "left")
+        end = times.searchsorted(when[inside] + delays[1], "right")
+        near[inside[first == end]] = np.inf
+        covered, first, end = inside[first < end], first[first < end], end[first < end]
         running = np.concatenate([[0], weights[members].cumsum()])
-        weight[askers[new]] += running[end[new]] - running[first[new]]
-        np.minimum.at(delay, askers[new], times[first[new]] - when[new])
-        np.minimum.at(distance, askers[covers], far[covers])
+        weight[askers[covered]] += np.where(counted[covered], 0, running[end] - running[first])
+        np.minimum.at(delay, askers[covered], times[first] - when[covered])
+        np.minimum.at(nearest, askers[covered], far[covered])
 
-        undecided = touches & (~covers | (near < distance[askers]))
-        if not undecided.any():
+        undecided = (near <= radius) & ((far > radius) | (near < nearest[askers]))
+        askers, counted = askers[undecided], far[undecided] <= radius
+        if not len(askers):
             continue
-        askers, counted = askers[undecided], covers[undecided]
         if len(members) > LEAF_POINTS:
             axis = (high - low).argmax()
-            upper = places[:, axis] - low[axis] > high[axis] - places[:, axis]
+            upper = places[axis] - low[axis] > high[axis] - places[axis]
             boxes.extend((members[half], askers, counted) for half in (upper, ~upper))
             continue
 
-        apart = np.linalg.norm(at[undecided, None] - places, axis=2)
-        later = times - when[undecided, None]
+        apart = _length(own[:, None] - a[undecided] for own, a in zip(places, at, strict=True))
+        later = times[:, None] - when[undecided]
         hits = (apart <= radius) & (delays[0] <= later) & (later <= delays[1])
-        weight[askers] += np.where(counted, 0, hits @ weights[members])
-        np.minimum.at(delay, askers, later.min(axis=1, where=hits, initial=np.inf))
-        np.minimum.at(distance, askers, apart.min(axis=1, where=hits, initial=np.inf))
-    return weight, delay, distance
+        weight[askers] += np.where(counted, 0, weights[members] @ hits)
+        np.minimum.at(delay, askers, np.where(hits, later, np.inf).min(axis=0))
+        np.minimum.at(nearest, askers, np.where(hits, apart, np.inf).min(axis=0))
+    return weight, delay, nearest
+
+
+def _length(components: Iterable[np.ndarray]) -> np.ndarray:
+    return np.sqrt(sum(component * component for component in components))
+
+
+def spanning_links(
+    points: np.ndarray, groups: np.ndarray, radius: float, seconds: int
+) -> np.ndarray:
+    """Give the two ends of the fewest links that connect all groups with points within reach.
+
+    A group is only searched from once, and only for groups that nothing has reached yet.
+    """
+    margin = np.array([radius, radius, radius, seconds]) * 1.000001
+    links, frontier = [], []
+    open_points, open_groups = points, groups
+    while len(open_groups):
+        if frontier:
+            group = frontier.pop()
+            own = points[groups == group]
+            low, high = own.min(axis=0) - margin, own.max(axis=0) + margin
+            near = ((low <= open_points) & (open_points <= high)).all(axis=1)
+            if not near.any():
+                continue
+            ones = np.ones(len(own), dtype=np.int64)
+            hits, _, _ = range_search(open_points[near], own, ones, radius, (-seconds, seconds))
+            reached = np.unique(open_groups[near][hits > 0])
+            links.extend((group, other) for other in reached)
+        else:
+            reached = open_groups[:1]
+        if len(reached):
+            frontier.extend(reached)
+            still_open = ~np.isin(open_groups, reached)
+            open_points, open_groups = open_points[still_open], open_groups[still_open]
+    return np.array(links, dtype=np.int64).reshape(-1, 2).T

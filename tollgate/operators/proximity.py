@@ -1,77 +1,77 @@
-"""What lies within some metres and seconds of each point, without listing the pairs.
+"""What lies within some metres and seconds of each point, without comparing all pairs.
 
 Space and time are cut into cells, and each probe visits the cells that its reach overlaps. Where
-a group has few points in a cell, a join tests them one by one. A crowded group is cut into tiles of
-bounded size and searched as a tree, which counts whole clusters at once. Both ways are exact.
+there are few points, a join tests them one by one. A crowd is cut into tiles of bounded size and
+searched as a tree, which deals with whole clusters at once. Both ways are exact.
+
+A point is the `x`, `y` and `z` of `cartesian`, and `t` in seconds. All inputs are read several
+times, so pass stored tables.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tollgate.functions.geo import arc_metres, chord_metres
-from tollgate.operators.kernels import range_search
+from tollgate.operators.kernels import range_search, spanning_links
 from tollgate.operators.skew import join_lookup
 from tollgate.session import materialize
 
-# A group with more points than this in one cell is crowded there.
-CROWDED_POINTS = 256
+POINT = ["x", "y", "z", "t"]
+
+# More points than this in one cell are a crowd.
+CROWDED_POINTS = 512
 # The most probes, and the most points, that one tile is meant to hold.
 TILE_ROWS = 200_000
 
 # Cell sizes as multiples of the reach. At these, a probe visits five cells on average.
 _CELL_RADII, _CELL_SPANS = 4, 2
-_AXES = ["x", "y", "z", "t"]
-_TILE = ["cell", "group", "probe_part", "point_part"]
-
-
-def within_reach(
-    probes: DataFrame,
-    points: DataFrame,
-    metres: float,
-    delays: tuple[int, int],
-    crowded_points: int = CROWDED_POINTS,
-    tile_rows: int = TILE_ROWS,
-) -> DataFrame:
-    """Summarise, for each probe and group, the group's points that lie in the probe's reach.
 
-    A point is in reach if it is at most `metres` away along the surface, and its time minus the
-    probe's lies within `delays`, both ends included. Both inputs are read several times.
+
+@dataclass(frozen=True)
+class Reach:
+    """Up to `metres` along the surface, and `earliest` to `latest` seconds later, ends included."""
+
+    metres: float
+    earliest: int
+    latest: int
+
+    @property
+    def radius(self) -> float:
+        """The same distance in a straight line."""
+        return chord_metres(self.metres)
+
+
+def within_reach(probes: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:
+    """Summarise, for each probe and group, the group's points that lie in the probe's reach.
 
     Args:
-        probes: A `probe` label, the `x`, `y` and `z` of `cartesian`, and `t` in seconds. Rows
-            with the same label are summarised together.
-        points: A `group` label, which may be null, a positive `weight`, and `x`, `y`, `z`, `t`.
+        probes: Points with a `probe` label. Rows with the same label are summarised together.
+        points: Points with a `group` label, which may be null, and a positive `weight`.
 
     Returns:
         `probe`, `group`, the summed `weight`, and the least `delay` and `metres`.
     """
-    radius = chord_metres(metres)
-    sides = dict.fromkeys("xyz", _CELL_RADII * radius)
-    sides["t"] = _CELL_SPANS * (delays[1] - delays[0] + 1)
-    # The margin keeps rounding from hiding a cell that the reach only just touches.
-    reach = {**dict.fromkeys("xyz", (-radius * 1.000001, radius * 1.000001)), "t": delays}
+    radius, delays = reach.radius, (reach.earliest, reach.latest)
 
-    def index(axis: str, offset: float = 0) -> Column:
-        return F.floor((F.col(axis) + offset) / sides[axis])
-
-    points = points.select("group", "weight", *_AXES, F.xxhash64(*map(index, _AXES)).alias("cell"))
-    for axis, (start, end) in reach.items():
-        visited = F.explode(F.sequence(index(axis, start), index(axis, end)))
-        probes = probes.withColumn(f"cell_{axis}", visited)
-    visited_cell = F.xxhash64(*[f"cell_{axis}" for axis in _AXES])
-    visits = probes.select("probe", *_AXES, visited_cell.alias("cell"))
+    def search(tile: pa.Table) -> pa.Table:
+        askers = tile.filter(tile["weight"].is_null())
+        crowd = tile.filter(tile["weight"].is_valid())
+        at, among = (np.column_stack([side[axis] for axis in POINT]) for side in (askers, crowd))
+        weight, delay, chord = range_search(at, among, crowd["weight"].to_numpy(), radius, delays)
+        hit = weight > 0
+        figures = {"weight": weight[hit], "delay": delay[hit].astype(np.int64), "chord": chord[hit]}
+        return pa.table({name: askers[name].filter(hit) for name in ("probe", "group")} | figures)
 
-    sizes = points.groupBy("cell", "group").agg(F.count("*").alias("size"))
-    crowds = materialize(sizes.where(F.col("size") > crowded_points))
-    if crowds.isEmpty():
-        found = _test_each(visits, points, radius, delays)
-    else:
-        scattered = join_lookup(points, crowds, ["cell", "group"], "anti")
-        found = _test_each(visits, scattered, radius, delays).unionByName(
-            _search_crowds(visits, points, crowds, radius, delays, tile_rows)
-        )
+    probes, points = probes.select("probe", *POINT), points.select("group", "weight", *POINT)
+    pairs, tiles = _meet(probes, points, reach, crowd_keys=["cell", "group"])
+    found = pairs.select("probe", "group", F.col("weight").cast("bigint"), "delay", "chord")
+    if tiles:
+        found = found.union(tiles.applyInArrow(search, found.schema))
     return found.groupBy("probe", "group").agg(
         F.sum("weight").alias("weight"),
         F.min("delay").alias("delay"),
@@ -79,55 +79,95 @@ def within_reach(
     )
 
 
-def _test_each(
-    visits: DataFrame, points: DataFrame, radius: float, delays: tuple[int, int]
-) -> DataFrame:
-    others = points.withColumnsRenamed({axis: f"other_{axis}" for axis in _AXES})
-    dx, dy, dz, delay = (F.col(f"other_{axis}") - F.col(axis) for axis in _AXES)
+def linked_groups(points: DataFrame, metres: float, seconds: int) -> DataFrame:
+    """Give enough edges to connect every two `group`s that have points this close to each other.
+
+    Groups that other edges already connect may get none of their own, and edges may repeat.
+    """
+    reach = Reach(metres, 0, seconds)
+    radius = reach.radius
+
+    def search(tile: pa.Table) -> pa.Table:
+        groups = tile["probe"].fill_null(tile["group"]).combine_chunks().dictionary_encode()
+        places = np.column_stack([tile[axis] for axis in POINT])
+        ends = spanning_links(places, groups.indices.to_numpy(), radius, seconds)
+        return pa.table([groups.dictionary.take(end) for end in ends], ["probe", "group"])
+
+    points = points.select("group", *POINT)
+    pairs, tiles = _meet(points.withColumnRenamed("group", "probe"), points, reach, ["cell"])
+    edges = pairs.select("probe", "group").where(F.col("probe") != F.col("group"))
+    return edges.union(tiles.applyInArrow(search, edges.schema)) if tiles else edges
+
+
+def _meet(
+    probes: DataFrame, points: DataFrame, reach: Reach, crowd_keys: Sequence[str]
+) -> tuple[DataFrame, GroupedData | None]:
+    """Return the pairs in reach outside crowds, and the tiles of the crowds if there are any."""
+    visits, points = _on_grid(probes, points, reach)
+    sizes = points.groupBy(*crowd_keys).agg(F.count("*").alias("size"))
+    crowds = materialize(sizes.where(F.col("size") > CROWDED_POINTS))
+    if crowds.isEmpty():
+        return _test_each(visits, points, reach), None
+    scattered = join_lookup(points, crowds, crowd_keys, "anti")
+    return _test_each(visits, scattered, reach), _tiles(visits, points, crowds, crowd_keys)
+
+
+def _on_grid(probes: DataFrame, points: DataFrame, reach: Reach) -> tuple[DataFrame, DataFrame]:
+    """Repeat each probe for every `cell` that it can reach, and give each point its own."""
+    sides = dict.fromkeys("xyz", _CELL_RADII * reach.radius)
+    sides["t"] = _CELL_SPANS * (reach.latest - reach.earliest + 1)
+    # The margin keeps rounding from hiding a cell that the reach only just touches.
+    offsets = dict.fromkeys("xyz", (-reach.radius * 1.000001, reach.radius * 1.000001))
+    offsets["t"] = (reach.earliest, reach.latest)
+
+    def index(axis: str, offset: float = 0) -> Column:
+        return F.floor((F.col(axis) + offset) / sides[axis])
+
+    visits = probes
+    for axis, (start, end) in offsets.items():
+        visited = F.explode(F.sequence(index(axis, start), index(axis, end)))
+        visits = visits.withColumn(f"cell_{axis}", visited)
+    return (
+        visits.select(*probes.columns, F.xxhash64(*[f"cell_{a}" for a in POINT]).alias("cell")),
+        points.withColumn("cell", F.xxhash64(*map(index, POINT))),
+    )
+
+
+def _test_each(visits: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:
+    others = points.withColumnsRenamed({axis: f"other_{axis}" for axis in POINT})
+    dx, dy, dz, delay = (F.col(f"other_{axis}") - F.col(axis) for axis in POINT)
     chord = F.sqrt(dx * dx + dy * dy + dz * dz)
     return (
         join_lookup(visits, others, ["cell"])
-        .where(delay.between(*delays) & (chord <= radius))
-        .select("probe", "group", "weight", delay.alias("delay"), chord.alias("chord"))
+        .where(delay.between(reach.earliest, reach.latest) & (chord <= reach.radius))
+        .withColumns({"delay": delay, "chord": chord})
     )
 
 
-def _search_crowds(
-    visits: DataFrame,
-    points: DataFrame,
-    crowds: DataFrame,
-    radius: float,
-    delays: tuple[int, int],
-    tile_rows: int,
-) -> DataFrame:
-    """Cut each crowd and its visitors into parts, and search every pair of parts as one tile."""
-    visitors = visits.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("probe_parts"))
+def _tiles(
+    visits: DataFrame, points: DataFrame, crowds: DataFrame, crowd_keys: Sequence[str]
+) -> GroupedData:
+    """Cut each crowd and its visitors into parts, and make a tile of every pair of parts."""
+    visitors = join_lookup(visits.select("cell"), crowds, ["cell"], "semi").groupBy("cell").count()
     parts = materialize(
-        crowds.join(visitors, "cell").withColumn("point_parts", F.ceil(F.col("size") / tile_rows))
+        crowds.join(visitors, "cell").select(
+            *crowd_keys,
+            F.ceil(F.col("count") / TILE_ROWS).alias("probe_parts"),
+            F.ceil(F.col("size") / TILE_ROWS).alias("point_parts"),
+        )
     )
 
-    def tiled(rows: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
+    def tiled(rows: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
         every_other_part = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1))
         return (
             join_lookup(rows, parts, keys)
             .withColumn(f"{own}_part", F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_parts")))
             .withColumn(f"{other}_part", every_other_part)
-            .select(*dict.fromkeys([*_TILE, *rows.columns]))
+            .drop("probe_parts", "point_parts")
         )
 
-    def search(tile: pa.Table) -> pa.Table:
-        probes = tile.filter(tile["weight"].is_null())
-        crowd = tile.filter(tile["weight"].is_valid())
-        at, among = (np.column_stack([side[axis] for axis in _AXES]) for side in (probes, crowd))
-        weight, delay, chord = range_search(at, among, crowd["weight"].to_numpy(), radius, delays)
-        hit = weight > 0
-        figures = {"weight": weight[hit], "delay": delay[hit].astype(np.int64), "chord": chord[hit]}
-        return pa.table({name: probes[name].filter(hit) for name in ("probe", "group")} | figures)
-
-    labels = f"probe {dict(visits.dtypes)['probe']}, group {dict(points.dtypes)['group']}"
     return (
         tiled(visits, ["cell"], "probe", "point")
-        .unionByName(tiled(points, ["cell", "group"], "point", "probe"), allowMissingColumns=True)
-        .groupBy(*_TILE)
-        .applyInArrow(search, f"{labels}, weight bigint, delay bigint, chord double")
+        .unionByName(tiled(points, crowd_keys, "point", "probe"), allowMissingColumns=True)
+        .groupBy(*crowd_keys, "probe_part", "point_part")
     )

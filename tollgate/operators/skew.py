@@ -21,11 +21,10 @@ _SALT = "_salt"
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Return the hashes of the hot keys, found by a sketch of bounded size in one pass."""
-    hashes = rows.sample(SEARCHED_SHARE, seed=0).select(F.xxhash64(*keys).alias("key"))
-    searched, top = hashes.selectExpr("count(*)", f"approx_top_k(key, {MAX_HOT_KEYS})").first()
-    enough = max(searched / MAX_HOT_KEYS, MIN_SIGHTINGS)
-    return [key for key, sightings in top if sightings >= enough]
+    """Return the hashes of the hot keys. Only the hashes of a sample are shuffled for this."""
+    counts = rows.sample(SEARCHED_SHARE, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
+    enough = F.greatest(counts.agg(F.sum("count") / MAX_HOT_KEYS).scalar(), F.lit(MIN_SIGHTINGS))
+    return [row.key for row in counts.where(F.col("count") >= enough).collect()]
 
 
 def join_lookup(

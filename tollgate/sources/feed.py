@@ -22,8 +22,8 @@ from tollgate.session import materialize, work_folder
 from tollgate.sources.endpoint import Endpoint
 from tollgate.sources.zones import RAW, replace_dates, scan_raw_json
 
-# Response ids take 8 bytes each, so this many make a broadcast of some tens of megabytes.
-MAX_BROADCAST_PAGES = 2_000_000
+# The dates and ids of this many responses make a broadcast of some tens of megabytes.
+MAX_BROADCAST_RETRIES = 1_000_000
 
 # In a feed's URL this stands for the day before the run date, so that the feed does the filtering.
 SINCE = "{since}"
@@ -134,13 +134,16 @@ def land_date(responses: DataFrame, root: str, run_date: str) -> int:
 
 
 def _land_last_responses(responses: DataFrame, root: str, dates: Sequence[Row]) -> None:
-    responses = responses.where(F.col("run_date").isin([date.run_date for date in dates]))
-    last = responses.groupBy("run_date", "page_no").agg(
-        F.max_by("response_id", _recency()).alias("response_id")
-    )
-    if sum(date.page_count for date in dates) <= MAX_BROADCAST_PAGES:
-        last = F.broadcast(last)
-    pages = responses.join(last, ["run_date", "response_id"], "semi")
+    """Retries are few, so leaving those out by a broadcast saves shuffling the bodies."""
+    pages = responses.where(F.col("run_date").isin([date.run_date for date in dates]))
+    if retries := sum(date.responses - date.page_count for date in dates):
+        keys = ["run_date", "response_id"]
+        last_id = F.max_by("response_id", _recency()).alias("response_id")
+        last = pages.groupBy("run_date", "page_no").agg(last_id)
+        superseded = pages.select(*keys).join(last, keys, "anti")
+        if retries <= MAX_BROADCAST_RETRIES:
+            superseded = F.broadcast(superseded)
+        pages = pages.join(superseded, keys, "anti")
     replace_dates(pages.select("run_date", on_one_line("body").alias("value")), root, RAW, "text")
 
 

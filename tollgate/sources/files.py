@@ -74,7 +74,8 @@ class RecordLog:
         step = 1
         while not self._lacks(self._known + step - 1):
             step *= 2
-        self._known += bisect_left(range(self._known, self._known + step - 1), True, key=self._lacks)
+        unchecked = range(self._known, self._known + step - 1)
+        self._known += bisect_left(unchecked, True, key=self._lacks)
         return self._known
 
     def read(self, number: int) -> Any:

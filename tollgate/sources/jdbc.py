@@ -16,6 +16,8 @@ SETTINGS_PREFIX = "spark.tollgate.jdbc."
 
 # At most this many connections at a time, each sending rows in batches of this size.
 DEFAULT_OPTIONS = {"numPartitions": "16", "batchsize": "10000"}
+# More connections to an embedded database only wait for each other.
+EMBEDDED_OPTIONS = {"numPartitions": "4"}
 
 
 def configured_database(spark: SparkSession) -> tuple[str, dict[str, str]]:
@@ -38,7 +40,8 @@ def configured_or_embedded_database(spark: SparkSession) -> tuple[str, dict[str,
     """
     if spark.conf.get(f"{SETTINGS_PREFIX}url", None) or not is_single_process(spark):
         return configured_database(spark)
-    return f"jdbc:derby:{urlparse(work_folder(spark, 'database')).path};create=true", {}
+    folder = urlparse(work_folder(spark, "database")).path
+    return f"jdbc:derby:{folder};create=true", EMBEDDED_OPTIONS
 
 
 def export_jdbc(
