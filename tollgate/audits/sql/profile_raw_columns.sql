@@ -2,6 +2,8 @@ WITH counted AS (
   SELECT column_name, value, count(*) AS n
   FROM incident_reports UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
   GROUP BY ALL
+  UNION ALL
+  SELECT column_name, NULL, 0 FROM (DESCRIBE incident_reports)
 )
 SELECT column_name, sum(n)::BIGINT AS row_count,
   coalesce(sum(n) FILTER (value IS NULL), 0)::BIGINT AS null_count,

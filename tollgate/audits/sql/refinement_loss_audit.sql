@@ -1,6 +1,6 @@
 WITH raw AS (SELECT original, * FROM incident_reports original), $refined,
 compared AS (
-  SELECT unnest([
+  SELECT original IS NOT NULL AS is_row, unnest([
     {name: 'published_date', kind: 'time', was: original.published_date,
      became: published_date::VARCHAR},
     {name: 'traffic_report_status_date_time', kind: 'time',
@@ -12,13 +12,13 @@ compared AS (
     {name: 'address', kind: 'text', was: original.address, became: address},
     {name: 'traffic_report_status', kind: 'text', was: original.traffic_report_status,
      became: traffic_report_status}], recursive := true)
-  FROM typed
+  FROM (SELECT 1) LEFT JOIN typed ON true
 )
 SELECT name AS column_name,
-  count(*) FILTER (was IS NULL) AS missing,
+  count(*) FILTER (is_row AND was IS NULL) AS missing,
   count(*) FILTER (was IS NOT NULL AND became IS NULL) AS unreadable,
-  count(*) FILTER (became IS NULL AND (kind = 'number' OR name = 'traffic_report_status'))
-    AS defaulted,
-  count(*) FILTER (became IS NULL) - defaulted AS left_null,
+  count(*) FILTER (is_row AND became IS NULL
+    AND (kind = 'number' OR name = 'traffic_report_status')) AS defaulted,
+  count(*) FILTER (is_row AND became IS NULL) - defaulted AS left_null,
   count(*) FILTER (kind = 'text' AND was <> became) AS recased
 FROM compared GROUP BY name

@@ -7,6 +7,7 @@ Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 202
 """
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,8 @@ from tollgate.session import materialize
 
 # A task links this many Arrow batches at a time: two million edges at Spark's default batch size.
 BATCHES_AT_ONCE = 200
+# As the graph shrinks so does the number of tasks, since tiny tasks would need many more passes.
+MIN_EDGES_PER_TASK = 200_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,8 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _simplify(edges.toDF("a", "b"))
     passes = []
-    while not edges.isEmpty():
-        leaders = materialize(_pick_leaders(edges, seed=len(passes)))
+    while remaining := edges.count():
+        gathered = edges.coalesce(math.ceil(remaining / MIN_EDGES_PER_TASK))
+        leaders = materialize(_pick_leaders(gathered, seed=len(passes)))
         passes.append(leaders)
         # Both sides of each join come straight from a shuffle, so Spark splits any hot node.
         edges = _simplify(
