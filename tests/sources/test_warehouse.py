@@ -35,6 +35,19 @@ def test_a_write_that_breaks_leaves_the_catalog_table_readable(spark, table):
     assert rows_of(spark.table(table.name), ID) == [("old",)]
 
 
+def test_a_load_can_be_undone_but_not_the_first(spark, table):
+    with pytest.raises(ValueError, match="no version"):
+        table.roll_back()
+    table.load(refine_reports(raw_frame(spark, report("wrong"))))
+    table.roll_back()
+    assert rows_of(spark.table(table.name), ID) == [("old",)]
+
+
+def test_rows_with_other_columns_do_not_hide_behind_the_old_ones(spark, table):
+    with pytest.raises(TypeError, match="other columns"):
+        refresh_table(table.read().drop("month"), table.name, table.root)
+
+
 def test_the_table_can_be_entered_in_a_new_catalog(spark, table):
     WarehouseTable(spark, table.root, table.spec, f"{table.database}_again").register()
     assert rows_of(spark.table(f"{table.database}_again.incidents"), ID) == [("old",)]

@@ -56,6 +56,7 @@ def test_a_run_fills_the_table_that_the_other_commands_use(spark, call, records,
 
     with default_settings(spark, {"spark.tollgate.jdbc.url": "jdbc:derby:memory:cli;create=true"}):
         assert call("export") == (0, {"exported_rows": 3})
+    assert call("rollback") == (0, {"table_rows": 2})
 
 
 def test_single_steps_signal_a_failed_gate(call, records, result_of):
@@ -75,6 +76,8 @@ def test_landed_extracts_can_be_audited_merged_and_refined(call, records, result
     assert rows_of(result_of("compare", "changes"), "change_type") == [("added",), ("removed",)]
     assert rows_of(result_of("compare", "schema", "--since=20240102"), "drift") == [("none",)] * 9
     assert call("merge", "--run-date=20240101") == (0, {"merged_through": "20240101"})
+    drift = result_of("reconcile", "--run-date=20240102")
+    assert rows_of(drift, ID, "verdict") == [("a", "extra"), ("b", "missing")]
     assert call("backfill") == (0, {"refined": ["20240101", "20240102"]})
 
 

@@ -5,10 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollgate.feeds.incidents import ID
+from tollgate.functions.geo import has_position
 from tollgate.functions.parsing import parse_float, parse_time
 from tollgate.functions.text import is_blank, most_frequent
 from tollgate.operators.cleanse import Refinement
 
+# The feed's `location`: a longitude, then a latitude.
+_POINT = r"POINT *\( *([^ ]+) +([^ )]+) *\)"
+
 
 def profile_columns(raw: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Profile text columns, by default all, in one scan: nulls, blanks, lengths and values."""
@@ -61,3 +66,24 @@ def refinement_losses(raw: DataFrame, spec: Refinement) -> DataFrame:
         )
 
     return both.agg(F.array(*map(figures, readers)).alias("columns")).select(F.inline("columns"))
+
+
+def recover_positions(raw: DataFrame) -> DataFrame:
+    """List the records that would be left off the map, each with a position if one can be saved.
+
+    `recovered_from` is "location" if that field, which refinement drops, has a usable position.
+    It is "swap" if the coordinates are usable the other way round, and otherwise null.
+    """
+
+    def reading(source: str, north: Column, east: Column) -> Column:
+        position = F.struct(
+            north.alias("latitude"), east.alias("longitude"), F.lit(source).alias("recovered_from")
+        )
+        return F.when(has_position(north, east), position)
+
+    latitude, longitude = parse_float("latitude"), parse_float("longitude")
+    east, north = (parse_float(F.regexp_extract("location", _POINT, part)) for part in (1, 2))
+    saved = F.coalesce(reading("location", north, east), reading("swap", longitude, latitude))
+    as_sent = [F.col(name).alias(f"raw_{name}") for name in ("latitude", "longitude")]
+    lost = raw.where(~has_position(latitude, longitude).eqNullSafe(True))
+    return lost.select(ID, *as_sent, F.inline(F.array(saved)))

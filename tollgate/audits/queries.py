@@ -20,6 +20,11 @@ def refinement_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.refinement_losses(raw, INCIDENTS.refinement)
 
 
+def recover_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract's unusable positions, each with the one that its own record can still give."""
+    return extract.recover_positions(read_table(spark, data_dir, "incident_reports"))
+
+
 def infer_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's raw fields, and which of them vanished, appeared or changed type."""
     lines = read_table(spark, data_dir, "raw_lines").withColumnRenamed("line_text", "value")

@@ -39,6 +39,7 @@ def register(commands: Action) -> None:
         add_command(commands, step, storage, dated)
     add_command(commands, backfill, storage).add_argument("--run-dates", nargs="+", type=run_date)
     add_command(commands, upsert, storage).add_argument("--deliveries", required=True)
+    add_command(commands, rollback, storage).add_argument("--steps", type=int, default=1)
     add_command(commands, export, storage).add_argument("--table", help="the table to recreate")
 
 
@@ -105,6 +106,13 @@ def upsert(spark: SparkSession, args: Namespace) -> None:
     _tell(table_rows=table.row_count(), rejected_rows=merged.rejected.count())
 
 
+def rollback(spark: SparkSession, args: Namespace) -> None:
+    """Make the warehouse table as it was before its last change."""
+    table = chosen_table(spark, args)
+    table.roll_back(args.steps)
+    _tell(table_rows=table.row_count())
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Copy the warehouse table to the database that the spark.tollgate.jdbc.* settings name."""
     url, options = configured_database(spark)

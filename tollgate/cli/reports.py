@@ -23,6 +23,7 @@ from tollgate.feeds.incidents import INCIDENTS, refine_reports
 from tollgate.models.forecast import backtest
 from tollgate.models.zones import zone_centres
 from tollgate.operators.quality import failed_expectations, quality_report
+from tollgate.plans.incremental import drift_from, incremental_table
 from tollgate.sources.results import read_history
 from tollgate.sources.zones import RAW, scan_raw_lines, scan_refined, scan_zone
 
@@ -58,6 +59,7 @@ ON_ONE_EXTRACT: dict[str, Report] = {
     "duplicates": duplicates.duplicate_ids,
     "latest": lambda raw: duplicates.latest_versions(refine_reports(raw)),
     "losses": lambda raw: extract.refinement_losses(raw, INCIDENTS.refinement),
+    "positions": extract.recover_positions,
     "profile": extract.profile_columns,
     "spellings": addresses.spelling_groups,
 }
@@ -82,7 +84,8 @@ def register(commands: Action) -> None:
     across = add_command(commands, compare, storage, output)
     across.add_argument("name", choices=[*ACROSS_EXTRACTS, "schema"])
     across.add_argument("--since", type=run_date, metavar="YYYYMMDD", help="the first date to read")
-    add_command(commands, impact, storage, dated, output)
+    for command in (impact, reconcile):
+        add_command(commands, command, storage, dated, output)
     named = add_command(commands, query, output)
     named.add_argument("name", choices=named_queries(), metavar="NAME")
     named.add_argument("--data", required=True, help="the folder of Parquet tables")
@@ -120,6 +123,11 @@ def impact(spark: SparkSession, args: Namespace) -> None:
     deliver(warehouse.reload_impact(chosen_table(spark, args).read(), batch), args)
 
 
+def reconcile(spark: SparkSession, args: Namespace) -> None:
+    """List the reports in which the incremental table differs from one run date's full extract."""
+    deliver(drift_from(incremental_table(spark, args.root), chosen_extract(spark, args)), args)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of Parquet tables."""
     deliver(named_queries()[args.name](spark, args.data), args)

@@ -1,7 +1,7 @@
 """Incremental loading: after one full extract, merge in only what was published since yesterday.
 
 Unlike a full reload, this keeps reports that the feed has dropped. It misses reports that reach
-the feed late, which `tollgate.audits.snapshots.missed_by_incremental` lists.
+the feed late and changes to older ones; `drift_from` shows when another full load is due.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tollgate.feeds.incidents import ID, PUBLISHED, REFINED_SCHEMA, refine_reports
 from tollgate.functions.parsing import parse_time
 from tollgate.functions.periods import is_since
+from tollgate.operators.reconcile import differences
 from tollgate.sources.versioned import VersionedTable
 from tollgate.sources.zones import run_dates_of, split_by_date
 
@@ -41,3 +42,8 @@ def merge_extracts(table: VersionedTable, extracts: DataFrame) -> None:
     for run_date in run_dates:
         write = table.replace if run_date == full_date else table.merge
         write(dated.where(F.col("source_run_date") == run_date), tag=run_date)
+
+
+def drift_from(table: VersionedTable, full_extract: DataFrame) -> DataFrame:
+    """List the reports that the table lacks, has kept, or holds differently from a raw extract."""
+    return differences(table.read(), refine_reports(full_extract.where(F.isnotnull(ID))), ID)

@@ -11,7 +11,7 @@ from tollgate.plans import quarantine
 from tollgate.plans.backfill import load_batches, rebuild_refined
 from tollgate.plans.daily import DailyBatch, outcome_table
 from tollgate.plans.extracts import Records, ResponseLog
-from tollgate.plans.incremental import incremental_table, merge_extracts
+from tollgate.plans.incremental import drift_from, incremental_table, merge_extracts
 from tollgate.plans.status_history import StatusHistory
 from tollgate.plans.upsert import MonthlySummary, merge_deliveries, plan_merge
 from tollgate.plans.validate import validate_batches
@@ -133,6 +133,14 @@ def incremental_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def reconcile_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports in which the incrementally merged table differs from the latest full extract."""
+    snapshots = read_table(spark, data_dir, "daily_snapshots")
+    table = incremental_table(spark, work_folder(spark, "incremental"))
+    merge_extracts(table, snapshots)
+    return drift_from(table, snapshots.where(F.col("run_date") == table.last_tag()))
+
+
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's status periods: built from the earlier extracts, extended by the latest."""
     snapshots = read_table(spark, data_dir, "daily_snapshots")

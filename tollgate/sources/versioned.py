@@ -106,6 +106,16 @@ class VersionedTable:
         """Write the current rows to a single folder."""
         self.replace(self.read(), self.last_tag())
 
+    def restore(self, steps: int = 1) -> None:
+        """Make the table as it was this many changes ago. That counts as a change too."""
+        version = len(self._versions)
+        if not 0 < steps < version:
+            raise ValueError(f"{self.path} has no version from {steps} changes ago")
+        earlier = self._versions.read(version - 1 - steps)
+        # Planning a scan fails if any of the folders has expired.
+        self._scan([Write(**write) for write in earlier])
+        self._versions.add(earlier, version)
+
     def read(self) -> DataFrame:
         """Return the table's current rows. Later writes do not change the returned frame."""
         writes = self.writes()

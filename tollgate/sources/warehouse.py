@@ -22,7 +22,10 @@ def refresh_table(df: DataFrame, table: str, root: str) -> None:
     The rows go to a new folder below `root`, and the table is pointed at it only afterwards. It
     stays readable throughout, and a failed write leaves it as it was.
     """
-    files = VersionedTable(df.sparkSession, _table_folder(root, table), df.schema)
+    spark = df.sparkSession
+    files = VersionedTable(spark, _table_folder(root, table), df.schema)
+    if spark.catalog.tableExists(table) and spark.table(table).dtypes != df.dtypes:
+        raise TypeError(f"{table} has other columns; drop its catalog entry to change them")
     files.replace(df)
     _point_catalog_at(files, table, root)
 
@@ -76,6 +79,11 @@ class WarehouseTable:
         self.files.adopt(path)
         self.register()
 
+    def roll_back(self, steps: int = 1) -> None:
+        """Undo the last loads, for a batch that passed the checks and still turned out wrong."""
+        self.files.restore(steps)
+        self.register()
+
     def register(self) -> None:
         """Enter the table in this session's catalog, for catalogs that do not outlive a session."""
         if not self.files.writes():
