@@ -21,11 +21,12 @@ class Lines:
 
     text: str
 
-    def land(self, spark, root, run_date):
+    def land(self, spark, root, run_dates):
+        (run_date,) = run_dates
         folder = Path(dated_folder(root, RAW, run_date))
         folder.mkdir(parents=True)
         (folder / "incidents.json").write_text(self.text)
-        return self.text.count("\n") + 1
+        return {run_date: self.text.count("\n") + 1}
 
 
 @pytest.fixture

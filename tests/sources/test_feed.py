@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import at, frame, rows_of
 from tollgate.errors import ExtractFailed
+from tollgate.plans.extracts import LiveFeed
 from tollgate.sources import feed, zones
 from tollgate.sources.datasets import SCHEMAS
 from tollgate.sources.endpoint import Endpoint
@@ -41,16 +42,16 @@ def test_a_short_page_before_the_last_is_not_passed_over(spark, tmp_path):
 def test_a_page_that_never_arrives_lands_nothing(spark, tmp_path, root):
     url = publish(tmp_path, RECORDS)
     (tmp_path / "3-3.json").write_text('[{"id": "cut off on purpose')
-    log = feed.fetch_responses(spark, Endpoint(url, 3, pause_seconds=0), "20240101", 2)
+    landings = LiveFeed(Endpoint(url, 3, pause_seconds=0), 2).land(spark, root, ["20240101"])
     with pytest.raises(ExtractFailed, match="1 of"):
-        feed.land_date(log, root, "20240101")
+        feed.landed_rows(landings, "20240101")
     assert zones.stored_dates(spark, root, zones.RAW) == []
 
 
 def test_the_feed_can_be_asked_for_records_since_yesterday(spark, tmp_path, root):
     url = publish(tmp_path / "2024-02-29", RECORDS).replace("2024-02-29", feed.SINCE)
-    log = feed.fetch_responses(spark, Endpoint(url, 3, attempts=1), "20240301", 1)
-    assert feed.land_date(log, root, "20240301") == len(RECORDS)
+    source = LiveFeed(Endpoint(url, 3, attempts=1), connections=1)
+    assert source.land(spark, root, ["20240301"]) == {"20240301": len(RECORDS)}
 
 
 def test_a_page_is_tried_until_a_whole_array_arrives():
@@ -65,7 +66,7 @@ def test_landing_keeps_all_keys_and_the_spelling_of_numbers(spark, root):
         (2, "20240101", 0, at("2024-01-01T06:00"), 200, '[{"id": "superseded"}]'),
         (1, "20240101", 0, at("2024-01-01T06:01"), 200, '[\n {"id": "a  b",\n  "new": 43.50}\n]'),
     ]
-    feed.land_date(frame(spark, responses, SCHEMAS["feed_pages"]), root, "20240101")
+    feed.land_responses(frame(spark, responses, SCHEMAS["feed_pages"]), root)
     landed = zones.scan_raw_json(spark, root, "20240101", "id string, new string")
     assert rows_of(landed) == [("a  b", "43.50")]
 

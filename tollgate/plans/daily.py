@@ -1,7 +1,7 @@
 """The daily run: extract, refine, validate and load one run date of a feed."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -15,6 +15,7 @@ from tollgate.plans.extracts import Extract, Records
 from tollgate.plans.journal import Facts, Journal
 from tollgate.plans.validate import validate_batch
 from tollgate.session import configure, side_by_side, small_table
+from tollgate.sources.feed import Landings, landed_rows
 from tollgate.sources.warehouse import DEFAULT_DATABASE, WarehouseTable
 from tollgate.sources.zones import scan_raw_json, scan_refined, write_refined
 
@@ -22,6 +23,8 @@ log = logging.getLogger(__name__)
 
 LOADED = "loaded"
 
+type Step = Callable[[str], Facts]
+
 
 @dataclass(frozen=True)
 class RunOutcome:
@@ -58,27 +61,40 @@ class DailyBatch:
 
     def run(self, run_date: str, source: Extract, resume: bool = False) -> RunOutcome:
         """Run one date from its first step, or with `resume`, from its first unfinished one."""
-        steps = {**self._preparing_steps(source), "load": self.load}
-        facts = self._run_steps(run_date, steps, resume)
-        if "table_rows" not in facts:
-            facts["table_rows"] = self.table.row_count()
-        return RunOutcome(run_date, **facts)
+        return self.run_dates([run_date], source, resume)[0]
 
     def run_dates(
         self, run_dates: Iterable[str], source: Extract, resume: bool = False
     ) -> list[RunOutcome]:
         """Run several dates as if one after another; a failed date does not stop later ones.
 
-        Only the loads depend on each other, so the steps before them run side by side.
+        Only the loads depend on each other. So the source is asked for all dates at once, and they
+        are refined and validated side by side.
         """
-        run_dates = sorted(set(run_dates))
-        prepare = partial(self._run_steps, steps=self._preparing_steps(source), resume=resume)
-        side_by_side(self.spark, prepare, run_dates)
-        return [self.run(run_date, source, resume=True) for run_date in run_dates]
+        journals = [Journal(self.spark, self.root, each) for each in sorted(set(run_dates))]
+        if not resume:
+            for journal in journals:
+                journal.restart()
+        unlanded = [each.run_date for each in journals if "extract" not in each.finished()]
+        landings = source.land(self.spark, self.root, unlanded) if unlanded else {}
+        steps = {
+            "extract": partial(_extracted, landings),
+            "refine": self.refine,
+            "validate": self.validate,
+        }
+        side_by_side(self.spark, partial(_advance, steps), journals)
+
+        outcomes = []
+        for journal in journals:
+            facts = _advance(steps | {"load": self.load}, journal)
+            if "table_rows" not in facts:
+                facts["table_rows"] = self.table.row_count()
+            outcomes.append(RunOutcome(journal.run_date, **facts))
+        return outcomes
 
     def extract(self, run_date: str, source: Extract) -> Facts:
         """Land the date's records, uncleaned."""
-        return {"extracted_rows": source.land(self.spark, self.root, run_date)}
+        return _extracted(source.land(self.spark, self.root, [run_date]), run_date)
 
     def refine(self, run_date: str) -> Facts:
         """Turn the date's raw files into its refined batch."""
@@ -99,29 +115,26 @@ class DailyBatch:
         rows = self.table.load(scan_refined(self.spark, self.root, run_date))
         return {"outcome": LOADED, "table_rows": rows}
 
-    def _preparing_steps(self, source: Extract) -> dict[str, Callable[[str], Facts]]:
-        extract = partial(self.extract, source=source)
-        return {"extract": extract, "refine": self.refine, "validate": self.validate}
 
-    def _run_steps(
-        self, run_date: str, steps: dict[str, Callable[[str], Facts]], resume: bool
-    ) -> Facts:
-        journal = Journal(self.spark, self.root, run_date)
-        if not resume:
-            journal.restart()
-        finished = journal.finished()
-        facts: Facts = {}
-        for name, step in steps.items():
-            if name not in finished:
-                finished[name] = _attempt(name, step, run_date)
-                journal.record(name, finished[name])
-            facts |= finished[name]
-            if "outcome" in facts:
-                break
-        return facts
-
-
-def _attempt(name: str, step: Callable[[str], Facts], run_date: str) -> Facts:
+def _extracted(landings: Landings, run_date: str) -> Facts:
+    return {"extracted_rows": landed_rows(landings, run_date)}
+
+
+def _advance(steps: Mapping[str, Step], journal: Journal) -> Facts:
+    """Run the steps that a date has not finished, until one settles its outcome."""
+    finished = journal.finished()
+    facts: Facts = {}
+    for name, step in steps.items():
+        if name not in finished:
+            finished[name] = _attempt(name, step, journal.run_date)
+            journal.record(name, finished[name])
+        facts |= finished[name]
+        if "outcome" in facts:
+            break
+    return facts
+
+
+def _attempt(name: str, step: Step, run_date: str) -> Facts:
     """Run a step. A verdict against the batch ends the step too, and becomes its facts."""
     try:
         facts = step(run_date)

@@ -1,21 +1,23 @@
 """The places that a daily run can take its records from."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollgate.errors import ExtractFailed
 from tollgate.sources.endpoint import Endpoint
-from tollgate.sources.feed import fetch_responses, land_date
-from tollgate.sources.zones import land_raw
+from tollgate.sources.feed import Landings, fetch_responses, land_responses
+from tollgate.sources.zones import RAW, land_raw, replace_dates
 
 
 class Extract(Protocol):
-    """Anything that can fill a date's raw folder."""
+    """Anything that can fill the raw zone."""
 
-    def land(self, spark: SparkSession, root: str, run_date: str) -> int:
-        """Replace the date's raw folder and return its number of records."""
+    def land(self, spark: SparkSession, root: str, run_dates: Sequence[str]) -> Landings:
+        """Replace these dates' raw folders, and give each one's record count or its failure."""
 
 
 @dataclass(frozen=True)
@@ -25,9 +27,15 @@ class LiveFeed:
     endpoint: Endpoint
     connections: int = 8
 
-    def land(self, spark: SparkSession, root: str, run_date: str) -> int:
-        responses = fetch_responses(spark, self.endpoint, run_date, self.connections)
-        return land_date(responses, root, run_date)
+    def land(self, spark: SparkSession, root: str, run_dates: Sequence[str]) -> Landings:
+        landings: Landings = {}
+        for run_date in run_dates:
+            try:
+                responses = fetch_responses(spark, self.endpoint, run_date, self.connections)
+                landings |= land_responses(responses, root, [run_date])
+            except ExtractFailed as failure:
+                landings[run_date] = failure
+        return landings
 
 
 @dataclass(frozen=True)
@@ -36,8 +44,8 @@ class ResponseLog:
 
     responses: DataFrame
 
-    def land(self, spark: SparkSession, root: str, run_date: str) -> int:
-        return land_date(self.responses, root, run_date)
+    def land(self, spark: SparkSession, root: str, run_dates: Sequence[str]) -> Landings:
+        return land_responses(self.responses, root, run_dates)
 
 
 @dataclass(frozen=True)
@@ -46,8 +54,9 @@ class Records:
 
     records: DataFrame
 
-    def land(self, spark: SparkSession, root: str, run_date: str) -> int:
-        records = self.records
-        if "run_date" in records.columns:
-            records = records.where(F.col("run_date") == run_date).drop("run_date")
-        return land_raw(records, root, run_date)
+    def land(self, spark: SparkSession, root: str, run_dates: Sequence[str]) -> Landings:
+        if "run_date" not in self.records.columns:
+            return {run_date: land_raw(self.records, root, run_date) for run_date in run_dates}
+        wanted = self.records.where(F.col("run_date").isin(*run_dates))
+        replace_dates(wanted, root, RAW, "json", run_dates)
+        return dict.fromkeys(run_dates, 0) | dict(wanted.groupBy("run_date").count().collect())

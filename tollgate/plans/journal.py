@@ -17,6 +17,7 @@ class Journal:
     """
 
     def __init__(self, spark: SparkSession, root: str, run_date: str) -> None:
+        self.run_date = run_date
         self._entries = RecordLog(spark, dated_folder(root, "journal", run_date))
 
     def finished(self) -> dict[str, Facts]:

@@ -26,20 +26,20 @@ from tollgate.sources.datasets import (
 )
 from tollgate.sources.results import import_history, read_history
 from tollgate.sources.warehouse import WarehouseTable
-from tollgate.sources.zones import run_dates_of, split_by_date
+from tollgate.sources.zones import run_dates_of
 
 
 def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run's outcome on each date of the response log, starting from the warehouse."""
     job = _daily_job(spark, INCIDENTS)
     job.table.adopt(table_path(data_dir, "warehouse_incidents"))
-    responses = split_by_date(read_table(spark, data_dir, "feed_pages"))
+    responses = read_table(spark, data_dir, "feed_pages")
     return outcome_table(spark, job.run_dates(run_dates_of(responses), ResponseLog(responses)))
 
 
 def run_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the daily run on each daily extract, starting from an empty table."""
-    snapshots = split_by_date(read_table(spark, data_dir, "daily_snapshots"))
+    snapshots = read_table(spark, data_dir, "daily_snapshots")
     job = _daily_job(spark, INCIDENTS)
     return outcome_table(spark, job.run_dates(run_dates_of(snapshots), Records(snapshots)))
 

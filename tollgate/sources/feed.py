@@ -30,6 +30,9 @@ SINCE = "{since}"
 
 _UNDATED = "19700101"
 
+# Per run date, the number of records landed, or the reason why none were.
+type Landings = dict[str, int | ExtractFailed]
+
 
 def fetch_responses(
     spark: SparkSession, endpoint: Endpoint, run_date: str, connections: int = 8
@@ -65,7 +68,7 @@ def read_feed(
     """Read a feed's records outside any daily run. See `Endpoint` for the form of `url`."""
     root = work_folder(spark, "feed")
     responses = fetch_responses(spark, Endpoint(url, page_size, max_rows), _UNDATED, connections)
-    land_date(responses, root, _UNDATED)
+    landed_rows(land_responses(responses, root, [_UNDATED]), _UNDATED)
     return scan_raw_json(spark, root, _UNDATED, schema)
 
 
@@ -110,27 +113,33 @@ def audit_fetches(responses: DataFrame, cap: int = REQUEST_CAP) -> DataFrame:
     )
 
 
-def land_responses(responses: DataFrame, root: str) -> list[Row]:
-    """Land every completely read date in the raw zone, and return the audit row of each date.
+def land_responses(
+    responses: DataFrame, root: str, run_dates: Sequence[str] | None = None
+) -> Landings:
+    """Land the given dates of a response log, by default all, in two passes over it.
 
     A date with a bad page lands nothing and keeps what an earlier run left. Each page becomes one
     line, with all its keys and its numbers as written.
     """
+    if run_dates is not None:
+        responses = responses.where(F.col("run_date").isin(*run_dates))
     audit = audit_fetches(responses).collect()
-    complete = [date for date in audit if date.is_complete]
-    if complete:
+    if complete := [date for date in audit if date.is_complete]:
         _land_last_responses(responses, root, complete)
-    return sorted(audit)
+
+    landings: Landings = dict.fromkeys(run_dates or (), ExtractFailed("the feed gave no response"))
+    for date in audit:
+        failure = ExtractFailed(f"{date.bad_pages} of {date.page_count} pages are bad")
+        landings[date.run_date] = date.record_count if date.is_complete else failure
+    return landings
 
 
-def land_date(responses: DataFrame, root: str, run_date: str) -> int:
-    """Land one date of a response log and return its number of records, or raise ExtractFailed."""
-    audit = land_responses(responses.where(F.col("run_date") == run_date), root)
-    if not audit:
-        raise ExtractFailed("the feed gave no response")
-    if not audit[0].is_complete:
-        raise ExtractFailed(f"{audit[0].bad_pages} of {audit[0].page_count} pages are bad")
-    return audit[0].record_count
+def landed_rows(landings: Landings, run_date: str) -> int:
+    """Return the number of records that a date landed, or raise its ExtractFailed."""
+    landing = landings[run_date]
+    if isinstance(landing, ExtractFailed):
+        raise landing
+    return landing
 
 
 def _land_last_responses(responses: DataFrame, root: str, dates: Sequence[Row]) -> None:

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollgate.errors import ExtractFailed
 from tollgate.feeds.incidents import (
     ADDRESS,
     ID,
@@ -29,9 +30,10 @@ def feed_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_feed_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone after landing every run date whose pages all arrived."""
     root = work_folder(spark, "extract")
-    for date in feed.land_responses(read_table(spark, data_dir, "feed_pages"), root):
-        if not date.is_complete:
-            log.warning("%s was not landed: %d pages are bad", date.run_date, date.bad_pages)
+    landings = feed.land_responses(read_table(spark, data_dir, "feed_pages"), root)
+    for run_date, landing in sorted(landings.items()):
+        if isinstance(landing, ExtractFailed):
+            log.warning("%s was not landed: %s", run_date, landing)
     return zones.scan_zone(spark, root, zones.RAW, INCIDENTS.raw_schema)
 
 
