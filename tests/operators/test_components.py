@@ -13,7 +13,8 @@ def groups_of(labels):
     return {frozenset(group) for group in members.values()}
 
 
-def test_a_long_chain_a_star_and_scattered_edges(spark, many_tasks):
+def test_a_long_chain_a_star_and_scattered_edges(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr("tollgate.operators.components.MIN_EDGES_PER_TASK", 100)
     random = Random(3)
     chain = list(pairwise(random.sample(range(600), 600)))
     star = [(1_000, leaf) for leaf in range(1_001, 1_400)]

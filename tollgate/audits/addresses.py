@@ -50,10 +50,12 @@ def match_aliases(raw: DataFrame) -> DataFrame:
     placed = names.join(_corrections(names), "written", "left").select(
         "name", "rows", meant, F.isnotnull("meant").alias("is_slip")
     )
-    places = with_group_aggregates(materialize(placed), ["place"], F.sum("rows").alias("place_rows"))
-    matched_by = F.when(F.col("is_slip"), "typo").when(F.col(ADDRESS) == F.col("place"), "exact")
+    place_rows = F.sum("rows").alias("place_rows")
+    places = with_group_aggregates(materialize(placed), ["place"], place_rows)
+    is_exact = F.col(ADDRESS) == F.col("place")
+    matched_by = F.when(F.col("is_slip"), "typo").when(is_exact, "exact").otherwise("rule")
     return join_lookup(spellings, places, ["name"]).select(
-        ADDRESS, "place", matched_by.otherwise("rule").alias("matched_by"), "row_count", "place_rows"
+        ADDRESS, "place", matched_by.alias("matched_by"), "row_count", "place_rows"
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.operators.kernels import least_connected
-from tollgate.operators.skew import join_lookup
+from tollgate.operators.skew import hot_key_hashes, join_lookup
 from tollgate.session import materialize
 
 # A task links this many Arrow batches at a time: two million edges at Spark's default batch size.
@@ -37,18 +37,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         gathered = edges.coalesce(math.ceil(remaining / MIN_EDGES_PER_TASK))
         leaders = materialize(_pick_leaders(gathered, seed=len(passes)))
         passes.append(leaders)
-        # Both sides of each join come straight from a shuffle, so Spark splits any hot node.
-        edges = _simplify(
-            edges.join(leaders.toDF("a", "leader_a"), "a")
-            .join(leaders.toDF("b", "leader_b"), "b")
-            .select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
-        )
+        edges = _between_leaders(edges, leaders, fits_one_task=remaining <= MIN_EDGES_PER_TASK)
 
     labels = (passes.pop() if passes else edges).toDF("node", "component")
     for leaders in reversed(passes):
         resolved = join_lookup(leaders, labels.toDF("leader", "component"), ["leader"], "left")
-        labels = resolved.select("node", F.coalesce("component", "leader").alias("component"))
-    return materialize(labels) if passes else labels
+        component = F.coalesce("component", "leader").alias("component")
+        labels = materialize(resolved.select("node", component))
+    return labels
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
@@ -56,6 +52,15 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
+def _between_leaders(edges: DataFrame, leaders: DataFrame, fits_one_task: bool) -> DataFrame:
+    """Move both ends of every edge to their leaders."""
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"))
+    hot = [] if fits_one_task else hot_key_hashes(ends, ["node"])
+    for end in "ab":
+        edges = join_lookup(edges, leaders.toDF(end, f"leader_{end}"), [end], hot=hot)
+    return _simplify(edges.select("leader_a", "leader_b").toDF("a", "b"))
+
+
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Give each node the node of least hash that it is connected to within some batch of edges.
 

@@ -67,8 +67,8 @@ def _salted(
     spread = max(MIN_SPREAD, rows.sparkSession.sparkContext.defaultParallelism)
     quoted_keys = ", ".join(f"`{key}`" for key in keys)
     is_hot = F.expr(f"xxhash64({quoted_keys}) IN ({', '.join(f'{each}L' for each in hot)})")
-    # The input partition tells identical rows apart. Unlike a random number, it is the same
-    # when a lost task runs again.
+    # Identical rows are spread by their input partition. Unlike a random number or a row's
+    # position, that is the same when a lost task runs again.
     scatter = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(spread))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, spread - 1).otherwise(0))
     return (
