@@ -29,7 +29,12 @@ UNREADABLE_TIMES = [None, "", "soon", "2023-02-30T00:00:00Z", "04/01/2023 02:15:
 PLACES = [(43.4, -105.6)] * 4 + [(10.0, 179.999), (10.0, -179.999), (89.999, 5.0), (0.001, 0.001)]
 NO_PLACES = [(0.0, 0.0), (43.4, 0.0), (math.nan, 5.0), (-105.6, 43.4), (math.inf, 5.0)]
 RUN_DATES = ["20231229", "20231230", "20231231", "20240102", "20240103", "20240104"]
-DAMAGED_JSON = ['{"address": "ELM', '[{"address": "A"}, {', "<html>", "[1, 2]", "null", "{} {}"]
+DAMAGED_JSON = [
+    *['{"address": "ELM', '[{"address": "A"}, {', "<html>", "[1, 2]", "null", "{} {}"],
+    '[{"traffic_report_id":"A"}],"next":"page2"',
+    '{"traffic_report_id":"B"}],"more":[1',
+    '[{"traffic_report_id":"C"}],"records":[]',
+]
 
 
 class AwkwardTables:

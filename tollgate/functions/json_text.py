@@ -5,16 +5,18 @@ whatever follows the first value, and `from_json` respells numbers, so that 43.5
 The expressions here close both gaps without leaving the JVM.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from tollgate.functions import ColumnOrName, column, computed_once
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Stands on both sides of a quoted number. Unicode reserves this code point for internal use.
-NUMBER_MARK = "\ufdd0"
+# Stands on both sides of a quoted number. It is random, so that no real value holds it.
+NUMBER_MARK = f"#{secrets.randbits(64)}#"
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -24,7 +26,7 @@ _PLAIN_NUMBER = r"(?:0|-?[1-9]\d{0,17}+|-?[1-9]\d{0,5}+\.\d{1,9}+(?<!0))[\s,\]}]
 _UNUSUAL_NUMBER = rf"[:,\[]\s*+(?=[-\d][\d.eE+-]*+\s*+[,\]}}])(?!{_PLAIN_NUMBER})"
 
 _WHITE_SPACE = " \t\r\n"
-_END = "read_to_the_end"
+_END = secrets.token_hex(8)
 _ANY_OBJECT = StructType().add("unused", StringType())
 
 
@@ -63,19 +65,20 @@ def unquote_numbers(value: Column) -> Column:
 def parse_records(text: ColumnOrName, record: DataType) -> Column:
     """Parse one object, or an array of objects, into an array of `record`; else give null.
 
-    The text is wrapped in an object with a closing key. The parser only reaches that key if
-    nothing follows the text's first value.
+    The text is wrapped in an object with a random closing key. Only if nothing follows the text's
+    first value does the parser find that key, and no other, after it.
     """
-    envelope = StructType().add("records", ArrayType(record)).add(_END, BooleanType())
+    envelope = MapType(StringType(), ArrayType(record))
 
     def parse(text: Column) -> Column:
         is_array = is_json_array(text)
         as_array = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-        wrapped = F.concat(F.lit('{"records":'), as_array, F.lit(f',"{_END}":true}}'))
+        wrapped = F.concat(F.lit('{"records":'), as_array, F.lit(f',"{_END}":[]}}'))
 
         def accept(parsed: Column) -> Column:
             records = parsed["records"]
-            is_whole = parsed[_END] & (is_array | (F.size(records) == 1))
+            ends_there = F.map_keys(parsed) == F.lit(["records", _END])
+            is_whole = ends_there & (is_array | (F.size(records) == 1))
             return F.when(is_whole & F.forall(records, lambda each: each.isNotNull()), records)
 
         return computed_once(F.from_json(wrapped, envelope, STRICT), accept)
