@@ -20,6 +20,10 @@ def test_times_are_read_as_iso_8601_and_nothing_else(spark, any_ansi_mode):
         "2023": at("2023-01-01"),
         "2023-09": at("2023-09-01"),
         " 2023-09-29 ": at("2023-09-29"),
+        "2023-09-29T12": at("2023-09-29T12:00"),
+        "2023-09-29T12Z": at("2023-09-29T12:00"),
+        "2023-09-29T12+02:00": at("2023-09-29T10:00"),
+        "2023-09-29 12-02": at("2023-09-29T14:00"),
         "2023-09-29 14:05": at("2023-09-29T14:05"),
         "2023-09-29T14:05Z": at("2023-09-29T14:05"),
         "2023-09-29T14:05+02:00": at("2023-09-29T12:05"),

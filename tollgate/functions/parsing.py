@@ -15,17 +15,26 @@ ISO_TIME = (
 NUMBER = r"^\s*+[+-]?+(?:[\d.]++(?:[eE][+-]?\d++)?+|(?i:nan|inf|infinity))\s*+$"
 
 # Spark only reads an offset that follows the seconds.
+_OFFSET_AFTER_HOUR = r"([T ]\d\d)(?=[Z+-])"
 _OFFSET_AFTER_MINUTES = r"([T ]\d\d:\d\d)(?=[Z+-])"
 
 
 def parse_time(text: ColumnOrName) -> Column:
     """Read an ISO 8601 year, month, date or date-time; without an offset it is in session time."""
     text = column(text)
-    with_seconds = F.regexp_replace(text, _OFFSET_AFTER_MINUTES, "$1:00")
+    with_minutes = F.regexp_replace(text, _OFFSET_AFTER_HOUR, "$1:00")
+    with_seconds = F.regexp_replace(with_minutes, _OFFSET_AFTER_MINUTES, "$1:00")
     parsed = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
     return F.when(text.rlike(ISO_TIME), parsed)
 
 
+def parse_time_as(text: ColumnOrName, pattern: str) -> Column:
+    """Read a time that is written just as a Spark pattern would write it, outer spaces aside."""
+    text = F.trim(text)
+    parsed = F.try_to_timestamp(text, F.lit(pattern))
+    return F.when(F.date_format(parsed, pattern) == text, parsed)
+
+
 def parse_float(text: ColumnOrName) -> Column:
     """Read decimal or exponent text as the nearest 32-bit float. NaN and infinities stay."""
     text = column(text)
