@@ -4,12 +4,17 @@ Adaptive execution only splits a skewed join whose two sides come straight from
 that was just aggregated by the join key does not, and that is what most lookups are.
 """
 
+import re
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import Literal
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollgate.sources.files import stored_bytes
+
 # A key is hot if it has one in this many rows, so there are at most this many hot keys.
 MAX_HOT_KEYS = 1_000
 # Hot keys are looked for in this share of the rows. They only decide how work is spread.
@@ -78,6 +83,11 @@ def _salted(
 
 
 def _within_broadcast_threshold(df: DataFrame) -> bool:
-    """Compare the same two figures that Spark does when it plans a join."""
-    threshold = df.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    """Tell whether `df` is read from files that are small enough for Spark to broadcast them."""
+    spark = df.sparkSession
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
+    room = int(amount) * 1024 ** "bkmgtp".index(unit or "b")
+    files = df.inputFiles()
+    sizes = (stored_bytes(spark, unquote(path)) for path in files)
+    return bool(files) and all(total <= room for total in accumulate(sizes))
