@@ -26,7 +26,7 @@ def rows():
 def test_capping_keeps_the_first_rows_with_nulls_last(spark, many_tasks, rows, cap):
     capped = layout.cap_rows(frame(spark, rows, "name string, time string"), cap)
     in_order = sorted(rows, key=lambda row: [(value is None, value or "") for value in row])
-    assert Counter(rows_of(capped)) == Counter(in_order[:cap])
+    assert Counter(rows_of(capped)) == Counter((*row, cap < len(rows)) for row in in_order[:cap])
 
 
 @pytest.mark.parametrize("cap", [1, 33, 119, 120])
@@ -49,8 +49,19 @@ def test_a_hot_key_can_be_spread_over_sorted_partitions(spark):
 def test_clustered_files_have_even_sizes_and_separate_ranges(spark, awkward_dir):
     table = read_table(spark, awkward_dir, "warehouse_incidents")
     ids = [report_id for (report_id,) in rows_of(table, "traffic_report_id")]
-    files = rows_of(cluster_table_by_id(spark, awkward_dir))
+    assert_even_and_separate(rows_of(cluster_table_by_id(spark, awkward_dir)), ids)
 
+
+@pytest.mark.parametrize("hot", ["000", "100", "200"])
+def test_an_id_with_most_rows_gets_its_own_file_wherever_it_sorts(spark, root, hot):
+    ids = [f"{number:03}" for number in range(201)] + [hot] * 2_000
+    table = frame(spark, [(each,) for each in ids], "key string")
+    files = rows_of(layout.file_ranges(layout.write_whole_keys(table, "key", root, 8), "key"))
+    assert (hot, hot) in [file[1:3] for file in files]
+    assert_even_and_separate(files, ids)
+
+
+def assert_even_and_separate(files, ids):
     assert len(files) > 1
     assert [file[0] for file in files] == list(range(1, len(files) + 1))
     assert all(before[2] < after[1] for before, after in pairwise(files))

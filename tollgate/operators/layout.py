@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions import ColumnOrName
+from tollgate.operators.ordered import running_total
+from tollgate.operators.skew import join_lookup
 from tollgate.session import materialize
 
 # The most records that a single request to the feed returns.
@@ -18,14 +20,14 @@ _OLDER_THAN_ALL = 2**31 - 1
 def cap_rows(
     df: DataFrame, n: int = REQUEST_CAP, order_by: Sequence[ColumnOrName] | None = None
 ) -> DataFrame:
-    """Keep the first `n` rows by `order_by`, whatever the order of the input.
+    """Keep the first `n` rows by `order_by`, and say in `truncated` whether any were cut.
 
     Ties go by all columns in turn, nulls last. `orderBy().limit()` would send up to `n` rows from
     every task to a single one. Here the rows are cut into consecutive blocks of even size, and
     only the block in which the cap falls is sorted.
     """
     if df.count() <= n:
-        return df
+        return df.withColumn("truncated", F.lit(False))
     order = [*(order_by or ()), *[F.asc_nulls_last(name) for name in df.columns]]
     # The input partition lets a large group of identical rows run on over several blocks.
     spread = df.withColumn(_BLOCK, F.spark_partition_id()).repartitionByRange(*order, _BLOCK)
@@ -34,7 +36,7 @@ def cap_rows(
     if cut := _find_cut(blocks, block, n):
         last_block = blocks.where(block == cut.block).orderBy(*order).limit(cut.room)
         blocks = blocks.where(block < cut.block).union(last_block)
-    return blocks.drop(_BLOCK)
+    return blocks.drop(_BLOCK).withColumn("truncated", F.lit(True))
 
 
 def keep_newest(df: DataFrame, time: Column, n: int = REQUEST_CAP) -> DataFrame:
@@ -47,7 +49,8 @@ def keep_newest(df: DataFrame, time: Column, n: int = REQUEST_CAP) -> DataFrame:
     cut = _find_cut(df, age, n)
     if cut:
         last_day = materialize(df.where(age == cut.block))
-        df = df.where(age < cut.block).union(cap_rows(last_day, cut.room, [time.desc_nulls_last()]))
+        fitting = cap_rows(last_day, cut.room, [time.desc_nulls_last()]).select(*df.columns)
+        df = df.where(age < cut.block).union(fitting)
     return df.withColumn("truncated", F.lit(cut is not None))
 
 
@@ -74,13 +77,28 @@ def cluster_by_key(
     return spread.drop("_scatter").sortWithinPartitions(*keys)
 
 
+def write_whole_keys(df: DataFrame, key: str, folder: str, files: int) -> DataFrame:
+    """Write about `files` sorted files whose key ranges do not overlap, and return their scan.
+
+    The ranges are cut from exact counts per key. A key with a whole file's share of the rows gets
+    a file of its own, wherever it sorts.
+    """
+    counted = running_total(df.groupBy(key).agg(F.count("*").alias("_rows")), [], [key], "_rows")
+    share = F.col("group_total") / files
+    number = 2 * F.floor(F.col("total_before") / share) + (F.col("_rows") >= share).cast("int")
+    numbered = join_lookup(df, counted.select(key, number.alias("key_range")), [key])
+    in_order = numbered.repartition("key_range").sortWithinPartitions("key_range", key)
+    in_order.write.parquet(folder, partitionBy="key_range")
+    return df.sparkSession.read.schema(df.schema).parquet(folder, recursiveFileLookup=True)
+
+
 def file_ranges(scan: DataFrame, key: str) -> DataFrame:
     """Describe each file behind a Parquet scan: its key range, its rows, and whether it is sorted.
 
     `file_no` counts the files in key order.
     """
     position = F.col("_metadata.row_index")
-    spans = scan.groupBy(F.col("_metadata.file_name").alias("file"), key).agg(
+    spans = scan.groupBy(F.col("_metadata.file_path").alias("file"), key).agg(
         F.min(position).alias("first_row"),
         F.max(position).alias("last_row"),
         F.count("*").alias("rows"),

@@ -7,7 +7,7 @@ from tollgate.feeds.incidents import ID, INCIDENTS, PUBLISHED, STATUS, refine_re
 from tollgate.functions.parsing import parse_time
 from tollgate.functions.periods import run_start
 from tollgate.operators import cleanse, layout, quality
-from tollgate.session import materialize
+from tollgate.session import work_folder
 from tollgate.sources.datasets import EXTRACT_DATE, read_table
 
 ROWS_PER_FILE = 2_000_000
@@ -90,7 +90,7 @@ def filter_since_yesterday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cap_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extract as one capped request would return it if it asked for id order."""
+    """What one capped request in id order would return of the extract, and whether it is cut."""
     return layout.cap_rows(_extract(spark, data_dir))
 
 
@@ -109,7 +109,7 @@ def cluster_table_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of the warehouse, rewritten in even sizes so that each id is in exactly one."""
     incidents = read_table(spark, data_dir, "warehouse_incidents")
     files = max(4, spark.sparkContext.defaultParallelism, incidents.count() // ROWS_PER_FILE)
-    written = materialize(layout.cluster_by_key(incidents, [ID], files), "clustered")
+    written = layout.write_whole_keys(incidents, ID, work_folder(spark, "clustered"), files)
     return layout.file_ranges(written, ID)
 
 
