@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import at, incident, raw_frame, report, rows_of, warehouse_frame
 from tollgate.analytics.workload import cleared
-from tollgate.feeds.incidents import ISSUE, PUBLISHED, refine_reports
+from tollgate.feeds.incidents import ISSUE, PUBLISHED, STATUS_TIME, refine_reports
 from tollgate.models import queries
 from tollgate.models.clearance import DEFAULT_SECONDS, predict_clearance, train_clearance_model
 from tollgate.models.forecast import backtest
@@ -22,6 +22,22 @@ def folder(data_root, request):
 
 
 def test_clearance_times_beat_each_issues_median(spark, folder):
+    assert_beats_medians(spark, folder)
+
+
+def test_thousands_of_issues_each_keep_their_own_clearance_time(spark, root):
+    random = np.random.default_rng(0)
+    levels, rows = random.normal(8, 0.8, 5_000), []
+    for number, issue in enumerate(random.integers(0, len(levels), 60_000)):
+        published = at("2019-01-01") + timedelta(minutes=44 * number)
+        closed = published + timedelta(seconds=round(np.exp(random.normal(levels[issue], 0.3))))
+        changes = {ISSUE: f"Issue {issue}", STATUS_TIME: closed}
+        rows.append(incident(f"TR{number}", published, **changes))
+    warehouse_frame(spark, rows).write.parquet(f"{root}/warehouse_incidents.parquet")
+    assert_beats_medians(spark, root)
+
+
+def assert_beats_medians(spark, folder):
     timed = cleared(read_table(spark, folder, "warehouse_incidents")).where("seconds > 0")
     past = timed.where(f"year({PUBLISHED}) < 2023").toPandas()
     later = queries.predict_clearance_time(spark, folder).toPandas()

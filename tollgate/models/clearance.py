@@ -1,9 +1,12 @@
 """Predicting how long a newly reported incident will take to clear.
 
-The issue, the type of road and the hour each stretch the time by a factor, so the model is a
-linear regression on the logarithm of the seconds.
+The issue, the type of road and the hour each stretch the time by a factor, so the model is a sum in
+the logarithm of the seconds. There can be any number of issues, so their levels are a table that is
+joined. Roads and hours are few, and a regression learns their effects on what the levels leave.
 """
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import LinearRegression
@@ -14,27 +17,57 @@ from tollgate.feeds.incidents import ADDRESS, ISSUE, PUBLISHED
 from tollgate.functions.addresses import road_type
 from tollgate.functions.periods import HOUR
 from tollgate.models.features import trait_encoder, traits
+from tollgate.operators.ordered import exact_percentile, lower_medians, ranked_histogram
+from tollgate.operators.skew import join_lookup
 from tollgate.session import materialize
+from tollgate.sources.files import read_record, write_record
 
-# Examples whose logarithm is further than this from a first fit lose weight in the second.
+# Levels start at each issue's median. Then effects and levels are fitted in turn, this many times.
+PASSES = 2
+# Examples whose logarithm is further than this from the fit so far lose weight.
 OUTLIER_DISTANCE = 0.5
-# The ridge penalty pulls every factor towards 1 with the weight of this many incidents.
-PRIOR_INCIDENTS = 0.5
+# The ridge penalty pulls every road's and hour's factor towards 1 with this many incidents' weight.
+PRIOR_INCIDENTS = 5.0
 # What is predicted when there is nothing to learn from.
 DEFAULT_SECONDS = HOUR
 
 
 def train_clearance_model(cleared: DataFrame, path: str) -> None:
     """Learn from incidents with the `seconds` they took, and save the model to a new folder."""
-    log_seconds = F.round(F.ln(F.greatest("seconds", F.lit(1))), 1).alias("label")
-    alike = cleared.groupBy(_traits(), log_seconds)
-    examples = materialize(alike.agg(F.count("*").alias("weight")))
-    incidents = examples.agg(F.sum("weight")).first()[0]
-    if not incidents:
-        constant = f"SELECT *, ln({DEFAULT_SECONDS}) AS prediction FROM __THIS__"
-        PipelineModel([SQLTransformer(statement=constant)]).save(path)
-        return
+    log_seconds = F.ln(F.greatest("seconds", F.lit(1))).alias("log_seconds")
+    timed = materialize(cleared.select(ISSUE, _traits(), log_seconds))
+    levels = materialize(lower_medians(timed, [ISSUE], ["log_seconds"]).toDF(ISSUE, "level"))
+    overall = ranked_histogram(timed, [], "log_seconds")
+    usual, incidents = overall.agg(exact_percentile("log_seconds", 50), F.sum("copies")).first()
+    if incidents:
+        effects, levels = _fit_in_turn(timed, levels, incidents)
+    else:
+        usual = math.log(DEFAULT_SECONDS)
+        effects = PipelineModel([SQLTransformer(statement="SELECT *, 0 prediction FROM __THIS__")])
+    levels.write.parquet(f"{path}/issue_levels")
+    effects.save(f"{path}/effects")
+    write_record(cleared.sparkSession, f"{path}/usual_level.json", usual)
+
+
+def predict_clearance(incidents: DataFrame, path: str) -> DataFrame:
+    """Add `predicted_seconds`, a whole number of at least 1, from the model saved at `path`.
+
+    An issue that the model has not seen gets the median level of all incidents.
+    """
+    spark = incidents.sparkSession
+    levelled = join_lookup(incidents, spark.read.parquet(f"{path}/issue_levels"), [ISSUE], "left")
+    scored = PipelineModel.load(f"{path}/effects").transform(levelled.select("*", _traits()))
+    level = F.coalesce("level", F.lit(read_record(spark, f"{path}/usual_level.json")))
+    seconds = F.greatest(F.round(F.exp(level + F.col("prediction"))), F.lit(1.0))
+    return scored.select(*incidents.columns, seconds.alias("predicted_seconds"))
+
 
+def _fit_in_turn(
+    timed: DataFrame, levels: DataFrame, incidents: int
+) -> tuple[PipelineModel, DataFrame]:
+    alike = timed.groupBy(ISSUE, "traits", F.round("log_seconds", 1).alias("band"))
+    observed = F.avg("log_seconds").alias("observed")
+    examples = materialize(alike.agg(observed, F.count("*").alias("n")))
     encoder = trait_encoder().fit(examples)
     regression = LinearRegression(
         weightCol="weight",
@@ -42,19 +75,19 @@ def train_clearance_model(cleared: DataFrame, path: str) -> None:
         regParam=PRIOR_INCIDENTS / incidents,
         standardization=False,
     )
-    encoded = encoder.transform(examples)
-    first_fit = regression.fit(encoded).transform(encoded)
-    excess = F.abs(F.col("label") - F.col("prediction")) / OUTLIER_DISTANCE
-    reweighted = first_fit.withColumn("weight", F.col("weight") / F.greatest(excess, F.lit(1.0)))
-    PipelineModel([encoder, regression.fit(reweighted.drop("prediction"))]).save(path)
-
+    error = F.abs(F.col("label") - F.col("prediction"))
+    weight = F.col("n") / F.greatest(error / OUTLIER_DISTANCE, F.lit(1.0))
+    level = F.sum(weight * (F.col("observed") - F.col("prediction"))) / F.sum(weight)
 
-def predict_clearance(incidents: DataFrame, path: str) -> DataFrame:
-    """Add `predicted_seconds`, a whole number of at least 1, from the model saved at `path`."""
-    scored = PipelineModel.load(path).transform(incidents.select("*", _traits()))
-    seconds = F.greatest(F.round(F.exp("prediction")), F.lit(1.0))
-    return scored.select(*incidents.columns, seconds.alias("predicted_seconds"))
+    fitted = None
+    for _ in range(PASSES):
+        rest = encoder.transform(materialize(join_lookup(examples, levels, [ISSUE])))
+        rest = rest.withColumn("label", F.col("observed") - F.col("level"))
+        so_far = fitted.transform(rest) if fitted else rest.withColumn("prediction", F.lit(0.0))
+        fitted = regression.fit(so_far.select("features", "label", weight.alias("weight")))
+        levels = materialize(fitted.transform(rest).groupBy(ISSUE).agg(level.alias("level")))
+    return PipelineModel([encoder, fitted]), levels
 
 
 def _traits() -> Column:
-    return traits(issue=F.trim(ISSUE), road=road_type(ADDRESS), hour=F.hour(PUBLISHED))
+    return traits(road=road_type(ADDRESS), hour=F.hour(PUBLISHED))

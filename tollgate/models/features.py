@@ -4,9 +4,6 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Bounds the size of a model. The rarest traits beyond it count as unseen.
-MAX_TRAITS = 1_000
-
 
 def traits(**values: Column) -> Column:
     """List the values as "name=value" in a column `traits`. A null is a value of its own."""
@@ -15,5 +12,5 @@ def traits(**values: Column) -> Column:
 
 
 def trait_encoder() -> CountVectorizer:
-    """The stage that turns `traits` into indicator `features`, passing over unseen ones."""
-    return CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
+    """The stage that gives every trait seen in training an indicator among the `features`."""
+    return CountVectorizer(inputCol="traits", outputCol="features", vocabSize=2**31 - 1)
