@@ -47,6 +47,7 @@ def open_incidents_by_hour(incidents: DataFrame) -> DataFrame:
     hours = (
         hourly.withColumns({"after": level_after, "until": quiet_until})
         .withColumn("piece", F.explode(pieces))
+        .repartition(incidents.sparkSession.sparkContext.defaultParallelism, "piece")
         .withColumn("each_hour", F.explode(hours_of_piece))
     )
 
