@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, raw_frame, report, rows_of
 from tollgate.feeds.incidents import ID, INCIDENTS
+from tollgate.plans.backfill import rebuild_refined
 from tollgate.sources import zones
+from tollgate.streaming.job import write_batch
 
 FIELDS = {"a": "string", "b": "string"}
 
@@ -52,6 +54,26 @@ def test_replacing_many_dates_empties_those_without_rows(spark, root):
     assert rows_of(stored) == [("20240101", 2), ("20240103", 1)]
 
 
+def test_a_date_may_hold_both_landed_and_streamed_files(spark, root):
+    zones.land_raw(raw_frame(spark, report("a"), report("b")), root, "20240101")
+    streamed = raw_frame(spark, report("c")).withColumn("run_date", F.lit("20240101"))
+    write_batch(streamed, f"{root}/{zones.RAW}", 0, "run_date", "json")
+
+    everything = [("a",), ("b",), ("c",)]
+    assert rows_of(zones.scan_raw_json(spark, root, "20240101"), ID) == everything
+    rebuild_refined(spark, INCIDENTS, root)
+    assert rows_of(zones.scan_refined(spark, root, "20240101"), ID) == everything
+
+
+def test_a_filter_on_the_date_opens_no_file_of_another(spark, root):
+    zones.write_refined(spark.range(1), root, "20240101")
+    other = Path(zones.dated_folder(root, zones.REFINED, "20240102"))
+    other.mkdir()
+    (other / "part-0.parquet").write_text("not Parquet, on purpose")
+    zone = zones.scan_zone(spark, root, zones.REFINED, "id bigint")
+    assert rows_of(zone.where("run_date = '20240101'")) == [("20240101", 0)]
+
+
 @pytest.mark.parametrize("indent", [None, 2])
 def test_one_array_per_file_is_read_with_an_inferred_schema(spark, root, indent):
     folder = Path(zones.dated_folder(root, zones.RAW, "20240101"))
@@ -76,9 +98,14 @@ def test_a_damaged_line_gives_one_row_that_holds_it_whole(spark):
     # These lines are corrupted on purpose.
     lines = ['{"a": "x"', '[{"a": "x"}, {"a"', '{"a": 1} x', "{}, {}", "[{}] []", "[{}, 1]"]
     lines += ["[null]", "[[{}]]", "{'a': 1}", '{"a": NaN}', '{"a": 01}', "7", '"x"', "<p>"]
+    lines += ['[{}],"next":"page2"', '{}],"more":[1', '[{}],"records":[]', '[{}],"x":[]', "[{}]}"]
     assert parsed(spark, *lines) == [(None, None, line) for line in sorted(lines)]
 
 
+def test_reserved_characters_stay_in_values(spark):
+    assert parsed(spark, '{"a": "\ufdd0x\ufdd0", "b": 1.50}') == [("\ufdd0x\ufdd0", "1.50", None)]
+
+
 def test_blank_lines_and_empty_arrays_give_nothing(spark):
     assert parsed(spark, "", " \t", "[]", " { } ") == [(None, None, None)]
 

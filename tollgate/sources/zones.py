@@ -2,13 +2,15 @@
 
     <root>/raw/run_date=20240131/        JSON, as the feed sent it
     <root>/refined/run_date=20240131/    typed and cleaned Parquet
+
+Streams add a folder per micro-batch below a date, so a date is always read to any depth.
 """
 
 import re
 from collections.abc import Iterable, Mapping
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -43,6 +45,12 @@ def stored_dates(spark: SparkSession, root: str, zone: str) -> list[str]:
     return [name.removeprefix("run_date=") for name in names if name.startswith("run_date=")]
 
 
+def run_date_of_file() -> Column:
+    """The run date in the path of a scanned row's file. A filter on it skips whole files."""
+    below_zone = F.substring_index("_metadata.file_path", "/run_date=", -1)
+    return F.substring_index(below_zone, "/", 1).alias("run_date")
+
+
 def run_dates_of(df: DataFrame) -> list[str]:
     """List a table's run dates in order. The calendar bounds their number."""
     return sorted(row.run_date for row in df.select("run_date").distinct().collect())
@@ -101,7 +109,7 @@ def scan_raw_json(
     A line that is cut off gives a row of nulls. Without `schema`, an extra pass infers one.
     """
     folder = dated_folder(root, RAW, run_date)
-    return spark.read.json(folder, schema=schema, multiLine=multi_line)
+    return spark.read.json(folder, schema=schema, multiLine=multi_line, recursiveFileLookup=True)
 
 
 def scan_raw_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -131,18 +139,18 @@ def parse_raw_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 
 def scan_refined(spark: SparkSession, root: str, run_date: str) -> DataFrame:
     """Read one date's refined batch, in the columns and types that it was written with."""
-    return spark.read.parquet(dated_folder(root, REFINED, run_date))
+    return spark.read.parquet(dated_folder(root, REFINED, run_date), recursiveFileLookup=True)
 
 
 def scan_zone(
     spark: SparkSession, root: str, zone: str, schema: str, file_format: str | None = None
 ) -> DataFrame:
-    """Read all dates of a zone, with `run_date` in front. Left to Spark, it would be a number."""
-    dated = StructType.fromDDL(f"run_date string, {schema}")
+    """Read all dates of a zone, with `run_date` in front."""
     if not stored_dates(spark, root, zone):
-        return spark.createDataFrame([], dated)
+        return spark.createDataFrame([], f"run_date string, {schema}")
     file_format = file_format or ("json" if zone == RAW else "parquet")
-    return spark.read.load(f"{root}/{zone}", file_format, dated).select(*dated.names)
+    rows = spark.read.load(f"{root}/{zone}", file_format, schema, recursiveFileLookup=True)
+    return rows.select(run_date_of_file(), "*")
 
 
 def discover_batch(
@@ -152,14 +160,24 @@ def discover_batch(
 
     Folder names count, which a glob on file names would miss. Only matching files are opened.
     """
+    return read_files(spark, prefix, find_files(spark, prefix, pattern), schema)
+
+
+def find_files(spark: SparkSession, prefix: str, pattern: str) -> list[str]:
+    """List the files that `discover_batch` reads, by their paths below `prefix`."""
     listing = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     depth = len(re.split("/+", qualified(spark, prefix).rstrip("/")))
-    matches = [
-        path
-        for path in map(unquote, listing.format("binaryFile").load(prefix).inputFiles())
-        if re.search(pattern, re.split("/+", path, maxsplit=depth)[-1])
-    ]
+    paths = map(unquote, listing.format("binaryFile").load(prefix).inputFiles())
+    names = (re.split("/+", path, maxsplit=depth)[-1] for path in paths)
+    matches = sorted(name for name in names if re.search(pattern, name))
     if not matches:
         raise FileNotFoundError(f"no Parquet file below {prefix} matches {pattern!r}")
-    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in matches]
+    return matches
+
+
+def read_files(
+    spark: SparkSession, prefix: str, names: Iterable[str], schema: str | StructType | None = None
+) -> DataFrame:
+    """Read exactly these Parquet files below `prefix`."""
+    literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", f"{prefix}/{name}") for name in names]
     return spark.read.load(literal_paths, "parquet", schema)

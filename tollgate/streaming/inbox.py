@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.feeds.incidents import DELIVERY_SCHEMA
-from tollgate.sources.zones import RAW
+from tollgate.sources.zones import RAW, run_date_of_file
 from tollgate.streaming.job import StreamJob
 
 # A backlog is worked off in micro-batches of about this size.
@@ -22,14 +22,9 @@ def delivery_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_line_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Read the files that appear in the raw zone: a line in `value`, and its `run_date`.
-
-    The date is taken from the path, since an empty zone has no partitions to be discovered.
-    """
+    """Read the files that appear in the raw zone: a line in `value`, and its `run_date`."""
     reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
-    below_zone = F.substring_index("_metadata.file_path", "/run_date=", -1)
-    run_date = F.substring_index(below_zone, "/", 1).alias("run_date")
-    return reader.text(f"{root}/{RAW}").select("value", run_date)
+    return reader.text(f"{root}/{RAW}").select("value", run_date_of_file())
 
 
 def replay_deliveries(job: StreamJob, deliveries: DataFrame, batches: int = 3) -> None:
