@@ -49,8 +49,16 @@ def test_rows_with_other_columns_do_not_hide_behind_the_old_ones(spark, table):
 
 
 def test_the_table_can_be_entered_in_a_new_catalog(spark, table):
-    WarehouseTable(spark, table.root, table.spec, f"{table.database}_again").register()
-    assert rows_of(spark.table(f"{table.database}_again.incidents"), ID) == [("old",)]
+    spark.sql(f"DROP TABLE {table.name}")
+    WarehouseTable(spark, table.root, table.spec, table.database).register()
+    assert rows_of(spark.table(table.name), ID) == [("old",)]
+
+
+def test_two_databases_under_one_root_keep_their_own_rows(spark, table):
+    trial = WarehouseTable(spark, table.root, table.spec, f"{table.database}_trial")
+    trial.load(refine_reports(raw_frame(spark, report("trial"))))
+    assert rows_of(table.read(), ID) == rows_of(spark.table(table.name), ID) == [("old",)]
+    assert rows_of(trial.read(), ID) == rows_of(spark.table(trial.name), ID) == [("trial",)]
 
 
 def test_names_cannot_carry_sql(spark, root):

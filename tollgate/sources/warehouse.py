@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tollgate.errors import LoadRefused
 from tollgate.feeds.spec import TableSpec, ddl
@@ -16,20 +17,33 @@ from tollgate.sources.versioned import VersionedTable
 DEFAULT_DATABASE = "tollgate"
 
 
-def refresh_table(df: DataFrame, table: str, root: str) -> None:
+def refresh_table(df: DataFrame, table: str, root: str, tag: str = "") -> None:
     """Make `df` the content of the catalog table "database.name", creating both if need be.
 
     The rows go to a new folder below `root`, and the table is pointed at it only afterwards. It
-    stays readable throughout, and a failed write leaves it as it was.
+    stays readable throughout, and a failed write leaves it as it was. `tag` labels the write.
     """
     spark = df.sparkSession
     files = VersionedTable(spark, _table_folder(root, table), df.schema)
     if spark.catalog.tableExists(table) and spark.table(table).dtypes != df.dtypes:
         raise TypeError(f"{table} has other columns; drop its catalog entry to change them")
-    files.replace(df)
+    files.replace(df, tag)
     _point_catalog_at(files, table, root)
 
 
+def stored_versions(spark: SparkSession, table: str, root: str) -> VersionedTable:
+    """The record of a table's writes and their tags, whatever its columns."""
+    return VersionedTable(spark, _table_folder(root, table), StructType())
+
+
+def read_stored_table(spark: SparkSession, table: str, root: str) -> DataFrame:
+    """Read what `refresh_table` stored last, also in a session whose catalog lacks the table."""
+    writes = stored_versions(spark, table, root).writes()
+    if not writes:
+        raise FileNotFoundError(f"{table} has not been stored below {root}")
+    return spark.read.parquet(writes[-1].folder)
+
+
 def table_row_count(spark: SparkSession, table: str) -> DataFrame:
     """Count a catalog table's rows, as `row_count`."""
     return spark.table(table).agg(F.count("*").alias("row_count"))
@@ -67,12 +81,12 @@ class WarehouseTable:
         self.replace(batch)
         return table_row_count(self.spark, self.name).first().row_count
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Store `rows` as the whole table, in its types and sorted by its key."""
         columns, sort_key = self.spec.columns, self.spec.sort_key
         ordered = cluster_by_key(rows.select(*columns), sort_key, split_keys=True)
         on_null = "keep" if self.spec.nullable else "error"
-        refresh_table(conform_to_table(ordered, columns, on_null), self.name, self.root)
+        refresh_table(conform_to_table(ordered, columns, on_null), self.name, self.root, tag)
 
     def adopt(self, path: str) -> None:
         """Take over the Parquet data that another loader left, without copying or changing it."""
@@ -94,7 +108,7 @@ class WarehouseTable:
 def _table_folder(root: str, table: str) -> str:
     if not re.fullmatch(r"\w+\.\w+", table, re.ASCII):
         raise ValueError(f"name a table as database.name, not {table!r}")
-    return f"{root}/warehouse/{table.split('.')[1]}"
+    return f"{root}/warehouse/{table.replace('.', '/')}"
 
 
 def _point_catalog_at(files: VersionedTable, table: str, root: str) -> None:
@@ -106,6 +120,7 @@ def _point_catalog_at(files: VersionedTable, table: str, root: str) -> None:
     current = location(files.writes()[-1].folder)
     columns = ddl({field.name: field.dataType.simpleString() for field in files.schema})
     database = table.split(".")[0]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {location(f'{root}/warehouse')}")
+    home = location(f"{root}/warehouse/{database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {home}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {current}")
     spark.sql(f"ALTER TABLE {table} SET {current}")
