@@ -39,6 +39,32 @@ def test_a_short_page_before_the_last_is_not_passed_over(spark, tmp_path):
         read(spark, url)
 
 
+@pytest.mark.parametrize("max_rows", [None, 3])
+def test_a_page_longer_than_requested_fails(spark, tmp_path, max_rows):
+    url = publish(tmp_path, RECORDS)
+    (tmp_path / "0-3.json").write_text(json.dumps(RECORDS[:4]))
+    with pytest.raises(ExtractFailed, match="page 0 is longer"):
+        read(spark, url, max_rows=max_rows)
+
+
+def test_no_task_fetches_more_than_its_share_of_a_wave(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed, "PAGES_PER_TASK", 2)
+    url = publish(tmp_path, RECORDS + RECORDS[:2], page_size=1)
+    log = feed.fetch_responses(spark, Endpoint(url, 1), "20240101", connections=2)
+    assert rows_of(log.where("received = 1"), "page_no") == [(page,) for page in range(9)]
+    assert max(rows_of(log.groupBy("_metadata.file_path").count(), "count")) == (2,)
+
+
+def test_a_feed_beyond_the_row_limit_lands_nothing(spark, tmp_path, root):
+    url = publish(tmp_path, RECORDS)
+    landings = LiveFeed(Endpoint(url, 3, max_rows=6), 2).land(spark, root, ["20240101"])
+    with pytest.raises(ExtractFailed, match="more than 6"):
+        feed.landed_rows(landings, "20240101")
+    assert zones.stored_dates(spark, root, zones.RAW) == []
+    just_enough = LiveFeed(Endpoint(url, 3, max_rows=7), 2)
+    assert just_enough.land(spark, root, ["20240101"]) == {"20240101": 7}
+
+
 def test_a_page_that_never_arrives_lands_nothing(spark, tmp_path, root):
     url = publish(tmp_path, RECORDS)
     (tmp_path / "3-3.json").write_text('[{"id": "cut off on purpose')
@@ -57,7 +83,7 @@ def test_the_feed_can_be_asked_for_records_since_yesterday(spark, tmp_path, root
 def test_a_page_is_tried_until_a_whole_array_arrives():
     replies = iter([(None, None), (202, "[]"), (200, "[{"), (200, "[{}]"), (200, "[]")])
     endpoint = Endpoint("{offset}", 1, pause_seconds=0, fetch=lambda *_: next(replies))
-    log = [(each["page_no"], each["http_status"]) for each in endpoint.responses(0, 1)]
+    log = [(each["page_no"], each["http_status"]) for each in endpoint.responses(range(9))]
     assert log == [(0, None), (0, 202), (0, 200), (0, 200), (1, 200)]
 
 

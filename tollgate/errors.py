@@ -12,7 +12,7 @@ class BatchFailed(Exception):
 
 
 class ExtractFailed(BatchFailed):
-    """At least one page of the feed never arrived intact."""
+    """The feed could not be read whole, as when a page never arrived intact."""
 
     outcome = "extract_failed"
 
@@ -34,6 +34,6 @@ class GateFailed(BatchFailed):
 
 
 class LoadRefused(BatchFailed):
-    """The batch holds nulls that the warehouse table does not take."""
+    """The batch has not passed validation, or holds nulls that the table does not take."""
 
     outcome = "load_failed"

@@ -1,7 +1,7 @@
 """The places that a daily run can take its records from."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,11 @@ class Extract(Protocol):
 
 @dataclass(frozen=True)
 class LiveFeed:
-    """The feed itself, read over several connections."""
+    """The feed itself, read over several connections.
+
+    An extract replaces the whole table, so it is never cut. A feed with more than the endpoint's
+    `max_rows` fails instead, and lands nothing.
+    """
 
     endpoint: Endpoint
     connections: int = 8
@@ -31,12 +35,21 @@ class LiveFeed:
         landings: Landings = {}
         for run_date in run_dates:
             try:
-                responses = fetch_responses(spark, self.endpoint, run_date, self.connections)
-                landings |= land_responses(responses, root, [run_date])
+                landings |= land_responses(self._fetch_whole(spark, run_date), root, [run_date])
             except ExtractFailed as failure:
                 landings[run_date] = failure
         return landings
 
+    def _fetch_whole(self, spark: SparkSession, run_date: str) -> DataFrame:
+        limit = self.endpoint.max_rows
+        if limit is None:
+            return fetch_responses(spark, self.endpoint, run_date, self.connections)
+        one_more = replace(self.endpoint, max_rows=limit + 1)
+        responses = fetch_responses(spark, one_more, run_date, self.connections)
+        if (responses.agg(F.sum("received")).first()[0] or 0) > limit:
+            raise ExtractFailed(f"the feed has more than {limit} records")
+        return responses
+
 
 @dataclass(frozen=True)
 class ResponseLog:

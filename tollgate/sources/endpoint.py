@@ -1,10 +1,9 @@
 """Requests to a paged HTTP feed. This code runs on executors and travels with its tasks."""
 
-import itertools
 import json
 import sys
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http import HTTPStatus
@@ -17,6 +16,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Reply = tuple[int | None, str | None]
+Fetch = Callable[[str, Mapping[str, str], float], Reply]
 
 
 def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Reply:
@@ -50,7 +50,7 @@ class Endpoint:
     pause_seconds: float = 1.0
     timeout_seconds: float = 60.0
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
-    fetch: Callable[[str, Mapping[str, str], float], Reply] = http_get
+    fetch: Fetch = http_get
 
     def __post_init__(self) -> None:
         if "{offset}" not in self.url:
@@ -58,9 +58,12 @@ class Endpoint:
         if self.page_size < 1 or self.attempts < 1:
             raise ValueError("page_size and attempts must be at least 1")
 
-    def responses(self, first_page: int, stride: int) -> Iterator[dict]:
-        """Log every attempt at every `stride`-th page, until one is empty or keeps failing."""
-        for page_no in itertools.count(first_page, stride):
+    def responses(self, pages: Iterable[int]) -> Iterator[dict]:
+        """Log every attempt at these pages, until one is empty or keeps failing.
+
+        Each entry says how many records were `requested`, and how many `received` in a good reply.
+        """
+        for page_no in pages:
             offset = page_no * self.page_size
             limit = self.page_size
             if self.max_rows is not None:
@@ -68,31 +71,35 @@ class Endpoint:
             if limit <= 0:
                 return
             url = self.url.replace("{offset}", str(offset)).replace("{limit}", str(limit))
-            records = yield from self._attempts(url, page_no)
-            if not records:
+            received = yield from self._attempts(url, page_no, limit)
+            if not received:
                 return
 
-    def _attempts(self, url: str, page_no: int) -> Iterator[dict]:
+    def _attempts(self, url: str, page_no: int, requested: int) -> Iterator[dict]:
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.pause_seconds * 2 ** (attempt - 1))
             status, body = self.fetch(url, self.headers, self.timeout_seconds)
+            received = _count_records(body) if status == HTTPStatus.OK else None
             yield {
                 "response_id": page_no * self.attempts + attempt,
                 "page_no": page_no,
                 "fetched_at": datetime.now(UTC),
                 "http_status": status,
                 "body": body,
+                "requested": requested,
+                "received": received,
             }
-            records = _array_length(body) if status == HTTPStatus.OK else None
-            if records is not None:
-                return records
+            if received is not None:
+                return received
         return None
 
 
-def _array_length(body: str | None) -> int | None:
+def _count_records(body: str | None) -> int | None:
+    """The length of a complete JSON array of objects. NaN and Infinity are not JSON."""
     try:
-        parsed = json.loads(body or "")
+        parsed = json.loads(body or "", parse_constant=int)
     except ValueError:
         return None
-    return len(parsed) if isinstance(parsed, list) else None
+    is_sound = isinstance(parsed, list) and all(isinstance(each, dict) for each in parsed)
+    return len(parsed) if is_sound else None

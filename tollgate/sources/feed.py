@@ -5,6 +5,7 @@ which has one row per attempt: `response_id`, `run_date`, `page_no`, `fetched_at
 and `body`. Only a page's last response counts.
 """
 
+import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import timedelta
@@ -19,9 +20,10 @@ from tollgate.functions.json_text import count_array_records, on_one_line
 from tollgate.functions.periods import run_start
 from tollgate.operators.layout import REQUEST_CAP
 from tollgate.session import materialize, work_folder
-from tollgate.sources.endpoint import Endpoint
+from tollgate.sources.endpoint import Endpoint, Fetch, http_get
 from tollgate.sources.zones import RAW, replace_dates, scan_raw_json
 
+PAGES_PER_TASK = 64
 # The dates and ids of this many responses make a broadcast of some tens of megabytes.
 MAX_BROADCAST_RETRIES = 1_000_000
 
@@ -29,6 +31,10 @@ MAX_BROADCAST_RETRIES = 1_000_000
 SINCE = "{since}"
 
 _UNDATED = "19700101"
+_FETCHED = (
+    "response_id long, page_no long, fetched_at timestamp, http_status int, body string,"
+    " requested int, received int"
+)
 
 # Per run date, the number of records landed, or the reason why none were.
 type Landings = dict[str, int | ExtractFailed]
@@ -37,24 +43,32 @@ type Landings = dict[str, int | ExtractFailed]
 def fetch_responses(
     spark: SparkSession, endpoint: Endpoint, run_date: str, connections: int = 8
 ) -> DataFrame:
-    """Fetch the whole feed over several connections, one task each, and return the response log.
+    """Fetch the whole feed over several connections, and return the response log.
 
-    The log is written down, so that a lost executor never makes a later step ask the feed again.
+    The feed's length is unknown, so it is read in waves until a page is empty or keeps failing. In
+    a wave, each connection is a task of at most PAGES_PER_TASK pages. Every wave is written down,
+    so a lost executor costs one such task, and no later step asks the feed again.
     """
     day_before = run_start(run_date).date() - timedelta(days=1)
     endpoint = replace(endpoint, url=endpoint.url.replace(SINCE, day_before.isoformat()))
+    wave_pages = connections * PAGES_PER_TASK
 
     def fetch(lanes: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lane in lanes:
-            for first_page in lane["id"].tolist():
-                for response in endpoint.responses(first_page, connections):
+            for first in lane["id"].tolist():
+                for response in endpoint.responses(range(first, first + wave_pages, connections)):
                     yield pd.DataFrame([response])
 
-    schema = "response_id long, page_no long, fetched_at timestamp, http_status int, body string"
-    log = spark.range(connections, numPartitions=connections).mapInPandas(fetch, schema)
-    log = materialize(log.withColumn("run_date", F.lit(run_date)))
-    _require_full_pages(log, endpoint.page_size)
-    return log
+    folder, reader = work_folder(spark, "responses"), spark.read.schema(_FETCHED)
+    for start in itertools.count(0, wave_pages):
+        lanes = spark.range(start, start + connections, numPartitions=connections)
+        lanes.mapInPandas(fetch, _FETCHED).write.parquet(f"{folder}/{start}")
+        wave = reader.parquet(f"{folder}/{start}")
+        if wave.where(F.col("received").between(1, F.col("requested"))).count() < wave_pages:
+            break
+    log = reader.parquet(folder, recursiveFileLookup=True)
+    _require_exact_pages(log)
+    return log.withColumn("run_date", F.lit(run_date))
 
 
 def read_feed(
@@ -64,10 +78,12 @@ def read_feed(
     page_size: int = Endpoint.page_size,
     max_rows: int | None = None,
     connections: int = 8,
+    fetch: Fetch = http_get,
 ) -> DataFrame:
-    """Read a feed's records outside any daily run. See `Endpoint` for the form of `url`."""
+    """Read a feed's records outside any daily run. See `Endpoint` for the arguments."""
     root = work_folder(spark, "feed")
-    responses = fetch_responses(spark, Endpoint(url, page_size, max_rows), _UNDATED, connections)
+    endpoint = Endpoint(url, page_size, max_rows, fetch=fetch)
+    responses = fetch_responses(spark, endpoint, _UNDATED, connections)
     landed_rows(land_responses(responses, root, [_UNDATED]), _UNDATED)
     return scan_raw_json(spark, root, _UNDATED, schema)
 
@@ -76,9 +92,11 @@ def page_outcomes(responses: DataFrame) -> DataFrame:
     """Give each page its responses and the `records` of its last one, null if that one is bad.
 
     A response is good if its status is 200 and its body is a complete JSON array of objects.
-    Bodies are judged where they are read, so only a few numbers per page are shuffled.
+    Bodies are judged where they are read, so only a few numbers per page are shuffled. A log that
+    already says what was `received` needs none of its bodies read.
     """
-    records = F.when(F.col("http_status") == 200, count_array_records("body"))
+    judged = F.when(F.col("http_status") == 200, count_array_records("body"))
+    records = F.col("received") if "received" in responses.columns else judged
     return (
         responses.withColumn("records", records)
         .groupBy("run_date", "page_no")
@@ -156,16 +174,16 @@ def _land_last_responses(responses: DataFrame, root: str, dates: Sequence[Row])
     replace_dates(pages.select("run_date", on_one_line("body").alias("value")), root, RAW, "text")
 
 
-def _require_full_pages(responses: DataFrame, page_size: int) -> None:
-    """A feed that sends fewer records than asked for would leave gaps between the pages."""
-    first_short, last_filled = (
-        page_outcomes(responses)
-        .agg(
-            F.min(F.when(F.col("records") < page_size, F.col("page_no"))),
-            F.max(F.when(F.col("records") > 0, F.col("page_no"))),
-        )
-        .first()
-    )
+def _require_exact_pages(log: DataFrame) -> None:
+    """Pages longer than asked for would overlap, and shorter ones would leave gaps."""
+    received, requested, page_no = F.col("received"), F.col("requested"), F.col("page_no")
+    first_long, first_short, last_filled = log.agg(
+        F.min(F.when(received > requested, page_no)),
+        F.min(F.when(received < requested, page_no)),
+        F.max(F.when(received > 0, page_no)),
+    ).first()
+    if first_long is not None:
+        raise ExtractFailed(f"page {first_long} is longer than requested; check the URL's limit")
     if None not in (first_short, last_filled) and first_short < last_filled:
         raise ExtractFailed(f"page {first_short} is short but not the last; lower the page size")
 
