@@ -35,6 +35,34 @@ def test_numbers_that_databases_refuse_arrive_as_null(spark, url):
     assert rows_of(jdbc.scan_jdbc(spark, url, "numbers", "id"), "number") == [(None,)] * 3
 
 
+def test_infinities_stay_where_the_database_takes_them(spark):
+    rows = frame(spark, [(-math.inf,), (math.inf,)], "number double")
+    assert rows_of(jdbc.storable(rows, "jdbc:postgresql:example")) == [(-math.inf,), (math.inf,)]
+
+
+def test_a_failed_insert_or_swap_leaves_the_old_rows(spark, url, monkeypatch):
+    jdbc.export_jdbc(spark.range(2), url, "app.kept")
+    with pytest.raises(Exception, match="truncation"):
+        too_narrow = {"createTableColumnTypes": "text VARCHAR(1)"}
+        jdbc.export_jdbc(frame(spark, [("long",)], "text string"), url, "app.kept", too_narrow)
+    swap = jdbc.swap_statements
+    monkeypatch.setattr(jdbc, "swap_statements", lambda *names: [swap(*names)[0], "BROKEN"])
+    with pytest.raises(Exception, match="BROKEN"):
+        jdbc.export_jdbc(spark.range(9), url, "app.kept")
+    assert rows_of(jdbc.scan_jdbc(spark, url, "app.kept", "id")) == [(0,), (1,)]
+
+
+def test_times_are_not_exported_from_another_time_zone(spark, url):
+    zones = spark._jvm.java.util.TimeZone
+    own = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/Denver"))
+    try:
+        with pytest.raises(ValueError, match="America/Denver"):
+            jdbc.export_jdbc(frame(spark, ROWS, SCHEMA), url, "shifted")
+    finally:
+        zones.setDefault(own)
+
+
 def test_rows_doubled_by_a_retried_task_are_exported_again(spark, url, monkeypatch):
     write, modes = DataFrameWriter.jdbc, iter([["overwrite", "append"], ["overwrite"]])
 

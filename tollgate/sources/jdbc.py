@@ -2,7 +2,9 @@
 
 import logging
 import math
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,17 @@ DEFAULT_OPTIONS = {"numPartitions": "16", "batchsize": "10000"}
 # More connections to an embedded database only wait for each other.
 EMBEDDED_OPTIONS = {"numPartitions": "4"}
 
+STAGING_SUFFIX = "_tollgate_staging"
+# By their names in a JDBC URL: databases without NaN and infinities, and their ways to rename.
+FINITE_NUMBERS_ONLY = {"db2", "derby", "mariadb", "mysql", "oracle", "sqlserver", "teradata"}
+RENAME_STATEMENTS = {
+    **dict.fromkeys(["db2", "derby"], "RENAME TABLE {old} TO {unqualified}"),
+    **dict.fromkeys(["clickhouse", "mariadb", "mysql", "teradata"], "RENAME TABLE {old} TO {new}"),
+    "sqlserver": "EXEC sp_rename '{old}', '{unqualified}'",
+}
+# The names that Java has for UTC.
+UTC_NAMES = {"GMT", "UCT", "UTC", "Universal", "Z", "Zulu"}
+
 
 def configured_database(spark: SparkSession) -> tuple[str, dict[str, str]]:
     """Return the URL and the options that the session's `spark.tollgate.jdbc.*` settings give."""
@@ -49,23 +62,45 @@ def export_jdbc(
 ) -> int:
     """Recreate a database table with these rows, and return the number that it then holds.
 
-    `options` are Spark's JDBC options, credentials included. NaN and infinities are stored as
-    NULL, because many databases refuse them. Executors insert in parallel, one transaction per
-    task. A task that is lost just after committing inserts its rows again, so the export is
-    repeated unless the count comes out right.
+    `options` are Spark's JDBC options, credentials included. Executors fill a staging table in
+    parallel, one transaction per task, and it takes the table's place only if its count is right.
+    So a failed export leaves the old rows, and rows doubled by a retried task are exported again.
     """
+    spark, staging = df.sparkSession, table + STAGING_SUFFIX
     options = {**DEFAULT_OPTIONS, **(options or {})}
-    floats = [name for name, dtype in df.dtypes if dtype in ("float", "double")]
-    rows = df.withColumns({name: F.when(F.abs(name) < math.inf, F.col(name)) for name in floats})
-    expected = df.count()
+    if any(dtype.startswith("timestamp") for _, dtype in df.dtypes):
+        _require_utc_executors(spark)
+    rows, expected = storable(df, url), df.count()
     for _ in range(attempts):
-        rows.write.jdbc(url, table, "overwrite", options)
-        counted = f"(SELECT COUNT(*) AS row_count FROM {table}) counted"
-        stored = int(df.sparkSession.read.jdbc(url, counted, properties=options).first()[0])
+        rows.write.jdbc(url, staging, "overwrite", options)
+        counted = f"(SELECT COUNT(*) AS row_count FROM {staging}) counted"
+        stored = int(spark.read.jdbc(url, counted, properties=options).first()[0])
         if stored == expected:
+            if_absent = rows.limit(0).write.format("jdbc").mode("ignore")
+            if_absent.save(url=url, dbtable=table, **options)
+            _run_together(spark, url, options, swap_statements(url, staging, table))
             return stored
-        log.warning("%s holds %d rows instead of %d", table, stored, expected)
-    raise RuntimeError(f"{table} does not hold the {expected} exported rows")
+        log.warning("%s holds %d rows instead of %d", staging, stored, expected)
+    raise RuntimeError(f"{staging} does not hold the {expected} exported rows")
+
+
+def storable(df: DataFrame, url: str) -> DataFrame:
+    """Turn NaN and infinities into null if this kind of database refuses them."""
+    if _kind_of(url) not in FINITE_NUMBERS_ONLY:
+        return df
+    floats = [name for name, dtype in df.dtypes if dtype in ("float", "double")]
+    return df.withColumns({name: F.when(F.abs(name) < math.inf, F.col(name)) for name in floats})
+
+
+def swap_statements(url: str, staging: str, table: str) -> list[str]:
+    """The SQL that puts `staging` in the place of `table`. The old rows are dropped last."""
+    rename = RENAME_STATEMENTS.get(_kind_of(url), "ALTER TABLE {old} RENAME TO {unqualified}")
+    retired = f"{table}_{uuid.uuid4().hex[:8]}"
+    renames = [
+        rename.format(old=old, new=new, unqualified=new.rpartition(".")[2])
+        for old, new in ((table, retired), (staging, table))
+    ]
+    return [*renames, f"DROP TABLE {retired}"]
 
 
 def scan_jdbc(
@@ -83,3 +118,36 @@ def scan_jdbc(
     if low is not None:
         options |= {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
     return spark.read.jdbc(url, table, properties=options)
+
+
+def _kind_of(url: str) -> str:
+    return url.split(":")[1].lower()
+
+
+def _require_utc_executors(spark: SparkSession) -> None:
+    """JDBC writes times in the JVM's own zone, whatever the session's is."""
+    tasks = spark.range(spark.sparkContext.defaultParallelism)
+    zone = F.reflect(F.lit("java.time.ZoneId"), F.lit("systemDefault"))
+    zones = {name for (name,) in tasks.select(zone).distinct().collect()}
+    if others := sorted(name for name in zones if name.removeprefix("Etc/") not in UTC_NAMES):
+        raise ValueError(f"times would shift in {others}; run the JVMs with -Duser.timezone=UTC")
+
+
+def _run_together(
+    spark: SparkSession, url: str, options: Mapping[str, str], statements: list[str]
+) -> None:
+    """Run statements over one connection, and in one transaction if the database has them."""
+    properties = spark._jvm.java.util.Properties()
+    properties.update({name: options[name] for name in options.keys() - DEFAULT_OPTIONS.keys()})
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url, properties)) as connection:
+        has_transactions = connection.getMetaData().supportsTransactions()
+        connection.setAutoCommit(not has_transactions)
+        try:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            if has_transactions:
+                connection.commit()
+        except Exception:
+            if has_transactions:
+                connection.rollback()
+            raise
