@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import assert_matches_statement, rows_of
+from tollgate.analytics import queries
 from tollgate.analytics.related import link_duplicate_reports, nearby_followups
-from tollgate.feeds.incidents import ID, PUBLISHED
+from tollgate.feeds.incidents import ID, PUBLISHED, STATUS_TIME
 
 REPORTS, PER_SECOND = 60_000, 100
 
@@ -20,14 +21,31 @@ def pile_up(spark):
     )
 
 
-def test_every_later_report_is_one_followup_even_if_it_has_two_positions(pile_up):
-    moved = pile_up.where(F.col(ID).endswith("5000")).withColumn("latitude", F.lit(43.4002))
+@pytest.mark.parametrize("moved_ids", ["5000", ""], ids=["a few moved", "all moved"])
+def test_every_later_report_is_one_followup_even_if_it_has_two_positions(pile_up, moved_ids):
+    moved = pile_up.where(F.col(ID).endswith(moved_ids)).withColumn("latitude", F.lit(43.4002))
     assert rows_of(nearby_followups(pile_up.union(moved))) == [
         (f"{number:05}", REPORTS - (number // PER_SECOND + 1) * PER_SECOND, 1, 0.0)
         for number in range(REPORTS - PER_SECOND)
     ]
 
 
+@pytest.mark.parametrize("max_tiled_points", [512, 3])
+def test_reports_that_all_move_equal_testing_every_pair(
+    spark, root, many_tasks, monkeypatch, max_tiled_points
+):
+    monkeypatch.setattr("tollgate.analytics.related.MAX_TILED_POINTS", max_tiled_points)
+    monkeypatch.setattr("tollgate.operators.proximity.TILE_ROWS", 150)
+    spark.range(1_200).selectExpr(
+        f"string(pmod(hash(id), 400)) AS {ID}",
+        f"timestamp_seconds(1700000000 + pmod(hash(id, 1), 20) * 300) AS {PUBLISHED}",
+        f"current_timestamp() AS {STATUS_TIME}",
+        "43.4D + pmod(hash(id, 2), 2) + pmod(hash(id, 3), 9) * 0.0011 AS latitude",
+        "-105.6D + pmod(hash(id, 4), 9) * 0.0013 AS longitude",
+    ).write.parquet(f"{root}/warehouse_incidents.parquet")
+    assert_matches_statement(queries.nearby_followups(spark, root), "nearby_followups", root)
+
+
 def test_all_reports_are_one_event(pile_up):
     events = link_duplicate_reports(pile_up).groupBy("event_report_id", "event_size").count()
     assert rows_of(events) == [("00000", REPORTS, REPORTS)]

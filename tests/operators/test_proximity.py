@@ -9,7 +9,7 @@ import pytest
 from tests.support import connected_sets, frame, rows_of
 from tollgate.functions.geo import EARTH_RADIUS_METRES, cartesian
 from tollgate.operators import proximity
-from tollgate.operators.kernels import range_search
+from tollgate.operators.kernels import count_owners, range_search
 
 METRES, DELAYS = 500, (1, 600)
 
@@ -86,3 +86,20 @@ def test_the_tree_search_equals_a_distance_matrix(spread):
     assert (weight == hits @ weights).all()
     assert (delay == later.min(axis=1, where=hits, initial=np.inf)).all()
     assert np.allclose(distance, apart.min(axis=1, where=hits, initial=np.inf))
+
+
+@pytest.mark.parametrize("spread", [0, 3, 40])
+def test_searching_by_owner_equals_a_distance_matrix(spread):
+    random = np.random.default_rng(spread)
+    points = np.column_stack([random.normal(0, spread, (900, 3)), random.integers(0, 50, 900)])
+    owners = np.maximum(random.integers(-40, 300, 900), 0)
+
+    apart = np.linalg.norm(points[:, None, :3] - points[:, :3], axis=2)
+    later = points[:, 3] - points[:, None, 3]
+    hits = (apart <= 10) & (later >= 1) & (later <= 20) & (owners[:, None] != owners)
+    counts = count_owners(points, points, (owners, owners), 10, (1, 20))
+    _, delay, distance = range_search(points, points, owners, 10, (1, 20), (owners, owners))
+
+    assert all(counts[own] == len(set(owners[hits[owners == own].any(axis=0)])) for own in owners)
+    assert (delay == later.min(axis=1, where=hits, initial=np.inf)).all()
+    assert np.allclose(distance, apart.min(axis=1, where=hits, initial=np.inf))

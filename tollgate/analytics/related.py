@@ -9,17 +9,27 @@ from tollgate.feeds.incidents import ID, PUBLISHED
 from tollgate.functions.geo import cartesian, chord_metres, has_position
 from tollgate.functions.periods import floor_div
 from tollgate.operators.components import connected_components
-from tollgate.operators.proximity import POINT, Reach, linked_groups, within_reach
+from tollgate.operators.proximity import (
+    POINT,
+    Reach,
+    linked_groups,
+    owners_within_reach,
+    within_reach,
+)
 from tollgate.operators.skew import join_lookup, with_group_aggregates
 from tollgate.session import materialize
 
+# An id with more different points than this is not kept together in one tile.
+MAX_TILED_POINTS = 512
+
 
 def nearby_followups(incidents: DataFrame, metres: float = 500, seconds: int = 1_800) -> DataFrame:
     """For each report, count the other reports published nearby within the `seconds` after it.
 
-    Nearly every id has a single position and time. Such followers are only counted, as a weight at
-    their point. An id that has moved is tracked by name, so that it counts once however many of
-    its points are involved.
+    A follower counts once, however many points of either id are involved. Nearly every id is fixed:
+    it has one position and time, and is just a weight at that point. Ids that have moved are
+    counted in tiles that hold all their points. Only ids with too many points for that are tracked
+    by name.
     """
     reach = Reach(metres, 1, seconds)
     sightings = _sightings(incidents).withColumnRenamed(ID, "probe")
@@ -32,7 +42,7 @@ def nearby_followups(incidents: DataFrame, metres: float = 500, seconds: int = 1
     found = within_reach(fixed, weighted.withColumn("group", F.lit(0)), reach).drop("group")
     if not moved_ids.isEmpty():
         moved = join_lookup(sightings, materialize(moved_ids), ["probe"], "semi").distinct()
-        found = found.unionByName(_involving_moved(materialize(moved), fixed, weighted, reach))
+        found = found.union(_involving_moved(materialize(moved), fixed, reach))
 
     return found.groupBy(F.col("probe").alias(ID)).agg(
         F.sum("weight").alias("followups"),
@@ -83,18 +93,33 @@ def _sightings(incidents: DataFrame) -> DataFrame:
     return located.select(ID, *cartesian(), F.unix_seconds(PUBLISHED).alias("t"))
 
 
-def _involving_moved(
-    moved: DataFrame, fixed: DataFrame, weighted: DataFrame, reach: Reach
-) -> DataFrame:
-    """Find the moved ids that follow any other, and the fixed ids that follow a moved one."""
-    named = moved.withColumnRenamed("probe", "group").withColumn("weight", F.lit(1))
-    following = (
-        within_reach(fixed.unionByName(moved), named, reach)
-        .where(F.col("probe") != F.col("group"))
-        .select("probe", F.lit(1).alias("weight"), "delay", "metres")
-    )
-    # With time running backwards, each weighted point meets a moved id before it only once.
+def _involving_moved(moved: DataFrame, fixed: DataFrame, reach: Reach) -> DataFrame:
+    """Count the moved ids that follow any other, and the fixed ids that follow a moved one."""
+    long_ids = materialize(moved.groupBy("probe").count().where(F.col("count") > MAX_TILED_POINTS))
+    has_long = not long_ids.isEmpty()
+    short = materialize(join_lookup(moved, long_ids, ["probe"], "anti")) if has_long else moved
+    tiled = fixed.unionByName(short)
+
+    def followers(probes: DataFrame, points: DataFrame) -> DataFrame:
+        sides = (side.withColumnRenamed("probe", "owner") for side in (probes, points))
+        return owners_within_reach(*sides, reach)
+
+    found = followers(tiled, short).union(followers(short, fixed))
+    if not has_long:
+        return found
+    long = materialize(join_lookup(moved, long_ids, ["probe"], "semi"))
+    return found.union(_involving_long(long, tiled, reach))
+
+
+def _involving_long(long: DataFrame, others: DataFrame, reach: Reach) -> DataFrame:
+    """Give one row for each long id that follows any other, and each other id that follows it."""
+    named = long.withColumnRenamed("probe", "group").withColumn("weight", F.lit(1))
+    following = within_reach(others.unionByName(long), named, reach)
+    # With time running backwards, every other id meets the long ids before it.
     backwards = {"t": -F.col("t")}
-    askers = weighted.withColumn("probe", F.struct("weight", *POINT))
-    followed = within_reach(askers.withColumns(backwards), named.withColumns(backwards), reach)
-    return following.union(followed.select("group", "probe.weight", "delay", "metres"))
+    followed = within_reach(others.withColumns(backwards), named.withColumns(backwards), reach)
+    return (
+        following.where(F.col("probe") != F.col("group"))
+        .select("probe", F.lit(1), "delay", "metres")
+        .union(followed.select("group", F.lit(1), "delay", "metres"))
+    )

@@ -30,12 +30,14 @@ def range_search(
     weights: np.ndarray,
     radius: float,
     delays: tuple[int, int],
+    owners: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each probe, give the weight, least delay and least distance of the points in its reach.
 
     Rows are (x, y, z, t). The points are halved again and again by position. A box that lies
     wholly in reach is counted by two binary searches on its times, and is only opened further
-    while it could still hold the nearest point.
+    while it could still hold the nearest point. Given the `owners` of the probes and of the points,
+    the two minima pass over the points of a probe's own owner, and the weight has no meaning.
     """
     weight = np.zeros(len(probes), dtype=np.int64)
     delay, nearest = np.full((2, len(probes)), np.inf)
@@ -52,7 +54,9 @@ def range_search(
         inside = np.flatnonzero(far <= radius)
         first = times.searchsorted(when[inside] + delays[0], "left")
         end = times.searchsorted(when[inside] + delays[1], "right")
-        near[inside[first == end]] = np.inf
+        if owners:
+            first = _skip_own(owners[1][members], first, owners[0][askers[inside]])
+        near[inside[first >= end]] = np.inf
         covered, first, end = inside[first < end], first[first < end], end[first < end]
         running = np.concatenate([[0], weights[members].cumsum()])
         weight[askers[covered]] += np.where(counted[covered], 0, running[end] - running[first])
@@ -72,12 +76,91 @@ def range_search(
         apart = _length(own[:, None] - a[undecided] for own, a in zip(places, at, strict=True))
         later = times[:, None] - when[undecided]
         hits = (apart <= radius) & (delays[0] <= later) & (later <= delays[1])
+        if owners:
+            hits &= owners[1][members, None] != owners[0][askers]
         weight[askers] += np.where(counted, 0, weights[members] @ hits)
         np.minimum.at(delay, askers, np.where(hits, later, np.inf).min(axis=0))
         np.minimum.at(nearest, askers, np.where(hits, apart, np.inf).min(axis=0))
     return weight, delay, nearest
 
 
+def _skip_own(owners: np.ndarray, first: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Move each position in `first` on to the next one whose owner is not `own`."""
+    changes = np.append(np.flatnonzero(owners[1:] != owners[:-1]) + 1, len(owners))
+    next_change = changes.take(changes.searchsorted(first, "right"), mode="clip")
+    return np.where(owners.take(first, mode="clip") == own, next_change, first)
+
+
+def count_owners(
+    probes: np.ndarray,
+    points: np.ndarray,
+    owners: tuple[np.ndarray, np.ndarray],
+    radius: float,
+    delays: tuple[int, int],
+) -> np.ndarray:
+    """For each owner 0, 1, ..., count the others that have a point in reach of any of its probes.
+
+    Here the owners of the points are halved again and again, so each lies in one branch. A branch
+    has three boxes: around its owners' first points, their last ones, and those between. Every
+    owner has a point in each, so one box wholly in reach counts the whole branch at once.
+    """
+    order = np.lexsort([*points.T, owners[1]])
+    points = points[order]
+    names, starts, sizes = np.unique(owners[1][order], return_index=True, return_counts=True)
+    lasts, inner = starts + sizes - 1, points.copy()
+    inner[starts] = inner[lasts] = points[(starts + lasts) // 2]
+    low, high = (
+        np.stack([points[starts], points[lasts], extreme.reduceat(inner, starts)], axis=1)
+        for extreme in (np.minimum, np.maximum)
+    )
+    reach = np.array([radius, radius, radius, delays[1] - delays[0] + 1])
+    counts = np.zeros(owners[0].max() + 1, dtype=np.int64)
+
+    branches = [(np.arange(len(names)), owners[0].argsort())]
+    while branches:
+        members, askers = branches.pop()
+        least, most = low[members].min(axis=0), high[members].max(axis=0)
+        wholly, partly = _boxes_in_reach(probes[askers], least, most, radius, delays)
+        settled = np.unique(owners[0][askers[wholly.any(axis=0)]])
+        counts[settled] += len(members) - np.isin(settled, names[members])
+        askers = askers[partly.any(axis=0) & ~np.isin(owners[0][askers], settled)]
+        if not len(askers):
+            continue
+        if len(members) > 1 and sizes[members].sum() > LEAF_POINTS:
+            box, axis = np.unravel_index(((most - least) / reach).argmax(), least.shape)
+            halves = np.array_split(members[low[members, box, axis].argsort()], 2)
+            branches.extend((half, askers) for half in halves)
+            continue
+
+        own = np.concatenate([points[starts[each] : lasts[each] + 1] for each in members])
+        parts = np.split(own, range(LEAF_POINTS, len(own), LEAF_POINTS))
+        hits = np.vstack([_points_in_reach(probes[askers], part, radius, delays) for part in parts])
+        asking, first_probes = np.unique(owners[0][askers], return_index=True)
+        hits = np.logical_or.reduceat(hits, sizes[members].cumsum() - sizes[members])
+        hits = np.logical_or.reduceat(hits, first_probes, axis=1)
+        counts[asking] += (hits & (names[members, None] != asking)).sum(axis=0)
+    return counts
+
+
+def _boxes_in_reach(
+    probes: np.ndarray, low: np.ndarray, high: np.ndarray, radius: float, delays: tuple[int, int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each box and probe, tell whether all of the box is in reach, and whether any may be."""
+    at = np.ascontiguousarray(probes.T)[:, None]
+    below, above = low.T[:, :, None] - at, high.T[:, :, None] - at
+    near = _length(np.maximum(below[:3], -above[:3]).clip(min=0))
+    far = _length(np.maximum(-below[:3], above[:3]))
+    wholly = (far <= radius) & (delays[0] <= below[3]) & (above[3] <= delays[1])
+    return wholly, (near <= radius) & (delays[0] <= above[3]) & (below[3] <= delays[1])
+
+
+def _points_in_reach(
+    probes: np.ndarray, points: np.ndarray, radius: float, delays: tuple[int, int]
+) -> np.ndarray:
+    *away, later = points.T[:, :, None] - np.ascontiguousarray(probes.T)[:, None]
+    return (_length(away) <= radius) & (delays[0] <= later) & (later <= delays[1])
+
+
 def _length(components: Iterable[np.ndarray]) -> np.ndarray:
     return np.sqrt(sum(component * component for component in components))
 

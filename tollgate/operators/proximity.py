@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tollgate.functions.geo import arc_metres, chord_metres
-from tollgate.operators.kernels import range_search, spanning_links
+from tollgate.operators.kernels import count_owners, range_search, spanning_links
 from tollgate.operators.skew import join_lookup
 from tollgate.session import materialize
 
@@ -79,6 +79,39 @@ def within_reach(probes: DataFrame, points: DataFrame, reach: Reach) -> DataFram
     )
 
 
+def owners_within_reach(probes: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:
+    """For each `owner` of probes, count the other owners with a point in reach of any of them.
+
+    An owner has a bounded number of points. All of them go to one bundle, chosen by the fullest
+    cell among them, and all of an owner's probes that can reach a bundle visit it together. Each
+    two owners thus meet in one tile at most, and the tiles' counts add up without listing pairs.
+
+    Returns:
+        `owner`, the number of `others`, and the least `delay` and `metres` to any of their points.
+    """
+    radius, delays = reach.radius, (reach.earliest, reach.latest)
+
+    def search(tile: pa.Table) -> pa.Table:
+        coded = tile["owner"].combine_chunks().dictionary_encode()
+        asks, codes = tile["asks"].to_numpy(), coded.indices.to_numpy()
+        places = np.column_stack([tile[axis] for axis in POINT])
+        at, among, owners = places[asks], places[~asks], (codes[asks], codes[~asks])
+        others = count_owners(at, among, owners, radius, delays)[owners[0]]
+        _, delay, chord = range_search(at, among, np.ones_like(owners[1]), radius, delays, owners)
+        figures = {"others": others, "delay": delay, "chord": chord}
+        found = pa.table({"owner": tile["owner"].filter(asks)} | figures).filter(others > 0)
+        least = found.group_by("owner").aggregate([(name, "min") for name in figures])
+        return least.rename_columns(["owner", *figures])
+
+    schema = f"owner {dict(probes.dtypes)['owner']}, others bigint, delay double, chord double"
+    found = _bundle_tiles(probes, points, reach).applyInArrow(search, schema)
+    return found.groupBy("owner").agg(
+        F.sum("others").alias("others"),
+        F.min("delay").cast("bigint").alias("delay"),
+        arc_metres(F.min("chord")).alias("metres"),
+    )
+
+
 def linked_groups(points: DataFrame, metres: float, seconds: int) -> DataFrame:
     """Give enough edges to connect every two `group`s that have points this close to each other.
 
@@ -171,3 +204,31 @@ def _tiles(
         .unionByName(tiled(points, crowd_keys, "point", "probe"), allowMissingColumns=True)
         .groupBy(*crowd_keys, "probe_part", "point_part")
     )
+
+
+def _bundle_tiles(probes: DataFrame, points: DataFrame, reach: Reach) -> GroupedData:
+    """Deal the points to bundles by owner, and make a tile of each part of a bundle's visitors."""
+    visits, points = _on_grid(probes.select("owner", *POINT), points.select("owner", *POINT), reach)
+    sizes = points.groupBy("cell").agg(F.count("*").alias("size"))
+    visited = materialize(sizes.join(visits.select("cell").distinct(), "cell"))
+    points = join_lookup(points, visited, ["cell"])
+
+    # Sparse cells share a bundle, and a crowded cell is cut into several.
+    total = visited.agg(F.sum("size")).first()[0] or 0
+    bundles = 2 * total // TILE_ROWS + probes.sparkSession.sparkContext.defaultParallelism
+    home = F.max(F.struct("size", "cell")).over(Window.partitionBy("owner"))
+    share = F.pmod(F.xxhash64("owner"), F.ceil(F.col("home.size") / TILE_ROWS))
+    bundle = F.pmod(F.xxhash64("home.cell", share), F.lit(bundles)).alias("bundle")
+    points = materialize(points.withColumn("home", home).select(bundle, "cell", "owner", *POINT))
+
+    cells = points.select("cell", "bundle").distinct()
+    visitors = materialize(join_lookup(visits, cells, ["cell"]).drop("cell").distinct())
+    parts = visitors.groupBy("bundle").agg(F.ceil(F.count("*") / TILE_ROWS).alias("parts"))
+    asking = {"asks": F.lit(True), "part": F.pmod(F.xxhash64("owner"), "parts")}
+    asked = {"asks": F.lit(False), "part": F.explode(F.sequence(F.lit(0), F.col("parts") - 1))}
+    return (
+        join_lookup(visitors, parts, ["bundle"])
+        .withColumns(asking)
+        .unionByName(join_lookup(points.drop("cell"), parts, ["bundle"]).withColumns(asked))
+        .groupBy("bundle", "part")
+    )
