@@ -54,6 +54,18 @@ def test_compaction_keeps_rows_and_tags(table, rows, monkeypatch):
     assert table.last_tag() == "day-2" and "day-0" in table.tags()
 
 
+def test_small_merges_never_rewrite_a_large_base(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_OPEN_MERGES", 3)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "0 AS value"))
+    base = table.writes()[0]
+    for number in range(1, 9):
+        table.merge(rows(("0", number), (f"new {number}", 1)), clear=rows((str(number), 0)))
+    assert table.writes()[0] == base and len(table.writes()) <= 4
+    changed = [("0", 8), *((f"new {number}", 1) for number in range(1, 9))]
+    assert rows_of(table.read().where("value > 0")) == changed
+    assert rows_of(table.read().where("length(key) = 1"), "key") == [("0",), ("9",)]
+
+
 def test_adopted_files_are_merged_over_but_not_changed(spark, table, rows, tmp_path):
     folder = str(tmp_path / "elsewhere")
     rows(("a", 1), ("b", 1)).write.parquet(folder)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tollgate.operators.skew import join_lookup
-from tollgate.sources.files import RecordLog, child_names, qualified
+from tollgate.sources.files import RecordLog, child_names, qualified, stored_bytes
 
-# Readers resolve merges as they read, so after this many the table is written out afresh.
+# Readers resolve merges as they read, so after this many the newest are folded into one.
 MAX_OPEN_MERGES = 32
 
 _REPLACE, _APPEND, _MERGE = "replace", "append", "merge"
@@ -90,7 +90,8 @@ class VersionedTable:
     def merge(self, rows: DataFrame, clear: DataFrame | None = None, tag: str = "") -> None:
         """Replace all stored rows of each key in `rows`. Keys in `clear` lose theirs as well.
 
-        Only the new rows are written, apart from a compaction every MAX_OPEN_MERGES merges.
+        Only the new rows are written. A stored write is folded into those after it once they have
+        outgrown it, so a row is rewritten only when the data that it joins has doubled.
         """
         if not self.keys:
             raise ValueError("only a table with keys can be merged into")
@@ -99,13 +100,9 @@ class VersionedTable:
             markers = clear.select(*self.keys, F.lit(True).alias(_CLEARED))
             rows = rows.unionByName(markers, allowMissingColumns=True)
         if sum(write.kind == _MERGE for write in self.writes()) >= MAX_OPEN_MERGES:
-            self.compact()
+            self._fold_newest(self.writes())
         self._write(_MERGE, rows, tag)
 
-    def compact(self) -> None:
-        """Write the current rows to a single folder."""
-        self.replace(self.read(), self.last_tag())
-
     def restore(self, steps: int = 1) -> None:
         """Make the table as it was this many changes ago. That counts as a change too."""
         version = len(self._versions)
@@ -118,7 +115,13 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """Return the table's current rows. Later writes do not change the returned frame."""
-        writes = self.writes()
+        return self._resolve(self.writes())
+
+    def read_last_write(self) -> DataFrame:
+        """Return the rows that the latest write brought."""
+        return self._scan(self.writes()[-1:])
+
+    def _resolve(self, writes: Sequence[Write]) -> DataFrame:
         merges = [write for write in writes[1:] if write.kind == _MERGE]
         if not merges:
             return self._scan(writes)
@@ -129,9 +132,16 @@ class VersionedTable:
         is_current = F.isnull(_NEWEST) | (F.col(_VERSION) >= F.col(_NEWEST))
         return versions.where(is_current).select(*self.schema.names)
 
-    def read_last_write(self) -> DataFrame:
-        """Return the rows that the latest write brought."""
-        return self._scan(self.writes()[-1:])
+    def _fold_newest(self, writes: Sequence[Write]) -> None:
+        sizes = [stored_bytes(self.spark, write.folder) for write in writes]
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        first = next(outgrown, len(writes) - 2)
+        if first == 0 or any(write.kind != _MERGE for write in writes[first:]):
+            self.replace(self.read(), writes[-1].tag)
+            return
+        cleared = self._scan_versions(writes[first:]).where(_CLEARED).drop(_VERSION).distinct()
+        rows = self._resolve(writes[first:]).unionByName(cleared, allowMissingColumns=True)
+        self._write(_MERGE, rows, writes[-1].tag, keep=first)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.schema.names)
@@ -139,9 +149,9 @@ class VersionedTable:
             raise TypeError(f"{self.path} holds {self.schema.toDDL()}, not {rows.schema.toDDL()}")
         return rows
 
-    def _write(self, kind: str, rows: DataFrame, tag: str) -> None:
+    def _write(self, kind: str, rows: DataFrame, tag: str, keep: int | None = None) -> None:
         version = len(self._versions)
-        kept = [] if kind == _REPLACE else self.writes()
+        kept = [] if kind == _REPLACE else self.writes()[:keep]
         new = Write(kind, f"{self.path}/data/{_WRITE}={version:010d}-{uuid.uuid4().hex}", tag)
         rows.write.parquet(new.folder)
         self._versions.add([write._asdict() for write in (*kept, new)], version)
