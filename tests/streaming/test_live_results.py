@@ -1,10 +1,17 @@
 """What the stored results show between batches."""
 
+from datetime import timedelta
+from pathlib import Path
+
+import pytest
+
 from tests.support import at, frame, incident, report, rows_of, warehouse_frame
-from tollgate.feeds.incidents import DELIVERY_SCHEMA, ID
-from tollgate.streaming.activity import AddressBursts, HourlyIssueCounts, SurgeAlerts
+from tollgate.feeds.incidents import DELIVERY_SCHEMA, ID, PUBLISHED, STATUS, STATUS_TIME
+from tollgate.streaming.activity import HourlyIssueCounts, SurgeAlerts
+from tollgate.streaming.bursts import AddressBursts
 from tollgate.streaming.gate import GatedPublish
 from tollgate.streaming.inbox import delivery_stream
+from tollgate.streaming.reports import OpenCloseMatch, StatusChanges
 
 
 def sent(report_id, clock, received=None, **changes):
@@ -13,6 +20,11 @@ def sent(report_id, clock, received=None, **changes):
     return report(report_id, published_date=published, **changes) | arrival
 
 
+def sent_at(report_id, time, status="ACTIVE", received=None):
+    fields = {PUBLISHED: time.isoformat(), STATUS_TIME: time.isoformat(), STATUS: status}
+    return report(report_id, **fields) | {"delivery_id": 0, "received_at": received or time}
+
+
 def receive(job, *deliveries):
     inbox = f"{job.root}/inbox"
     frame(job.spark, deliveries, DELIVERY_SCHEMA).write.parquet(inbox, "append")
@@ -51,6 +63,44 @@ def test_a_late_report_joins_two_bursts(spark, root):
     assert rows_of(job.table.read(), "incidents") == [(4,)]
 
 
+def test_a_burst_is_followed_over_many_days_in_both_directions(spark, root):
+    times = [at("2024-01-01") + timedelta(minutes=30 * step) for step in range(300)]
+    deliveries = [sent_at(f"TR{number}", time) for number, time in enumerate(times)]
+    job = AddressBursts(spark, root)
+    receive(job, *deliveries[1:170], *deliveries[171:])
+    receive(job, deliveries[170])
+    receive(job, deliveries[0])
+    found = rows_of(job.table.read(), "first_published", "last_published", "incidents")
+    assert found == [(times[0], times[-1], 300)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "column", "rewritten"),
+    [
+        (AddressBursts, "last_published", [(at("2024-01-03T09:20"),)]),
+        (OpenCloseMatch, "closed_at", [(at("2024-01-03T09:20"),)]),
+        (StatusChanges, "to_status", [("Active",), ("Archived",)]),
+    ],
+)
+def test_a_batch_reads_and_rewrites_only_what_it_touches(spark, root, kind, column, rewritten):
+    job, days = kind(spark, root), [at(f"2024-01-0{day}T09:00") for day in range(1, 8)]
+    receive(job, *(sent_at(f"{name}{day.day}", day) for day in days for name in "ab"))
+    for file in Path(job.log.folder).rglob("*.parquet"):
+        if f"period={days[2].timestamp() // 86_400:.0f}/" not in str(file):
+            file.write_text("spoilt on purpose, so that reading it fails")
+
+    receive(job, sent_at("a3", at("2024-01-03T09:20"), "ARCHIVED", received=at("2024-01-09")))
+    assert rows_of(job.table.read_last_write(), column) == rewritten
+
+
+def test_a_cluster_has_to_choose_the_partitions_of_the_state(spark, root, monkeypatch):
+    job = StatusChanges(spark, root)
+    monkeypatch.setattr(spark.conf, "get", lambda *_: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="shuffle.partitions"):
+        job.start(spark.range(0))
+
+
 def test_an_alert_is_withdrawn_when_other_issues_catch_up(spark, root):
     issues = ["Minor Crash", "Fire"]
     usual = [incident("old", at("2023-01-01"), issue_reported=issue) for issue in issues]

@@ -66,7 +66,7 @@ def replay_out_of_order(job, deliveries):
 )
 def test_deliveries(spark, awkward_dir, crash_in_second_batch, monkeypatch, query):
     monkeypatch.setattr(queries, "replay_deliveries", replay_out_of_order)
-    monkeypatch.setattr("tollgate.streaming.job.MAX_LOGGED_BATCHES", 2)
+    monkeypatch.setattr("tollgate.sources.versioned.MAX_OPEN_MERGES", 2)
     assert_matches_statement(query(spark, awkward_dir), query.__name__, awkward_dir)
 
 

@@ -5,11 +5,11 @@ from argparse import Action, Namespace
 from pyspark.sql import SparkSession
 
 from tollgate.cli.options import add_command, chosen_table, storage
-from tollgate.streaming import activity, gate, ingest, reports
+from tollgate.streaming import activity, bursts, gate, ingest, reports
 from tollgate.streaming.inbox import delivery_stream, raw_line_stream
 
 JOBS = {
-    "address_bursts": activity.AddressBursts,
+    "address_bursts": bursts.AddressBursts,
     "drop_redeliveries": ingest.LandNewRecords,
     "gated_publish": gate.GatedPublish,
     "hourly_issue_counts": activity.HourlyIssueCounts,

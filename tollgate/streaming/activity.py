@@ -1,23 +1,25 @@
-"""Watching the live feed as a whole: hourly counts, bursts at an address, surges of an issue."""
+"""Watching the live feed as a whole: hourly counts, and surges of an issue."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tollgate.feeds.incidents import ADDRESS, ID, ISSUE, PUBLISHED, refine_reports
+from tollgate.feeds.incidents import ID, ISSUE, PUBLISHED, refine_reports
 from tollgate.functions.parsing import parse_time
 from tollgate.functions.periods import DAY, HOUR, MICROS, micros_between, slot_number
 from tollgate.functions.text import is_blank
 from tollgate.operators.skew import join_lookup
 from tollgate.session import materialize
-from tollgate.streaming.job import DerivedTableJob, sightings
+from tollgate.streaming.derived import DerivedTableJob
+from tollgate.streaming.job import sightings
 
 ALLOWED_LATENESS_SECONDS = DAY
-BURST_GAP_SECONDS = 30 * 60
-# A burst or surge takes at least this many different reports.
+# A surge takes at least this many different reports.
 MIN_INCIDENTS = 2
 SURGE_FACTOR = 2
 SURGE_STEP_SECONDS = 15 * 60
+# Replayed reports scatter a few counts over many past days, which share folders of this length.
+SURGE_PERIOD_SECONDS = 7 * DAY
 
 
 class HourlyIssueCounts(DerivedTableJob):
@@ -51,7 +53,7 @@ class HourlyIssueCounts(DerivedTableJob):
         return sightings(entries, [*self.keys, ID], F.count("*").alias("so_far"))
 
     def facts(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*self.keys).agg(
+        return batch.groupBy(*self.keys, slot_number("hour_start", DAY).alias("period")).agg(
             F.max("so_far").alias("so_far"),
             F.count_if(F.col("is_new") & F.isnotnull(ID)).alias("new_incidents"),
         )
@@ -62,40 +64,6 @@ class HourlyIssueCounts(DerivedTableJob):
         )
 
 
-class AddressBursts(DerivedTableJob):
-    """Keeps the runs of reports at one address that follow each other within half an hour."""
-
-    name = "address_bursts"
-    keys = [ADDRESS]
-    fact_schema = f"{ADDRESS} string, {ID} string, {PUBLISHED} timestamp"
-    schema = (
-        f"{ADDRESS} string, first_published timestamp, last_published timestamp, incidents bigint"
-    )
-
-    def prepare(self, deliveries: DataFrame) -> DataFrame:
-        return refine_reports(deliveries.where(~is_blank(ADDRESS))).select(ADDRESS, ID, PUBLISHED)
-
-    def derive(self, facts: DataFrame) -> DataFrame:
-        # No burst can end inside a slot as long as the gap. So only slots need putting in order,
-        # and the calendar bounds how many of those even the busiest address has.
-        slotted = facts.withColumn("slot", slot_number(PUBLISHED, BURST_GAP_SECONDS))
-        slots = slotted.groupBy(ADDRESS, "slot").agg(
-            F.min(PUBLISHED).alias("first"), F.max(PUBLISHED).alias("last")
-        )
-        in_order = Window.partitionBy(ADDRESS).orderBy("slot")
-        quiet_for = micros_between(F.lag("last").over(in_order), "first")
-        opens_burst = quiet_for.isNull() | (quiet_for > BURST_GAP_SECONDS * MICROS)
-        bursts = slots.withColumn("opening", F.when(opens_burst, F.col("first"))).select(
-            ADDRESS, "slot", F.max("opening").over(in_order).alias("first_published")
-        )
-        return (
-            join_lookup(slotted, bursts, [ADDRESS, "slot"])
-            .groupBy(ADDRESS, "first_published")
-            .agg(F.max(PUBLISHED).alias("last_published"), F.count_distinct(ID).alias("incidents"))
-            .where(F.col("incidents") >= MIN_INCIDENTS)
-        )
-
-
 class SurgeAlerts(DerivedTableJob):
     """Keeps an alert for each hour-long window in which an issue has twice its usual share.
 
@@ -130,7 +98,8 @@ class SurgeAlerts(DerivedTableJob):
         return sightings(windows, ["window_start", ISSUE, ID]).where("is_new")
 
     def facts(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy("window_start", ISSUE).agg(F.count("*").alias("new_incidents"))
+        period = slot_number("window_start", SURGE_PERIOD_SECONDS).alias("period")
+        return batch.groupBy("window_start", ISSUE, period).agg(F.count("*").alias("new_incidents"))
 
     def derive(self, facts: DataFrame) -> DataFrame:
         counts = facts.groupBy("window_start", ISSUE).agg(F.sum("new_incidents").alias("incidents"))

@@ -1,16 +1,13 @@
-"""What all streaming jobs share: starting, resuming, and keeping a result table up to date."""
+"""What all streaming jobs share: starting, resuming, and taking each row exactly once."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tollgate.operators.skew import join_lookup
-from tollgate.session import configure, default_settings
-from tollgate.sources.versioned import VersionedTable
+from tollgate.session import configure, default_settings, is_single_process
 
 # State grows with the number of reports, so it is kept off the heap and only its changes are saved.
 STATE_SETTINGS = {
@@ -22,8 +19,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# After this many micro-batches, the small files of a fact log are packed together.
-MAX_LOGGED_BATCHES = 64
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamJob(ABC):
@@ -38,10 +34,14 @@ class StreamJob(ABC):
         """Describe the job's streaming queries, each under a name that no other job uses."""
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
-        """Start the job with a trigger such as `processingTime="1 minute"`."""
-        # A stream keeps its first number of partitions for life and is never coalesced.
+        """Start the job with a trigger such as `processingTime="1 minute"`.
+
+        A stream keeps its first number of partitions for life, so a cluster has to choose it.
+        """
+        if not (self.spark.conf.get(_PARTITIONS, None) or is_single_process(self.spark)):
+            raise ValueError(f"set {_PARTITIONS} for the size that the stream's state will reach")
         cores = str(self.spark.sparkContext.defaultParallelism)
-        with default_settings(self.spark, STATE_SETTINGS | {"spark.sql.shuffle.partitions": cores}):
+        with default_settings(self.spark, STATE_SETTINGS | {_PARTITIONS: cores}):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/progress/{name}")
                 for name, writer in self.writers(stream).items()
@@ -69,74 +69,11 @@ def write_batch(
 def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """In update mode, give each key of a micro-batch once, with `is_new` on its first sighting.
 
-    The aggregates cover all of the key's rows so far. A stream's `dropDuplicates` would send every
-    copy of a hot key to one task, whereas an aggregate combines them before the shuffle.
+    The aggregates cover all of the key's rows so far, and may use their `batch_time`. A stream's
+    `dropDuplicates` would send every copy of a hot key to one task, whereas an aggregate combines
+    them before the shuffle.
     """
     # In a stream, the current time is that of the micro-batch, also when it is replayed.
-    timed = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
+    timed = stream.withColumn("batch_time", F.current_timestamp())
+    is_new = F.min("batch_time") == F.max("batch_time")
     return timed.groupBy(*keys).agg(*aggregates, is_new.alias("is_new"))
-
-
-class DerivedTableJob(StreamJob):
-    """Keeps a table in which the rows of each key are a function of all that key's facts.
-
-    A late fact can change any row of its key, and one key can have too many facts for a state
-    entry. So facts go to a narrow log, and after each batch the rows of the keys it touched are
-    derived again by a distributed job. The facts of other keys are scanned past, and their rows
-    are not rewritten.
-
-    Attributes:
-        name: The name of the table's folder and of the streaming query.
-        keys: The columns by which the table's rows are replaced.
-        unique: Whether a key has one row at most.
-        withdraws: Whether new facts can leave a key that had rows without any.
-    """
-
-    name: ClassVar[str]
-    keys: ClassVar[list[str]]
-    unique: ClassVar[bool] = False
-    withdraws: ClassVar[bool] = False
-    fact_schema: ClassVar[str]
-    schema: ClassVar[str]
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        folder = f"{root}/{self.name}"
-        self.log = VersionedTable(spark, f"{folder}_facts", self.fact_schema)
-        self.table = VersionedTable(spark, folder, self.schema, self.keys, self.unique)
-
-    @abstractmethod
-    def prepare(self, deliveries: DataFrame) -> DataFrame:
-        """Reduce the stream of deliveries to what the table depends on. This may keep state."""
-
-    def facts(self, batch: DataFrame) -> DataFrame:
-        """Turn a prepared micro-batch into the facts to log: by default, its complete rows."""
-        return batch.dropna().distinct()
-
-    @abstractmethod
-    def derive(self, facts: DataFrame) -> DataFrame:
-        """Give the table's rows for the keys whose complete facts these are."""
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        writer = self.prepare(stream).writeStream.outputMode("update")
-        return {self.name: writer.foreachBatch(self._update)}
-
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        self._log_once(batch, f"batch-{batch_id}")
-        facts = self.log.read()
-        if len(self.log.writes()) == 1:
-            self.table.replace(self.derive(facts))
-            return
-        touched = self.log.read_last_write().select(*self.keys).distinct()
-        rows = self.derive(join_lookup(facts, touched, self.keys, "semi"))
-        self.table.merge(rows, clear=touched if self.withdraws else None)
-
-    def _log_once(self, batch: DataFrame, tag: str) -> None:
-        if self.log.last_tag() == tag:
-            # A replay after a crash. Spark still needs the batch to be run, to save its state.
-            batch.write.save(format="noop", mode="overwrite")
-            return
-        if len(self.log.writes()) >= MAX_LOGGED_BATCHES:
-            self.log.compact()
-        self.log.append(self.facts(batch), tag)

@@ -11,7 +11,8 @@ from tollgate.operators.quality import has_passed
 from tollgate.session import work_folder
 from tollgate.sources.datasets import read_table
 from tollgate.sources.zones import RAW, REFINED, scan_zone
-from tollgate.streaming.activity import AddressBursts, HourlyIssueCounts, SurgeAlerts
+from tollgate.streaming.activity import HourlyIssueCounts, SurgeAlerts
+from tollgate.streaming.bursts import AddressBursts
 from tollgate.streaming.gate import HOUR_START, GatedPublish
 from tollgate.streaming.inbox import replay_deliveries, replay_raw_lines
 from tollgate.streaming.ingest import LandNewRecords, RefineRawFiles

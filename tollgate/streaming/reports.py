@@ -14,16 +14,23 @@ from tollgate.feeds.incidents import (
     STATUS_TIME,
     refine_reports,
 )
-from tollgate.functions.periods import HOUR, MICROS, micros_between, seconds_between
+from tollgate.functions.periods import (
+    DAY,
+    HOUR,
+    MICROS,
+    micros_between,
+    seconds_between,
+    slot_number,
+)
 from tollgate.operators.ordered import state_changes
-from tollgate.operators.skew import with_group_aggregates
+from tollgate.operators.skew import join_lookup, with_group_aggregates
+from tollgate.session import materialize
 from tollgate.sources.versioned import VersionedTable
-from tollgate.streaming.job import DerivedTableJob, StreamJob
+from tollgate.streaming.derived import DerivedTableJob
+from tollgate.streaming.job import StreamJob, sightings
 
 CLOSING_DEADLINE_SECONDS = 4 * HOUR
 
-_VERSION_SCHEMA = f"{ID} string, {STATUS_TIME} timestamp, {STATUS} string"
-
 
 class CurrentReports(StreamJob):
     """Keeps each report's winning delivery, and its number of deliveries, in `table`.
@@ -50,20 +57,40 @@ class CurrentReports(StreamJob):
         return {"current_reports": writer.foreachBatch(lambda rows, _: self.table.merge(rows))}
 
 
-class StatusChanges(DerivedTableJob):
+class VersionsJob(DerivedTableJob):
+    """A job whose facts are the distinct versions of each report: its status at a status time.
+
+    A report's period is the day on which the stream first saw it. The state remembers that day and
+    the versions so far, so a redelivery touches nothing.
+    """
+
+    keys = [ID]
+    fact_schema = f"{ID} string, {STATUS_TIME} timestamp, {STATUS} string"
+
+    def prepare(self, deliveries: DataFrame) -> DataFrame:
+        versions = refine_reports(deliveries, keep=["received_at"]).dropna(subset=[ID, STATUS_TIME])
+        # Each delivery is also entered without its version, and that entry holds the report's day.
+        version = F.explode(F.array(F.struct(STATUS_TIME, STATUS), F.lit(None))).alias("version")
+        day = F.coalesce(slot_number("received_at", DAY), F.lit(0)).alias("day")
+        first_day = F.min(F.struct("batch_time", "day"))["day"].alias("period")
+        return sightings(versions.select(ID, day, version), [ID, "version"], first_day)
+
+    def facts(self, batch: DataFrame) -> DataFrame:
+        entries = materialize(batch.where(F.isnull("version") | F.col("is_new")), "entries")
+        periods = entries.where(F.isnull("version")).select(ID, "period")
+        versions = entries.where(F.isnotnull("version")).select(ID, "version.*")
+        return join_lookup(versions, periods, [ID])
+
+
+class StatusChanges(VersionsJob):
     """Keeps each report's status changes, reopenings included, in order of status time."""
 
     name = "status_changes"
-    keys = [ID]
-    fact_schema = _VERSION_SCHEMA
     schema = (
         f"{ID} string, change_no int, changed_at timestamp, from_status string, to_status string,"
         " seconds_in_previous bigint"
     )
 
-    def prepare(self, deliveries: DataFrame) -> DataFrame:
-        return _versions(deliveries)
-
     def derive(self, facts: DataFrame) -> DataFrame:
         return state_changes(facts, ID, STATUS_TIME, STATUS).select(
             ID,
@@ -75,17 +102,15 @@ class StatusChanges(DerivedTableJob):
         )
 
 
-class OpenCloseMatch(DerivedTableJob):
+class OpenCloseMatch(VersionsJob):
     """Pairs each report's first opening with its first closing in time, or marks it overdue."""
 
     name = "open_close_matches"
-    keys = [ID]
     unique = True
-    fact_schema = _VERSION_SCHEMA
     schema = f"{ID} string, opened_at timestamp, closed_at timestamp, overdue boolean"
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
-        return _versions(deliveries).where(F.col(STATUS).isin(ACTIVE, ARCHIVED))
+        return super().prepare(deliveries.where(F.initcap(STATUS).isin(ACTIVE, ARCHIVED)))
 
     def derive(self, facts: DataFrame) -> DataFrame:
         time = F.col(STATUS_TIME)
@@ -98,7 +123,3 @@ class OpenCloseMatch(DerivedTableJob):
             .groupBy(ID, "opened_at")
             .agg(closed_at.alias("closed_at"), closed_at.isNull().alias("overdue"))
         )
-
-
-def _versions(deliveries: DataFrame) -> DataFrame:
-    return refine_reports(deliveries).select(ID, STATUS_TIME, STATUS)
