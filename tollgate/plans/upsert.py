@@ -57,26 +57,32 @@ def plan_merge(stored: DataFrame, deliveries: DataFrame) -> Merge:
     """
     screened = screen_records(deliveries, INCIDENTS)
     recency = F.struct(STATUS_TIME, "received_at", "delivery_id")
-    candidates = (
+    candidates = materialize(
         screened.where(fits_table())
         .groupBy(ID)
         .agg(F.max_by(F.struct(*_COLUMNS), recency).alias("new"))
     )
-    newest_stored = stored.groupBy(ID).agg(F.max(STATUS_TIME).alias("stored_time"))
     is_new = F.isnull("stored_time")
     accepted = (
-        candidates.join(newest_stored, ID, "left")
+        candidates.join(newest_stored(stored, candidates), ID, "left")
         .where(is_new | (F.col("new")[STATUS_TIME] >= F.col("stored_time")))
         .select("new.*", F.when(is_new, "inserted").otherwise("updated").alias("action"))
     )
     return Merge(stored, materialize(accepted), rejected=screened.where(~fits_table()))
 
 
+def newest_stored(stored: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The latest `stored_time` of the candidates' ids. No other id of the table is grouped."""
+    affected = join_lookup(stored.select(ID, STATUS_TIME), candidates.select(ID), [ID], "semi")
+    return affected.groupBy(ID).agg(F.max(STATUS_TIME).alias("stored_time"))
+
+
 def merge_deliveries(table: WarehouseTable, deliveries: DataFrame) -> Merge:
     """Merge deliveries into the table, and add the rejected ones to `rejected_deliveries`."""
     merge = plan_merge(table.read(), deliveries)
     rejected_deliveries(table.spark, table.root).merge(merge.rejected)
-    table.replace(merge.merged())
+    if not merge.accepted.isEmpty():
+        table.replace(merge.merged())
     return merge
 
 
