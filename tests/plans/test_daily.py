@@ -4,13 +4,18 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import failing, raw_frame, report, rows_of
-from tollgate.feeds.incidents import ID, INCIDENTS
+from tests.support import at, failing, raw_frame, report, rows_of
+from tollgate.audits.operations import validation_attempts
+from tollgate.errors import LoadRefused
+from tollgate.feeds.incidents import ID, INCIDENTS, refine_reports
+from tollgate.plans.backfill import rebuild_refined
 from tollgate.plans.daily import DailyBatch, RunOutcome, run_batch
 from tollgate.plans.extracts import Records
+from tollgate.plans.publish import PublishedReports
 from tollgate.sources.datasets import scratch_table
 from tollgate.sources.results import load_suite, read_history
-from tollgate.sources.zones import RAW, dated_folder
+from tollgate.sources.warehouse import read_stored_table
+from tollgate.sources.zones import RAW, REFINED, dated_folder, scan_refined
 
 DAY_ONE, DAY_TWO = "20240101", "20240102"
 
@@ -75,10 +80,67 @@ def test_a_rerun_replaces_the_table_and_its_own_results(spark, job):
     assert saved == INCIDENTS.suite
 
 
+def test_a_rejected_rerun_leaves_nothing_of_its_date_to_load(spark, job):
+    assert job.run(DAY_ONE, Records(raw_frame(spark))).outcome == "rejected"
+    assert scan_refined(spark, job.root, DAY_ONE).count() == 0
+    assert read_history(spark, job.root).count() == 0
+    with pytest.raises(LoadRefused, match="has not passed"):
+        job.load(DAY_ONE)
+    job.validate(DAY_ONE)
+    with pytest.raises(LoadRefused, match="is empty"):
+        job.load(DAY_ONE)
+    assert ids_in_table(job) == ["old"]
+
+
+def test_a_failed_attempt_stays_beside_later_ones(spark, job):
+    attempts = {"06:00": [report(), report(None)], "07:30": [report()], "09:00": []}
+    for clock, records in attempts.items():
+        job.run(DAY_TWO, Records(raw_frame(spark, *records)), run_time=at(f"2024-01-02T{clock}"))
+    kept = validation_attempts(read_history(spark, job.root)).where(f"run_date = '{DAY_TWO}'")
+    assert rows_of(kept, "run_id", "attempt_no", "null_ids", "success", "is_latest") == [
+        ("20240102-060000-daily", 1, 1, False, False),
+        ("20240102-073000-daily", 2, 0, True, True),
+    ]
+
+
+def test_neither_a_decoy_nor_a_late_folder_is_validated_or_loaded(spark, job):
+    def add(folder, record):
+        path = f"{dated_folder(job.root, REFINED, DAY_ONE)}/{folder}"
+        refine_reports(raw_frame(spark, record)).write.parquet(path)
+
+    add("late/incidents.parquet", report("checked"))
+    add("review.parquet", report("decoy", address=None))
+    job.validate(DAY_ONE)
+    add("extra/incidents.parquet", report("unchecked"))
+    job.load(DAY_ONE)
+    assert ids_in_table(job) == ["checked", "old"]
+
+    rebuild_refined(spark, INCIDENTS, job.root)
+    with pytest.raises(LoadRefused, match="replaced after"):
+        job.load(DAY_ONE)
+
+
+def test_every_run_refreshes_the_same_two_reports(spark, job):
+    quality, totals = (f"{job.table.database}.{name}" for name in ("quality", "totals"))
+    job.reports = PublishedReports(quality, totals, lambda rows: rows.groupBy().count())
+
+    job.run(DAY_TWO, Records(raw_frame(spark, report(), report(None))))
+    assert rows_of(spark.table(quality), "success") == [(False,), (True,)]
+    assert rows_of(spark.table(totals)) == [(1,)]
+    job.run(DAY_TWO, Records(raw_frame(spark, report("a"), report("b"))))
+    assert rows_of(spark.table(quality), "success") == [(True,), (True,)]
+
+    job.reports = replace(job.reports, summarise=lambda rows: failing(rows.groupBy().count()))
+    with pytest.raises(Exception, match="broken on purpose"):
+        job.run(DAY_TWO, Records(raw_frame(spark, report("c"))))
+    assert rows_of(spark.table(totals)) == [(2,)]
+    assert rows_of(read_stored_table(spark, totals, job.root)) == [(2,)]
+
+
 @pytest.mark.parametrize("step", ["refine", "validate", "load"])
 def test_a_run_resumes_at_the_step_that_was_not_noted_as_finished(spark, job, monkeypatch, step):
-    def stop_just_after(run_date):
-        getattr(DailyBatch, step)(job, run_date)
+    def stop_just_after(*arguments):
+        getattr(DailyBatch, step)(job, *arguments)
         raise KeyboardInterrupt
 
     monkeypatch.setattr(job, step, stop_just_after)

@@ -1,18 +1,29 @@
 """Jobs that are run twice, or step by step, end in the same state."""
 
+from dataclasses import replace
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import RUN_DATES
-from tests.support import assert_matches_statement, at, frame, raw_frame, report, rows_of
+from tests.support import assert_matches_statement, at, frame, plan_of, raw_frame, report, rows_of
 from tollgate.feeds.incidents import DELIVERY_SCHEMA, ID, INCIDENTS, REFINED_SCHEMA, refine_reports
 from tollgate.plans.backfill import rebuild_refined
 from tollgate.plans.incremental import incremental_table, merge_extracts
-from tollgate.plans.quarantine import load_with_quarantine
+from tollgate.plans.quarantine import load_with_quarantine, replay_quarantine
+from tollgate.plans.queries import TWELVE_HOUR_TIME
 from tollgate.plans.status_history import StatusHistory
-from tollgate.plans.upsert import MonthlySummary, merge_deliveries, plan_merge, rejected_deliveries
+from tollgate.plans.upsert import (
+    MonthlySummary,
+    merge_deliveries,
+    newest_stored,
+    plan_merge,
+    rejected_deliveries,
+)
 from tollgate.sources import zones
 from tollgate.sources.datasets import read_table, scratch_table
+from tollgate.sources.versioned import VersionedTable
 
 
 @pytest.fixture
@@ -67,6 +78,14 @@ def test_deliveries_that_are_merged_again_neither_undo_nor_double_anything(spark
     assert rows_of(table.read(), ID, "address") == [("TR1", "Elm St / Oak Ave")]
     rejected = rejected_deliveries(spark, table.root).read()
     assert rows_of(rejected, "delivery_id", "null_columns") == [(3, "address")]
+    assert len(list(table.files.tags())) == 1
+
+
+def test_only_the_delivered_ids_of_the_warehouse_are_grouped(spark, awkward_dir):
+    stored = read_table(spark, awkward_dir, "warehouse_incidents")
+    plan = plan_of(newest_stored(stored, read_table(spark, awkward_dir, "incident_updates")))
+    assert plan.rindex("Aggregate") < plan.index("LeftSemi")
+    assert plan.rindex("hashpartitioning") < plan.index("LeftSemi")
 
 
 def test_the_quarantine_keeps_reasons_and_raw_values_once(spark):
@@ -78,3 +97,24 @@ def test_the_quarantine_keeps_reasons_and_raw_values_once(spark):
     assert rows_of(table.read(), ID) == [("good",)]
     expected = [("bad", "month,published_date,year", "soon")]
     assert rows_of(quarantine, ID, "null_columns", "raw.published_date") == expected
+
+
+@pytest.mark.parametrize("stops_in", ["replace", "adopt"])
+def test_a_replay_that_stopped_loses_and_doubles_nothing(spark, stops_in):
+    repaired = [" 04/01/2023 02:15:00 PM"] * 2 + ["12/31/2023 12:00:00 AM"]
+    hopeless = ["02/30/2023 02:15:00 PM", "04/01/2023 00:15:00 AM", "04/01/2023 02:15:00 pm"]
+    times = ["2023-04-01T14:15", *repaired, *hopeless]
+    table = scratch_table(spark, INCIDENTS.table)
+    records = raw_frame(spark, *(report(published_date=time) for time in times))
+    load_with_quarantine(records, INCIDENTS, table, "20240101")
+
+    rules = replace(INCIDENTS.refinement, time_formats=[TWELVE_HOUR_TIME])
+    changed = replace(INCIDENTS, refinement=rules)
+    with patch.object(VersionedTable, stops_in, side_effect=OSError), pytest.raises(OSError):
+        replay_quarantine(changed, table, "20240101")
+    for _ in range(2):
+        remaining = replay_quarantine(changed, table, "20240101")
+
+    loaded = [(at("2023-04-01T14:15"), "4.April")] * 3 + [(at("2023-12-31"), "12.December")]
+    assert rows_of(table.read(), "published_date", "month") == loaded
+    assert rows_of(remaining, "raw.published_date") == [(time,) for time in hopeless]

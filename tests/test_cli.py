@@ -67,6 +67,17 @@ def test_single_steps_signal_a_failed_gate(call, records, result_of):
     assert call("load", date)[0] == BATCH_FAILED
     assert rows_of(result_of("quality", "runs"), "failed_checks") == [(f"not_null:{ID}",)]
     assert call("salvage", date) == (0, {"table_rows": 1, "quarantined_rows": 1})
+    assert call("replay", date) == (0, {"table_rows": 1, "quarantined_rows": 1})
+
+
+def test_timed_runs_are_all_kept_and_published(spark, call, records, result_of):
+    run = "run", "--run-date=20240101", "--publish"
+    assert call(*run, "--run-time=2024-01-01T06:00", records(report(), report(None)))[0] != 0
+    assert call(*run, "--run-time=2024-01-01T09:00+02:00", records(report()))[0] == 0
+    verdicts = [("20240101-060000-daily", False), ("20240101-070000-daily", True)]
+    assert rows_of(result_of("quality", "attempts"), "run_id", "success") == verdicts
+    quality, _ = call("publish")[1]["published"]
+    assert rows_of(spark.table(quality), "run_id", "success") == verdicts
 
 
 def test_landed_extracts_can_be_audited_merged_and_refined(call, records, result_of):

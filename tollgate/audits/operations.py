@@ -1,9 +1,9 @@
 """How well the feed and the gate have been running."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollgate.feeds.incidents import STATUS_TIME
+from tollgate.feeds.incidents import ADDRESS, ID, STATUS_TIME
 from tollgate.functions.parsing import parse_time
 from tollgate.functions.periods import DAY, HOUR, MICROS, micros_between
 from tollgate.operators.ordered import exact_percentile, ranked_histogram, running_total
@@ -37,6 +37,33 @@ def failure_streaks(history: DataFrame) -> DataFrame:
     )
 
 
+def validation_attempts(history: DataFrame) -> DataFrame:
+    """List the stored runs of each suite and day in order, with the nulls that each one found.
+
+    `run_date` is the day of a run's time. A later attempt shows whether a failure was mended.
+    """
+
+    def nulls_in(column: str) -> Column:
+        return F.max(F.when(F.col("column_name") == column, F.col("unexpected_count")))
+
+    runs = history.groupBy("suite", "run_id").agg(
+        F.min("run_time").alias("run_time"),
+        F.count("*").alias("stored_checks"),
+        F.max("element_count").alias("batch_rows"),
+        nulls_in(ID).alias("null_ids"),
+        nulls_in(ADDRESS).alias("null_addresses"),
+        F.bool_and(has_passed()).alias("success"),
+    )
+    day = F.date_format("run_time", "yyyyMMdd")
+    in_order = Window.partitionBy("suite", day).orderBy("run_time", "run_id")
+    return runs.select(
+        day.alias("run_date"),
+        F.row_number().over(in_order).alias("attempt_no"),
+        "*",
+        F.lead("run_id").over(in_order).isNull().alias("is_latest"),
+    )
+
+
 def run_totals(history: DataFrame) -> DataFrame:
     """Count each run's stored results, those that did not pass, and the rows they objected to."""
     return history.groupBy("run_id", "suite").agg(

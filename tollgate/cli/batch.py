@@ -18,11 +18,13 @@ from tollgate.cli.options import (
     run_date,
     source,
     storage,
+    timed,
 )
 from tollgate.plans.backfill import rebuild_refined
 from tollgate.plans.daily import LOADED, DailyBatch
 from tollgate.plans.incremental import incremental_table, merge_extracts
-from tollgate.plans.quarantine import load_with_quarantine
+from tollgate.plans.publish import PublishedReports
+from tollgate.plans.quarantine import load_with_quarantine, replay_quarantine
 from tollgate.plans.status_history import StatusHistory
 from tollgate.plans.upsert import merge_deliveries
 from tollgate.sources.feed import SINCE
@@ -32,10 +34,14 @@ from tollgate.sources.zones import scan_refined
 
 def register(commands: Action) -> None:
     """Add this module's commands to the command line."""
-    whole = add_command(commands, run, storage, dated, source)
+    whole = add_command(commands, run, storage, dated, timed, source)
+    whole.add_argument("--publish", action="store_true", help="refresh the published reports")
     whole.add_argument("--resume", action="store_true", help="skip the steps that have finished")
     add_command(commands, extract, storage, dated, source)
-    for step in (refine, validate, load, salvage, merge, history):
+    for step in (refine, validate):
+        add_command(commands, step, storage, dated, timed)
+    add_command(commands, publish, storage)
+    for step in (load, salvage, replay, merge, history):
         add_command(commands, step, storage, dated)
     add_command(commands, backfill, storage).add_argument("--run-dates", nargs="+", type=run_date)
     add_command(commands, upsert, storage).add_argument("--deliveries", required=True)
@@ -47,7 +53,8 @@ def run(spark: SparkSession, args: Namespace) -> int:
     """Extract, refine, validate and load one run date."""
     if SINCE in (args.url or ""):
         raise SystemExit(f"loading a {SINCE} extract would erase history; use extract, then merge")
-    outcome = _job(spark, args).run(args.run_date, chosen_source(spark, args), args.resume)
+    job = _job(spark, args, _reports(args) if args.publish else None)
+    outcome = job.run(args.run_date, chosen_source(spark, args), args.resume, args.run_time)
     _tell(**asdict(outcome))
     return 0 if outcome.outcome == LOADED else BATCH_FAILED
 
@@ -59,17 +66,17 @@ def extract(spark: SparkSession, args: Namespace) -> None:
 
 def refine(spark: SparkSession, args: Namespace) -> None:
     """Turn one run date's raw files into its refined batch."""
-    _job(spark, args).refine(args.run_date)
+    _job(spark, args).refine(args.run_date, args.run_time)
     _tell(refined=[args.run_date])
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Check one run date's refined batch and store the results."""
-    _tell(**_job(spark, args).validate(args.run_date))
+    _tell(**_job(spark, args).validate(args.run_date, args.run_time))
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
-    """Replace the warehouse table with one run date's refined batch."""
+    """Replace the warehouse table with the files that passed one run date's validation."""
     _tell(**_job(spark, args).load(args.run_date))
 
 
@@ -80,6 +87,20 @@ def salvage(spark: SparkSession, args: Namespace) -> None:
     _tell(table_rows=table.row_count(), quarantined_rows=set_aside.count())
 
 
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Add one run date's quarantined rows to the table, as far as the feed's rules repair them."""
+    table = chosen_table(spark, args)
+    set_aside = replay_quarantine(args.feed, table, args.run_date)
+    _tell(table_rows=table.row_count(), quarantined_rows=set_aside.count())
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the quality report and the dashboard's totals in the catalog database."""
+    reports = _reports(args)
+    reports.refresh(spark, chosen_table(spark, args))
+    _tell(published=[reports.quality, reports.totals])
+
+
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge one run date's reports since yesterday into the incremental table."""
     table = incremental_table(spark, args.root)
@@ -120,8 +141,14 @@ def export(spark: SparkSession, args: Namespace) -> None:
     _tell(exported_rows=export_jdbc(rows, url, args.table or args.feed.table.name, options))
 
 
-def _job(spark: SparkSession, args: Namespace) -> DailyBatch:
-    return DailyBatch(spark, args.feed, args.root, args.database)
+def _job(
+    spark: SparkSession, args: Namespace, reports: PublishedReports | None = None
+) -> DailyBatch:
+    return DailyBatch(spark, args.feed, args.root, args.database, reports)
+
+
+def _reports(args: Namespace) -> PublishedReports:
+    return PublishedReports(f"{args.database}.quality_report", f"{args.database}.dashboard_cube")
 
 
 def _tell(**facts: Any) -> None:

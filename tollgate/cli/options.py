@@ -2,6 +2,7 @@
 
 from argparse import Action, ArgumentParser, Namespace
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,12 @@ def run_date(text: str) -> str:
     return text
 
 
+def run_time(text: str) -> datetime:
+    """Accept "now" or an ISO 8601 time, which is in UTC unless it has an offset."""
+    time = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+    return time.replace(tzinfo=time.tzinfo or UTC, microsecond=0)
+
+
 def storage(parser: ArgumentParser) -> None:
     """Where the zones and tables are, and which feed they hold."""
     parser.add_argument("--root", required=True, help="the folder or URI of zones and tables")
@@ -47,6 +54,11 @@ def dated(parser: ArgumentParser) -> None:
     parser.add_argument("--run-date", required=True, type=run_date, metavar="YYYYMMDD")
 
 
+def timed(parser: ArgumentParser) -> None:
+    """The time that names an attempt, so that its check results stay beside those of others."""
+    parser.add_argument("--run-time", type=run_time, help='an ISO 8601 time or "now"')
+
+
 def source(parser: ArgumentParser) -> None:
     """Where a run takes its records from."""
     origin = parser.add_mutually_exclusive_group(required=True)
@@ -54,7 +66,7 @@ def source(parser: ArgumentParser) -> None:
     origin.add_argument("--responses", help="a Parquet log of the feed's responses")
     origin.add_argument("--records", help="a Parquet table of raw records")
     parser.add_argument("--page-size", type=int, default=Endpoint.page_size)
-    parser.add_argument("--max-rows", type=int, help="stop reading the feed after this many")
+    parser.add_argument("--max-rows", type=int, help="fail if the feed has more records than this")
     parser.add_argument("--connections", type=int, default=LiveFeed.connections)
 
 

@@ -70,6 +70,7 @@ ACROSS_EXTRACTS: dict[str, Report] = {
 }
 ON_CHECK_RESULTS: dict[str, Report] = {
     "runs": quality_report,
+    "attempts": operations.validation_attempts,
     "failures": failed_expectations,
     "streaks": operations.failure_streaks,
 }

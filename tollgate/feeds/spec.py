@@ -36,6 +36,9 @@ class FeedSpec:
 
     A batch is rejected if a `required` field has no value in any record. Otherwise a field that
     vanished from the feed would be filled with its default and pass every check.
+
+    A date's batch is the Parquet files whose path below its refined folder has a match of
+    `batch_pattern`. Each validation is stored under its time and `run_name`.
     """
 
     raw_fields: Mapping[str, str]
@@ -43,6 +46,8 @@ class FeedSpec:
     refinement: Refinement
     suite: Suite
     table: TableSpec
+    batch_pattern: str = ""
+    run_name: str = "daily"
 
     def __post_init__(self) -> None:
         unknown = set(self.required) - set(self.raw_fields)
@@ -73,6 +78,7 @@ class FeedSpec:
             refinement=refinement,
             suite=Suite(suite["name"], checks),
             table=TableSpec(**config["table"]),
+            **config.get("validation", {}),
         )
 
 

@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.functions.parsing import parse_float, parse_time
+from tollgate.functions.parsing import parse_float, parse_time, parse_time_as
 from tollgate.functions.periods import is_since, month_label_of
 
 
@@ -22,6 +22,7 @@ class Refinement:
         floats: Columns to read as 32-bit floats.
         titles: Columns to put in title case.
         timestamps: Columns to read as times.
+        time_formats: Spark patterns in which times are read besides ISO 8601.
         drop: Columns to leave out.
         defaults: The text or number to put in place of nulls, per column.
     """
@@ -31,6 +32,7 @@ class Refinement:
     floats: Sequence[str] = ()
     titles: Sequence[str] = ()
     timestamps: Sequence[str] = ()
+    time_formats: Sequence[str] = ()
     drop: Sequence[str] = ()
     defaults: Mapping[str, str | float] = field(default_factory=dict)
 
@@ -42,7 +44,7 @@ def refine(df: DataFrame, spec: Refinement, keep: Sequence[str] = ()) -> DataFra
     """
     refined = (
         df.transform(drop_columns, spec.drop)
-        .transform(parse_timestamps, spec.timestamps)
+        .transform(parse_timestamps, spec.timestamps, also=spec.time_formats)
         .transform(derive_year, spec.period_from)
         .transform(month_label, spec.period_from)
         .transform(month_number, spec.period_from)
@@ -81,11 +83,19 @@ def title_case(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.withColumns({name: F.initcap(name) for name in cols})
 
 
-def parse_timestamps(df: DataFrame, cols: Iterable[str], fmt: str | None = None) -> DataFrame:
-    """Make columns timestamps, from ISO 8601 or the pattern `fmt`. Unreadable text gives null."""
-    return df.withColumns(
-        {name: F.try_to_timestamp(name, F.lit(fmt)) if fmt else _as_time(df, name) for name in cols}
-    )
+def parse_timestamps(
+    df: DataFrame, cols: Iterable[str], fmt: str | None = None, also: Sequence[str] = ()
+) -> DataFrame:
+    """Make columns timestamps, from ISO 8601 or the pattern `fmt`. Unreadable text gives null.
+
+    Text that is written exactly in one of the patterns in `also` is read too.
+    """
+
+    def parsed(name: str) -> Column:
+        usual = F.try_to_timestamp(name, F.lit(fmt)) if fmt else _as_time(df, name)
+        return F.coalesce(usual, *(parse_time_as(name, pattern) for pattern in also))
+
+    return df.withColumns({name: parsed(name) for name in cols})
 
 
 def derive_year(df: DataFrame, col: str, out: str = "year") -> DataFrame:

@@ -3,21 +3,26 @@
 import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tollgate.errors import BatchFailed, BatchRejected, GateFailed
 from tollgate.feeds.spec import FeedSpec
+from tollgate.functions.periods import run_start
 from tollgate.operators.cleanse import refine
 from tollgate.operators.quality import columns_without_values
 from tollgate.plans.extracts import Extract, Records
 from tollgate.plans.journal import Facts, Journal
-from tollgate.plans.validate import validate_batch
+from tollgate.plans.publish import PublishedReports
+from tollgate.plans.validate import approved_batch, run_id_of, validate_batch, withdraw_approval
 from tollgate.session import configure, side_by_side, small_table
 from tollgate.sources.feed import Landings, landed_rows
+from tollgate.sources.files import exists
+from tollgate.sources.results import withdraw_results
 from tollgate.sources.warehouse import DEFAULT_DATABASE, WarehouseTable
-from tollgate.sources.zones import scan_raw_json, scan_refined, write_refined
+from tollgate.sources.zones import REFINED, dated_folder, scan_raw_json, write_refined
 
 log = logging.getLogger(__name__)
 
@@ -48,23 +53,39 @@ class DailyBatch:
     """Runs a feed through its four steps, which share data only through folders below `root`.
 
     The warehouse table is replaced only if every step succeeds. Each step can be repeated without
-    harm and is entered in a journal when it ends, so a stopped run can be resumed.
+    harm and is entered in a journal when it ends, so a stopped run can be resumed. The `reports`
+    are refreshed after every date, whatever its outcome.
     """
 
     def __init__(
-        self, spark: SparkSession, feed: FeedSpec, root: str, database: str = DEFAULT_DATABASE
+        self,
+        spark: SparkSession,
+        feed: FeedSpec,
+        root: str,
+        database: str = DEFAULT_DATABASE,
+        reports: PublishedReports | None = None,
     ) -> None:
         self.spark = configure(spark)
         self.feed = feed
         self.root = root
         self.table = WarehouseTable(spark, root, feed.table, database)
+        self.reports = reports
 
-    def run(self, run_date: str, source: Extract, resume: bool = False) -> RunOutcome:
-        """Run one date from its first step, or with `resume`, from its first unfinished one."""
-        return self.run_dates([run_date], source, resume)[0]
+    def run(
+        self, run_date: str, source: Extract, resume: bool = False, run_time: datetime | None = None
+    ) -> RunOutcome:
+        """Run one date from its first step, or with `resume`, from its first unfinished one.
+
+        A rerun replaces the date's check results, unless each attempt has its own `run_time`.
+        """
+        return self.run_dates([run_date], source, resume, lambda _: run_time)[0]
 
     def run_dates(
-        self, run_dates: Iterable[str], source: Extract, resume: bool = False
+        self,
+        run_dates: Iterable[str],
+        source: Extract,
+        resume: bool = False,
+        run_time_of: Callable[[str], datetime | None] = run_start,
     ) -> list[RunOutcome]:
         """Run several dates as if one after another; a failed date does not stop later ones.
 
@@ -79,8 +100,8 @@ class DailyBatch:
         landings = source.land(self.spark, self.root, unlanded) if unlanded else {}
         steps = {
             "extract": partial(_extracted, landings),
-            "refine": self.refine,
-            "validate": self.validate,
+            "refine": lambda run_date: self.refine(run_date, run_time_of(run_date)),
+            "validate": lambda run_date: self.validate(run_date, run_time_of(run_date)),
         }
         side_by_side(self.spark, partial(_advance, steps), journals)
 
@@ -90,29 +111,40 @@ class DailyBatch:
             if "table_rows" not in facts:
                 facts["table_rows"] = self.table.row_count()
             outcomes.append(RunOutcome(journal.run_date, **facts))
+            if self.reports:
+                self.reports.refresh(self.spark, self.table)
         return outcomes
 
     def extract(self, run_date: str, source: Extract) -> Facts:
         """Land the date's records, uncleaned."""
         return _extracted(source.land(self.spark, self.root, [run_date]), run_date)
 
-    def refine(self, run_date: str) -> Facts:
-        """Turn the date's raw files into its refined batch."""
-        raw = scan_raw_json(self.spark, self.root, run_date, self.feed.raw_schema)
-        missing = columns_without_values(raw, self.feed.required)
-        if missing:
+    def refine(self, run_date: str, run_time: datetime | None = None) -> Facts:
+        """Turn the date's raw files into its refined batch.
+
+        If they are rejected, nothing that an earlier run made of the date is left looking valid:
+        its batch is emptied, and so are the results that this run would have replaced.
+        """
+        spark, feed, root = self.spark, self.feed, self.root
+        withdraw_approval(spark, root, run_date)
+        raw = scan_raw_json(spark, root, run_date, feed.raw_schema)
+        batch = refine(raw, feed.refinement)
+        if missing := columns_without_values(raw, feed.required):
+            if exists(spark, dated_folder(root, REFINED, run_date)):
+                write_refined(batch.limit(0), root, run_date)
+            withdraw_results(spark, root, feed.suite.name, run_id_of(feed, run_date, run_time))
             raise BatchRejected(f"no record has a value for {', '.join(missing)}")
-        write_refined(refine(raw, self.feed.refinement), self.root, run_date)
+        write_refined(batch, root, run_date)
         return {}
 
-    def validate(self, run_date: str) -> Facts:
+    def validate(self, run_date: str, run_time: datetime | None = None) -> Facts:
         """Check the date's refined batch and store the results."""
-        validate_batch(self.spark, self.feed.suite, self.root, run_date)
+        validate_batch(self.spark, self.feed, self.root, run_date, run_time)
         return {"failed_checks": 0}
 
     def load(self, run_date: str) -> Facts:
-        """Replace the warehouse table with the date's refined batch."""
-        rows = self.table.load(scan_refined(self.spark, self.root, run_date))
+        """Replace the warehouse table with exactly the files that passed the date's validation."""
+        rows = self.table.load(approved_batch(self.spark, self.root, run_date))
         return {"outcome": LOADED, "table_rows": rows}
 
 

@@ -1,12 +1,15 @@
 """Loading the rows that fit the warehouse and setting the others aside, instead of refusing all."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.feeds.spec import FeedSpec
+from tollgate.feeds.spec import FeedSpec, ddl
 from tollgate.functions.text import names_where
 from tollgate.operators.cleanse import conform_to_table, refine
 from tollgate.session import materialize
+from tollgate.sources.versioned import VersionedTable
 from tollgate.sources.warehouse import WarehouseTable
 from tollgate.sources.zones import dated_folder
 
@@ -41,7 +44,45 @@ def load_with_quarantine(
     The quarantine is written first, so no row is ever missing from both places.
     """
     screened = screen_records(records, feed)
-    folder = dated_folder(table.root, "quarantine", run_date)
-    screened.where(~fits_table()).write.parquet(folder, "overwrite")
+    quarantine = quarantine_of(feed, table, run_date)
+    quarantine.replace(screened.where(~fits_table()))
     table.replace(screened.where(fits_table()))
-    return table.spark.read.schema(screened.schema).parquet(folder)
+    return quarantine.read()
+
+
+def replay_quarantine(feed: FeedSpec, table: WarehouseTable, run_date: str) -> DataFrame:
+    """Refine a date's quarantined rows by the feed's present rules, and return those that remain.
+
+    Rows that now fit are added to the table. The remaining ones are written first, and the table's
+    write names them in its tag. So that one write decides the replay, and a replay that stopped
+    after it is completed by the next without adding anything twice.
+    """
+    quarantine = quarantine_of(feed, table, run_date)
+    _complete_replay(quarantine, table)
+    screened = screen_records(quarantine.read().select("raw.*"), feed)
+    repaired = screened.where(fits_table()).select(*feed.table.columns)
+    if repaired.isEmpty():
+        quarantine.replace(screened)
+    else:
+        remainder = f"{quarantine.path}/data/remainder_{uuid.uuid4().hex}"
+        screened.where(~fits_table()).write.parquet(remainder)
+        table.replace(table.read().unionByName(repaired), tag=_replay_of(quarantine) + remainder)
+        _complete_replay(quarantine, table)
+    return quarantine.read()
+
+
+def quarantine_of(feed: FeedSpec, table: WarehouseTable, run_date: str) -> VersionedTable:
+    """The rows of a date that were set aside, with their raw values and their null columns."""
+    schema = f"raw struct<{feed.raw_schema}>, {ddl(feed.table.columns)}, null_columns string"
+    folder = dated_folder(table.root, f"quarantine/{table.name}", run_date)
+    return VersionedTable(table.spark, folder, schema)
+
+
+def _replay_of(quarantine: VersionedTable) -> str:
+    return f"replay of {[write.folder for write in quarantine.writes()]} leaves "
+
+
+def _complete_replay(quarantine: VersionedTable, table: WarehouseTable) -> None:
+    prefix = _replay_of(quarantine)
+    if tag := next((tag for tag in table.files.tags() if tag.startswith(prefix)), None):
+        quarantine.adopt(tag.removeprefix(prefix))

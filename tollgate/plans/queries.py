@@ -1,21 +1,26 @@
 """Each batch job run on the tables of a data folder, in a storage root of its own."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tollgate.analytics.counts import CUBE_COLUMNS
 from tollgate.audits.operations import run_totals
+from tollgate.errors import BatchFailed
 from tollgate.feeds.incidents import INCIDENTS, REFINED_SCHEMA, refine_reports
 from tollgate.feeds.spec import FeedSpec, load_feed
 from tollgate.operators.quality import has_passed
 from tollgate.plans import quarantine
 from tollgate.plans.backfill import load_batches, rebuild_refined
-from tollgate.plans.daily import DailyBatch, outcome_table
+from tollgate.plans.daily import LOADED, DailyBatch, RunOutcome, outcome_table
 from tollgate.plans.extracts import Records, ResponseLog
 from tollgate.plans.incremental import drift_from, incremental_table, merge_extracts
+from tollgate.plans.publish import PublishedReports
 from tollgate.plans.status_history import StatusHistory
 from tollgate.plans.upsert import MonthlySummary, merge_deliveries, plan_merge
-from tollgate.plans.validate import validate_batches
-from tollgate.session import work_folder
+from tollgate.plans.validate import run_id_of, validate_batches
+from tollgate.session import small_table, work_folder
 from tollgate.sources import zones
 from tollgate.sources.datasets import (
     EXTRACT_DATE,
@@ -28,6 +33,9 @@ from tollgate.sources.results import import_history, read_history
 from tollgate.sources.warehouse import WarehouseTable
 from tollgate.sources.zones import run_dates_of
 
+# As in "04/01/2023 02:15:00 PM".
+TWELVE_HOUR_TIME = "MM/dd/yyyy hh:mm:ss a"
+
 
 def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run's outcome on each date of the response log, starting from the warehouse."""
@@ -47,10 +55,27 @@ def run_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_batch_other_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the daily run publishes when it is configured for user events instead."""
     job = _daily_job(spark, load_feed("events"))
-    job.run(EXTRACT_DATE, Records(read_table(spark, data_dir, "events")))
+    run = job.run(EXTRACT_DATE, Records(read_table(spark, data_dir, "events")))
+    if run.outcome != LOADED and run.extracted_rows:
+        raise BatchFailed(f"{run.outcome}: {run.reason}")
     return job.table.read()
 
 
+def refresh_published_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the two published reports show after the daily run on each daily extract."""
+    table = _warehouse(spark, data_dir)
+    import_history(read_table(spark, data_dir, "validation_history"), table.root)
+    reports = PublishedReports(f"{table.database}.quality", f"{table.database}.totals")
+    job = DailyBatch(spark, INCIDENTS, table.root, table.database, reports)
+    snapshots = zones.split_by_date(read_table(spark, data_dir, "daily_snapshots"))
+    runs = (job.run(run_date, Records(snapshots)) for run_date in run_dates_of(snapshots))
+    schema = (
+        "run_date string, outcome string, report_runs bigint, failed_runs bigint,"
+        " failed_checks string, dashboard_rows bigint, incident_count bigint, distinct_ids bigint"
+    )
+    return small_table(spark, [_published_figures(job, run) for run in runs], schema)
+
+
 def refine_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract's refined batch, made from its raw JSON files."""
     root = work_folder(spark, "refine")
@@ -71,7 +96,7 @@ def backfill_refined_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_refined_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored check results of each daily batch, with the gate's verdict."""
     root = work_folder(spark, "validate")
-    validate_batches(spark, INCIDENTS.suite, root, refine_snapshots(spark, data_dir, root))
+    validate_batches(spark, INCIDENTS, root, refine_snapshots(spark, data_dir, root))
     return read_history(spark, root).select(
         F.date_format("run_time", "yyyyMMdd").alias("run_date"),
         "expectation",
@@ -89,8 +114,8 @@ def store_validation_results(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_folder(spark, "history")
     import_history(read_table(spark, data_dir, "validation_history"), root)
     run_dates = refine_snapshots(spark, data_dir, root)
-    validate_batches(spark, INCIDENTS.suite, root, run_dates)
-    validate_batches(spark, INCIDENTS.suite, root, run_dates[-1:])
+    validate_batches(spark, INCIDENTS, root, run_dates)
+    validate_batches(spark, INCIDENTS, root, run_dates[-1:])
     return run_totals(read_history(spark, root))
 
 
@@ -110,6 +135,24 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.unionByName(set_aside.drop("raw").withColumn("destination", F.lit("quarantine")))
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every row of the extract is, once twelve-hour times are read and replayed twice."""
+    table = scratch_table(spark, INCIDENTS.table)
+    raw = read_table(spark, data_dir, "incident_reports")
+    quarantine.load_with_quarantine(raw, INCIDENTS, table, EXTRACT_DATE)
+    at_first = table.read()
+    rules = replace(INCIDENTS.refinement, time_formats=[TWELVE_HOUR_TIME])
+    changed = replace(INCIDENTS, refinement=rules)
+    for _ in range(2):
+        set_aside = quarantine.replay_quarantine(changed, table, EXTRACT_DATE)
+    rows = set_aside.drop("raw").withColumn("destination", F.lit("quarantine"))
+    replayed = table.read().exceptAll(at_first)
+    for destination, loaded in (("table", at_first), ("replayed", replayed)):
+        labels = {"destination": F.lit(destination), "null_columns": F.lit("")}
+        rows = loaded.withColumns(labels).unionByName(rows)
+    return rows
+
+
 def upsert_live_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table after merging the live deliveries, with what happened to each row."""
     table = _warehouse(spark, data_dir)
@@ -153,6 +196,25 @@ def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.table.read()
 
 
+def _published_figures(job: DailyBatch, run: RunOutcome) -> dict:
+    quality, totals = job.spark.table(job.reports.quality), job.spark.table(job.reports.totals)
+    own_run = F.col("run_id") == run_id_of(job.feed, run.run_date)
+    own_run &= (F.col("suite") == job.feed.suite.name) & F.lit(run.failed_checks is not None)
+    of_quality = quality.agg(
+        F.count("*").alias("report_runs"),
+        F.count_if(~F.col("success")).alias("failed_runs"),
+        F.max(F.when(own_run, F.col("failed_checks"))).alias("failed_checks"),
+    )
+    is_overall = F.coalesce(*(F.col(name).cast("string") for name in CUBE_COLUMNS)).isNull()
+    of_totals = totals.agg(
+        F.count("*").alias("dashboard_rows"),
+        F.max(F.when(is_overall, F.col("incident_count"))).alias("incident_count"),
+        F.max(F.when(is_overall, F.col("distinct_ids"))).alias("distinct_ids"),
+    ).fillna(0)
+    figures = of_quality.first().asDict() | of_totals.first().asDict()
+    return {"run_date": run.run_date, "outcome": run.outcome} | figures
+
+
 def _daily_job(spark: SparkSession, feed: FeedSpec) -> DailyBatch:
     table = scratch_table(spark, feed.table)
     return DailyBatch(spark, feed, table.root, table.database)

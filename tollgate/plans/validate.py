@@ -1,55 +1,61 @@
-"""The validate job: check a date's refined batch, keep the results, and give the verdict."""
+"""The validate job: check a date's refined batch, keep the results, and give the verdict.
+
+A passing verdict lists the files that were checked, and only those can then be loaded.
+"""
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tollgate.errors import GateFailed
+from tollgate.errors import GateFailed, LoadRefused
+from tollgate.feeds.spec import FeedSpec
 from tollgate.functions.periods import run_start
-from tollgate.operators.quality import Suite, check_label, has_passed, run_suite
+from tollgate.operators.quality import check_label, has_passed, run_suite
 from tollgate.session import side_by_side
+from tollgate.sources.files import RecordLog
 from tollgate.sources.results import save_suite, store_results
-from tollgate.sources.zones import REFINED, dated_folder, discover_batch
+from tollgate.sources.zones import REFINED, dated_folder, find_files, read_files
 
 log = logging.getLogger(__name__)
 
-RUN_NAME_FORMAT = "%Y%m%d-%H%M%S-daily"
-ANY_FILE = ""
+
+def run_id_of(feed: FeedSpec, run_date: str, run_time: datetime | None = None) -> str:
+    """The name under which a validation at `run_time`, by default the date's start, is stored."""
+    return f"{(run_time or run_start(run_date)).astimezone(UTC):%Y%m%d-%H%M%S}-{feed.run_name}"
 
 
 def validate_batch(
-    spark: SparkSession,
-    suite: Suite,
-    root: str,
-    run_date: str,
-    pattern: str = ANY_FILE,
-    run_time: datetime | None = None,
+    spark: SparkSession, feed: FeedSpec, root: str, run_date: str, run_time: datetime | None = None
 ) -> None:
-    """Check the files that match `pattern` in a date's refined folder, or raise GateFailed.
+    """Check the files of a date's batch and approve them for loading, or raise GateFailed.
 
-    The suite and the results are stored first, pass or fail, under a name made from `run_time`.
-    That defaults to the start of the run date, so validating a date again replaces its results.
+    The suite and the results are stored first, pass or fail. Without `run_time`, validating a date
+    again replaces its results. With a time of its own, every attempt is kept.
     """
-    run_time = run_time or run_start(run_date)
-    run_id = run_time.strftime(RUN_NAME_FORMAT)
-    batch = discover_batch(spark, dated_folder(root, REFINED, run_date), pattern)
+    withdraw_approval(spark, root, run_date)
+    folder, suite = dated_folder(root, REFINED, run_date), feed.suite
+    files = find_files(spark, folder, feed.batch_pattern)
+    run_id = run_id_of(feed, run_date, run_time)
     save_suite(spark, root, suite, run_id)
-    stored = store_results(run_suite(batch, suite, run_id, run_time), root, suite.name, run_id)
+    batch = read_files(spark, folder, files)
+    results = run_suite(batch, suite, run_id, run_time or run_start(run_date))
+    stored = store_results(results, root, suite.name, run_id)
     failed = stored.where(~has_passed()).select(check_label()).collect()
     if failed:
         raise GateFailed(sorted(label for (label,) in failed))
+    _approvals(spark, root, run_date).add(files)
 
 
 def validate_batches(
-    spark: SparkSession, suite: Suite, root: str, run_dates: Sequence[str]
+    spark: SparkSession, feed: FeedSpec, root: str, run_dates: Sequence[str]
 ) -> list[str]:
     """Validate several dates side by side, report those that fail, and return those that pass."""
 
     def passes(run_date: str) -> bool:
         try:
-            validate_batch(spark, suite, root, run_date)
+            validate_batch(spark, feed, root, run_date)
         except GateFailed as failure:
             log.warning("%s may not be loaded; %s", run_date, failure)
             return False
@@ -57,3 +63,28 @@ def validate_batches(
 
     verdicts = side_by_side(spark, passes, run_dates)
     return [run_date for run_date, passed in zip(run_dates, verdicts, strict=True) if passed]
+
+
+def approved_batch(spark: SparkSession, root: str, run_date: str) -> DataFrame:
+    """Read exactly the files that passed a date's last validation, or raise LoadRefused."""
+    files = next(_approvals(spark, root, run_date).newest_first(), [])
+    if not files:
+        raise LoadRefused(f"the batch of {run_date} has not passed validation")
+    folder = dated_folder(root, REFINED, run_date)
+    if not set(files) <= set(find_files(spark, folder, "")):
+        raise LoadRefused(f"the batch of {run_date} was replaced after its validation")
+    batch = read_files(spark, folder, files)
+    if batch.isEmpty():
+        raise LoadRefused(f"the batch of {run_date} is empty")
+    return batch
+
+
+def withdraw_approval(spark: SparkSession, root: str, run_date: str) -> None:
+    """Keep a date from being loaded until it passes validation again."""
+    approvals = _approvals(spark, root, run_date)
+    if next(approvals.newest_first(), []):
+        approvals.add([])
+
+
+def _approvals(spark: SparkSession, root: str, run_date: str) -> RecordLog:
+    return RecordLog(spark, dated_folder(root, "validation/approved", run_date))

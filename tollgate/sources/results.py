@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tollgate.feeds.spec import ddl
 from tollgate.operators.quality import RESULT_COLUMNS, Suite
 from tollgate.operators.skew import join_lookup
-from tollgate.sources.files import child_names, read_record, write_record
+from tollgate.session import small_table
+from tollgate.sources.files import child_names, exists, read_record, write_record
 from tollgate.sources.versioned import VersionedTable
 
 _RUN = ["suite", "run_id"]
@@ -22,11 +23,17 @@ _RUN = ["suite", "run_id"]
 
 def store_results(results: DataFrame, root: str, suite: str, run_id: str) -> DataFrame:
     """Store one run's results, pass or fail, in place of any that it had, and read them back."""
-    folder = f"{root}/validation/runs/suite={_plain(suite)}/run_id={_plain(run_id)}"
+    folder = _run_folder(root, suite, run_id)
     results.select(*RESULT_COLUMNS).drop(*_RUN).write.parquet(folder, "overwrite")
     return _scan_runs(results.sparkSession, root, folder)
 
 
+def withdraw_results(spark: SparkSession, root: str, suite: str, run_id: str) -> None:
+    """Leave a stored run without results, because the batch that it checked is gone."""
+    if exists(spark, _run_folder(root, suite, run_id)):
+        store_results(small_table(spark, [], ddl(RESULT_COLUMNS)), root, suite, run_id)
+
+
 def import_history(results: DataFrame, root: str) -> None:
     """Take over results that were kept elsewhere. A run that is stored again hides its old rows."""
     _imported(results.sparkSession, root).append(results)
@@ -60,6 +67,10 @@ def _scan_runs(spark: SparkSession, root: str, folder: str) -> DataFrame:
     return reader.parquet(folder).select(*RESULT_COLUMNS)
 
 
+def _run_folder(root: str, suite: str, run_id: str) -> str:
+    return f"{root}/validation/runs/suite={_plain(suite)}/run_id={_plain(run_id)}"
+
+
 def _suite_file(root: str, suite: str, run_id: str) -> str:
     return f"{root}/validation/suites/{_plain(suite)}/{_plain(run_id)}.json"
 
