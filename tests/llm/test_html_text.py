@@ -67,6 +67,8 @@ def test_the_article_is_found_in_any_layout(layout):
         ('<p>seen<span hidden>a</span><i style="display: none">b</i><!-- c --></p>', "seen"),
         ('<p>cut off</p><div class="x', "cut off"),
         ("<p>a<![odd[b]]></p></span></div>", "a"),
+        ('<div class="x3ad9f has-sidebar"><p>a</p><p class="ad2 top">b</p></div>', "a"),
+        (f"<div>{OTHER}</div><div><h1>Title</h1><p>{B}</p></div><div>{OTHER}</div>", f"Title\n{B}"),
         ("plain 1 < 2", "plain 1 < 2"),
         (f"<nav><ul>{LINKS}</ul></nav><footer>{OTHER}</footer>", ""),
         (f"<div><ul>{LINKS}</ul></div>", ""),

@@ -32,8 +32,12 @@ FURNITURE_WORDS = frozenset(
 TEXT_PARTS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 # A list or box in the article is a menu if more than this share of its characters are linked.
 MAX_LINK_SHARE = 0.6
+# A box with the headline is the article if it has this share of the density sum of a wrapper.
+MIN_ARTICLE_SHARE = 1 / 3
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as "has-sidebar" describe a layout, and digits inside a word mark a generated name.
+_LAYOUT_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*", re.IGNORECASE)
+_WORD_BREAK = re.compile(r"(?<!\d)\d{0,2}(?:[\W_]+|$)|(?<=[a-z])(?=[A-Z][a-z]{2})")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -131,6 +135,19 @@ class _Page:
                 return self.nodes[number].parent
         while self.nodes[best].tag in ("h1", "table", "tbody", "tr"):
             best = self.nodes[best].parent
+        return self._narrowed(best)
+
+    def _narrowed(self, best: int) -> int:
+        """Around a short article, other boxes can make a wrapper win. Then follow the headline."""
+        inner = best
+        while self.has_headline[inner]:
+            children = [each for each in self.nodes[inner].children if not self.is_furniture[each]]
+            if any(self.nodes[each].tag in TEXT_PARTS for each in children):
+                is_article = self.density_sum[inner] >= MIN_ARTICLE_SHARE * self.density_sum[best]
+                return inner if is_article and len(children) > 1 else best
+            inner = next((each for each in children if self.has_headline[each]), None)
+            if inner is None:
+                break
         return best
 
     def _path_to(self, number: int) -> list[int]:
@@ -144,7 +161,8 @@ class _Page:
         node = self.nodes[number]
         marks = FURNITURE_TAGS & {node.tag}
         if node.names:
-            marks |= FURNITURE_WORDS & {word.lower() for word in _NAME_WORD.findall(node.names)}
+            words = _WORD_BREAK.split(_LAYOUT_NAME.sub("", node.names))
+            marks |= FURNITURE_WORDS & {word.lower() for word in words}
         if not marks or not self.has_headline[number]:
             return bool(marks)
         heads_article = marks == {"header"} and self.article_of[number] > 0
