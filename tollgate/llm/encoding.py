@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tollgate.llm.arrays import cut_bytes, flat_bytes, gather, offsets_of, slices_of_size
@@ -40,6 +41,9 @@ class Encoder:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if isinstance(tokenizer.model, BPE):
+            # Its own cache of words is kept per thread and would outlive the task.
+            tokenizer.model._resize_cache(0)
         vocabulary, splitter = tokenizer.get_vocab(), tokenizer.pre_tokenizer
         self._works_by_word = (
             tokenizer.normalizer is None

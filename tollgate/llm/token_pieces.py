@@ -1,5 +1,6 @@
 """Turning documents into pieces of token ids that each fit a training sequence."""
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,7 @@ def cut_into_pieces(
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
         encoder = None
         for chunk in (batch[part] for batch in batches for part in chunks_of(batch["text"])):
             encoder = encoder or Encoder(shared.value)
