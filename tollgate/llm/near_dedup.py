@@ -71,7 +71,8 @@ def _classify(
     nodes = store(by_words.select("fingerprint", "first.*", "rows"), "nodes")
 
     members = _bucket_members(sketches.join(nodes, "node", "semi"), block_words)
-    wanted = nodes.join(members, "node", "semi").select("key", "node")
+    # A hash join streams the texts past the wanted keys, where a merge join would sort them all.
+    wanted = nodes.join(members, "node", "semi").select("key", "node").hint("shuffle_hash")
     codes = map_texts(lambda chunks: map(word_codes, chunks), "binary").alias("codes")
     words = store(texts.join(wanted, "key").select("node", codes).distinct(), "words")
 
