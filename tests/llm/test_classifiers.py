@@ -11,6 +11,7 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import frame, plan_of, rows_of
 from tollgate.llm import queries, toxicity
 from tollgate.llm.examples import labelled_examples
+from tollgate.llm.logistic import fit_logistic, sigmoid
 from tollgate.llm.quality import QualityModel, fit_quality, score_quality
 from tollgate.llm.toxicity import count_grams, fit_toxicity, score_toxicity
 
@@ -103,7 +104,25 @@ def test_a_vector_does_not_depend_on_the_texts_beside_it(spark):
     assert model.embed(pa.array(texts)) == pytest.approx(alone)
 
 
-def test_insults_are_found_at_the_end_of_a_very_long_text(spark):
+def test_the_regression_reaches_the_optimum_that_newtons_method_finds():
+    rng = np.random.default_rng(0)
+    matrix = rng.random((300, 8)) * (rng.random((300, 8)) < 0.4)
+    labels, importance = rng.random(300) < sigmoid(matrix @ rng.normal(0, 3, 8)), rng.random(300)
+    found = fit_logistic((*matrix.nonzero(), matrix[matrix != 0]), 8, labels, importance, 0.5)
+
+    design, ridge = np.column_stack([matrix, np.ones(300)]), np.diag([0.5] * 8 + [0])
+    best = np.zeros(9)
+    for _ in range(20):
+        chance = sigmoid(design @ best)
+        curvature = design.T * (importance * chance * (1 - chance)) @ design + ridge
+        slope = design.T @ (importance * (chance - labels)) + ridge @ best
+        best -= np.linalg.solve(curvature, slope)
+    assert found == pytest.approx(best, abs=0.01)
+
+
+@pytest.mark.parametrize("cells_per_shard", [2_000_000, 1_000])
+def test_insults_are_found_at_the_end_of_a_very_long_text(spark, monkeypatch, cells_per_shard):
+    monkeypatch.setattr(toxicity, "CELLS_PER_SHARD", cells_per_shard)
     rows = [(n, insulting(n, 100) if n % 4 == 0 else prose(n, 100)) for n in range(240)]
     labels = labels_of(spark, [(n, int(n % 4 == 0)) for n in range(240)])
     model = fit_toxicity(documents(spark, rows), labels)

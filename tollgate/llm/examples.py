@@ -16,16 +16,16 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
 
     `labels` has `doc_id` and `label`. Rows with a null id or a label other than 0 or 1 are ignored.
     The ids of least hash are taken, so the choice is repeatable, and its size bounds the broadcast
-    that spares the corpus a shuffle. A text counts once however many copies of it are labelled,
-    and an id with several texts stands for the least of them.
+    that spares the corpus a shuffle. A text counts once however many copies of it are labelled.
     """
-    chosen = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("label").cast("double").isin(0, 1))
-        .select("doc_id", F.col("label").cast("int"))
-        .distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
-        .limit(max_examples)
-    )
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    one_each = texts.groupBy("doc_id", "label").agg(F.min(whole_text()).alias("text"))
-    return store(one_each.select("text", "label").distinct(), "examples")
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").cast("double").isin(0, 1))
+    usable = usable.select("doc_id", F.col("label").cast("int")).distinct()
+    ids = _least_hashes(usable, max_examples)
+    texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+    examples = store(texts.select(whole_text().alias("text"), "label").distinct(), "examples")
+    # Only ids that have several texts can take the number beyond the bound.
+    return examples if examples.count() <= max_examples else _least_hashes(examples, max_examples)
+
+
+def _least_hashes(rows: DataFrame, count: int) -> DataFrame:
+    return rows.orderBy(F.xxhash64(rows.columns[0]), *rows.columns).limit(count)

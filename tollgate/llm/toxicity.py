@@ -13,16 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from tollgate.llm.arrays import GOLDEN
 from tollgate.llm.examples import labelled_examples
 from tollgate.llm.frames import map_texts, store
+from tollgate.llm.logistic import fit_logistic, sigmoid
 
 GRAM_LENGTHS = range(3, 7)
 # N-grams are hashed to this many bits, which bounds the model whatever the vocabulary.
@@ -35,8 +32,8 @@ DOUBT, MARGIN = 2.5, 0.5
 USUAL_LENGTH, LENGTH_SMOOTHING = 2_000, 200
 # The characters in a passage of a long text, and how many it shares with the next.
 PASSAGE, PASSAGE_OVERLAP = 2_000, 50
-# The regression makes hundreds of short passes, so its tasks should not be tiny.
-EXAMPLES_PER_TASK = 15_000
+# One task fits a regression on about this many features that are not 0.
+CELLS_PER_SHARD = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -64,18 +61,9 @@ def fit_toxicity(
     grams, ratios = _log_count_ratios(examples)
     if not len(grams):
         return ToxicityModel(grams, ratios, np.zeros(0), math.log((toxic + 1) / (clean + 1)))
-    regression = LogisticRegression(
-        regParam=penalty / (2 * clean),
-        weightCol="weight",
-        standardization=False,
-        maxIter=400,
-        tol=1e-7,
-    )
-    weight = F.when(F.col("label") == 1, clean / toxic).otherwise(1.0)
-    features = _scaled_features(examples, grams, ratios).withColumn("weight", weight)
-    tasks = math.ceil((clean + toxic) / EXAMPLES_PER_TASK)
-    fitted = regression.fit(store(features, "features").repartition(tasks))
-    return ToxicityModel(grams, ratios, fitted.coefficients.toArray(), fitted.intercept)
+    features = store(_scaled_features(examples, grams, ratios), "features")
+    model = _average_regressions(features, len(grams), clean / toxic, penalty / (clean + toxic))
+    return ToxicityModel(grams, ratios, model[:-1], model[-1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -96,7 +84,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
         for texts in chunks:
             sums = np.fromiter(map(evidence, texts.to_pylist()), np.float64)
-            yield pa.array(np.exp(-np.logaddexp(0, -sums - local.intercept)))
+            yield pa.array(sigmoid(sums + local.intercept))
 
     return docs.withColumn("score", map_texts(score, "double"))
 
@@ -172,17 +160,35 @@ def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _scaled_features(examples: DataFrame, grams: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    vector_type = to_arrow_type(VectorUDT.sqlType())
-
-    def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def vectorise(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         finder = _GramFinder(grams)
-        for batch in batches:
-            sparse_vectors = [
-                (0, len(grams), held.tolist(), (ratios[held] * counts).tolist())
-                for held, counts in (finder.find(text.as_py()) for text in batch["text"])
-            ]
-            columns = [batch["label"], pa.array(sparse_vectors, vector_type)]
-            yield pa.record_batch(columns, ["label", "features"])
-
-    schema = StructType().add("label", "integer").add("features", VectorUDT())
-    return examples.mapInArrow(vectorise, schema)
+        for texts in chunks:
+            found = list(map(finder.find, texts.to_pylist()))
+            places = pa.array([held.astype(np.int32) for held, _ in found])
+            values = pa.array([(ratios[held] * each).astype(np.float32) for held, each in found])
+            yield pa.StructArray.from_arrays([places, values], ["places", "values"])
+
+    vector = map_texts(vectorise, "places array<int>, values array<float>").alias("vector")
+    keyed = examples.select(F.xxhash64("text", "label").alias("key"), "label", vector)
+    return keyed.select("key", "label", "vector.*")
+
+
+def _average_regressions(
+    features: DataFrame, count: int, toxic_importance: float, penalty_per_example: float
+) -> np.ndarray:
+    """Fit a regression on each random shard of the examples, and return the mean of the models."""
+
+    def fit(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("key")
+        places, values = (shard[name].combine_chunks() for name in ("places", "values"))
+        columns = places.value_parent_indices(), places.flatten().cast("int64"), values.flatten()
+        cells, labels = tuple(column.to_numpy() for column in columns), shard["label"].to_numpy()
+        importance = np.where(labels == 1, toxic_importance, 1.0)
+        model = fit_logistic(cells, count, labels, importance, penalty_per_example * len(labels))
+        return pa.table({"place": np.arange(count + 1), "weight": model})
+
+    shards = math.ceil(features.agg(F.sum(F.size("places") + 1)).first()[0] / CELLS_PER_SHARD)
+    by_shard = features.withColumn("shard", F.pmod("key", F.lit(shards))).groupBy("shard")
+    models = by_shard.applyInArrow(fit, "place bigint, weight double")
+    mean = models.groupBy("place").agg(F.avg("weight").alias("weight")).toArrow().sort_by("place")
+    return mean["weight"].to_numpy()
