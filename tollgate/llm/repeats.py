@@ -88,7 +88,9 @@ def remove_repeats(
     anchors = blocks.applyInArrow(list_anchors, _ANCHORS)
     recurring = store(_recurring_anchors(anchors, max_variety), "anchors").groupBy("block")
     excerpts = blocks.cogroup(recurring).applyInArrow(cut_excerpts, _EXCERPTS)
-    shards = excerpts.repartition("shard").sortWithinPartitions("shard")
+    # Known repeats only pass through, so they need not follow their anchor.
+    shard = F.when(F.isnull("text"), F.xxhash64("block", "start")).otherwise(F.col("shard"))
+    shards = excerpts.withColumn("shard", shard).repartition("shard").sortWithinPartitions("shard")
     repeats = store(shards.mapInArrow(match, "block int, start bigint, windows bigint"), "repeats")
     return blocks.cogroup(repeats.groupBy("block")).applyInArrow(clean, _CLEANED)
 
