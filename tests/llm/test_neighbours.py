@@ -18,6 +18,8 @@ def made_up_vectors(kind, count=3_000):
         vectors *= rng.lognormal(size=(count, 1))
     elif kind == "clusters":
         vectors = vectors[rng.integers(0, 40, count)] + 0.1 * vectors
+    elif kind == "positive":
+        vectors = np.abs(vectors)
     elif kind == "copies":
         vectors[::3] = vectors[0]
     return vectors.astype(np.float32)
@@ -34,7 +36,7 @@ def recall_of(found, vectors, k):
     return len(true & {(query, hit) for query, _, hit, _ in found}) / len(true)
 
 
-@pytest.mark.parametrize("kind", ["random", "uneven lengths", "clusters", "copies"])
+@pytest.mark.parametrize("kind", ["random", "uneven lengths", "clusters", "positive", "copies"])
 def test_recall_against_brute_force(spark, kind):
     vectors = made_up_vectors(kind)
     embeddings = frame(spark, enumerate(vectors.tolist()), SCHEMA)

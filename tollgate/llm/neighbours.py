@@ -18,6 +18,7 @@ from tollgate.llm.pruned_graph import BATCH, Graph, build_graph, scaled
 from tollgate.operators.ordered import top_per_group
 from tollgate.operators.skew import join_lookup
 
+BEAM = 128
 INDEX_SCHEMA = (
     "dimensions int, shard int, node int, vec_ids array<bigint>, vector array<double>,"
     " edges array<int>, is_entry boolean"
@@ -65,7 +66,7 @@ def build_index(
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int, width: int | None = 96, block_rows: int = 8_192
+    index: DataFrame, queries: DataFrame, k: int, width: int | None = BEAM, block_rows: int = 8_192
 ) -> DataFrame:
     """Return `query_id`, `rank`, `vec_id` and `score` of the `k` best rows found for each query.
 
@@ -91,7 +92,7 @@ def search_index(
     return ranked.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
 
 
-def measure_recall(index: DataFrame, queries: DataFrame, k: int, width: int = 96) -> float:
+def measure_recall(index: DataFrame, queries: DataFrame, k: int, width: int = BEAM) -> float:
     """The share of the true `k` nearest that a beam of this width finds, or 1 if there are none."""
     found = search_index(index, queries, k, width).withColumnRenamed("rank", "hit")
     compared = search_index(index, queries, k, None).join(found, ["query_id", "vec_id"], "left")

@@ -10,8 +10,9 @@ import numpy as np
 
 from tollgate.llm.arrays import occurrence_numbers
 
-# Searches start from the best of this many nodes, and this many of them run side by side.
+# Searches start from the best of this many random nodes and as many of the longest vectors.
 ENTRY_NODES = 64
+# This many searches run side by side.
 BATCH = 256
 
 # A beam entry is one sortable number: the bits of its distance, its node, and 1 once expanded.
@@ -71,22 +72,20 @@ def build_graph(points: np.ndarray, degree: int, width: int, slack: float) -> Gr
     done = 1
     while done < len(points):
         new = order[done : done + min(BATCH, done // 4 + 1)]
-        proposed = graph.search(scaled_rows(points[new]), width)[1]
+        proposed = graph.search(points[new], width)[1]
         chosen = prune(points, new, np.where(proposed < 0, new[:, None], proposed), degree, slack)
         graph.edges[new, :degree] = chosen
         sources, places = np.nonzero(chosen != new[:, None])
         _add_edges(graph, chosen[sources, places], new[sources], degree, slack)
         done += len(new)
         graph.entries = order[: min(done, ENTRY_NODES)]
+    # Long vectors have the greatest inner products, yet few edges lead to them.
+    longest = np.linalg.norm(points, axis=1).argsort()[-ENTRY_NODES:]
+    graph.entries = np.union1d(graph.entries, longest)
     graph.entries = np.concatenate([graph.entries, _out_of_reach(graph)])
     return graph
 
 
-def scaled_rows(points: np.ndarray) -> np.ndarray:
-    """Scale each point to length 1, or leave it at 0."""
-    return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-18)
-
-
 def prune(
     points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, slack: float
 ) -> np.ndarray:
