@@ -46,7 +46,7 @@ HASHED_AT_ONCE, SORTED_AT_ONCE = 1 << 15, 1 << 13
 
 # A run of windows, by its place in its block. Those that are known to repeat have no text.
 _EXCERPTS = "shard bigint, doc_id bigint, block int, start bigint, windows bigint, text binary"
-_ANCHORS = "anchor bigint, block int, look short, twice boolean"
+_ANCHORS = "anchor bigint, block int, look short, looks int, twice boolean"
 _CLEANED = (
     "doc_id bigint, n_bytes bigint, spans array<struct<start bigint, end bigint>>, kept binary"
 )
@@ -96,14 +96,18 @@ def remove_repeats(
 
 
 def _recurring_anchors(anchors: DataFrame, max_variety: int) -> DataFrame:
-    """Tell each block which of its anchors occur again, and which of those are `crowded`."""
+    """Tell each block which of its anchors occur again, and which of those are `crowded`.
+
+    An anchor has one row per block at most. Its variety is bounded from above: blocks with the same
+    excerpts count once, and any other block as if all its excerpts were new.
+    """
     same = Window.partitionBy("anchor")
-    recurs = F.col("twice") | (F.count("*").over(same) > 1)
+    variety = F.max("kind").over(same) * F.max("looks").over(same).cast("bigint")
     return (
-        anchors.withColumn("recurs", recurs)
+        anchors.withColumn("recurs", F.col("twice") | (F.count("*").over(same) > 1))
         .where("recurs")
-        .withColumn("variety", F.dense_rank().over(same.orderBy("look")))
-        .select("block", "anchor", (F.max("variety").over(same) > max_variety).alias("crowded"))
+        .withColumn("kind", F.dense_rank().over(same.orderBy("look")))
+        .select("block", "anchor", (variety > max_variety).alias("crowded"))
     )
 
 
@@ -130,16 +134,20 @@ class _Block:
         self.length = length
 
     def anchors(self) -> pa.Table:
-        """The distinct anchors, each with a short hash of every different excerpt around it."""
+        """The distinct anchors, each with the number and a hash of its different excerpts."""
         runs = self._runs()
-        keys = runs.anchor + runs.look
-        _, first, counts = np.unique(keys, return_index=True, return_counts=True)
+        order = np.lexsort([runs.look, runs.anchor])
+        anchor, look = runs.anchor[order], runs.look[order]
+        bounds, is_new = run_bounds(anchor), np.zeros(len(order) + 1, dtype=np.int32)
+        is_new[run_bounds(look)] = is_new[bounds] = 1
+        first, is_new = bounds[:-1], is_new[:-1]
         return pa.table(
             {
-                "anchor": runs.anchor[first],
+                "anchor": anchor[first],
                 "block": pa.repeat(self.documents["block"][0], len(first)),
-                "look": runs.look[first],
-                "twice": runs.twice[first] | (counts > 1),
+                "look": np.add.reduceat(look * is_new, first).astype(np.int16),
+                "looks": np.add.reduceat(is_new, first, dtype=np.int32),
+                "twice": np.logical_or.reduceat(runs.twice[order], first) | (np.diff(bounds) > 1),
             }
         )
 
