@@ -27,6 +27,9 @@ def test_scratch_space_removes_its_own_tables_and_no_others(spark):
     with session.scratch_space(spark):
         folder = session.work_folder(spark, "stage")
         spark.range(3).write.parquet(folder)
+        with session.scratch_space(spark):
+            inner = session.work_folder(spark, "stage")
+        assert Path(folder).exists() and not Path(inner).parent.exists()
     assert not Path(folder).parent.exists()
     assert outside.count() == 3
 

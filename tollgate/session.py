@@ -100,11 +100,13 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 
     Results can depend on intermediate tables, so write them out before leaving the block.
     """
-    with (
-        temporary_folder(spark, f"{shared_folder(spark)}/tollgate") as folder,
-        default_settings(spark, {_SCRATCH_FOLDER: folder}),
-    ):
-        yield
+    outer = spark.conf.get(_SCRATCH_FOLDER, "")
+    with temporary_folder(spark, outer or f"{shared_folder(spark)}/tollgate") as folder:
+        spark.conf.set(_SCRATCH_FOLDER, folder)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SCRATCH_FOLDER, outer)
 
 
 def materialize(df: DataFrame, label: str = "stage", partition_by: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tollgate.operators.skew import join_lookup
-from tollgate.session import materialize
+from tollgate.session import materialize, scratch_space
 from tollgate.sources.files import exists
 from tollgate.sources.versioned import VersionedTable
 from tollgate.streaming.job import StreamJob, write_batch
@@ -16,8 +16,7 @@ from tollgate.streaming.job import StreamJob, write_batch
 class FactLog:
     """Facts in one folder per `period` and `batch`. The calendar bounds the number of periods."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
-        self.spark = spark
+    def __init__(self, folder: str, schema: str) -> None:
         self.folder = folder
         self.schema = f"{schema}, period bigint, batch bigint"
 
@@ -30,10 +29,10 @@ class FactLog:
 
         The folders of other periods are neither listed nor read.
         """
-        periods = wanted.select("period").distinct().collect()
+        spark, periods = wanted.sparkSession, wanted.select("period").distinct().collect()
         folders = [f"{self.folder}/period={period}" for (period,) in periods]
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        logged = reader.parquet(*[folder for folder in folders if exists(self.spark, folder)])
+        reader = spark.read.schema(self.schema).option("basePath", self.folder)
+        logged = reader.parquet(*[folder for folder in folders if exists(spark, folder)])
         return join_lookup(logged, wanted.distinct(), wanted.columns, "semi")
 
 
@@ -58,7 +57,7 @@ class FactLogJob(StreamJob):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         folder = f"{root}/{self.name}"
-        self.log = FactLog(spark, f"{folder}_facts", self.fact_schema)
+        self.log = FactLog(f"{folder}_facts", self.fact_schema)
         self.table = VersionedTable(spark, folder, self.schema, self.keys, self.unique)
 
     @abstractmethod
@@ -78,10 +77,11 @@ class FactLogJob(StreamJob):
         return {self.name: writer.foreachBatch(self._update)}
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        new = materialize(self.facts(batch), "facts")
-        if not new.isEmpty():
-            self.log.add(new, batch_id)
-            self.revise(new, batch_id)
+        with scratch_space(batch.sparkSession):
+            new = materialize(self.facts(batch), "facts")
+            if not new.isEmpty():
+                self.log.add(new, batch_id)
+                self.revise(new, batch_id)
 
 
 class DerivedTableJob(FactLogJob):
