@@ -25,7 +25,7 @@ from tollgate.llm.alignment import link_similar
 from tollgate.llm.frames import map_texts, row_with, store, text_bytes, whole_row
 from tollgate.llm.order_minhash import OrderMinHash, word_codes
 from tollgate.operators.components import connected_components
-from tollgate.operators.skew import join_lookup
+from tollgate.operators.skew import join_lookup, with_group_aggregates
 
 # In a block, every text counts as this many words more, which also bounds the number of texts.
 ROW_WORDS = 512
@@ -67,14 +67,16 @@ def _classify(
     texts = docs.select(_row_key(), "text")
     sketches = store(_sketch_texts(texts, sketch), "sketches")
     first = F.min(F.struct(F.isnull("key.doc_id").alias("unnamed"), "key", "node", "words"))
-    by_words = sketches.groupBy("fingerprint").agg(first.alias("first"), F.count("*").alias("rows"))
-    nodes = store(by_words.select("fingerprint", "first.*", "rows"), "nodes")
+    by_words = sketches.groupBy("fingerprint").agg(
+        first.alias("first"), F.count("*").alias("rows"), F.first("signatures").alias("signatures")
+    )
+    nodes = store(by_words.select("fingerprint", "first.*", "rows", "signatures"), "nodes")
 
-    members = _bucket_members(sketches.join(nodes, "node", "semi"), block_words)
+    members = _bucket_members(nodes, block_words)
     # A hash join streams the texts past the wanted keys, where a merge join would sort them all.
     wanted = nodes.join(members, "node", "semi").select("key", "node").hint("shuffle_hash")
     codes = map_texts(lambda chunks: map(word_codes, chunks), "binary").alias("codes")
-    words = store(texts.join(wanted, "key").select("node", codes).distinct(), "words")
+    words = store(texts.join(wanted, "key").dropDuplicates(["key"]).select("node", codes), "words")
 
     def links_in(tiles: DataFrame) -> DataFrame:
         return store(_link_in_tiles(tiles.join(words, "node"), sketch, similarity), "links")
@@ -86,7 +88,7 @@ def _classify(
         across = links_in(_tiles_across_blocks(_with_component(divided, labels), block_words))
         labels = labels if across.isEmpty() else connected_components(labels.union(across))
 
-    nodes = store(_with_component(nodes, labels), "nodes")
+    nodes = store(_with_component(nodes.drop("signatures"), labels), "nodes")
     keeper = F.min(F.struct("unnamed", "key"))["key"].alias("keeper")
     classes = nodes.groupBy("component").agg(keeper, F.sum("rows").alias("class_size"))
     by_fingerprint = join_lookup(nodes.select("fingerprint", "component"), classes, ["component"])
@@ -122,31 +124,26 @@ def _sketch_texts(texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
     return texts.select("key", signed.alias("signed")).select(node, "key", "signed.*")
 
 
-def _bucket_members(sketches: DataFrame, block_words: int) -> DataFrame:
+def _bucket_members(nodes: DataFrame, block_words: int) -> DataFrame:
     """Store the `bucket`, its number of `blocks`, and the `block` of every node that is not alone.
 
-    Of buckets with the same nodes, one is enough. A bucket's first node joins all its blocks, which
-    mostly connects them at once.
+    A signature's bucket is named by its least node. Near copies share many signatures, and this way
+    they still meet in few buckets. That node joins all blocks, which mostly connects them at once.
     """
-    entries = sketches.select("node", "words", F.explode("signatures").alias("bucket"))
-    buckets = (
-        entries.groupBy("bucket")
-        .agg(
-            F.min("node").alias("first"),
-            F.max("node").alias("last"),
-            F.bit_xor(F.xxhash64("node")).alias("nodes_hash"),
-            F.ceil(F.sum("words") / block_words).alias("blocks"),
-        )
-        .where(F.col("first") < F.col("last"))
-        .groupBy("first", "last", "nodes_hash", "blocks")
-        .agg(F.min("bucket").alias("bucket"))
+    entries = nodes.select("node", "words", F.explode("signatures").alias("signature"))
+    shared = (
+        entries.groupBy("signature")
+        .agg(F.min("node").alias("bucket"), F.count("*").alias("nodes"))
+        .where(F.col("nodes") > 1)
     )
-    buckets = store(buckets.select("bucket", "first", "blocks"), "buckets")
-    blocks = F.when(F.col("node") == F.col("first"), _up_to(F.col("blocks"))).otherwise(
+    found = join_lookup(entries, store(shared, "signatures"), ["signature"])
+    members = store(found.select("bucket", "node", "words").distinct(), "members")
+    blocks = F.ceil(F.sum("words") / block_words).alias("blocks")
+    own_blocks = F.when(F.col("node") == F.col("bucket"), _up_to(F.col("blocks"))).otherwise(
         F.array(F.pmod(F.xxhash64("node"), "blocks"))
     )
-    members = join_lookup(entries, buckets, ["bucket"]).withColumn("block", F.explode(blocks))
-    return store(members.drop("first"), "members")
+    sized = with_group_aggregates(members, ["bucket"], blocks)
+    return store(sized.withColumn("block", F.explode(own_blocks)), "members")
 
 
 def _tiles_across_blocks(members: DataFrame, block_words: int) -> DataFrame:
