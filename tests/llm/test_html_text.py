@@ -47,6 +47,7 @@ LAYOUTS = {
         f"<ul>{LINKS}</ul><article><h1>Title</h1><section><p>{A}</p><blockquote>{B}</blockquote>"
         f"</section><section><h2>Short.</h2></section><ul><li>{C}</ul></article><div>{OTHER}</div>"
     ),
+    "lead": f"<div><div><h1>Title</h1><p>{A}</div><div><p>{B}<p>Short.<p>{C}</div></div>",
     "in a form": f"<form><ul>{LINKS}</ul><div><h1>Title</h1>{STORY}</div><div>{OTHER}</div></form>",
 }
 
@@ -69,6 +70,8 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p>a<![odd[b]]></p></span></div>", "a"),
         ('<div class="x3ad9f has-sidebar"><p>a</p><p class="ad2 top">b</p></div>', "a"),
         (f"<div>{OTHER}</div><div><h1>Title</h1><p>{B}</p></div><div>{OTHER}</div>", f"Title\n{B}"),
+        (f"<div><div><h1>T</h1><p>{OTHER}</p></div><div>{COMMENT * 9}</div></div>", f"T\n{OTHER}"),
+        (f"<div><div>{A}</div><div>b</div></div>", f"{A}\nb"),
         ("plain 1 < 2", "plain 1 < 2"),
         (f"<nav><ul>{LINKS}</ul></nav><footer>{OTHER}</footer>", ""),
         (f"<div><ul>{LINKS}</ul></div>", ""),

@@ -32,8 +32,8 @@ FURNITURE_WORDS = frozenset(
 TEXT_PARTS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 # A list or box in the article is a menu if more than this share of its characters are linked.
 MAX_LINK_SHARE = 0.6
-# A box with the headline is the article if it has this share of the density sum of a wrapper.
-MIN_ARTICLE_SHARE = 1 / 3
+# A box with the headline is the article if it has this share of the greatest density sum.
+MIN_ARTICLE_SHARE = 1 / 4
 
 # Names such as "has-sidebar" describe a layout, and digits inside a word mark a generated name.
 _LAYOUT_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*", re.IGNORECASE)
@@ -74,6 +74,14 @@ def composite_density(node: Node, body: Node) -> float:
     return node.chars / tags * math.log(plainness, math.log(linkiness + math.e))
 
 
+def _is_headline(node: Node) -> bool:
+    return node.tag == "h1" and node.chars > 0 and not node.links
+
+
+def _is_mostly_links(node: Node) -> bool:
+    return node.link_chars > MAX_LINK_SHARE * node.chars
+
+
 class _Page:
     """A page's tree with its densities. Nodes are named by their positions in page order."""
 
@@ -112,9 +120,9 @@ class _Page:
             sibling = self.nodes[number]
             is_alike = (sibling.tag, sibling.names) == (own.tag, own.names)
             is_section = is_alike and (own.tag == "section" or own.names != "")
-            if own.parent and sibling.tag in TEXT_PARTS or is_section:
-                if self.density[number] >= self.threshold:
-                    parts.add(number)
+            is_paragraph = own.parent > 0 and sibling.tag in TEXT_PARTS
+            if (is_section or is_paragraph) and self.density[number] >= self.threshold:
+                parts.add(number)
         if not self.has_headline[core]:
             parts.update(self._headline_before(core))
         return parts
@@ -129,27 +137,52 @@ class _Page:
                 yield node.text
 
     def _densest(self) -> int:
-        best = max(range(len(self.nodes)), key=lambda number: (self.density_sum[number], number))
+        """The element of greatest density sum, or the one that holds it if it is just a paragraph.
+
+        Around a short article, a wrapper or a comment thread can have the greater sum. So the box
+        of the headline is preferred, unless plain running text follows it.
+        """
+        best = self._greatest_sum(range(len(self.nodes)))
+        if box := self._headline_box():
+            near = self._greatest_sum(box)
+            is_rival = self.density_sum[near] >= MIN_ARTICLE_SHARE * self.density_sum[best]
+            if is_rival and not (best >= box.stop and self._is_running_text(best)):
+                best = near
         for number in self._path_to(best):
             if self.nodes[number].tag in TEXT_PARTS and not self.has_headline[number]:
                 return self.nodes[number].parent
-        while self.nodes[best].tag in ("h1", "table", "tbody", "tr"):
+        while self.nodes[best].tag in ("h1", "table", "tbody", "tr") or self._is_paragraph(best):
             best = self.nodes[best].parent
-        return self._narrowed(best)
-
-    def _narrowed(self, best: int) -> int:
-        """Around a short article, other boxes can make a wrapper win. Then follow the headline."""
-        inner = best
-        while self.has_headline[inner]:
-            children = [each for each in self.nodes[inner].children if not self.is_furniture[each]]
-            if any(self.nodes[each].tag in TEXT_PARTS for each in children):
-                is_article = self.density_sum[inner] >= MIN_ARTICLE_SHARE * self.density_sum[best]
-                return inner if is_article and len(children) > 1 else best
-            inner = next((each for each in children if self.has_headline[each]), None)
-            if inner is None:
-                break
         return best
 
+    def _greatest_sum(self, numbers: range) -> int:
+        return max(numbers, key=lambda number: (self.density_sum[number], number))
+
+    def _headline_box(self) -> range:
+        """The nodes of the smallest element that holds the top heading and as much other text."""
+        for number, node in enumerate(self.nodes):
+            if _is_headline(node) and not self.is_furniture[number]:
+                for first in reversed(self._path_to(number)[1:]):
+                    box, last = self.nodes[first], first
+                    if box.chars - 2 * box.link_chars > 2 * node.chars:
+                        while self.nodes[last].children:
+                            last = self.nodes[last].children[-1]
+                        return range(first, last + 1)
+        return range(0)
+
+    def _is_running_text(self, number: int) -> bool:
+        children = [self.nodes[each] for each in self.nodes[number].children]
+        return all(each.tag in TEXT_PARTS and not _is_mostly_links(each) for each in children)
+
+    def _is_paragraph(self, number: int) -> bool:
+        """Whether a box of one line stands among others like it, inside some part of the body."""
+        node = self.nodes[number]
+        if node.parent <= 0 or node.tags - node.links != 1:
+            return False
+        siblings = (self.nodes[each] for each in self.nodes[node.parent].children)
+        looks = [(each.tag, each.names, each.tags - each.links) for each in siblings]
+        return looks.count((node.tag, node.names, 1)) > 1
+
     def _path_to(self, number: int) -> list[int]:
         path = [number]
         while path[-1]:
@@ -171,14 +204,14 @@ class _Page:
     def _is_menu(self, number: int) -> bool:
         node = self.nodes[number]
         is_box = node.tag in ("div", "dl", "ol", "section", "table", "ul") or node.links > 2
-        is_linked = node.link_chars > MAX_LINK_SHARE * node.chars
-        return is_box and is_linked and self.density[number] <= max(self.threshold, node.chars / 2)
+        return is_box and _is_mostly_links(node)
 
     def _headline_before(self, core: int) -> list[int]:
-        """The last top heading before the core, among those in the same part of the body."""
+        """The last top heading before the core in its part of the body, with the lead after it."""
         first = self.path[1] if len(self.path) > 2 else 1
         for number in range(core - 1, first - 1, -1):
             node = self.nodes[number]
-            if node.tag == "h1" and not node.links and (len(self.path) > 2 or node.parent == 0):
-                return [number]
+            if _is_headline(node) and (len(self.path) > 2 or node.parent == 0):
+                lead = (each for each in self.nodes[node.parent].children if number < each < core)
+                return [number, *(each for each in lead if self.nodes[each].tag in TEXT_PARTS)]
         return []
