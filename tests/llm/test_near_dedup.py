@@ -76,7 +76,7 @@ def test_signatures_depend_on_the_order_of_the_text():
     assert (original == near).mean() > 0.7 and (original == reordered).mean() < 0.15
 
 
-@pytest.mark.parametrize("block_words", [1 << 20, 2_500])
+@pytest.mark.parametrize("block_words", [1 << 20, 10_000])
 def test_classes_equal_those_of_all_pairs(spark, block_words):
     chain = [prose(2, 100)]
     for step in range(8):

@@ -57,9 +57,11 @@ def link_similar(
     Sequences of one class are known to be connected, and those on the same non-zero side are
     compared elsewhere. Pairs are neither listed nor aligned if a lower bound rules them out: every
     occurrence-labelled shingle flips one bit of a bitmap, and one edit changes two bits at most.
+    The few pairs that pass are then held to the exact number of shingles that they share.
     """
     lengths = np.array([len(sequence) for sequence in sequences])
-    bitmaps = _parity_bitmaps(sequences, 64 * (int(lengths.mean()) // 8 + 1))
+    labelled = [np.sort(label_occurrences(sequence)) for sequence in sequences]
+    bitmaps = _parity_bitmaps(labelled, 64 * (int(lengths.mean()) // 8 + 1))
     classes = classes.copy()
     for one in range(1, len(sequences)):
         meets = (sides[:one] != sides[one]) | (sides[one] == 0)
@@ -71,6 +73,9 @@ def link_similar(
         hopeful = hopeful[(-spare[hopeful]).argsort()]
         while len(hopeful):
             other, limit, hopeful = others[hopeful[0]], int(limits[hopeful[0]]), hopeful[1:]
+            shared = np.intersect1d(labelled[one], labelled[other], assume_unique=True)
+            if max(lengths[one], lengths[other]) - len(shared) > limit:
+                continue
             if edit_distance(sequences[one], sequences[other], limit) is not None:
                 yield one, other
                 classes[classes == classes[one]] = classes[other]
@@ -91,9 +96,9 @@ def _slide(left: np.ndarray, right: np.ndarray, reached: np.ndarray, diagonals:
         sliding = sliding[matched == step]
 
 
-def _parity_bitmaps(sequences: list[np.ndarray], bits: int) -> np.ndarray:
-    def bitmap(sequence: np.ndarray) -> np.ndarray:
-        places = (label_occurrences(sequence) % np.uint64(bits)).view(np.int64)
+def _parity_bitmaps(labelled: list[np.ndarray], bits: int) -> np.ndarray:
+    def bitmap(hashes: np.ndarray) -> np.ndarray:
+        places = (hashes % np.uint64(bits)).view(np.int64)
         return np.packbits(np.bincount(places, minlength=bits) & 1).view(np.uint64)
 
-    return np.stack([bitmap(sequence) for sequence in sequences])
+    return np.stack([bitmap(hashes) for hashes in labelled])

@@ -28,7 +28,7 @@ from tollgate.operators.components import connected_components
 from tollgate.operators.skew import join_lookup, with_group_aggregates
 
 # In a block, every text counts as this many words more, which also bounds the number of texts.
-ROW_WORDS = 512
+ROW_WORDS = 2_048
 
 
 def find_near_copies(
