@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.llm.arrays import cut_bytes, flat_bytes, occurrence_numbers, scramble, window_hashes
+from tollgate.llm.arrays import cut_bytes, occurrence_numbers, scramble, window_hashes
 from tollgate.llm.examples import labelled_examples
 from tollgate.llm.frames import map_texts
 from tollgate.llm.words import split_words, stable_hashes
@@ -78,15 +78,18 @@ def fit_quality(
         .withColumn("terms", map_texts(encode, "binary"))
         .select(F.xxhash64("text").alias("key"), "label", "terms")
         .toArrow()
-        .sort_by([("key", "ascending"), ("label", "ascending")])
     )
     if not examples.num_rows:
         return QualityModel(np.zeros((TERMS, 1)), np.zeros((0, 1)), np.zeros(0))
-    terms = flat_bytes(examples["terms"])[0].view(np.float16).reshape(-1, TERMS).astype(np.float32)
-    rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)), dtype=np.float32)
-    projection = rarity[:, None] * _leading_directions(_unit_rows(terms * rarity), dimensions)
-    vectors = _unit_rows((terms @ projection).astype(np.float64))
-    return QualityModel(projection.astype(np.float64), vectors, examples["label"].to_numpy())
+    order = np.lexsort([examples["label"], examples["key"]])
+    terms = np.empty((len(order), TERMS), dtype=np.float32)
+    for row, example in zip(terms, order):
+        row[:] = np.frombuffer(examples["terms"][example].as_buffer(), np.float16)
+    rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
+    terms *= rarity
+    directions = _leading_directions(_unit_rows(terms), dimensions)
+    vectors = _unit_rows((terms @ directions).astype(np.float64))
+    return QualityModel(rarity[:, None] * directions, vectors, examples["label"].to_numpy()[order])
 
 
 def score_quality(
@@ -151,5 +154,6 @@ def _leading_directions(matrix: np.ndarray, count: int) -> np.ndarray:
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Scale the rows to length 1 in place. Those with next to no length become 0."""
     norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
-    return matrix / np.where(norms > 1e-4, norms, np.inf)
+    return np.divide(matrix, np.where(norms > 1e-4, norms, np.inf), out=matrix)
