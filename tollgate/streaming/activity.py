@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from tollgate.feeds.incidents import ID, ISSUE, PUBLISHED, refine_reports
 from tollgate.functions.parsing import parse_time
 from tollgate.functions.periods import DAY, HOUR, MICROS, micros_between, slot_number
-from tollgate.functions.text import is_blank
 from tollgate.operators.skew import join_lookup
 from tollgate.session import materialize
 from tollgate.streaming.derived import DerivedTableJob
