@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.llm.arrays import slices_of_size
@@ -14,6 +14,7 @@ from tollgate.session import default_settings, materialize
 CHUNK_BYTES = 6 << 20
 ROW_BYTES = 2 << 10
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STORE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Once a table is written, the shuffle files that led to it are never read again.
@@ -21,6 +22,16 @@ _STORE_SETTINGS = {
 }
 
 
+def limit_batches(spark: SparkSession) -> SparkSession:
+    """Have Spark send texts to Python about a chunk at a time, unless the session says otherwise.
+
+    No result depends on this. It saves each executor the buffers of much larger batches.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES // 2)
+    return spark
+
+
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write an intermediate table to the shared folder, where it outlives lost executors."""
     with default_settings(df.sparkSession, _STORE_SETTINGS):
@@ -50,7 +61,10 @@ def map_texts(
 
 def chunks_of(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch between texts, so that working memory does not depend on the batch size."""
-    return slices_of_size(pc.binary_length(texts).to_numpy() + ROW_BYTES, CHUNK_BYTES)
+    for chunk in slices_of_size(pc.binary_length(texts).to_numpy() + ROW_BYTES, CHUNK_BYTES):
+        yield chunk
+        # Workers are reused, and Arrow would keep what one stage has freed through all later ones.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_row() -> Column:

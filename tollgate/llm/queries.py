@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tollgate.llm import mixing
 from tollgate.llm.exact_dedup import mark_copies
 from tollgate.llm.examples import in_fold
+from tollgate.llm.frames import limit_batches
 from tollgate.llm.html_text import extract_main_text
 from tollgate.llm.near_dedup import find_near_copies
 from tollgate.llm.neighbours import build_index, search_index
@@ -32,24 +33,24 @@ QUERY_EVERY, NEIGHBOURS = 20, 20
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens."""
     vocabulary = read_vocabulary(_tokenizer_path(COUNTING_VOCABULARY))
-    counted = count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+    counted = count_tokens(_read(spark, data_dir, "documents"), vocabulary)
     return counted.select("doc_id", "n_tokens")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and verdict, and whether its label was held out."""
-    scored = score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    scored = score_quality(_read(spark, data_dir, "documents"), quality_model(spark, data_dir))
     return _verdicts(scored, in_fold(*QUALITY_FOLD), QUALITY_THRESHOLD)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
-    return lay_out_sequences(read_table(spark, data_dir, "documents"))
+    return lay_out_sequences(_read(spark, data_dir, "documents"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses to passages of 100 bytes that occur earlier in the corpus."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+    return remove_repeats(_read(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -61,45 +62,45 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document."""
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    copies = plan_mix(read_table(spark, data_dir, "documents"))
+    copies = plan_mix(_read(spark, data_dir, "documents"))
     return copies.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's main text."""
-    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    texts = extract_main_text(_read(spark, data_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those with the same text."""
-    marked = mark_copies(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    marked = mark_copies(_read(spark, data_dir, "documents").select("doc_id", "text"))
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest of all embeddings to each one whose id is divisible by 20."""
-    embeddings = read_table(spark, data_dir, "embeddings")
+    embeddings = _read(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
     return search_index(build_index(embeddings), queries, NEIGHBOURS)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score and verdict, and whether its label was held out."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*TOXICITY_FOLD)
+    docs, held_out = _read(spark, data_dir, "documents"), in_fold(*TOXICITY_FOLD)
     model = fit_toxicity(docs, _training_labels(spark, data_dir, "toxic", held_out))
     return _verdicts(score_toxicity(docs, model), held_out, TOXICITY_THRESHOLD)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates."""
-    return find_near_copies(read_table(spark, data_dir, "documents"))
+    return find_near_copies(_read(spark, data_dir, "documents"))
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The quality model of a folder's labelled documents, without the held-out fold."""
     labels = _training_labels(spark, data_dir, "quality", in_fold(*QUALITY_FOLD))
-    return fit_quality(read_table(spark, data_dir, "documents"), labels)
+    return fit_quality(_read(spark, data_dir, "documents"), labels)
 
 
 def plan_mix(docs: DataFrame) -> DataFrame:
@@ -116,12 +117,16 @@ def lay_out_sequences(docs: DataFrame) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(limit_batches(spark), data_dir, name)
+
+
 def _tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
-    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    labels = _read(spark, data_dir, "labels").where(~held_out)
     return labels.select("doc_id", F.col(name).alias("label"))
 
 
