@@ -51,7 +51,7 @@ def test_a_tree_brings_every_source_within_half_a_document(spark, many_tasks):
     assert drawn == again and len(drawn) == len(rows)
     assert drawn != rows_of(mixing.draw_copies(sizes, targets, seed=1, node_documents=8))
     taken = defaultdict(int)
-    for _, source, size, source_size, target, copies in drawn:
+    for _, source, _, size, _, source_size, target, copies in drawn:
         assert abs(copies - target / source_size) < 1
         taken[source, target] += size * copies
     assert all(abs(words - target) <= 20 for (_, target), words in taken.items())
@@ -61,13 +61,12 @@ def test_odd_rows_are_measured_and_repeated(spark):
     rows = [(doc_id, text, None) for doc_id, text in ODD_ROWS] + [(1, prose(1, 500), "a")]
     docs = with_clashing_columns(frame(spark, rows, SCHEMA))
     plan = plan_mix(docs)
-    sizes = defaultdict(int)
-    for doc_id, text, _ in rows:
-        sizes[doc_id] += len(re.findall(r"[^\x20\x09-\x0D]+", text or ""))
-    assert dict(rows_of(plan, "doc_id", "size")) == sizes
+    sizes = [(row[0], len(re.findall(r"[^\x20\x09-\x0D]+", row[1] or ""))) for row in rows]
+    measured = rows_of(plan, "doc_id", "size", "rows")
+    assert Counter(row[:2] for row in measured for _ in range(row[2])) == Counter(sizes)
 
     mixed = mixing.repeat_documents(docs, plan)
-    expected = [row for row in rows[:-1] if sizes[row[0]]] * 2 + rows[-1:]
+    expected = [row for row, (_, size) in zip(rows[:-1], sizes) if size] * 2 + rows[-1:]
     assert mixed.columns == docs.columns
     assert Counter(rows_of(mixed, "doc_id", "text", "source")) == Counter(expected)
 

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, edited, with_clashing_columns
@@ -57,3 +58,16 @@ def test_odd_rows_and_an_empty_table(spark, data_root, rows):
     texts = rows_of(results["near_dedup"], "text")
     assert len(texts) == len(set(texts))
     assert ids_of(results["packing"].where("piece = 0")) == ids_of(results["mixing"])
+
+
+def test_stages_give_the_same_rows_when_tasks_are_lost(spark, data_root):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("broken on purpose")
+
+    folder = str(data_root / "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    shaky = docs.mapInArrow(lose_first_attempt, docs.schema)
+    for _, stage in corpus_pipeline.STAGES:
+        assert rows_of(stage(spark, shaky, folder)) == rows_of(stage(spark, docs, folder))

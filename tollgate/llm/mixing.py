@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.llm.frames import map_texts, row_with, store, whole_row
+from tollgate.llm.frames import map_texts, row_with, store, text_bytes, whole_row
 from tollgate.llm.words import count_words
 from tollgate.operators.ordered import running_total
 from tollgate.operators.skew import join_lookup
@@ -25,24 +25,27 @@ from tollgate.operators.skew import join_lookup
 # Chances this close to 0 or 1 are rounding errors.
 TOLERANCE = 1e-12
 
+_KEY = ("doc_id", "source", "text_hash")
+
 
 def measure_documents(docs: DataFrame) -> DataFrame:
     """Store each document's `doc_id`, `source` and `size` in words, which is 0 for a null text.
 
-    Rows that share both id and source are one document here, so they are always taken together.
+    Rows with the same id, source and `text_hash` cannot be told apart later. They are counted in
+    `rows`, and are all taken equally often.
     """
 
     def count(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (pa.array(count_words(texts)) for texts in chunks)
 
-    sized = docs.select("doc_id", "source", map_texts(count, "bigint").alias("size"))
-    return store(sized.groupBy("doc_id", "source").agg(F.sum("size").alias("size")), "sizes")
+    sized = docs.select("doc_id", "source", _text_hash(), map_texts(count, "bigint").alias("size"))
+    return store(sized.groupBy(*sized.columns).agg(F.count("*").alias("rows")), "sizes")
 
 
 def measure_sources(sizes: DataFrame) -> DataFrame:
     """Give every `source` its `source_size` and its `documents`. Null is a source of its own."""
-    totals = F.sum("size").alias("source_size"), F.count("*").alias("documents")
-    return sizes.groupBy("source").agg(*totals)
+    words = F.sum(F.col("size") * F.col("rows")).alias("source_size")
+    return sizes.groupBy("source").agg(words, F.count("*").alias("documents"))
 
 
 def weigh_in_turn(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
@@ -78,7 +81,7 @@ def set_targets(sources: DataFrame, share: float, max_repeats: float) -> DataFra
 def draw_copies(
     sizes: DataFrame, targets: DataFrame, seed: int = 0, node_documents: int = 1_024
 ) -> DataFrame:
-    """Return `doc_id`, `source`, `size`, `source_size`, `target` and `copies` of every document.
+    """Add `source_size`, `target` and `copies` to every measured document.
 
     `copies` is the source's target over its size, rounded up or down; a document without words is
     not taken. The last undecided document of a source is rounded to the nearer side. The result
@@ -89,13 +92,11 @@ def draw_copies(
     expected = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     leaves = F.ceil(F.col("documents") / node_documents)
     undecided = join_lookup(sizes, targets, ["source"]).select(
-        "doc_id",
-        "source",
-        "size",
+        *sizes.columns,
         "source_size",
         "target",
         expected.alias("copies"),
-        F.pmod(F.xxhash64(F.lit(seed), "doc_id"), leaves).alias("node"),
+        F.pmod(F.xxhash64(F.lit(seed), *_KEY), leaves).alias("node"),
     )
     nodes, decided = targets.agg(F.max(leaves)).first()[0] or 1, []
     is_whole = F.col("copies") == F.floor("copies")
@@ -110,8 +111,10 @@ def draw_copies(
 
 def repeat_documents(docs: DataFrame, copies: DataFrame) -> DataFrame:
     """Return every row of `docs` as often as `draw_copies` decided."""
-    taken = copies.where(F.col("copies") > 0).select(_document_key(), "copies")
-    joined = docs.select(whole_row(), _document_key()).join(taken, "key")
+    # Unlike plain columns, structs are equal also where they hold nulls.
+    taken = copies.where(F.col("copies") > 0).select(F.struct(*_KEY).alias("key"), "copies")
+    key = F.struct("doc_id", "source", _text_hash()).alias("key")
+    joined = docs.select(whole_row(), key).join(taken, "key")
     return row_with(joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
@@ -142,15 +145,14 @@ def _duel_in_nodes(documents: DataFrame, seed: int, level: int) -> DataFrame:
         # Large documents go first: they take the most duels, and are the worst to be left over.
         node = node.sort_by([("size", "descending"), ("draw", "ascending")])
         chances, whole = np.modf(node["copies"].to_numpy())
-        sizes, draws = node["size"].to_pylist(), node["draw"].to_pylist()
+        sizes, draws = np.multiply(node["size"], node["rows"]).tolist(), node["draw"].to_pylist()
         copies = pa.array(whole + pivotal_rounding(chances.tolist(), sizes, draws))
         return node.drop_columns(["draw", "copies"]).append_column("copies", copies)
 
-    draw = F.xxhash64(F.lit(seed), F.lit(level), "source", "doc_id") / 2.0**64 + 0.5
+    draw = F.xxhash64(F.lit(seed), F.lit(level), *_KEY) / 2.0**64 + 0.5
     schema = documents.schema.toNullable()
     return documents.withColumn("draw", draw).groupBy("source", "node").applyInArrow(duel, schema)
 
 
-def _document_key() -> Column:
-    """Unlike plain columns, structs are equal also where they hold nulls."""
-    return F.struct("doc_id", "source").alias("key")
+def _text_hash() -> Column:
+    return F.xxhash64(text_bytes()).alias("text_hash")

@@ -63,7 +63,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document."""
     taken = (F.col("size") * F.col("copies")).alias("taken")
     copies = plan_mix(_read(spark, data_dir, "documents"))
-    return copies.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    each_row = copies.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+    return each_row.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
