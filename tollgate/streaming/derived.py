@@ -4,6 +4,7 @@ from abc import abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tollgate.operators.skew import join_lookup
@@ -21,8 +22,15 @@ class FactLog:
         self.schema = f"{schema}, period bigint, batch bigint"
 
     def add(self, facts: DataFrame, batch_id: int) -> None:
-        """Log a micro-batch's facts. A replay of the batch overwrites them."""
-        write_batch(facts.hint("rebalance", "period"), self.folder, batch_id, "period")
+        """Log a micro-batch's facts. A replay of the batch overwrites them.
+
+        A busy period is cut into files of a good size. Late facts make many tiny files, and those
+        are dealt over all cores instead of being left to one task.
+        """
+        cores = facts.sparkSession.sparkContext.defaultParallelism
+        files = facts.hint("rebalance", "period").withColumn("part", F.spark_partition_id())
+        dealt = files.repartition(cores, "period", "part").drop("part")
+        write_batch(dealt, self.folder, batch_id, "period")
 
     def facts_of(self, wanted: DataFrame) -> DataFrame:
         """The facts that equal a row of `wanted` in its columns, of which `period` is one.
