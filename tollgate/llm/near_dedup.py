@@ -194,7 +194,8 @@ def _link_in_tiles(members: DataFrame, sketch: OrderMinHash, similarity: float)
         if links:
             yield pa.RecordBatch.from_pylist(links)
 
-    tiles = members.select("tile", "side", "component", "codes").repartition("tile")
+    # Tiles differ widely in size. Ranges even that out, where a hash could pile up large ones.
+    tiles = members.select("tile", "side", "component", "codes").repartitionByRange("tile")
     return tiles.sortWithinPartitions("tile").mapInArrow(link, "a bigint, b bigint")
 
 
