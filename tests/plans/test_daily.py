@@ -130,6 +130,9 @@ def test_every_run_refreshes_the_same_two_reports(spark, job):
     job.run(DAY_TWO, Records(raw_frame(spark, report("a"), report("b"))))
     assert rows_of(spark.table(quality), "success") == [(True,), (True,)]
 
+    spark.sql(f"DROP TABLE {totals}")
+    job.reports.refresh(spark, job.table)
+
     job.reports = replace(job.reports, summarise=lambda rows: failing(rows.groupBy().count()))
     with pytest.raises(Exception, match="broken on purpose"):
         job.run(DAY_TWO, Records(raw_frame(spark, report("c"))))

@@ -31,5 +31,6 @@ class PublishedReports:
         root = table.root
         refresh_table(quality_report(read_history(spark, root)), self.quality, root)
         made_from = " ".join([table.name, *(write.folder for write in table.files.writes())])
-        if stored_versions(spark, self.totals, root).last_tag() != made_from:
+        is_current = stored_versions(spark, self.totals, root).last_tag() == made_from
+        if not (is_current and spark.catalog.tableExists(self.totals)):
             refresh_table(self.summarise(table.read()), self.totals, root, tag=made_from)
