@@ -1,4 +1,5 @@
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 from itertools import combinations
 from unittest.mock import Mock
 
@@ -7,13 +8,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, edited, id_order, prose, with_clashing_columns
-from tests.support import connected_sets, rows_of
-from tollgate.llm import alignment
+from tests.support import connected_sets, frame, rows_of
+from tollgate.llm import alignment, near_dedup
 from tollgate.llm.alignment import edit_distance, link_similar
 from tollgate.llm.near_dedup import drop_near_copies, find_near_copies
 from tollgate.llm.order_minhash import OrderMinHash, word_codes
+from tollgate.llm.rare_shingles import rarest_shingles
 
 SYMBOLS = st.lists(st.integers(0, 2), max_size=25)
 
@@ -43,6 +46,10 @@ def plain_classes(rows):
         yield from ((doc_id, ids[0], len(ids)) for doc_id in ids)
 
 
+def with_one_signature(sketch_texts):
+    return lambda *given: sketch_texts(*given).withColumn("signatures", F.array(F.lit(0)))
+
+
 @settings(max_examples=500)
 @given(SYMBOLS, SYMBOLS, st.integers(0, 30))
 def test_the_banded_distance_equals_the_full_one(left, right, limit):
@@ -90,6 +97,30 @@ def test_classes_equal_those_of_all_pairs(spark, block_words):
     assert Counter(rows_of(found.drop("kept"))) == Counter(plain_classes(rows))
 
 
+def test_similar_texts_always_share_one_of_their_rarest_shingles(spark):
+    rng = random.Random(0)
+    lists = [rng.choices("abc", k=rng.randint(1, 11)) for _ in range(400)]
+    codes = word_codes(pa.array(map(" ".join, lists))).to_pylist()
+    texts = frame(spark, enumerate(codes), "node bigint, codes binary")
+    rarest = defaultdict(set)
+    for node, shingle in rows_of(rarest_shingles(texts, OrderMinHash(shingle_words=1), 0.8)):
+        rarest[node].add(shingle)
+    similar = [(a, b) for a, b in combinations(range(400), 2) if is_similar(lists[a], lists[b])]
+    assert len(similar) > 300 and all(rarest[a] & rarest[b] for a, b in similar)
+
+
+def test_a_common_passage_pairs_no_blocks_and_hides_no_copy(spark, monkeypatch):
+    link = Mock(wraps=near_dedup._link_in_tiles)
+    monkeypatch.setattr(near_dedup, "_link_in_tiles", link)
+    # With all texts in one bucket, only the regrouping can bring the copies together.
+    monkeypatch.setattr(near_dedup, "_sketch_texts", with_one_signature(near_dedup._sketch_texts))
+    texts = [f"{prose(1, 70)} {prose(100 + n, 30)}" for n in range(1_000)]
+    texts += [edited(text, 2, n) for n, text in enumerate(texts[:50])]
+    found = find_near_copies(documents(spark, enumerate(texts)), block_words=40_000)
+    assert rows_of(found, "doc_id", "class_id") == [(n, n % 1_000) for n in range(len(texts))]
+    assert link.call_count == 2 and link.call_args.args[0].count() < len(texts) / 2
+
+
 def test_very_long_texts_are_compared_whole(spark):
     long = prose(1, 60_000)
     rows = [(1, long), (2, edited(long, 200, 0)), (3, f"{prose(1, 40_000)} {prose(2, 20_000)}")]

@@ -9,6 +9,8 @@ Two texts are linked if the edit similarity of their shingle sequences reaches a
    connect all that is similar there, and returns those links. No candidate pair becomes a row.
 4. In a bucket of several blocks, the nodes still outside its main class then meet the other blocks.
    So no link is lost, while a large group of near copies costs about one alignment per member.
+5. A common passage crowds a bucket with such outsiders. Its members are then first regrouped by
+   their rarest shingles, which parts texts that share little else and keeps every similar pair.
 """
 
 from collections.abc import Iterator
@@ -24,11 +26,14 @@ from xxhash import xxh3_128_digest
 from tollgate.llm.alignment import link_similar
 from tollgate.llm.frames import map_texts, row_with, store, text_bytes, whole_row
 from tollgate.llm.order_minhash import OrderMinHash, word_codes
+from tollgate.llm.rare_shingles import rarest_shingles
 from tollgate.operators.components import connected_components
 from tollgate.operators.skew import join_lookup, with_group_aggregates
 
 # In a block, every text counts as this many words more, which also bounds the number of texts.
 ROW_WORDS = 2_048
+# Beyond this many blocks of outsiders, regrouping a bucket costs less than pairing its blocks.
+CROWDED_BLOCKS = 8
 
 
 def find_near_copies(
@@ -85,7 +90,9 @@ def _classify(
     labels = connected_components(links_in(members.withColumns(blocks)))
     divided = members.where(F.col("blocks") > 1)
     if not divided.isEmpty():
-        across = links_in(_tiles_across_blocks(_with_component(divided, labels), block_words))
+        divided = divided.select("bucket", "node", "words").distinct()
+        divided = store(_with_component(divided, labels), "members")
+        across = links_in(_unsettled_tiles(divided, words, sketch, similarity, block_words))
         labels = labels if across.isEmpty() else connected_components(labels.union(across))
 
     nodes = store(_with_component(nodes.drop("signatures"), labels), "nodes")
@@ -127,17 +134,10 @@ def _sketch_texts(texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
 def _bucket_members(nodes: DataFrame, block_words: int) -> DataFrame:
     """Store the `bucket`, its number of `blocks`, and the `block` of every node that is not alone.
 
-    A signature's bucket is named by its least node. Near copies share many signatures, and this way
-    they still meet in few buckets. That node joins all blocks, which mostly connects them at once.
+    The node that names a bucket joins all its blocks, which mostly connects them at once.
     """
     entries = nodes.select("node", "words", F.explode("signatures").alias("signature"))
-    shared = (
-        entries.groupBy("signature")
-        .agg(F.min("node").alias("bucket"), F.count("*").alias("nodes"))
-        .where(F.col("nodes") > 1)
-    )
-    found = join_lookup(entries, store(shared, "signatures"), ["signature"])
-    members = store(found.select("bucket", "node", "words").distinct(), "members")
+    members = _buckets_by(entries, "signature", F.count("*") > 1)
     blocks = F.ceil(F.sum("words") / block_words).alias("blocks")
     own_blocks = F.when(F.col("node") == F.col("bucket"), _up_to(F.col("blocks"))).otherwise(
         F.array(F.pmod(F.xxhash64("node"), "blocks"))
@@ -146,13 +146,36 @@ def _bucket_members(nodes: DataFrame, block_words: int) -> DataFrame:
     return store(sized.withColumn("block", F.explode(own_blocks)), "members")
 
 
-def _tiles_across_blocks(members: DataFrame, block_words: int) -> DataFrame:
-    """Pair each block of a bucket's outsiders with every other block of the bucket.
+def _buckets_by(entries: DataFrame, key: str, is_wanted: Column) -> DataFrame:
+    """Store the entries of the keys for which an aggregate holds, with a `bucket` for the key.
 
-    Outsiders are the nodes beyond the bucket's largest component. They are dealt to the first
-    blocks, and that component to the rest, so blocks that are already connected never meet.
+    A bucket is named by its key's least node. Near copies share many keys, and this way they still
+    meet in few buckets.
     """
-    members = store(members.select("bucket", "node", "words", "component").distinct(), "members")
+    keys = entries.groupBy(key).agg(F.min("node").alias("bucket"), is_wanted.alias("wanted"))
+    found = join_lookup(entries, store(keys.where("wanted").drop("wanted"), "keys"), [key])
+    return store(found.drop(key).distinct(), "members")
+
+
+def _unsettled_tiles(
+    members: DataFrame, words: DataFrame, sketch: OrderMinHash, similarity: float, block_words: int
+) -> DataFrame:
+    """Tiles in which any two similar members of a bucket meet, unless they are connected."""
+    buckets = _buckets_with_outsiders(members, block_words)
+    crowded = buckets.where(F.col("outer") > CROWDED_BLOCKS).select("bucket")
+    if not crowded.isEmpty():
+        nodes = join_lookup(members, crowded, ["bucket"], "semi").drop("bucket").distinct()
+        texts = store(words.join(nodes, "node", "semi"), "words")
+        entries = store(rarest_shingles(texts, sketch, similarity).join(nodes, "node"), "rarest")
+        regrouped = _buckets_by(entries, "shingle", F.min("component") < F.max("component"))
+        others = join_lookup(members, crowded, ["bucket"], "anti")
+        members = store(others.unionByName(regrouped).distinct(), "members")
+        buckets = _buckets_with_outsiders(members, block_words)
+    return _tiles_across_blocks(members, buckets)
+
+
+def _buckets_with_outsiders(members: DataFrame, block_words: int) -> DataFrame:
+    """Store each bucket's `main` component, its `inner` blocks, and the others' `outer` ones."""
     buckets = (
         members.groupBy("bucket", "component")
         .agg(F.sum("words").alias("words"))
@@ -163,7 +186,15 @@ def _tiles_across_blocks(members: DataFrame, block_words: int) -> DataFrame:
             F.ceil((F.sum("words") - F.max("words")) / block_words).alias("outer"),
         )
     )
-    buckets = store(buckets.where(F.col("outer") > 0), "buckets")
+    return store(buckets.where(F.col("outer") > 0), "buckets")
+
+
+def _tiles_across_blocks(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Pair each block of a bucket's outsiders with every other block of the bucket.
+
+    Outsiders are the nodes beyond the bucket's largest component. They are dealt to the first
+    blocks, and that component to the rest, so blocks that are already connected never meet.
+    """
     is_inner, outer = F.col("component") == F.col("main"), F.col("outer")
     scatter = F.xxhash64("node")
     own = F.when(is_inner, outer + F.pmod(scatter, "inner")).otherwise(F.pmod(scatter, outer))
