@@ -45,6 +45,14 @@ def test_recall_against_brute_force(spark, kind):
     assert recall_of(rows_of(search_index(index, asked, 20, block_rows=60)), vectors, 20) >= 0.97
 
 
+def test_the_beam_widens_for_vectors_that_are_hard_to_search(spark):
+    vectors = np.random.default_rng(0).standard_normal((2_000, 256)).astype(np.float32)
+    embeddings = frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    index, asked = build_index(embeddings, degree=8), embeddings.where("vec_id % 20 = 0")
+    assert recall_of(rows_of(search_index(index, asked, 20, min_recall=0)), vectors, 20) < 0.85
+    assert recall_of(rows_of(search_index(index, asked, 20)), vectors, 20) >= 0.93
+
+
 def test_recall_on_sample_data_is_as_measured(spark, data_root):
     folder = str(data_root / "sf0.1")
     embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")

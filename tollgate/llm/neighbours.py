@@ -2,9 +2,12 @@
 
 Vectors are dealt by id to shards of bounded size, and every shard builds a robust-pruned graph.
 The index is a table with one row per node, so it can be written once and searched many times.
-Blocks of queries visit each shard with a beam search, and the shards' best rows are merged.
+Blocks of queries visit each shard with a beam search, and the shards' best rows are merged. How wide
+a beam has to be depends on the vectors, so each shard first measures its recall on a few queries.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,7 +21,9 @@ from tollgate.llm.pruned_graph import BATCH, Graph, build_graph, scaled
 from tollgate.operators.ordered import top_per_group
 from tollgate.operators.skew import join_lookup
 
-BEAM = 128
+BEAM, MIN_RECALL = 128, 0.95
+# A shard compares its search with brute force on this many queries of a block.
+TRIAL_QUERIES = 64
 INDEX_SCHEMA = (
     "dimensions int, shard int, node int, vec_ids array<bigint>, vector array<double>,"
     " edges array<int>, is_entry boolean"
@@ -66,22 +71,29 @@ def build_index(
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int, width: int | None = BEAM, block_rows: int = 8_192
+    index: DataFrame,
+    queries: DataFrame,
+    k: int,
+    width: int | None = BEAM,
+    block_rows: int = 8_192,
+    min_recall: float = MIN_RECALL,
 ) -> DataFrame:
     """Return `query_id`, `rank`, `vec_id` and `score` of the `k` best rows found for each query.
 
     `queries` has `vec_id` and `embedding`. Unusable ones get no rows, and none finds its own id.
-    `score` is the exact inner product in double precision, and ties go to the smaller id. A wider
-    beam finds more of the true neighbours; with `width=None` every node is compared instead.
+    `score` is the exact inner product in double precision, and ties go to the smaller id. A beam
+    starts at `width` and doubles until its trial queries find the share `min_recall` of their true
+    neighbours in the shard. With `width=None` every node is compared instead.
     """
 
     def search_shard(nodes: pa.Table, block: pa.Table) -> pa.Table:
         if not (nodes.num_rows and block.num_rows):
             return _HITS.empty_table()
-        shard = _Shard(nodes)
-        step = BATCH if width else 8
+        shard, block = _Shard(nodes), block.sort_by("vec_id")
+        beam = width and shard.sufficient_width(block, k, width, min_recall)
+        step = BATCH if beam else 8
         parts = (block.slice(start, step) for start in range(0, block.num_rows, step))
-        return pa.concat_tables(shard.best_rows(part, k, width) for part in parts)
+        return pa.concat_tables(shard.best_rows(part, k, beam) for part in parts)
 
     blocks = _deal(_usable(queries), block_rows, "block")
     tile = ["dimensions", "shard", "block"]
@@ -92,9 +104,12 @@ def search_index(
     return ranked.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
 
 
-def measure_recall(index: DataFrame, queries: DataFrame, k: int, width: int = BEAM) -> float:
-    """The share of the true `k` nearest that a beam of this width finds, or 1 if there are none."""
-    found = search_index(index, queries, k, width).withColumnRenamed("rank", "hit")
+def measure_recall(
+    index: DataFrame, queries: DataFrame, k: int, width: int = BEAM, min_recall: float = MIN_RECALL
+) -> float:
+    """The share of the true `k` nearest that `search_index` finds, or 1 if there are none."""
+    found = search_index(index, queries, k, width, min_recall=min_recall)
+    found = found.withColumnRenamed("rank", "hit")
     compared = search_index(index, queries, k, None).join(found, ["query_id", "vec_id"], "left")
     hits, wanted = compared.agg(F.count("hit"), F.count("*")).first()
     return hits / wanted if wanted else 1.0
@@ -113,13 +128,26 @@ class _Shard:
         edges[expand(degrees)] = pc.list_flatten(nodes["edges"]).to_numpy()
         self.graph = Graph(scaled(self.vectors), edges, np.flatnonzero(nodes["is_entry"]))
 
+    def sufficient_width(self, queries: pa.Table, k: int, width: int, min_recall: float) -> int:
+        """Double a beam until an even sample of the queries reaches a recall, or it holds all."""
+        trial = scaled(_matrix(queries)[:: math.ceil(len(queries) / TRIAL_QUERIES)], axis=1)
+        products = trial @ self.graph.points.T
+        wanted, width = min(k + 1, len(self.vectors)), max(width, 2 * k)
+        is_true = products >= np.partition(products, -wanted)[:, -wanted, None]
+        while width < len(self.vectors):
+            found = self.graph.search(trial, width)[0][:, :wanted]
+            if np.take_along_axis(is_true, found, axis=1).mean() >= min_recall:
+                break
+            width *= 2
+        return width
+
     def best_rows(self, queries: pa.Table, k: int, width: int | None) -> pa.Table:
         """Search the graph, score its proposals exactly, and keep each query's `k` best rows."""
         vectors, query_ids = _matrix(queries), queries["vec_id"].to_numpy()
         if width is None:
             nodes = np.tile(np.arange(len(self.vectors)), (len(vectors), 1))
         else:
-            nodes = self.graph.search(scaled(vectors, axis=1), max(width, 2 * k))[0]
+            nodes = self.graph.search(scaled(vectors, axis=1), width)[0]
         query, node = np.nonzero(nodes >= 0)[0], nodes[nodes >= 0]
         # Adding the products in order gives equal vectors equal scores in every shard.
         scores = np.zeros(len(node))
