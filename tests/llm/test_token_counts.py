@@ -1,3 +1,5 @@
+import random
+
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -6,7 +8,7 @@ from tokenizers.models import Unigram
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, tokenizer_file, with_clashing_columns
 from tests.support import plan_of, rows_of
-from tollgate.llm import queries
+from tollgate.llm import queries, token_counts
 from tollgate.llm.token_counts import (
     SPACE_SIGN,
     TokenCounter,
@@ -44,6 +46,17 @@ def test_the_best_score_wins_over_the_longest_piece():
     assert TokenCounter(Vocabulary(scores, byte_fallback=False)).count(texts).tolist() == [3, 3, 0]
 
 
+@pytest.mark.parametrize("byte_fallback", [True, False])
+def test_a_branch_counts_the_same_alone_as_among_others(monkeypatch, byte_fallback):
+    scores = {"a": -1.0, "b": -1.0, "aa": -2.0, "ab": -1.5, "bbé": -3.0, "éa": -20.0, "baéé": -4.0}
+    counter, rng = TokenCounter(Vocabulary(scores, byte_fallback)), random.Random(0)
+    texts = pa.array("".join(rng.choices("abé", k=length)) for length in range(200))
+    among_others = counter.count(texts).tolist()
+    monkeypatch.setattr(token_counts, "LONE_BRANCHES", 10_000)
+    monkeypatch.setattr(token_counts, "DEEP_BRANCH", 0)
+    assert counter.count(texts).tolist() == among_others
+
+
 def test_a_shared_prefix_is_one_node():
     levels = trie_levels(pa.array(["walk", "walked", "walker", "wa"]))
     assert ["".join(map(chr, level[1])) for level in levels] == ["w", "a", "l", "k", "e", "dr"]

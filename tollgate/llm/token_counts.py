@@ -8,6 +8,7 @@ count at its last node. No token is ever listed, and nothing is shuffled.
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ from tollgate.llm.words import cut_words
 SPACE_SIGN = "\N{LOWER ONE EIGHTH BLOCK}"
 # A character outside the vocabulary scores this much below the rarest piece, as in SentencePiece.
 UNKNOWN_PENALTY = 10.0
+# A level of the trie costs as much as following this many branches one character each. So that many
+# of the deepest branches are followed on their own, if they have more characters than this.
+LONE_BRANCHES, DEEP_BRANCH = 16, 256
 
 _CODE_POINT_BITS = 21
 # The first code points that take one, two, three and four bytes in UTF-8.
@@ -83,7 +87,8 @@ class TokenCounter:
         state = {prefix: number for number, prefix in enumerate(["", *ordered])}
         edges = [state[each[:-1]] << _CODE_POINT_BITS | ord(each[-1]) for each in ordered]
         self._edges = np.array([*edges, np.iinfo(np.int64).max])
-        self._scores = np.array([*(scores.get(each, -np.inf) for each in state), -np.inf])
+        self._prefix_scores = {prefix: scores.get(prefix, -np.inf) for prefix in state}
+        self._scores = np.array([*self._prefix_scores.values(), -np.inf])
         self._unknown_score = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
         self._byte_fallback = vocabulary.byte_fallback
         self._joins = np.zeros((256, 256), dtype=bool)
@@ -98,7 +103,13 @@ class TokenCounter:
         opens = np.ones(len(data), dtype=bool)
         opens[1:] = ~self._joins.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         pretokens = cut_words(data, offsets, opens)
-        return pretokens.totals(self._terminal_counts(pretokens.distinct)).astype(np.int64)
+        depths = pc.utf8_length(pretokens.distinct).to_numpy()
+        is_lone = depths > DEEP_BRANCH
+        is_lone[depths.argsort()[:-LONE_BRANCHES]] = False
+        counts = np.empty(len(depths))
+        counts[~is_lone] = self._terminal_counts(pretokens.distinct.filter(~is_lone))
+        counts[is_lone] = list(map(self._follow, pretokens.distinct.filter(is_lone).to_pylist()))
+        return pretokens.totals(counts).astype(np.int64)
 
     def _terminal_counts(self, pretokens: pa.Array) -> np.ndarray:
         """Score the trie from its root down, keeping only the current level.
@@ -125,6 +136,23 @@ class TokenCounter:
             counts[ended] = tokens[terminals, -1]
         return counts
 
+    def _follow(self, branch: str) -> int:
+        """Score a single branch node by node, and return its terminal count."""
+        known, begun, score, tokens = self._prefix_scores, [], 0.0, 0
+        for character in branch:
+            begun.append(("", score, tokens))
+            begun = [
+                (longer, before, count)
+                for piece, before, count in begun
+                if (longer := piece + character) in known
+            ]
+            cuts = [(before + known[piece], count + 1) for piece, before, count in begun]
+            if known.get(character, -np.inf) == -np.inf:
+                spelt_out = len(character.encode()) if self._byte_fallback else 1
+                cuts.append((score + self._unknown_score, tokens + spelt_out))
+            score, tokens = max(cuts, key=itemgetter(0))
+        return tokens
+
     def _advance(self, states: np.ndarray, characters: np.ndarray) -> np.ndarray:
         alive = states >= 0
         wanted = (states << _CODE_POINT_BITS | characters[:, None])[alive]
