@@ -42,9 +42,12 @@ def insulting(seed, length):
     return " ".join(words)
 
 
+@pytest.mark.parametrize("sample, accuracy", [("sf0.01", 0.85), ("sf0.1", 0.9)])
 @pytest.mark.parametrize("query, label, folds, fold, threshold", QUERIES)
-def test_held_out_documents_are_classified(spark, data_root, query, label, folds, fold, threshold):
-    folder = str(data_root / "sf0.1")
+def test_held_out_documents_are_classified(
+    spark, data_root, query, label, folds, fold, threshold, sample, accuracy
+):
+    folder = str(data_root / sample)
     scored = query(spark, folder)
     truth = dict(rows_of(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id", label))
     right = {0: [], 1: []}
@@ -53,7 +56,7 @@ def test_held_out_documents_are_classified(spark, data_root, query, label, folds
         assert 0 <= score <= 1 and predicted == (score >= threshold)
         if held_out and doc_id in truth:
             right[truth[doc_id]].append(predicted == truth[doc_id])
-    assert min(np.mean(right[0]), np.mean(right[1])) >= 0.9
+    assert min(np.mean(right[0]), np.mean(right[1])) >= accuracy
     assert "Exchange" not in plan_of(scored)
 
 

@@ -26,6 +26,9 @@ GRAM_LENGTHS = range(3, 7)
 HASH_BITS = 22
 # A long text is hashed this many characters at a time.
 STRETCH = 1 << 16
+# An n-gram's evidence from one text saturates at this many occurrences: insults recur where chance
+# n-grams do not, but a text that repeats itself must not outweigh the others.
+SATURATION = 3
 # Ratios are moved towards 0 by this many standard errors, and by this much more.
 DOUBT, MARGIN = 2.5, 0.5
 # Counts are scaled to a text of the first length, after adding the second to their text's own.
@@ -136,12 +139,13 @@ def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams whose shrunk ratio is not 0, and those ratios."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts_with = np.zeros((2, 1 << HASH_BITS), dtype=np.int32)
+        evidence = np.zeros((2, 1 << HASH_BITS), dtype=np.int32)
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"].to_pylist()):
-                texts_with[label][count_grams(text.as_py())[0]] += 1
-        grams = np.flatnonzero(texts_with.any(axis=0)).astype(np.int32)
-        yield pa.record_batch([grams, *texts_with[:, grams]], ["gram", "clean", "toxic"])
+                grams, occurrences = count_grams(text.as_py())
+                evidence[label][grams] += np.minimum(occurrences, SATURATION).astype(np.int32)
+        grams = np.flatnonzero(evidence.any(axis=0)).astype(np.int32)
+        yield pa.record_batch([grams, *evidence[:, grams]], ["gram", "clean", "toxic"])
 
     sums = [F.sum(label).alias(label) for label in ("clean", "toxic")]
     partial_counts = examples.mapInArrow(count, "gram int, clean int, toxic int")
