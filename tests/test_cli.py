@@ -1,4 +1,5 @@
 import json
+import shutil
 
 import pytest
 
@@ -102,3 +103,14 @@ def test_named_queries_are_listed_and_run(spark, awkward_dir, capsys):
     assert "feed_fetch_audit" in capsys.readouterr().out
     assert main(["query", "feed_fetch_audit", "--data", awkward_dir]) == 0
     assert "retried_pages" in capsys.readouterr().out
+
+
+def test_an_expired_extract_comes_back_from_the_archive(call, records, root):
+    call("extract", "--run-date=20240101", records(report("a"), report("a")))
+    call("extract", "--run-date=20240102", records(report("b")))
+    folder = f"{root}/raw/run_date=20240101"
+    assert call("archive") == (0, {"expendable_folders": [folder], "differing_dates": []})
+    with pytest.raises(SystemExit, match="still has"):
+        call("restore", "--run-date=20240101")
+    shutil.rmtree(folder)
+    assert call("restore", "--run-date=20240101") == (0, {"restored_rows": 2})

@@ -20,6 +20,7 @@ from tollgate.cli.options import (
     storage,
     timed,
 )
+from tollgate.plans.archive import ExtractArchive
 from tollgate.plans.backfill import rebuild_refined
 from tollgate.plans.daily import LOADED, DailyBatch
 from tollgate.plans.incremental import incremental_table, merge_extracts
@@ -29,7 +30,7 @@ from tollgate.plans.status_history import StatusHistory
 from tollgate.plans.upsert import merge_deliveries
 from tollgate.sources.feed import SINCE
 from tollgate.sources.jdbc import configured_database, export_jdbc
-from tollgate.sources.zones import scan_refined
+from tollgate.sources.zones import RAW, land_raw, scan_refined, stored_dates
 
 
 def register(commands: Action) -> None:
@@ -40,8 +41,9 @@ def register(commands: Action) -> None:
     add_command(commands, extract, storage, dated, source)
     for step in (refine, validate):
         add_command(commands, step, storage, dated, timed)
-    add_command(commands, publish, storage)
-    for step in (load, salvage, replay, merge, history):
+    for step in (publish, archive):
+        add_command(commands, step, storage)
+    for step in (load, salvage, replay, merge, history, restore):
         add_command(commands, step, storage, dated)
     add_command(commands, backfill, storage).add_argument("--run-dates", nargs="+", type=run_date)
     add_command(commands, upsert, storage).add_argument("--deliveries", required=True)
@@ -120,6 +122,19 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     _tell(refined=rebuild_refined(spark, args.feed, args.root, args.run_dates))
 
 
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Archive all extracts but the latest, and list the raw folders that are no longer needed."""
+    _tell(**ExtractArchive(spark, args.feed, args.root).archive_old()._asdict())
+
+
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Land an archived extract in the raw zone again, after its folder has expired."""
+    if args.run_date in stored_dates(spark, args.root, RAW):
+        raise SystemExit(f"the raw zone still has a folder for {args.run_date}")
+    records = ExtractArchive(spark, args.feed, args.root).restore([args.run_date])
+    _tell(restored_rows=land_raw(records.drop("run_date"), args.root, args.run_date))
+
+
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge a Parquet table of live deliveries into the warehouse table."""
     table = chosen_table(spark, args)

@@ -12,6 +12,7 @@ from tollgate.feeds.incidents import INCIDENTS, REFINED_SCHEMA, refine_reports
 from tollgate.feeds.spec import FeedSpec, load_feed
 from tollgate.operators.quality import has_passed
 from tollgate.plans import quarantine
+from tollgate.plans.archive import ExtractArchive
 from tollgate.plans.backfill import load_batches, rebuild_refined
 from tollgate.plans.daily import LOADED, DailyBatch, RunOutcome, outcome_table
 from tollgate.plans.extracts import Records, ResponseLog
@@ -196,6 +197,16 @@ def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.table.read()
 
 
+def archive_old_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of all daily extracts but the latest, once it is proven to restore them."""
+    root = work_folder(spark, "archive")
+    zones.replace_dates(read_table(spark, data_dir, "daily_snapshots"), root, zones.RAW, "json")
+    archive = ExtractArchive(spark, INCIDENTS, root)
+    if differing := archive.archive_old().differing_dates:
+        raise BatchFailed(f"the archive does not restore {differing}")
+    return archive.table.read()
+
+
 def _published_figures(job: DailyBatch, run: RunOutcome) -> dict:
     quality, totals = job.spark.table(job.reports.quality), job.spark.table(job.reports.totals)
     own_run = F.col("run_id") == run_id_of(job.feed, run.run_date)
