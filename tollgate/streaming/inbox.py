@@ -30,9 +30,10 @@ def raw_line_stream(spark: SparkSession, root: str) -> DataFrame:
 def replay_deliveries(job: StreamJob, deliveries: DataFrame, batches: int = 3) -> None:
     """Feed a stored log to a job in order of arrival. The job stops and resumes between batches."""
     inbox = f"{job.root}/inbox"
-    for batch in _slices(deliveries, F.unix_seconds("received_at"), batches):
-        batch.write.parquet(inbox, "append")
-        job.catch_up(delivery_stream(job.spark, inbox))
+    with job.sized_for(deliveries.count()):
+        for batch in _slices(deliveries, F.unix_seconds("received_at"), batches):
+            batch.write.parquet(inbox, "append")
+            job.catch_up(delivery_stream(job.spark, inbox))
 
 
 def replay_raw_lines(job: StreamJob, lines: DataFrame, batches: int = 3) -> None:

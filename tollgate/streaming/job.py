@@ -2,6 +2,8 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ STATE_SETTINGS = {
     # Keeping this figure for the progress report would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream of known length gets a partition for this many of its rows.
+ROWS_PER_PARTITION = 250_000
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -33,10 +37,20 @@ class StreamJob(ABC):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """Describe the job's streaming queries, each under a name that no other job uses."""
 
+    def sized_for(self, rows: int) -> AbstractContextManager[None]:
+        """Within the block, start with enough partitions for a stream of this many rows in all.
+
+        Every core gets at least one. A number that the session has chosen takes precedence.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = max(cores, ceil(rows / ROWS_PER_PARTITION))
+        return default_settings(self.spark, {_PARTITIONS: str(partitions)})
+
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job with a trigger such as `processingTime="1 minute"`.
 
-        A stream keeps its first number of partitions for life, so a cluster has to choose it.
+        A stream keeps its first number of partitions for life, so a cluster has to choose it,
+        either in the session or with `sized_for`.
         """
         if not (self.spark.conf.get(_PARTITIONS, None) or is_single_process(self.spark)):
             raise ValueError(f"set {_PARTITIONS} for the size that the stream's state will reach")
