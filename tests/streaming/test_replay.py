@@ -33,6 +33,7 @@ def cluster(spark, monkeypatch):
         queries.stream_gated_publish,
         queries.stream_hourly_issue_counts,
         queries.stream_open_close_match,
+        queries.stream_refine_raw_files,
     ],
 )
 def test_a_replay_gives_its_stated_result(cluster, awkward_dir, query):

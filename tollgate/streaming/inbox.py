@@ -38,10 +38,11 @@ def replay_deliveries(job: StreamJob, deliveries: DataFrame, batches: int = 3) -
 
 def replay_raw_lines(job: StreamJob, lines: DataFrame, batches: int = 3) -> None:
     """Land archived lines in the job's raw zone in `line_id` order, and run it after each batch."""
-    for batch in _slices(lines, F.col("line_id"), batches):
-        files = batch.select("run_date", "line_text").write.partitionBy("run_date")
-        files.mode("append").text(f"{job.root}/{RAW}")
-        job.catch_up(raw_line_stream(job.spark, job.root))
+    with job.sized_for(lines.count()):
+        for batch in _slices(lines, F.col("line_id"), batches):
+            files = batch.select("run_date", "line_text").write.partitionBy("run_date")
+            files.mode("append").text(f"{job.root}/{RAW}")
+            job.catch_up(raw_line_stream(job.spark, job.root))
 
 
 def _slices(log: DataFrame, position: Column, count: int) -> Iterator[DataFrame]:
