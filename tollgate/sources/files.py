@@ -3,7 +3,7 @@
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -32,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def existing_children(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """The paths of those of `names` that a folder holds, found without listing it."""
+    system, target = _resolve(spark, folder)
+    return [f"{folder}/{name}" for name in names if system.exists(target.suffix(f"/{name}"))]
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     system, target = _resolve(spark, path)

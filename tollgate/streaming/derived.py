@@ -1,48 +1,77 @@
 """Streaming jobs that keep a result table up to date, however late a delivery comes."""
 
 from abc import abstractmethod
+from collections.abc import Iterable, Sequence
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tollgate.functions.periods import floor_div
 from tollgate.operators.skew import join_lookup
-from tollgate.session import materialize, scratch_space
-from tollgate.sources.files import exists
+from tollgate.session import materialize, scratch_space, small_table
+from tollgate.sources.files import existing_children
 from tollgate.sources.versioned import VersionedTable
 from tollgate.streaming.job import StreamJob, write_batch
 
+# A period gets its own folder if it is among this many fullest of its batch, or if it is large.
+FULLEST_PERIODS = 16
+LARGE_PERIOD_FACTS = 10_000
+# The other periods share a folder with their neighbours, in spans of this many.
+PERIODS_PER_SPAN = 64
+
 
 class FactLog:
-    """Facts in one folder per `period` and `batch`. The calendar bounds the number of periods."""
+    """Facts in folders by `period` and `batch`. The calendar bounds the number of periods.
+
+    Late deliveries scatter a few facts over each of very many past periods. Writing and listing a
+    folder for each would cost far more than the facts do, so those are filed by `span` instead.
+    """
 
     def __init__(self, folder: str, schema: str) -> None:
         self.folder = folder
         self.schema = f"{schema}, period bigint, batch bigint"
+        self._folders = {"period": folder, "span": f"{folder}/scattered"}
 
     def add(self, facts: DataFrame, batch_id: int) -> None:
-        """Log a micro-batch's facts. A replay of the batch overwrites them.
+        """Log a micro-batch's facts. A replay of the batch overwrites them, in the same folders.
 
-        A busy period is cut into files of a good size. Late facts make many tiny files, and those
-        are dealt over all cores instead of being left to one task.
+        `facts` is read up to three times, so pass a stored table.
         """
-        cores = facts.sparkSession.sparkContext.defaultParallelism
-        files = facts.hint("rebalance", "period").withColumn("part", F.spark_partition_id())
-        dealt = files.repartition(cores, "period", "part").drop("part")
-        write_batch(dealt, self.folder, batch_id, "period")
+        sizes = sorted(facts.groupBy("period").count().select("count", "period").collect())
+        thin = [period for size, period in sizes[:-FULLEST_PERIODS] if size < LARGE_PERIOD_FACTS]
+        self._write(facts.where(~_is_among(thin)), "period", batch_id)
+        if thin:
+            span = floor_div(F.col("period"), PERIODS_PER_SPAN)
+            self._write(facts.where(_is_among(thin)).withColumn("span", span), "span", batch_id)
 
     def facts_of(self, wanted: DataFrame) -> DataFrame:
         """The facts that equal a row of `wanted` in its columns, of which `period` is one.
 
-        The folders of other periods are neither listed nor read.
+        The folders of other periods and spans are neither listed nor read.
         """
-        spark, periods = wanted.sparkSession, wanted.select("period").distinct().collect()
-        folders = [f"{self.folder}/period={period}" for (period,) in periods]
-        reader = spark.read.schema(self.schema).option("basePath", self.folder)
-        logged = reader.parquet(*[folder for folder in folders if exists(spark, folder)])
+        spark = wanted.sparkSession
+        periods = [period for (period,) in wanted.select("period").distinct().collect()]
+        spans = {period // PERIODS_PER_SPAN for period in periods}
+        scattered = self._scan(spark, "span", spans).where(_is_among(periods)).drop("span")
+        logged = self._scan(spark, "period", periods).unionByName(scattered)
         return join_lookup(logged, wanted.distinct(), wanted.columns, "semi")
 
+    def _write(self, facts: DataFrame, by: str, batch_id: int) -> None:
+        """Cut a full folder into files of a good size, and deal the small files over all cores."""
+        cores = facts.sparkSession.sparkContext.defaultParallelism
+        files = facts.hint("rebalance", by).withColumn("part", F.spark_partition_id())
+        dealt = files.repartition(cores, by, "part").drop("part")
+        write_batch(dealt, self._folders[by], batch_id, by)
+
+    def _scan(self, spark: SparkSession, by: str, values: Iterable[int]) -> DataFrame:
+        base = self._folders[by]
+        folders = existing_children(spark, base, [f"{by}={value}" for value in values])
+        if not folders:
+            return small_table(spark, [], self.schema).limit(0)
+        return spark.read.schema(self.schema).option("basePath", base).parquet(*folders)
+
 
 class FactLogJob(StreamJob):
     """Logs the facts of each micro-batch, and then revises the table rows that they affect.
@@ -110,3 +139,9 @@ class DerivedTableJob(FactLogJob):
     def revise(self, new: DataFrame, batch_id: int) -> None:
         rows = self.derive(self.log.facts_of(new.select("period", *self.keys)))
         self.table.merge(rows, clear=new.select(*self.keys).distinct() if self.withdraws else None)
+
+
+def _is_among(periods: Sequence[int]) -> Column:
+    """A filter on periods. As text, a long list reaches the JVM in one call."""
+    listed = ", ".join(f"{period}L" for period in periods)
+    return F.expr(f"period IN ({listed})") if periods else F.lit(False)
