@@ -4,7 +4,8 @@ from datetime import timedelta
 from pathlib import Path
 
 from tests.streaming.test_live_results import receive, sent_at
-from tests.support import at, frame, rows_of
+from tests.support import at, frame, incident, rows_of, warehouse_frame
+from tollgate.streaming.activity import SurgeAlerts
 from tollgate.streaming.bursts import AddressBursts
 from tollgate.streaming.derived import FactLog
 
@@ -31,6 +32,19 @@ def test_reports_of_many_past_days_take_few_folders_and_still_form_bursts(spark,
     assert found == [(day, day + later, 2) for day in days]
 
 
+def test_reports_of_many_past_weeks_take_few_folders_and_still_raise_alerts(spark, root):
+    weeks = [at("2023-01-01T09:00") + timedelta(weeks=number) for number in range(40)]
+    usual = warehouse_frame(spark, [incident("old", at("2022-01-01"), issue_reported="Fire")])
+    job = SurgeAlerts(spark, root, usual)
+    receive(job, *(sent_at("a", week) for week in weeks))
+    assert len(folders_of(job.log)) <= 20
+
+    receive(job, *(sent_at("b", week) for week in weeks))
+    starts = [week - timedelta(minutes=before) for week in weeks for before in (45, 30, 15, 0)]
+    found = rows_of(job.table.read(), "window_start", "incidents")
+    assert found == [(start, 2) for start in starts]
+
+
 def test_a_replayed_batch_leaves_each_scattered_fact_once(spark, root):
     log, periods = FactLog(root, "fact bigint"), range(-70, 30)
     for _ in range(2):
