@@ -1,9 +1,10 @@
 """What all streaming jobs share: starting, resuming, and taking each row exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from math import ceil
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ STATE_SETTINGS = {
 ROWS_PER_PARTITION = 250_000
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+# A stream copies the session's settings as it starts, so jobs take turns to put theirs there.
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -32,19 +35,24 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = configure(spark)
         self.root = root
+        self._expected_rows: int | None = None
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """Describe the job's streaming queries, each under a name that no other job uses."""
 
-    def sized_for(self, rows: int) -> AbstractContextManager[None]:
+    @contextmanager
+    def sized_for(self, rows: int) -> Iterator[None]:
         """Within the block, start with enough partitions for a stream of this many rows in all.
 
         Every core gets at least one. A number that the session has chosen takes precedence.
+        The size is this job's alone, so others can run in the same session meanwhile.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        partitions = max(cores, ceil(rows / ROWS_PER_PARTITION))
-        return default_settings(self.spark, {_PARTITIONS: str(partitions)})
+        outer, self._expected_rows = self._expected_rows, rows
+        try:
+            yield
+        finally:
+            self._expected_rows = outer
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job with a trigger such as `processingTime="1 minute"`.
@@ -52,10 +60,7 @@ class StreamJob(ABC):
         A stream keeps its first number of partitions for life, so a cluster has to choose it,
         either in the session or with `sized_for`.
         """
-        if not (self.spark.conf.get(_PARTITIONS, None) or is_single_process(self.spark)):
-            raise ValueError(f"set {_PARTITIONS} for the size that the stream's state will reach")
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with default_settings(self.spark, STATE_SETTINGS | {_PARTITIONS: cores}):
+        with _STARTING, default_settings(self.spark, self._stream_defaults()):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/progress/{name}")
                 for name, writer in self.writers(stream).items()
@@ -71,6 +76,14 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def _stream_defaults(self) -> dict[str, str]:
+        is_sized = self._expected_rows is not None or self.spark.conf.get(_PARTITIONS, None)
+        if not (is_sized or is_single_process(self.spark)):
+            raise ValueError(f"set {_PARTITIONS} for the size that the stream's state will reach")
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = max(cores, ceil((self._expected_rows or 0) / ROWS_PER_PARTITION))
+        return STATE_SETTINGS | {_PARTITIONS: str(partitions)}
+
 
 def write_batch(
     rows: DataFrame, folder: str, batch_id: int, by: str, file_format: str = "parquet"
