@@ -21,6 +21,9 @@ STATE_SETTINGS = {
     # Keeping this figure for the progress report would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A job that only catches up closes each partition's store with its task. Otherwise every run's
+# stores outlive it, and hold on to the executors' memory and disk beside those of the next run.
+CATCH_UP_SETTINGS = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 # A stream of known length gets a partition for this many of its rows.
 ROWS_PER_PARTITION = 250_000
 
@@ -60,7 +63,8 @@ class StreamJob(ABC):
         A stream keeps its first number of partitions for life, so a cluster has to choose it,
         either in the session or with `sized_for`.
         """
-        with _STARTING, default_settings(self.spark, self._stream_defaults()):
+        for_trigger = CATCH_UP_SETTINGS if trigger.get("availableNow") else {}
+        with _STARTING, default_settings(self.spark, self._stream_defaults() | for_trigger):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/progress/{name}")
                 for name, writer in self.writers(stream).items()
