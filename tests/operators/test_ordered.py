@@ -1,3 +1,5 @@
+from datetime import timedelta
+from itertools import groupby
 from random import Random
 from statistics import median_low
 
@@ -5,8 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import frame, largest_task_share, rows_of
-from tollgate.operators.ordered import lower_medians, running_total, top_per_group
+from tests.support import at, frame, largest_task_share, plan_of, rows_of
+from tollgate.operators.ordered import lower_medians, running_total, state_changes, top_per_group
 
 
 @pytest.fixture(scope="module")
@@ -38,3 +40,39 @@ def test_top_rows_per_group_for_small_and_large_limits(many_tasks, grouped, k):
     rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("id")))
     expected = grouped.withColumn("rank", rank).where(F.col("rank") <= k)
     assert rows_of(top_per_group(grouped, ["group"], [F.desc("id")], k)) == rows_of(expected)
+
+
+def random_versions(keys):
+    random, start = Random(3), at("2024-01-01")
+    times = [start + timedelta(minutes=20 * step) for step in range(300)]
+    versions = [(key, random.choice(times), random.choice("aab")) for key in keys]
+    return versions + versions[::5]
+
+
+def changes_one_by_one(versions):
+    for key, own in groupby(sorted(versions), lambda version: version[0]):
+        number, before, since = 0, None, None
+        for _, time, state in own:
+            if state != before:
+                number += 1
+                yield key, number, time, before, state, since
+                before, since = state, time
+
+
+def changes_of(spark, versions):
+    rows = frame(spark, versions, "key int, time timestamp, state string")
+    return state_changes(rows, "key", "time", "state")
+
+
+def test_state_changes_of_small_keys_take_one_shuffle(spark, many_tasks):
+    versions = random_versions([*range(50)] * 4)
+    changes = changes_of(spark, versions)
+    assert plan_of(changes).count("Exchange") == 1
+    assert rows_of(changes) == list(changes_one_by_one(versions))
+
+
+def test_state_changes_of_a_hot_key_are_split_over_tasks(spark, many_tasks):
+    versions = random_versions([*range(10)] * 4 + [10] * 600)
+    changes = changes_of(spark, versions)
+    assert rows_of(changes) == list(changes_one_by_one(versions))
+    assert largest_task_share(changes) < 0.4

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tollgate.functions import ColumnOrName, column
 from tollgate.functions.periods import HOUR, slot_number
+from tollgate.operators.skew import hot_key_hashes
 from tollgate.session import materialize
 
 _GROUP, _BLOCK, _WEIGHT = "_group", "_block", "_weight"
@@ -81,12 +82,39 @@ def state_changes(df: DataFrame, key: str, time: str, state: str) -> DataFrame:
     """Find where each key's state differs from the one before, ordered by time and then state.
 
     None of the three columns may be null. Returns the key, `change_no`, `changed_at`,
-    `from_state`, `to_state` and `previous_change_at`. The blocks are clock hours.
+    `from_state`, `to_state` and `previous_change_at`. Blocks cost several more shuffles, so only
+    hot keys are cut into them. The blocks are clock hours.
     """
+    versions = materialize(df.select(key, time, state), "versions")
+    hot = hot_key_hashes(versions, [key])
+    if not hot:
+        return _changes_by_key(versions, key, time, state)
+    is_hot = F.xxhash64(key).isin(hot)
+    of_small_keys = _changes_by_key(versions.where(~is_hot), key, time, state)
+    return of_small_keys.unionByName(_changes_by_block(versions.where(is_hot), key, time, state))
+
+
+def _changes_by_key(df: DataFrame, key: str, time: str, state: str) -> DataFrame:
+    """Copies of a version follow each other, so they are no change and need no removing."""
+    in_order = Window.partitionBy(key).orderBy(time, state)
+    return (
+        df.withColumn("from_state", F.lag(state).over(in_order))
+        .where(~F.col("from_state").eqNullSafe(F.col(state)))
+        .select(
+            key,
+            F.row_number().over(in_order).cast("bigint").alias("change_no"),
+            F.col(time).alias("changed_at"),
+            "from_state",
+            F.col(state).alias("to_state"),
+            F.lag(time).over(in_order).alias("previous_change_at"),
+        )
+    )
+
+
+def _changes_by_block(df: DataFrame, key: str, time: str, state: str) -> DataFrame:
     in_block = Window.partitionBy(key, _BLOCK).orderBy(time, state)
     versions = (
-        df.select(key, time, state)
-        .distinct()
+        df.distinct()
         .withColumn(_BLOCK, slot_number(time, HOUR))
         .withColumn("from_state", F.lag(state).over(in_block))
         .withColumn("is_last", F.lead(state).over(in_block).isNull())
