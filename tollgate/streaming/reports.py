@@ -118,7 +118,7 @@ class OpenCloseMatch(VersionsJob):
         in_time = micros_between("opened_at", time).between(0, CLOSING_DEADLINE_SECONDS * MICROS)
         closed_at = F.min(F.when((F.col(STATUS) == ARCHIVED) & in_time, time))
         return (
-            with_group_aggregates(facts, [ID], opened_at)
+            with_group_aggregates(materialize(facts, "versions"), [ID], opened_at)
             .where(F.isnotnull("opened_at"))
             .groupBy(ID, "opened_at")
             .agg(closed_at.alias("closed_at"), closed_at.isNull().alias("overdue"))
