@@ -54,6 +54,15 @@ def test_a_delivery_is_late_only_beyond_a_day(spark, root):
     assert rows_of(spark.read.parquet(job.late_folder), ID) == [("b",)]
 
 
+def test_arrivals_at_either_end_of_time_are_judged_like_any_other(spark, root):
+    earliest, latest = ({"received_at": micros} for micros in (1 - 2**63, 2**63 - 1))
+    old = sent_at("b", at("1969-12-31"))
+    job = HourlyIssueCounts(spark, root)
+    receive(job, sent("a", "09:00") | earliest, old | latest)
+    assert rows_of(job.table.read()) == [(at("2024-01-01T09:00"), "Minor Crash", 1, 1)]
+    assert rows_of(spark.read.parquet(job.late_folder), ID) == [("b",)]
+
+
 def test_a_late_report_joins_two_bursts(spark, root):
     job = AddressBursts(spark, root)
     receive(job, sent("a", "09:00"), sent("b", "09:30"), sent("c", "10:30"), sent("d", "10:31"))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tollgate.feeds.incidents import ID, ISSUE, PUBLISHED, refine_reports
 from tollgate.functions.parsing import parse_time
-from tollgate.functions.periods import DAY, HOUR, MICROS, micros_between, slot_number
+from tollgate.functions.periods import DAY, HOUR, MICROS, slot_number
 from tollgate.operators.skew import join_lookup
 from tollgate.session import materialize
 from tollgate.streaming.derived import DerivedTableJob
@@ -116,4 +116,6 @@ class SurgeAlerts(DerivedTableJob):
 
 def _is_late() -> Column:
     """Whether a raw delivery came too long after its publication; null if that is unreadable."""
-    return micros_between(parse_time(PUBLISHED), "received_at") > ALLOWED_LATENESS_SECONDS * MICROS
+    # An arrival can be any timestamp, so its distance from the publication could overflow.
+    deadline = F.unix_micros(parse_time(PUBLISHED)) + ALLOWED_LATENESS_SECONDS * MICROS
+    return F.unix_micros("received_at") > deadline
