@@ -5,9 +5,11 @@ from pathlib import Path
 
 from tests.streaming.test_live_results import receive, sent_at
 from tests.support import at, frame, incident, rows_of, warehouse_frame
+from tollgate.feeds.incidents import DELIVERY_SCHEMA
 from tollgate.streaming.activity import SurgeAlerts
 from tollgate.streaming.bursts import AddressBursts
 from tollgate.streaming.derived import FactLog
+from tollgate.streaming.inbox import delivery_stream
 
 FACTS = "fact bigint, period bigint"
 
@@ -64,3 +66,30 @@ def test_a_large_period_is_not_read_with_its_small_neighbours(spark, root, monke
 
     files = log.facts_of(frame(spark, [(0,)], "period bigint")).inputFiles()
     assert spark.read.parquet(*files).count() == 1
+
+
+def test_facts_scattered_over_centuries_take_few_folders_and_are_all_found(spark, root):
+    log, periods = FactLog(root, "fact bigint"), range(-70_000, 70_000, 700)
+    for _ in range(2):
+        log.add(frame(spark, [(1, period) for period in periods], FACTS), 0)
+
+    assert len(folders_of(log)) <= 90
+    assert facts_of(spark, log, *periods) == [(1, period, 0) for period in periods]
+    assert facts_of(spark, log, -700, 1) == [(1, -700, 0)]
+
+
+def test_a_running_stream_with_state_logs_a_small_period_in_one_file(spark, root):
+    usual = warehouse_frame(spark, [incident("old", at("2022-01-01"), issue_reported="Fire")])
+    job, inbox = SurgeAlerts(spark, root, usual), f"{root}/inbox"
+    Path(inbox).mkdir(parents=True)
+    (query,) = job.start(delivery_stream(spark, inbox), processingTime="0 seconds")
+    try:
+        for reports in (40, 60):
+            deliveries = [sent_at(f"TR{number}", at("2024-01-01")) for number in range(reports)]
+            frame(spark, deliveries, DELIVERY_SCHEMA).coalesce(1).write.parquet(inbox, "append")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert [len(list(folder.glob("*.parquet"))) for folder in folders_of(job.log)] == [1, 1]
+    assert rows_of(job.table.read(), "incidents") == [(60,)] * 4

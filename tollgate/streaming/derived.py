@@ -1,7 +1,9 @@
 """Streaming jobs that keep a result table up to date, however late a delivery comes."""
 
 from abc import abstractmethod
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +22,12 @@ FULLEST_PERIODS = 16
 LARGE_PERIOD_FACTS = 10_000
 # The other periods share a folder with their neighbours, in spans of this many.
 PERIODS_PER_SPAN = 64
+# A batch writes to this many spans at most. Its remaining periods share folders by era.
+MAX_SPANS = 64
+PERIODS_PER_ERA = 65_536
+
+_PERIODS_PER = {"span": PERIODS_PER_SPAN, "era": PERIODS_PER_ERA}
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 class FactLog:
@@ -27,34 +35,42 @@ class FactLog:
 
     Late deliveries scatter a few facts over each of very many past periods. Writing and listing a
     folder for each would cost far more than the facts do, so those are filed by `span` instead.
+    Wrong dates can scatter facts over thousands of spans in turn, and those are filed by `era`.
     """
 
     def __init__(self, folder: str, schema: str) -> None:
         self.folder = folder
         self.schema = f"{schema}, period bigint, batch bigint"
-        self._folders = {"period": folder, "span": f"{folder}/scattered"}
+        self._folders = {"period": folder, "span": f"{folder}/scattered", "era": f"{folder}/stray"}
 
     def add(self, facts: DataFrame, batch_id: int) -> None:
         """Log a micro-batch's facts. A replay of the batch overwrites them, in the same folders.
 
-        `facts` is read up to three times, so pass a stored table.
+        `facts` is read up to four times, so pass a stored table.
         """
         sizes = sorted(facts.groupBy("period").count().select("count", "period").collect())
         thin = [period for size, period in sizes[:-FULLEST_PERIODS] if size < LARGE_PERIOD_FACTS]
         self._write(facts.where(~_is_among(thin)), "period", batch_id)
-        if thin:
-            span = floor_div(F.col("period"), PERIODS_PER_SPAN)
-            self._write(facts.where(_is_among(thin)).withColumn("span", span), "span", batch_id)
+        spans = dict(Counter(period // PERIODS_PER_SPAN for period in thin).most_common(MAX_SPANS))
+        near = [period for period in thin if period // PERIODS_PER_SPAN in spans]
+        stray = [period for period in thin if period // PERIODS_PER_SPAN not in spans]
+        for by, periods in (("span", near), ("era", stray)):
+            if periods:
+                shared = floor_div(F.col("period"), _PERIODS_PER[by])
+                self._write(facts.where(_is_among(periods)).withColumn(by, shared), by, batch_id)
 
     def facts_of(self, wanted: DataFrame) -> DataFrame:
         """The facts that equal a row of `wanted` in its columns, of which `period` is one.
 
-        The folders of other periods and spans are neither listed nor read.
+        The folders of other periods, spans and eras are neither listed nor read.
         """
         spark = wanted.sparkSession
         periods = [period for (period,) in wanted.select("period").distinct().collect()]
-        spans = {period // PERIODS_PER_SPAN for period in periods}
-        scattered = self._scan(spark, "span", spans).where(_is_among(periods)).drop("span")
+        spans, eras = (
+            self._scan(spark, by, {period // length for period in periods}).drop(by)
+            for by, length in _PERIODS_PER.items()
+        )
+        scattered = spans.unionByName(eras).where(_is_among(periods))
         logged = self._scan(spark, "period", periods).unionByName(scattered)
         return join_lookup(logged, wanted.distinct(), wanted.columns, "semi")
 
@@ -114,12 +130,26 @@ class FactLogJob(StreamJob):
         return {self.name: writer.foreachBatch(self._update)}
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_space(batch.sparkSession):
+        with scratch_space(batch.sparkSession), self._adaptively(batch.sparkSession):
             new = materialize(self.facts(batch), "facts")
             if not new.isEmpty():
                 self.log.add(new, batch_id)
                 self.revise(new, batch_id)
 
+    @contextmanager
+    def _adaptively(self, stream_session: SparkSession) -> Iterator[None]:
+        """Within the block, use adaptive execution if the job's own session does.
+
+        Spark turns it off for a stream with state, and then ignores hints to rebalance. The state's
+        part of a micro-batch is already planned, so what follows it is free to adapt.
+        """
+        outer = stream_session.conf.get(_ADAPTIVE)
+        stream_session.conf.set(_ADAPTIVE, self.spark.conf.get(_ADAPTIVE))
+        try:
+            yield
+        finally:
+            stream_session.conf.set(_ADAPTIVE, outer)
+
 
 class DerivedTableJob(FactLogJob):
     """Keeps a table in which the rows of each key are a function of all that key's facts.
