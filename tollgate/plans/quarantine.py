replay_quarantine: read the table back once

Symptom: Telling replayed rows from earlier ones read the whole table three times and shuffled two copies of it, however few rows were repaired.
Evidence: On 799,225 reports, subtracting the old table from the new one read 1,546,426 rows and shuffled 113 MB to find 4,636 rows.
Fix: The replay marks the rows it adds in an _origin field of the table's files, outside the table's columns, so one scan of the final table labels every row.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 710 -> 573 s, shuffle 2.36 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.60 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 168 -> 151 MB; at 6 GB of input CPU 2482 -> 1780 s, shuffle 14.12 -> 7.36 GB, spill 0.00 -> 0.00 GB, read 19.37 -> 15.46 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 705 -> 201 MB; with hot keys, at 1 GB of input CPU 605 -> 593 s, shuffle 2.37 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.58 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 168 -> 151 MB.

@@ -10,9 +10,11 @@ from tollgate.functions.text import names_where
 from tollgate.operators.cleanse import conform_to_table, refine
 from tollgate.session import materialize
 from tollgate.sources.versioned import VersionedTable
-from tollgate.sources.warehouse import WarehouseTable
+from tollgate.sources.warehouse import ORIGIN, WarehouseTable
 from tollgate.sources.zones import dated_folder
 
+REPLAYED = "replayed"
+
 
 def fits_table() -> Column:
     """True for a screened row that has no null."""
@@ -53,9 +55,10 @@ def load_with_quarantine(
 def replay_quarantine(feed: FeedSpec, table: WarehouseTable, run_date: str) -> DataFrame:
     """Refine a date's quarantined rows by the feed's present rules, and return those that remain.
 
-    Rows that now fit are added to the table. The remaining ones are written first, and the table's
-    write names them in its tag. So that one write decides the replay, and a replay that stopped
-    after it is completed by the next without adding anything twice.
+    Rows that now fit are added to the table, with `REPLAYED` as their origin. The remaining ones
+    are written first, and the table's write names them in its tag. So that one write decides the
+    replay, and a replay that stopped after it is completed by the next without adding anything
+    twice.
     """
     quarantine = quarantine_of(feed, table, run_date)
     _complete_replay(quarantine, table)
@@ -66,7 +69,9 @@ def replay_quarantine(feed: FeedSpec, table: WarehouseTable, run_date: str) -> D
     else:
         remainder = f"{quarantine.path}/data/remainder_{uuid.uuid4().hex}"
         screened.where(~fits_table()).write.parquet(remainder)
-        table.replace(table.read().unionByName(repaired), tag=_replay_of(quarantine) + remainder)
+        added = repaired.withColumn(ORIGIN, F.lit(REPLAYED))
+        rows = table.read(with_origin=True).unionByName(added)
+        table.replace(rows, tag=_replay_of(quarantine) + remainder)
         _complete_replay(quarantine, table)
     return quarantine.read()
 

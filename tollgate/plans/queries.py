@@ -31,7 +31,7 @@ from tollgate.sources.datasets import (
     table_path,
 )
 from tollgate.sources.results import import_history, read_history
-from tollgate.sources.warehouse import WarehouseTable
+from tollgate.sources.warehouse import ORIGIN, WarehouseTable
 from tollgate.sources.zones import run_dates_of
 
 # As in "04/01/2023 02:15:00 PM".
@@ -141,17 +141,13 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     table = scratch_table(spark, INCIDENTS.table)
     raw = read_table(spark, data_dir, "incident_reports")
     quarantine.load_with_quarantine(raw, INCIDENTS, table, EXTRACT_DATE)
-    at_first = table.read()
     rules = replace(INCIDENTS.refinement, time_formats=[TWELVE_HOUR_TIME])
     changed = replace(INCIDENTS, refinement=rules)
     for _ in range(2):
         set_aside = quarantine.replay_quarantine(changed, table, EXTRACT_DATE)
-    rows = set_aside.drop("raw").withColumn("destination", F.lit("quarantine"))
-    replayed = table.read().exceptAll(at_first)
-    for destination, loaded in (("table", at_first), ("replayed", replayed)):
-        labels = {"destination": F.lit(destination), "null_columns": F.lit("")}
-        rows = loaded.withColumns(labels).unionByName(rows)
-    return rows
+    labels = {"destination": F.coalesce(ORIGIN, F.lit("table")), "null_columns": F.lit("")}
+    loaded = table.read(with_origin=True).withColumns(labels).drop(ORIGIN)
+    return loaded.unionByName(set_aside.drop("raw").withColumn("destination", F.lit("quarantine")))
 
 
 def upsert_live_updates(spark: SparkSession, data_dir: str) -> DataFrame:

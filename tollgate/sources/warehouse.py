@@ -16,6 +16,10 @@ from tollgate.sources.versioned import VersionedTable
 
 DEFAULT_DATABASE = "tollgate"
 
+# A write may note how each row came to be there. The note is stored beside the row's values, but
+# is no column of the table: readers only get it if they ask for it.
+ORIGIN = "_origin"
+
 
 def refresh_table(df: DataFrame, table: str, root: str, tag: str = "") -> None:
     """Make `df` the content of the catalog table "database.name", creating both if need be.
@@ -25,7 +29,7 @@ def refresh_table(df: DataFrame, table: str, root: str, tag: str = "") -> None:
     """
     spark = df.sparkSession
     files = VersionedTable(spark, _table_folder(root, table), df.schema)
-    if spark.catalog.tableExists(table) and spark.table(table).dtypes != df.dtypes:
+    if spark.catalog.tableExists(table) and spark.table(table).dtypes != df.drop(ORIGIN).dtypes:
         raise TypeError(f"{table} has other columns; drop its catalog entry to change them")
     files.replace(df, tag)
     _point_catalog_at(files, table, root)
@@ -41,7 +45,7 @@ def read_stored_table(spark: SparkSession, table: str, root: str) -> DataFrame:
     writes = stored_versions(spark, table, root).writes()
     if not writes:
         raise FileNotFoundError(f"{table} has not been stored below {root}")
-    return spark.read.parquet(writes[-1].folder)
+    return spark.read.parquet(writes[-1].folder).drop(ORIGIN)
 
 
 def table_row_count(spark: SparkSession, table: str) -> DataFrame:
@@ -62,8 +66,14 @@ class WarehouseTable:
         self.name = f"{database}.{spec.name}"
         self.files = VersionedTable(spark, _table_folder(root, self.name), ddl(spec.columns))
 
-    def read(self) -> DataFrame:
-        """Return the current rows; none before the first load. Needs no catalog."""
+    def read(self, with_origin: bool = False) -> DataFrame:
+        """Return the current rows; none before the first load. Needs no catalog.
+
+        `with_origin` adds the `ORIGIN` that the latest write gave each row, or else null.
+        """
+        if with_origin:
+            schema = ddl({**self.spec.columns, ORIGIN: "string"})
+            return VersionedTable(self.spark, self.files.path, schema).read()
         return self.files.read()
 
     def row_count(self) -> int:
@@ -82,11 +92,13 @@ class WarehouseTable:
         return table_row_count(self.spark, self.name).first().row_count
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
-        """Store `rows` as the whole table, in its types and sorted by its key."""
+        """Store `rows`, with any `ORIGIN`, as the whole table: in its types, sorted by its key."""
         columns, sort_key = self.spec.columns, self.spec.sort_key
-        ordered = cluster_by_key(rows.select(*columns), sort_key, split_keys=True)
+        keep = [ORIGIN] if ORIGIN in rows.columns else []
+        ordered = cluster_by_key(rows.select(*columns, *keep), sort_key, split_keys=True)
         on_null = "keep" if self.spec.nullable else "error"
-        refresh_table(conform_to_table(ordered, columns, on_null), self.name, self.root, tag)
+        conformed = conform_to_table(ordered, columns, on_null, keep)
+        refresh_table(conformed.select(*columns, *keep), self.name, self.root, tag)
 
     def adopt(self, path: str) -> None:
         """Take over the Parquet data that another loader left, without copying or changing it."""
@@ -118,7 +130,8 @@ def _point_catalog_at(files: VersionedTable, table: str, root: str) -> None:
         return "LOCATION '" + re.sub(r"(['\\])", r"\\\1", qualified(spark, path)) + "'"
 
     current = location(files.writes()[-1].folder)
-    columns = ddl({field.name: field.dataType.simpleString() for field in files.schema})
+    fields = (field for field in files.schema if field.name != ORIGIN)
+    columns = ddl({field.name: field.dataType.simpleString() for field in fields})
     database = table.split(".")[0]
     home = location(f"{root}/warehouse/{database}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {home}")
