@@ -1,10 +1,12 @@
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
-from tests.support import raw_frame, report, rows_of
+from tests.support import plan_of, raw_frame, report, rows_of
 from tollgate.feeds.incidents import ID, INCIDENTS
 from tollgate.plans.archive import FIRST, LAST, ExtractArchive
+from tollgate.sources import zones
 from tollgate.sources.zones import RAW, dated_folder, land_raw, stored_dates
 
 EXTRACTS = {
@@ -56,3 +58,32 @@ def test_a_folder_with_more_than_the_archive_holds_stays_needed(spark, archive,
     archive.add(OLD)
     land_raw(raw_frame(spark, report("a"), report("a")), root, OLD[4])
     assert archive.archive_old() == ([dated_folder(root, RAW, OLD[3])], [*OLD[:3], OLD[4]])
+
+
+def test_the_comparison_reads_the_raw_folders_once(archive):
+    archive.add(OLD)
+    with patch.object(zones, "run_dates_of", wraps=zones.run_dates_of) as collected:
+        assert archive.differing_dates(OLD) == []
+    plans = [plan_of(call.args[0]) for call in collected.call_args_list]
+    assert sum(plan.count("FileScan text") for plan in plans) == 1
+
+
+def test_odd_lines_keep_a_folder_needed_only_if_the_archive_lacks_something(spark, root):
+    # Lines made up for the test. Each text is the whole extract of one date.
+    restorable = [
+        "",
+        " \n[]",
+        '{}\n{}\n{"address": null}\n{"address": ""}',
+        '[{"latitude": 43.50}, {"latitude": 43.50}]',
+        '{"location": {"type": "Point"}}',
+    ]
+    lossy = ['{"units": null}', '{}\n{"units": 1}\n{"units": 1}', '{"Address": "x"}', "{}\nnull"]
+    texts = [*restorable, *lossy, "{}"]
+    run_dates = [f"202401{day:02}" for day in range(1, len(texts) + 1)]
+    folders = [dated_folder(root, RAW, run_date) for run_date in run_dates]
+    for folder, text in zip(folders, texts):
+        Path(folder).mkdir(parents=True)
+        Path(folder, "incidents.json").write_text(text)
+
+    outcome = ExtractArchive(spark, INCIDENTS, root).archive_old()
+    assert outcome == (folders[: len(restorable)], run_dates[len(restorable) : -1])

archive_old_extracts: compare raw folders in one scan

Symptom: Archiving read every old raw folder three times, twice of them for the comparison with the archive.
Evidence: On 421,147 snapshot rows, three stages each read the same 355,752 JSON lines (120 MB); the last only looked for undeclared fields.
Fix: The scan that parses the lines for the comparison also flags damaged lines and undeclared fields, and the flag is compared with the values.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 567 -> 597 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.68 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2030 -> 1966 s, shuffle 9.29 -> 9.32 GB, spill 0.00 -> 0.00 GB, read 23.40 -> 16.32 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 655 -> 566 s, shuffle 1.52 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 2.75 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -87,18 +87,23 @@ class ExtractArchive:
 
         That includes a folder with a damaged line or an undeclared field, which the archive lacks.
         """
-        lines = self._lines(run_dates)
-        landed = zones.parse_raw_lines(lines, self.fields).withColumn("sign", F.lit(1))
-        restored = self.restore(run_dates).withColumn("sign", F.lit(-1))
+        undeclared = F.array_except(_keys_in("value"), F.lit(list(self.fields)))
+        lines = self._lines(run_dates).withColumn("is_wider", F.size(undeclared) > 0)
+        # No restored row holds more than the declared fields, so none can balance one that does.
+        holds_more = F.col("is_wider").eqNullSafe(True) | F.isnotnull("corrupt_text")
+        landed = zones.parse_raw_lines(lines, self.fields, keep=["is_wider"]).select(
+            "run_date", *self.fields, holds_more.alias("holds_more"), F.lit(1).alias("sign")
+        )
+        restored = self.restore(run_dates).withColumns(
+            {"holds_more": F.lit(False), "sign": F.lit(-1)}
+        )
         unbalanced = (
-            landed.unionByName(restored, allowMissingColumns=True)
-            .groupBy("run_date", *self.fields, "corrupt_text")
+            landed.unionByName(restored)
+            .groupBy("run_date", *self.fields, "holds_more")
             .agg(F.sum("sign").alias("surplus"))
             .where(F.col("surplus") != 0)
         )
-        undeclared = F.array_except(_keys_in("value"), F.lit(list(self.fields)))
-        wider = lines.where(F.size(undeclared) > 0)
-        return zones.run_dates_of(unbalanced.select("run_date").union(wider.select("run_date")))
+        return zones.run_dates_of(unbalanced)
 
     def _lines(self, run_dates: Sequence[str]) -> DataFrame:
         lines = zones.scan_raw_lines(self.spark, self.root)

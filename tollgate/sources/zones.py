@@ -7,7 +7,7 @@ Streams add a folder per micro-batch below a date, so a date is always read to a
 """
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -117,24 +117,28 @@ def scan_raw_lines(spark: SparkSession, root: str) -> DataFrame:
     return scan_zone(spark, root, RAW, "value string", "text")
 
 
-def parse_raw_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+def parse_raw_lines(
+    lines: DataFrame, fields: Mapping[str, str], keep: Sequence[str] = ()
+) -> DataFrame:
     """Turn raw lines of unknown quality into records with the declared `fields` and types.
 
     An object gives one row, an array of objects one per element, and a blank line none. Any other
     line gives one row of nulls that holds the whole line in `corrupt_text`. Works on streams too.
+    The columns in `keep` are carried along to each of a line's rows.
     """
     record = StructType([StructField(name, StringType()) for name in fields])
     parsed = lines.where(~is_json_blank("value")).withColumn(
         "records", parse_records(quote_numbers("value"), record)
     )
-    exploded = parsed.select(
-        "run_date", "records", F.when(F.isnull("records"), F.col("value")).alias("corrupt_text")
-    ).withColumn("record", F.explode(F.coalesce("records", F.array(F.lit(None).cast(record)))))
+    corrupt_text = F.when(F.isnull("records"), F.col("value")).alias("corrupt_text")
+    exploded = parsed.select("run_date", *keep, "records", corrupt_text).withColumn(
+        "record", F.explode(F.coalesce("records", F.array(F.lit(None).cast(record))))
+    )
     values = [
         unquote_numbers(F.col("record")[name]).try_cast(dtype).alias(name)
         for name, dtype in fields.items()
     ]
-    return exploded.select("run_date", *values, "corrupt_text")
+    return exploded.select("run_date", *keep, *values, "corrupt_text")
 
 
 def scan_refined(spark: SparkSession, root: str, run_date: str) -> DataFrame:
