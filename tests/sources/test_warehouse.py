@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import pytest
 
 from tests.support import failing, raw_frame, report, rows_of
@@ -29,6 +31,22 @@ def test_a_batch_with_a_null_is_refused_whole(spark, table):
     assert rows_of(spark.table(table.name), ID) == [("old",)]
 
 
+def test_loaded_rows_are_not_read_to_count_them_again(table):
+    with patch.object(table.files, "read", wraps=table.files.read) as read:
+        assert table.row_count() == 1
+    read.assert_not_called()
+
+
+def test_the_row_count_follows_other_writers_and_roll_backs(spark, table):
+    other = WarehouseTable(spark, table.root, table.spec, table.database)
+    other.load(refine_reports(raw_frame(spark, report(), report())))
+    assert table.row_count() == other.row_count() == 2
+    other.roll_back()
+    assert table.row_count() == other.row_count() == 1
+    table.replace(table.read().limit(0))
+    assert table.row_count() == other.row_count() == 0
+
+
 def test_a_write_that_breaks_leaves_the_catalog_table_readable(spark, table):
     with pytest.raises(Exception, match="broken on purpose"):
         refresh_table(failing(table.read()), table.name, table.root)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.errors import ExtractFailed
@@ -71,5 +71,10 @@ class Records:
         if "run_date" not in self.records.columns:
             return {run_date: land_raw(self.records, root, run_date) for run_date in run_dates}
         wanted = self.records.where(F.col("run_date").isin(*run_dates))
-        replace_dates(wanted, root, RAW, "json", run_dates)
-        return dict.fromkeys(run_dates, 0) | dict(wanted.groupBy("run_date").count().collect())
+        # An observation cannot group. This aggregate only estimates once it meets more values than
+        # it has room for, so with room for every wanted date its counts are exact.
+        room = F.lit(len(run_dates) + 1)
+        counts = F.call_function("approx_top_k", F.col("run_date"), room, room).alias("counts")
+        landed = Observation()
+        replace_dates(wanted.observe(landed, counts), root, RAW, "json", run_dates)
+        return dict.fromkeys(run_dates, 0) | dict(landed.get["counts"])

@@ -12,7 +12,7 @@ from tollgate.operators.cleanse import conform_to_table
 from tollgate.operators.layout import cluster_by_key
 from tollgate.operators.quality import null_counts
 from tollgate.sources.files import qualified
-from tollgate.sources.versioned import VersionedTable
+from tollgate.sources.versioned import VersionedTable, Write
 
 DEFAULT_DATABASE = "tollgate"
 
@@ -65,6 +65,7 @@ class WarehouseTable:
         self.database = database
         self.name = f"{database}.{spec.name}"
         self.files = VersionedTable(spark, _table_folder(root, self.name), ddl(spec.columns))
+        self._last_load: tuple[list[Write], int] | None = None
 
     def read(self, with_origin: bool = False) -> DataFrame:
         """Return the current rows; none before the first load. Needs no catalog.
@@ -77,7 +78,11 @@ class WarehouseTable:
         return self.files.read()
 
     def row_count(self) -> int:
-        """Count the current rows."""
+        """Count the current rows, unless they are still those that the last `load` counted."""
+        if self._last_load:
+            writes, rows = self._last_load
+            if writes == self.files.writes():
+                return rows
         return self.read().count()
 
     def load(self, batch: DataFrame) -> int:
@@ -89,7 +94,9 @@ class WarehouseTable:
         if nulls:
             raise LoadRefused(f"{self.name} takes no nulls, but the batch has {nulls}")
         self.replace(batch)
-        return table_row_count(self.spark, self.name).first().row_count
+        rows = table_row_count(self.spark, self.name).first().row_count
+        self._last_load = (self.files.writes(), rows)
+        return rows
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Store `rows`, with any `ORIGIN`, as the whole table: in its types, sorted by its key."""
