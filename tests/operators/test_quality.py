@@ -3,7 +3,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, plan_of, raw_frame, report, rows_of
+from tests.support import frame, plan_of, raw_frame, report, rows_of, tallied
 from tollgate.feeds.incidents import INCIDENTS, refine_reports
 from tollgate.operators import quality
 from tollgate.sources.datasets import read_table
@@ -66,3 +66,25 @@ def test_a_column_has_values_even_if_no_row_is_complete(spark):
     rows = frame(spark, [(1, None, None), (None, 2, None)], "a int, b int, c int")
     assert quality.columns_without_values(rows, ["a", "b"]) == []
     assert quality.columns_without_values(rows, ["a", "c"]) == ["c"]
+
+
+@pytest.mark.parametrize(
+    ("rows", "missing"),
+    [
+        ([], ["b", "a"]),
+        ([(None, None)] * 2, ["b", "a"]),
+        ([(None, None), ("", None), ("", None)], ["b"]),
+        ([(None, float("nan")), *[(None, None)] * 50, ("", None)], []),
+    ],
+    ids=["no rows", "only nulls", "empty text", "NaN and a value in the last row"],
+)
+def test_only_null_is_no_value(spark, rows, missing):
+    batch = frame(spark, rows, "a string, b double")
+    assert quality.columns_without_values(batch, ["b", "a"]) == missing
+
+
+def test_a_vanished_column_does_not_take_two_passes(spark):
+    rows = spark.range(800, numPartitions=8).withColumn("gone", F.lit(None).cast("string"))
+    batch, rows_read = tallied(rows)
+    assert quality.columns_without_values(batch, ["id", "gone"]) == ["gone"]
+    assert 800 <= rows_read.value <= 900

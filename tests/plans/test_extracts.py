@@ -2,7 +2,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support import frame
+from tests.support import frame, tallied
 from tollgate.plans.extracts import Records
 
 SCHEMA = "run_date string, address string"
@@ -11,14 +11,7 @@ SCHEMA = "run_date string, address string"
 def test_records_are_counted_in_the_pass_that_lands_them(spark, root):
     sizes = {f"{date(2024, 1, 1) + timedelta(day):%Y%m%d}": 1 + day % 7 for day in range(47)}
     rows = [(run_date, None) for run_date, size in sizes.items() for _ in range(size)]
-    rows_read = spark.sparkContext.accumulator(0)
-
-    def tally(batches):
-        for batch in batches:
-            rows_read.add(batch.num_rows)
-            yield batch
-
-    records = frame(spark, rows, SCHEMA).repartition(2).mapInArrow(tally, SCHEMA)
+    records, rows_read = tallied(frame(spark, rows, SCHEMA).repartition(2))
     assert Records(records).land(spark, root, list(sizes)) == sizes
     assert rows_read.value == len(rows)
 

@@ -1,13 +1,14 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -77,6 +78,18 @@ def failing(df: DataFrame, condition: str = "true") -> DataFrame:
     return df.where(f"assert_true(NOT ({condition}) OR rand() < 0, 'broken on purpose') IS NULL")
 
 
+def tallied(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a running count of how many of them tasks have read."""
+    rows_read = df.sparkSession.sparkContext.accumulator(0)
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(tally, df.schema), rows_read
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows in a fixed order, nulls first, with times in UTC."""
     return _ordered((df.select(*columns) if columns else df).toArrow())

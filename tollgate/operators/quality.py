@@ -224,11 +224,13 @@ def quality_report(history: DataFrame) -> DataFrame:
 
 def columns_without_values(df: DataFrame, cols: Sequence[str]) -> list[str]:
     """Name the columns that are null in every row. That is all of them if there is no row."""
-    # One complete row settles the question, so a healthy batch is hardly read at all.
-    if not df.dropna(subset=list(cols)).isEmpty():
-        return []
-    counts = df.agg(*[F.count(name).alias(name) for name in cols]).first()
-    return [name for name in cols if counts[name] == 0]
+    has_value = df.select(*[F.isnotnull(name).alias(name) for name in cols])
+    unseen = list(cols)
+    # A search ends at the first row with a value for any unseen column. So a healthy batch is
+    # hardly read at all, and only the last search can go through all rows without finding one.
+    while unseen and (row := has_value.where(reduce(or_, map(F.col, unseen))).first()):
+        unseen = [name for name in unseen if not row[name]]
+    return unseen
 
 
 def null_counts(df: DataFrame) -> dict[str, int]:
